@@ -72,18 +72,22 @@ class JsonValue:
         return self.read_as("map<string,variant>")
 
 
-def parse_json(rows: DataFrame, text: Column | str, name: str = "_json") -> tuple[DataFrame, JsonValue]:
-    """Parse a text column once per row. Returns the rows with the helper column `name`, and the root.
+def parse_object(rows: DataFrame, text: Column | str) -> tuple[DataFrame, JsonValue]:
+    """Parse a text once per row. Returns the rows with a helper column, and the document's root.
 
-    Spark's parser stops after the first value and so accepts `{} junk`. The text is therefore parsed
-    inside `[text, checksum]`, and counts as JSON only if the checksum comes out as the second element.
+    The root is an object exactly if the whole text is one JSON object. Spark's parser stops after
+    the first value and so accepts `{} junk`. Where junk is possible, the text is therefore parsed
+    inside `[text, checksum]`, and is taken out only if the checksum is found as the second element.
     """
+    text = F.col(text) if isinstance(text, str) else text
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    frame = F.col(name)
-    whole = F.when(F.try_variant_get(frame, "$[1]", "bigint") == checksum, frame)
-    parsed = with_costly_column(rows, name, F.try_parse_json(framed)).withColumn(name, whole)
-    return parsed, JsonValue(frame, "$[0]")
+    guarded = F.when(ends_at_first_brace, text).otherwise(framed)
+    parsed = F.col("_json")
+    unframed = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, F.variant_get(parsed, "$[0]", "variant"))
+    rows = with_costly_column(rows, "_json", F.try_parse_json(guarded))
+    return rows.withColumn("_json", unframed.otherwise(parsed)), JsonValue(parsed)
 
 
 def may_hold_string(text: Column, value: str) -> Column:

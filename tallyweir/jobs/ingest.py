@@ -68,15 +68,13 @@ def accept_requests(
     if not allow_bypass:
         judged = judged.replace(BYPASS_QUEUE, QUEUE, "mode")
     with cached(judged):
+        refused = warehouse.table(REFUSED_REQUESTS).append(refused_requests(judged), batch)
         queued = accepted_events(judged.where(F.col("mode") == QUEUE)).withColumnRenamed("received_at", "enqueued_at")
-        writes = [
-            partial(warehouse.messages.append, encode_messages(queued), batch),
-            partial(warehouse.table(REFUSED_REQUESTS).append, refused_requests(judged), batch),
-        ]
+        writes = [partial(warehouse.messages.append, encode_messages(queued), batch)]
         if allow_bypass:
             direct = accepted_events(judged.where(F.col("mode") == BYPASS_QUEUE))
             writes.append(partial(append_events, direct, warehouse, as_of, batch))
-        messages, refused, *_ = run_together(warehouse.spark, *writes)
+        messages, *_ = run_together(warehouse.spark, *writes)
         # A receipt promises that the events are safe, so it comes last.
         receipts = warehouse.table(RECEIPTS).append(judged, batch)
     log.info("%d requests judged, %d refused, %d messages queued", receipts, refused, messages)
@@ -137,13 +135,10 @@ def store_messages(
 ) -> StoredMessages:
     """Append the decodable messages to the event table and the others to the dead letters."""
     with cached(inspect_messages(messages)) as inspected:
-        written = run_together(
-            warehouse.spark,
-            partial(warehouse.events.append, decoded_events(inspected, as_of), batch),
-            partial(warehouse.dead_letters.append, as_dead_letters(inspected, "flaw", as_of), batch),
-        )
-    log.info("%d messages stored, %d quarantined", *written)
-    return StoredMessages(*written)
+        quarantined = warehouse.dead_letters.append(as_dead_letters(inspected, "flaw", as_of), batch)
+        inserted = warehouse.events.append(decoded_events(inspected, as_of), batch)
+    log.info("%d messages stored, %d quarantined", inserted, quarantined)
+    return StoredMessages(inserted, quarantined)
 
 
 def store_queued_messages(warehouse: Warehouse, as_of: datetime) -> None:

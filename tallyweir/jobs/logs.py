@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.operators.logs import parse_lines
-from tallyweir.session import cached, run_together
+from tallyweir.session import cached
 from tallyweir.sources.table import BatchId, Layout
 from tallyweir.sources.warehouse import Warehouse
 
@@ -27,11 +24,8 @@ def store_logs(logs: DataFrame, warehouse: Warehouse, batch: BatchId | None = No
     """Store each distinct line: in pieces by day if it is well formed, else with its text. Returns both tables."""
     parsed, unparsed = warehouse.table(LOG_LINES), warehouse.table(UNPARSED_LINES)
     with cached(parse_lines(logs.distinct())) as lines:
-        run_together(
-            warehouse.spark,
-            partial(parsed.append, lines.where(F.col("parsed")), batch),
-            partial(unparsed.append, lines.where(~F.col("parsed")), batch),
-        )
+        parsed.append(lines.where("parsed"), batch)
+        unparsed.append(lines.where("NOT parsed"), batch)
     return (
         parsed.read()
         .unionByName(unparsed.read(), allowMissingColumns=True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.times import instant, midnight, seconds_between, utc_day
+from tallyweir.functions.times import seconds_between, utc_day
 from tallyweir.operators.filters import in_day_range
 from tallyweir.session import materialize
 
@@ -17,7 +17,10 @@ from tallyweir.session import materialize
 ACTIVE_DAYS = 28
 HISTORY_DAYS = 56
 
-# With fewer examples of either outcome than this, nothing is fitted.
+# Examples are taken at this many earlier cutoffs, a week apart.
+TRAINING_CUTOFFS = 3
+
+# With fewer examples of either outcome than this, nothing is fitted and risk simply grows with silence.
 MIN_EXAMPLES = 10
 
 SECONDS_PER_DAY = 86_400
@@ -26,28 +29,29 @@ SECONDS_PER_DAY = 86_400
 def predict_churn(events: DataFrame, cutoff: date, horizon: timedelta = timedelta(days=14)) -> DataFrame:
     """Each recently active actor's `risk` of staying silent for `horizon` from the start of the day `cutoff`.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers are
-    known by the cutoff. Later events only fill `churned`, so that the prediction can be scored.
+    A logistic regression learns from the same question asked at earlier cutoffs, whose answers are
+    known by this one. Later events only fill `churned`, so that the prediction can be scored.
     """
-    relevant = in_day_range(events, cutoff - horizon - timedelta(days=HISTORY_DAYS), cutoff + horizon - timedelta(days=1))
+    earlier = [cutoff - horizon - timedelta(weeks=back) for back in range(TRAINING_CUTOFFS)]
+    relevant = in_day_range(events, min(earlier) - timedelta(days=HISTORY_DAYS), cutoff + horizon - timedelta(days=1))
     activity = materialize(
         relevant.groupBy("actor_id", utc_day()).agg(F.count("*").alias("events"), F.max("timestamp").alias("last_at"))
     )
-    training = materialize(_describe_actors(activity, cutoff - horizon, horizon))
-    actors = _describe_actors(activity, cutoff, horizon)
-
+    training = materialize(_describe_actors(activity, earlier, horizon))
     if min(training.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()) < MIN_EXAMPLES:
-        scored = actors.withColumn("risk", F.col("silent_days") / ACTIVE_DAYS)
+        risk = F.col("silent_days") / ACTIVE_DAYS
     else:
-        learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
-        model = learner.fit(training.withColumn("label", F.col("churned").cast("double")))
-        scored = model.transform(actors).withColumn("risk", vector_to_array(F.col("probability"))[1])
-    return scored.select("actor_id", "last_seen", "churned", "risk")
+        examples = training.select(array_to_vector(F.col("measures")), F.col("churned").cast("double"))
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples.toDF("features", "label"))
+        # Scoring by expression stays in generated code, and sends the executors the weights and nothing else.
+        terms = (F.col("measures")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return _describe_actors(activity, [cutoff], horizon).select("actor_id", "last_seen", "churned", risk.alias("risk"))
 
 
-def _describe_actors(activity: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
-    """The features of the actors who were active shortly before a cutoff, and what became of them."""
-    days_before = F.datediff(F.lit(cutoff), "day")
+def _describe_actors(activity: DataFrame, cutoffs: list[date], horizon: timedelta) -> DataFrame:
+    """The `measures` of the actors who were active shortly before each cutoff, and what became of them."""
+    days_before = F.datediff("cutoff", "day")
 
     def within(days: int, value: Column) -> Column:
         return F.when(days_before.between(1, days), value)
@@ -56,7 +60,7 @@ def _describe_actors(activity: DataFrame, cutoff: date, horizon: timedelta) -> D
         return F.count(within(days, F.col("day")))
 
     last_seen = F.max(within(HISTORY_DAYS, F.col("last_at")))
-    silent_days = seconds_between(last_seen, instant(midnight(cutoff))) / SECONDS_PER_DAY
+    silent_days = seconds_between(last_seen, F.col("cutoff").cast("timestamp")) / SECONDS_PER_DAY
     measures = [
         silent_days,
         active_days(7),
@@ -66,14 +70,14 @@ def _describe_actors(activity: DataFrame, cutoff: date, horizon: timedelta) -> D
         F.max(within(HISTORY_DAYS, days_before)),
     ]
     return (
-        activity.where(F.col("day") < cutoff + horizon)
-        .groupBy("actor_id")
+        activity.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .where(days_before.between(1 - horizon.days, HISTORY_DAYS))
+        .groupBy("actor_id", "cutoff")
         .agg(
             last_seen.alias("last_seen"),
             silent_days.alias("silent_days"),
-            (F.max("day") < cutoff).alias("churned"),
+            (F.max("day") < F.col("cutoff")).alias("churned"),
             F.array(silent_days, *map(F.log1p, measures)).alias("measures"),
         )
         .where(F.col("silent_days") <= ACTIVE_DAYS)
-        .withColumn("features", array_to_vector(F.col("measures")))
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json import may_hold_string, parse_json
+from tallyweir.functions.json import may_hold_string, parse_object
 from tallyweir.functions.times import seconds_between
 from tallyweir.operators.skew import in_order, with_group_aggregate
 from tallyweir.session import materialize
@@ -74,7 +74,7 @@ def detect_unusual_actors(events: DataFrame, threshold: float = 6.0) -> DataFram
 
 def _measure_actors(events: DataFrame) -> DataFrame:
     text = F.col("attributes")
-    parsed, attributes = parse_json(events, F.when(may_hold_string(text, "error"), text))
+    parsed, attributes = parse_object(events, F.when(may_hold_string(text, "error"), text))
     failed = attributes["error"].is_object() | F.col("event_type").rlike(FAILURE_TYPES)
     ahead = seconds_between("ingested_at", "timestamp") > CLOCK_TOLERANCE_SECONDS
     steps = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.functions.json import JsonValue, may_hold_string, parse_json
+from tallyweir.functions.json import JsonValue, may_hold_string, parse_object
 from tallyweir.functions.times import instant
 from tallyweir.operators.percentiles import exact_percentiles
 from tallyweir.operators.skew import with_group_aggregate
@@ -34,7 +34,7 @@ def filter_by_attribute(events: DataFrame, key: str, value: str) -> DataFrame:
 
 def flatten_attributes(events: DataFrame) -> DataFrame:
     """The events with their common attributes as typed columns; a value of another type gives null."""
-    parsed, attributes = parse_json(events, "attributes")
+    parsed, attributes = parse_object(events, "attributes")
     return parsed.select(
         "id",
         "event_type",
@@ -50,7 +50,7 @@ def flatten_attributes(events: DataFrame) -> DataFrame:
 
 def attribute_key_profile(events: DataFrame) -> DataFrame:
     """How many events of each type carry each key with each JSON type, and which share of the type that is."""
-    parsed, attributes = parse_json(events, "attributes")
+    parsed, attributes = parse_object(events, "attributes")
     members = parsed.select("event_type", F.posexplode_outer(attributes.members()).alias("at", "attribute_key", "value"))
     # Each event is also counted once, with its first key or with none, which gives the totals from the same scan.
     counts = members.groupBy("event_type", "attribute_key", JsonValue(F.col("value")).json_type().alias("json_type")).agg(
@@ -65,7 +65,7 @@ def attribute_key_profile(events: DataFrame) -> DataFrame:
 
 def attribute_schema_drift(events: DataFrame, recent_from: datetime) -> DataFrame:
     """The keys that a source began to send, stopped sending or sent with other types from an ingestion time on."""
-    parsed, attributes = parse_json(events, "attributes")
+    parsed, attributes = parse_object(events, "attributes")
     recent = (F.col("ingested_at") >= instant(recent_from)).alias("recent")
     seen = (
         parsed.select("source", recent, F.explode(attributes.members()).alias("attribute_key", "value"))
@@ -120,4 +120,4 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 def _parse_for(events: DataFrame, *keys: str) -> tuple[DataFrame, JsonValue]:
     """Parse the attributes of those events that can have one of the keys."""
     text = F.col("attributes")
-    return parse_json(events, F.when(reduce(or_, (may_hold_string(text, key) for key in keys)), text))
+    return parse_object(events, F.when(reduce(or_, (may_hold_string(text, key) for key in keys)), text))

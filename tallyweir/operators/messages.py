@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.functions.json import parse_json
+from tallyweir.functions.json import parse_object
 from tallyweir.functions.text import has_length, strip
 from tallyweir.functions.times import format_iso, instant, parse_iso
 from tallyweir.operators.requests import NAME_LENGTHS
@@ -37,7 +37,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     Names are not checked here; that happened before the message was queued.
     """
     timed = with_costly_column(messages, "event_time", parse_iso(F.col("timestamp")))
-    parsed, attributes = parse_json(timed, "attributes")
+    parsed, attributes = parse_object(timed, "attributes")
     flaw = (
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in EVENT_FIELDS)), "missing_field")
         .when(F.col("event_time").isNull(), "bad_timestamp")

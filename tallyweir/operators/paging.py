@@ -35,20 +35,23 @@ def daily_page(
     """
     if after_day:
         rollup = rollup.where(F.col("day") < after_day)
-    return _with_cursor(daily_event_counts(rollup, limit, **filters), F.col("day"), limit)
+    whole_page = Window.partitionBy()
+    page_rows = F.max("row_no").over(whole_page)
+    next_cursor = F.when(page_rows == limit, F.min("day").over(whole_page))
+    return daily_event_counts(rollup, limit, **filters).withColumns({"page_rows": page_rows, "next_cursor": next_cursor})
 
 
 def page_after_row(
     rollup: DataFrame, after: RowCursor | None = None, limit: int = PAGE_ROWS, **filters: date | str | None
 ) -> DataFrame:
-    """One page of the rows that follow `after`. Its `next_cursor` has the fields of a `RowCursor`."""
+    """One page of the rows that follow `after`. Its last row gives the cursor for the next page."""
     if after:
         later_name = F.struct("event_type", "source") > F.struct(
             F.lit(after.event_type).alias("event_type"), F.lit(after.source).alias("source")
         )
         later_in_day = (F.col("count") < after.count) | ((F.col("count") == after.count) & later_name)
         rollup = rollup.where((F.col("day") <= after.day) & ((F.col("day") < after.day) | later_in_day))
-    return _with_cursor(daily_event_counts(rollup, limit, **filters), F.struct(*RowCursor._fields), limit)
+    return daily_event_counts(rollup, limit, **filters)
 
 
 def all_pages(rollup: DataFrame, limit: int = PAGE_ROWS) -> DataFrame:
@@ -123,10 +126,3 @@ def _places_of_days(day_sizes: DataFrame, limit: int) -> DataFrame:
         .where(F.col("days").isNotNull())
         .selectExpr("days.*", f"start DIV {limit} + 1 AS page_no", f"{limit} - start % {limit} AS room")
     )
-
-
-def _with_cursor(page: DataFrame, cursor: Column, limit: int) -> DataFrame:
-    whole_page = Window.partitionBy()
-    page_rows = F.max("row_no").over(whole_page)
-    next_cursor = F.when(page_rows == limit, F.max_by(cursor, "row_no").over(whole_page))
-    return page.withColumns({"page_rows": page_rows, "next_cursor": next_cursor})

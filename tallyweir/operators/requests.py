@@ -5,11 +5,13 @@ Each body is parsed once and its events are checked inside the list, so judging
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.functions.json import JsonValue, parse_json
+from tallyweir.functions.json import JsonValue, parse_object
 from tallyweir.functions.text import canonical_uuid, derived_uuid, has_length, strip
 from tallyweir.functions.times import from_epoch, parse_iso
 from tallyweir.operators.skew import in_order, with_group_aggregate
@@ -27,6 +29,7 @@ QUEUE = "queue"
 BYPASS_QUEUE = "bypass-queue"
 
 ENVELOPE_FIELDS = ("request_id", "events")
+TOO_MANY_EVENTS = "events:too_many"
 
 
 def judge_requests(requests: DataFrame, max_events: int = MAX_EVENTS) -> DataFrame:
@@ -38,41 +41,12 @@ def judge_requests(requests: DataFrame, max_events: int = MAX_EVENTS) -> DataFra
     """
     if max_events < 1:
         raise ValueError("max_events must be at least 1.")
-    parsed, body = parse_json(requests, "body")
-    envelope, checked, reason = F.col("_envelope"), F.col("_checked"), F.col("reason")
-    given_id, given_events = _member(envelope, "request_id"), _member(envelope, "events")
-    elements = given_events.read_as("array<map<string,variant>>")
-    for step in (_read_event, _resolve_time, _check_event):
-        elements = F.transform(elements, step)
-
-    first_flaw = (
-        F.when(envelope.isNull(), "not_object")
-        .when(_has_unknown_key(envelope, ENVELOPE_FIELDS), "unknown_field")
-        .when(given_id.is_present() & canonical_uuid(given_id.string()).isNull(), "request_id:format")
-        .when(~given_events.is_present(), "events:missing")
-        .when(checked.isNull(), "events:type")
-        .when(F.size(checked) == 0, "events:empty")
-        .otherwise(_first_event_error(checked))
-    )
-    too_many = F.when(F.size(checked) > max_events, "events:too_many")
+    parsed, body = parse_object(requests, "body")
+    too_many = F.when(F.size("_checked") > max_events, TOO_MANY_EVENTS)
     parsed = with_costly_column(parsed, "_envelope", body.members())
-    parsed = with_costly_column(parsed, "_checked", elements)
-    parsed = with_costly_column(parsed, "reason", F.coalesce(first_flaw, too_many))
-
-    accepted = reason.isNull()
-    client_id = F.when(accepted, canonical_uuid(given_id.string()))
-    issued_id = derived_uuid("request_no", F.unix_micros("received_at"))
-    mode = F.when(strip("experiment_mode").rlike(rf"(?i)\A{BYPASS_QUEUE}\z"), BYPASS_QUEUE).otherwise(QUEUE)
-    return parsed.select(
-        *requests.columns,
-        F.when(accepted, ACCEPTED).when(reason == "events:too_many", TOO_LARGE).otherwise(INVALID).alias("status"),
-        "reason",
-        F.when(accepted, F.size(checked)).otherwise(0).cast("long").alias("queued"),
-        client_id.alias("client_request_id"),
-        F.when(accepted, F.coalesce(client_id, issued_id)).alias("request_id"),
-        F.when(accepted, mode).alias("mode"),
-        F.when(accepted, F.transform(checked, _normalised_event)).alias("events"),
-    )
+    parsed = with_costly_column(parsed, "_checked", _checked_events())
+    parsed = with_costly_column(parsed, "reason", F.coalesce(_first_flaw(), too_many))
+    return parsed.select(*requests.columns, *_verdict())
 
 
 def accepted_events(judged: DataFrame) -> DataFrame:
@@ -122,80 +96,123 @@ def check_submitted_events(requests: DataFrame) -> DataFrame:
     `errors` is empty for a valid event; an invalid one keeps its JSON in `text`. A body without a
     readable list gives one row with a null `event_index` and the body as `text`.
     """
-    parsed, body = parse_json(requests, "body")
-    elements, element, event = F.col("elements"), F.col("element"), F.col("event")
-    listed = with_costly_column(parsed, "elements", body["events"].elements())
-    rows = listed.where(elements.isNull() | (F.size(elements) > 0)).select(
-        "request_no", "elements", F.when(elements.isNull(), F.col("body")).alias("unreadable")
+    parsed, body = parse_object(requests, "body")
+    parsed = with_costly_column(parsed, "_envelope", body.members())
+    parsed = with_costly_column(parsed, "errors", _checked_events()["errors"])
+    errors = F.col("errors")
+    elements = _member(F.col("_envelope"), "events").elements()
+    invalid_texts = F.zip_with(errors, elements, lambda codes, element: F.when(codes != "", F.to_json(element)))
+    texts = F.when(F.array_max(errors) != "", invalid_texts).otherwise(F.array())
+    listed = parsed.where(errors.isNull() | (F.size(errors) > 0)).select(
+        "request_no",
+        F.when(errors.isNull(), F.col("body")).alias("unreadable"),
+        F.arrays_zip(errors, texts.alias("text")).alias("events"),
+    )
+    return listed.select("request_no", "unreadable", F.posexplode_outer("events").alias("event_index", "event")).select(
+        "request_no", "event_index", "event.errors", F.coalesce("unreadable", "event.text").alias("text")
     )
-    rows = rows.select("request_no", "unreadable", F.posexplode_outer(elements).alias("event_index", "element"))
-    rows = with_costly_column(rows, "event", JsonValue(element).members())
-    for step in (_read_event, _resolve_time, _check_event):
-        rows = with_costly_column(rows, "event", step(event))
-    text = F.coalesce("unreadable", F.when(event["errors"] != "", F.to_json(element)))
-    errors = F.when(element.isNotNull(), event["errors"])
-    return rows.select("request_no", "event_index", errors.alias("errors"), text.alias("text"))
 
 
 def client_request_ids(requests: DataFrame) -> DataFrame:
     """The requests whose body names a well-formed `request_id`, whether or not the rest is valid."""
-    parsed, body = parse_json(requests, "body")
+    parsed, body = parse_object(requests, "body")
     named = parsed.select("request_no", "received_at", canonical_uuid(body["request_id"].string()).alias("request_id"))
     return named.where(F.col("request_id").isNotNull())
 
 
-def _member(members: Column, key: str) -> JsonValue:
-    return JsonValue(F.try_element_at(members, F.lit(key)))
+# The next three expressions are large and never vary, so they are built once and not for every batch.
+@cache
+def _checked_events() -> Column:
+    """The events of `_envelope` with their typed fields and `errors`; null if there is no list."""
+    elements = _member(F.col("_envelope"), "events").read_as("array<map<string,variant>>")
+    return reduce(F.transform, (_read_event, _resolve_time, _check_event), elements)
 
 
-def _has_unknown_key(members: Column, known: tuple[str, ...]) -> Column:
-    return F.exists(F.map_keys(members), lambda key: ~key.isin(*known))
+@cache
+def _first_flaw() -> Column:
+    """Why a request is invalid, given `_envelope` and `_checked`; null if it is valid."""
+    envelope, errors = F.col("_envelope"), F.col("_checked.errors")
+    given_id = _member(envelope, "request_id")
+    placed = F.transform(errors, lambda codes, at: F.when(codes != "", F.format_string("events[%d] %s", at, codes)))
+    return (
+        F.when(envelope.isNull(), "not_object")
+        .when(_has_unknown_key(envelope, ENVELOPE_FIELDS), "unknown_field")
+        .when(given_id.is_present() & canonical_uuid(given_id.string()).isNull(), "request_id:format")
+        .when(~F.map_contains_key(envelope, "events"), "events:missing")
+        .when(errors.isNull(), "events:type")
+        .when(F.size(errors) == 0, "events:empty")
+        .when(F.array_max(errors) != "", F.get(F.array_compact(placed), 0))
+    )
+
+
+@cache
+def _verdict() -> tuple[Column, ...]:
+    """The columns that judging adds, given `_envelope`, `_checked` and `reason`."""
+    reason = F.col("reason")
+    accepted = reason.isNull()
+    client_id = F.when(accepted, canonical_uuid(_member(F.col("_envelope"), "request_id").string()))
+    issued_id = derived_uuid("request_no", F.unix_micros("received_at"))
+    mode = F.when(strip("experiment_mode").rlike(rf"(?i)\A{BYPASS_QUEUE}\z"), BYPASS_QUEUE).otherwise(QUEUE)
+    # Copying the attributes out of the body is faster than printing variants, and keeps integers of any length.
+    as_sent = F.from_json("body", "events ARRAY<STRUCT<attributes: STRING>>")["events"]
+    return (
+        F.when(accepted, ACCEPTED).when(reason == TOO_MANY_EVENTS, TOO_LARGE).otherwise(INVALID).alias("status"),
+        reason,
+        F.when(accepted, F.size("_checked")).otherwise(0).cast("long").alias("queued"),
+        client_id.alias("client_request_id"),
+        F.when(accepted, F.coalesce(client_id, issued_id)).alias("request_id"),
+        F.when(accepted, mode).alias("mode"),
+        F.when(accepted, F.zip_with("_checked", as_sent, _normalised_event)).alias("events"),
+    )
 
 
 def _read_event(members: Column) -> Column:
     """Take the typed values out of an event's members, which are null if the element is no object."""
-    timestamp = _member(members, "timestamp")
-    time_text = timestamp.string()
     return F.struct(
         members.alias("members"),
         *(strip(_member(members, name).string()).alias(name) for name in NAME_LENGTHS),
-        time_text.alias("time_text"),
+        _member(members, "timestamp").read_as("string").alias("time_text"),
     )
 
 
 def _resolve_time(event: Column) -> Column:
-    text = event["time_text"]
     epoch = _member(event["members"], "timestamp").number("decimal(30,15)")
-    return event.withField("timestamp", F.when(text.isNull(), from_epoch(epoch)).otherwise(parse_iso(text)))
+    return event.withField("timestamp", F.coalesce(parse_iso(event["time_text"]), from_epoch(epoch)))
 
 
 def _check_event(event: Column) -> Column:
     members = event["members"]
     timestamp, attributes = _member(members, "timestamp"), _member(members, "attributes")
     codes = [
-        F.when(~F.map_contains_key(members, name), f"{name}:missing")
-        .when(event[name].isNull(), f"{name}:type")
-        .when(~has_length(event[name], longest), f"{name}:length")
+        F.when(has_length(event[name], longest), None)
+        .when(event[name].isNotNull(), f"{name}:length")
+        .when(F.map_contains_key(members, name), f"{name}:type")
+        .otherwise(f"{name}:missing")
         for name, longest in NAME_LENGTHS.items()
     ]
     codes += [
         F.when(event["timestamp"].isNotNull(), None)
-        .when(~timestamp.is_present(), "timestamp:missing")
         .when(timestamp.json_type().isin("string", "number"), "timestamp:format")
-        .otherwise("timestamp:type"),
+        .when(timestamp.is_present(), "timestamp:type")
+        .otherwise("timestamp:missing"),
         F.when(~attributes.is_object() & attributes.is_present(), "attributes:type"),
         F.when(_has_unknown_key(members, EVENT_FIELDS), "unknown_field"),
     ]
-    return event.withField("errors", F.when(members.isNull(), "not_object").otherwise(F.concat_ws(",", *codes)))
+    errors = F.when(members.isNull(), "not_object").otherwise(F.concat_ws(",", *codes))
+    return F.struct(*_typed_fields(event), errors.alias("errors"))
 
 
-def _first_event_error(checked: Column) -> Column:
-    placed = F.transform(
-        checked["errors"], lambda errors, index: F.when(errors != "", F.format_string("events[%d] %s", index, errors))
-    )
-    return F.get(F.array_compact(placed), 0)
+def _normalised_event(event: Column, as_sent: Column) -> Column:
+    return F.struct(*_typed_fields(event), F.coalesce(as_sent["attributes"], F.lit("{}")).alias("attributes"))
+
+
+def _typed_fields(event: Column) -> list[Column]:
+    return [event[name].alias(name) for name in (*NAME_LENGTHS, "timestamp")]
+
+
+def _member(members: Column, key: str) -> JsonValue:
+    return JsonValue(F.try_element_at(members, F.lit(key)))
 
 
-def _normalised_event(event: Column) -> Column:
-    attributes = F.coalesce(F.to_json(_member(event["members"], "attributes").document), F.lit("{}"))
-    return F.struct(*(event[name].alias(name) for name in (*NAME_LENGTHS, "timestamp")), attributes.alias("attributes"))
+def _has_unknown_key(members: Column, known: tuple[str, ...]) -> Column:
+    return F.exists(F.map_keys(members), lambda key: ~key.isin(*known))

@@ -57,10 +57,10 @@ def heavy_actors(events: DataFrame, min_share: float = 0.004) -> DataFrame:
     """
     if not 0.001 <= min_share <= 1:
         raise ValueError("min_share must be between 0.001 and 1.")
-    summaries = events.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(actor_id, {TRACKED_ACTORS})").alias("summary")
-    )
-    merged = summaries.agg(
+    figures = [F.expr("count(*) AS events"), F.expr(f"approx_top_k_accumulate(actor_id, {TRACKED_ACTORS}) AS summary")]
+    summaries = events.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(*figures).drop("group")
+    # Combining needs at least one summary, also when there are no events.
+    merged = summaries.unionByName(events.limit(0).agg(*figures)).agg(
         F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(summary, {TRACKED_ACTORS})").alias("summary")
     )
     return (

@@ -71,7 +71,10 @@ def in_order(
     """
     ordinary, hot = split_hot_keys(rows, keys, sized_by)
     if ordinary is not None and distinct:
-        ordinary = (ordinary.repartition(*keys) if keys else ordinary).distinct()
+        # Copies are neighbours once the rows are sorted, so they go without a shuffle of their own.
+        window = Window.partitionBy(*keys).orderBy(*order)
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        ordinary = ordinary.withColumn("_first", is_first).where("_first").drop("_first")
     if hot is not None:
         ranges = (hot.distinct() if distinct else hot).repartitionByRange(*keys, *order)
         places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,10 +26,14 @@ MODULES = (ingestion, messages, storage, rollups, reports, lookups, quality, mon
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules."""
+    """Every plan by its name."""
+    return {name: plan for module in MODULES for name, plan in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself."""
     return {
         name: function
-        for module in MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -63,6 +63,20 @@ def daily_counts_page(
     return paging.daily_page(wanted, after_day, limit)
 
 
+def daily_page(
+    spark: SparkSession,
+    sf_dir: str,
+    after_day: date = LAST_SETTLED_DAY,
+    after_count: int = 1,
+    after_event_type: str = "doc_opened",
+    after_source: str = "browser",
+    limit: int = PAGE_ROWS,
+) -> DataFrame:
+    """The page that follows a given rollup row. Unlike the day cursor, this loses no row."""
+    after = paging.RowCursor(after_day, after_count, after_event_type, after_source)
+    return paging.page_after_row(_rollup(spark, sf_dir), after, limit)
+
+
 def walk_daily_cursor(spark: SparkSession, sf_dir: str, limit: int = PAGE_ROWS) -> DataFrame:
     """Every page that the day cursor leads to, with the rows that it skips."""
     return paging.walk_day_cursor(_rollup(spark, sf_dir), limit)

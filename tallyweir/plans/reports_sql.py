@@ -15,6 +15,11 @@ DAILY_COUNTS_PAGE = f"""WITH {ROLLUP}, page AS (
 SELECT *, (SELECT count(*)::INT FROM page) AS page_rows, (SELECT day FROM page WHERE row_no = 500) AS next_cursor
 FROM page"""
 
+DAILY_PAGE = f"""WITH {ROLLUP}
+SELECT (row_number() OVER (ORDER BY {DAILY_ORDER}))::INT AS row_no, * FROM counts
+WHERE (DATE '2025-03-29' - day, 1 - count, event_type, source) > (0, 0, 'doc_opened', 'browser')
+QUALIFY row_no <= 500"""
+
 WALK_DAILY_CURSOR = f"""WITH RECURSIVE cursors AS (
     SELECT DISTINCT day AS bound FROM daily_rollup UNION ALL SELECT DATE 'infinity'
 ), placed AS (

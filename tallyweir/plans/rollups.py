@@ -96,6 +96,11 @@ def rollup_drift_audit(spark: SparkSession, sf_dir: str, cursor: datetime = ROLL
     return counting.rollup_drift(events, rollup, cursor)
 
 
+def daily_counts(spark: SparkSession, sf_dir: str, as_of: datetime = NOW) -> DataFrame:
+    """All stored events counted per day, type and source, without a write."""
+    return counting.daily_counts(read_input(spark, sf_dir, "events_raw"), as_of)
+
+
 def merge_add(spark: SparkSession, sf_dir: str, cursor: datetime = ROLLUP_CURSOR, as_of: datetime = NOW) -> DataFrame:
     """Counts that are current to `as_of` without a write: the rollup plus the events ingested since its cursor."""
     new_events = read_input(spark, sf_dir, "events_raw").where(counting.ingested_between(cursor, as_of))

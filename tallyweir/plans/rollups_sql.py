@@ -20,6 +20,8 @@ FROM counts FULL JOIN added USING (day, event_type, source)"""
 RECOMPUTE_RECENT_ROLLUP = f"""WITH {EVENTS}, {ROLLUP},
 recounted AS (SELECT * FROM dated WHERE day >= '2025-03-30') {_REPLACED_BY_RECOUNTED}"""
 
+DAILY_COUNTS = BUILD_DAILY_ROLLUP
+
 MERGE_ADD = INCREMENTAL_ROLLUP
 
 MERGE_REPLACE = RECOMPUTE_RECENT_ROLLUP

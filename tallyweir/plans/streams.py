@@ -54,7 +54,7 @@ def run_worker(
     """Restart a consumer group: settle its pending messages, consume the rest, and return the daily counts."""
     warehouse = Warehouse(spark, output)
     tables = ("stream_messages", "pending_entries", "consumer_groups")
-    handover = worker.Handover(*(read_input(spark, sf_dir, table) for table in tables))
+    handover = worker.Handover(*(read_input(spark, sf_dir, table) for table in tables), at=started_at)
     settings = worker.WorkerSettings(RecoveryRules(group), recount_interval=recount_interval, clock=clock_from(started_at))
     worker.run_worker(replay_input(warehouse, sf_dir, "stream_messages", batches), warehouse, settings, handover)
     return warehouse.rollup.read().drop("updated_at")

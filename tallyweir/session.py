@@ -30,7 +30,7 @@ PREFERRED_SETTINGS = {
 }
 
 ROWS_PER_TASK_SETTING = "spark.tallyweir.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 200_000
+DEFAULT_ROWS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RENAME_LOCK = Lock()
+
 
 class FolderSize(NamedTuple):
     """The files under a path and their total length."""
@@ -49,14 +54,27 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole, by a rename. Returns false if the path is taken."""
-        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+        """Make a small file appear whole. Of several rivals for one path, only one gets true.
+
+        That holds between applications on HDFS and on mounted disks. An object store without an
+        atomic rename decides only between the threads of one application.
+        """
+        draft, target = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"), self._path(path)
         stream = self._hadoop.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._hadoop.rename(draft, self._path(path))
+        try:
+            if self._hadoop.getUri().getScheme() == "file":
+                # A local rename would replace a rival's file, so a hard link, which can't, is tried first.
+                with suppress(OSError):
+                    os.link(draft.toUri().getPath(), target.toUri().getPath())
+                    return True
+            with _RENAME_LOCK:
+                return not self._hadoop.exists(target) and self._hadoop.rename(draft, target)
+        finally:
+            self._hadoop.delete(draft, False)
 
     def delete_folder(self, path: str) -> None:
         """Delete a folder with its files. Only `Table.reclaim` does, for folders of its own making."""

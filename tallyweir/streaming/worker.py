@@ -35,11 +35,12 @@ class WorkerSettings:
 
 @dataclass(frozen=True)
 class Handover:
-    """The state in which earlier consumers left the queue: its log, pending entries and consumer groups."""
+    """The queue as earlier consumers left it, and the time `at` which the worker takes it over."""
 
     log: DataFrame
     pending: DataFrame
     groups: DataFrame
+    at: datetime
 
 
 def run_worker(
@@ -48,12 +49,12 @@ def run_worker(
     """Run until the messages are drained or the pace says stop. A later call goes on where this one ended.
 
     With a `handover`, its idle pending messages are settled first, and of the stream only those
-    messages are taken that the group was never served. Pass the same handover on every restart.
+    messages are taken that the group was never served. Pass the same tables on every restart.
     """
     settings = settings or WorkerSettings()
     group = settings.recovery.group
     if handover:
-        _settle_pending(handover, warehouse, settings.clock(), settings.recovery)
+        _settle_pending(handover, warehouse, settings.recovery)
         own = F.col("group_name") == group
         (served_through,) = handover.groups.where(own).agg(F.max("last_delivered_id")).first()
 
@@ -68,15 +69,15 @@ def run_worker(
     _update_rollup(warehouse, settings)
 
 
-def _settle_pending(handover: Handover, warehouse: Warehouse, as_of: datetime, rules: RecoveryRules) -> None:
+def _settle_pending(handover: Handover, warehouse: Warehouse, rules: RecoveryRules) -> None:
     """Store the claimed messages and give up on the hopeless ones, unless an earlier start did so."""
-    idle = triage_pending(handover.pending, handover.log, as_of, rules).where(F.col("action").isin("claim", "dead"))
+    idle = triage_pending(handover.pending, handover.log, handover.at, rules).where(F.col("action").isin("claim", "dead"))
     inspected = materialize(inspect_messages(idle).withColumn("flaw", F.coalesce("reason", "flaw")))
-    claimed = decoded_events(inspected, as_of)
+    claimed = decoded_events(inspected, handover.at)
     run_together(
         warehouse.spark,
         lambda: warehouse.events.append(not_yet_stored(warehouse.events, claimed, ["message_id"])),
-        lambda: add_dead_letters(as_dead_letters(inspected, "flaw", as_of), warehouse),
+        lambda: add_dead_letters(as_dead_letters(inspected, "flaw", handover.at), warehouse),
     )
 
 

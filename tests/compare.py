@@ -11,6 +11,18 @@ import pyarrow as pa
 
 from tallyweir.schemas import INPUT_TABLES
 
+# Columns that SQL can't state: serial ids, wall-clock times, file counts and free choices.
+UNSTATED_COLUMNS = {
+    "ingest_requests_to_table": ["id"],
+    "append_events": ["id"],
+    "compact_event_table": ["files_before", "files_after"],
+    "stream_accept_requests": ["timestamp"],
+    "stream_ingest_messages": ["ingested_at"],
+    "stream_rollup": ["updated_at"],
+    "stream_deduplicate_events": ["id", "source", "attributes", "ingested_at"],
+}
+REWRITE_ATTRIBUTES = {"ingest_requests_to_table", "normalize_events", "stream_accept_requests"}
+
 
 def statement_for(plan):
     """The statement that lies beside a plan, or None."""
@@ -26,6 +38,13 @@ def run_sql(folder, statement):
         return pa.table(connection.sql(statement).arrow())
 
 
+def assert_plan_result(plan, folder, result):
+    """Assert that a plan's result over a folder is what its statement gives."""
+    name = plan.__name__
+    as_json = ["attributes"] if name in REWRITE_ATTRIBUTES else []
+    assert_same(result.toArrow(), run_sql(folder, statement_for(plan)), UNSTATED_COLUMNS.get(name, ()), as_json)
+
+
 def assert_same(actual, expected, unstated=(), as_json=()):
     """Assert equal columns, types and rows, in any row order.
 

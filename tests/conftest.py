@@ -2,12 +2,15 @@
 
 import os
 import time
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tallyweir import Warehouse, build_session
 from tallyweir.session import ROWS_PER_TASK_SETTING
+from tallyweir.sources.files import FileSystem
 
 # PySpark hands timestamps to Python in the local zone, and the tests write naive UTC times.
 os.environ["TZ"] = "UTC"
@@ -40,3 +43,23 @@ def tiny_tasks(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A context in which commits to one table fail once `after` of them have passed. The block must then raise."""
+
+    @contextmanager
+    def failing(table_name, after=0):
+        publish, attempts = FileSystem.publish_text, count()
+
+        def publish_or_fail(files, path, text):
+            if f"/{table_name}/commits/" in path and next(attempts) >= after:
+                raise OSError("made-up outage")
+            return publish(files, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+            patch.setattr(FileSystem, "publish_text", publish_or_fail)
+            yield
+
+    return failing

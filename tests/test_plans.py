@@ -1,34 +1,70 @@
-"""Every plan against the independent SQL statement beside it."""
+"""Every plan against the independent SQL statement beside it. Plans without one have tests of their own."""
 
 import pytest
 
 from tallyweir.plans.catalog import all_plans
-from tests.compare import assert_same, run_sql, statement_for
+from tests.awkward import awkward_tables
+from tests.compare import assert_plan_result, statement_for
+from tests.rows import write_tables
 
 PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if statement_for(plan)]
 
-# Columns that SQL can't state: serial ids, wall-clock times, file counts and free choices.
-UNSTATED_COLUMNS = {
-    "ingest_requests_to_table": ["id"],
-    "append_events": ["id"],
-    "compact_event_table": ["files_before", "files_after"],
-    "stream_accept_requests": ["timestamp"],
-    "stream_ingest_messages": ["ingested_at"],
-    "stream_rollup": ["updated_at"],
-    "stream_deduplicate_events": ["id", "source", "attributes", "ingested_at"],
-}
-REWRITE_ATTRIBUTES = {"ingest_requests_to_table", "normalize_events", "stream_accept_requests"}
+# The plans that take another route when a key is hot.
+SPLIT_HOT_KEYS = [
+    "api_latency_alerts",
+    "attribute_key_profile",
+    "clock_skew_actors",
+    "copy_to_flat_table",
+    "deduplicate_requests",
+    "event_transitions",
+    "event_types",
+    "events_summary",
+    "export_rollup_pages",
+    "ingest_receipts",
+    "latency_percentiles",
+    "monthly_top_types",
+    "plan_history",
+    "signup_funnel",
+    "stitch_actor_identities",
+    "stream_checkout_outcomes",
+]
+
+
+@pytest.fixture(scope="module")
+def awkward_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 def check(spark, folder, name):
-    plan = PLANS[name]
-    actual = plan(spark, str(folder)).toArrow()
+    result = PLANS[name](spark, str(folder))
     if name in STATED:
-        as_json = ["attributes"] if name in REWRITE_ATTRIBUTES else []
-        assert_same(actual, run_sql(folder, statement_for(plan)), UNSTATED_COLUMNS.get(name, ()), as_json)
+        assert_plan_result(PLANS[name], folder, result)
+    else:
+        assert len(result.collect()) == result.count()
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_on_sample_tables(spark, data_root, name):
     check(spark, data_root / "sf0.01", name)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_on_awkward_tables(spark, awkward_folder, name):
+    check(spark, awkward_folder, name)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_on_empty_tables(spark, empty_folder, name):
+    check(spark, empty_folder, name)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
+def test_plan_with_hot_keys(spark, awkward_folder, name):
+    check(spark, awkward_folder, name)
