@@ -18,6 +18,9 @@ from tallyweir.session import build_session
 
 # How an option's text becomes a value of its parameter's type. Spans are given in seconds.
 CONVERTERS = {
+    str: str,
+    int: int,
+    float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
@@ -64,11 +67,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of printing it")
     for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        convert, flag = CONVERTERS.get(kind, kind), "--" + parameter.name.replace("_", "-")
+        convert, flag = CONVERTERS.get(kind), "--" + parameter.name.replace("_", "-")
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=convert)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
-        else:
+        elif convert:
             shown = f"{parameter.default.total_seconds():g} seconds" if kind is timedelta else parameter.default
             parser.add_argument(flag, type=convert, default=parameter.default, help=f"default: {shown}")

@@ -26,7 +26,8 @@ from tallyweir.operators.requests import (
     refused_requests,
 )
 from tallyweir.session import cached, materialize, run_together
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.commits import BatchId
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -122,10 +123,11 @@ def audit_events(requests: DataFrame, warehouse: Warehouse, batch: BatchId | Non
     """List the violations of every submitted event, and keep invalid events and unreadable bodies for inspection."""
     checked = materialize(check_submitted_events(requests))
     is_event = F.col("event_index").isNotNull()
+    unreadable = checked.where(~is_event).withColumnRenamed("text", "body")
     run_together(
         warehouse.spark,
         partial(warehouse.table(INVALID_EVENTS).append, checked.where(F.col("errors") != ""), batch),
-        partial(warehouse.table(UNREADABLE_BODIES).append, checked.where(~is_event).withColumnRenamed("text", "body"), batch),
+        partial(warehouse.table(UNREADABLE_BODIES).append, unreadable, batch),
     )
     return checked.where(is_event).drop("text")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tallyweir import schemas
 from tallyweir.operators.logs import parse_lines
 from tallyweir.session import cached
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.commits import BatchId
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse
 
 LOG_LINES = Layout(

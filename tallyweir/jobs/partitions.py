@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.functions.times import days_between
 from tallyweir.operators.health import LOOKAHEAD
-from tallyweir.sources.table import BatchId, Layout, Snapshot, Table
+from tallyweir.sources.commits import BatchId, Snapshot
+from tallyweir.sources.table import Layout, Table
 
 RANGED_EVENTS = Layout(
     "ranged_events",

@@ -21,8 +21,9 @@ from tallyweir.operators.messages import (
     triage_pending,
 )
 from tallyweir.session import materialize
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,9 @@ log = logging.getLogger(__name__)
 PENDING_ENTRIES = Layout("pending_entries", schemas.PENDING_ENTRIES)
 # `dead_id` is the letter that this job put back. Entries that operators added by hand have none.
 REPLAYED_LETTERS = Layout("replayed_letters", f"{schemas.REPLAYED_LETTERS}, dead_id BIGINT", optional=("dead_id",))
-INVALID_LETTERS = Layout("invalid_letters", f"original_id BIGINT, dead_id BIGINT, flaw STRING, {schemas.MESSAGE_FIELDS}")
+INVALID_LETTERS = Layout(
+    "invalid_letters", f"original_id BIGINT, dead_id BIGINT, flaw STRING, {schemas.MESSAGE_FIELDS}"
+)
 
 REPLAY_WRITER = "replayed_letters_version"
 

@@ -17,7 +17,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.times import as_utc, instant, micros, micros_between, on_days, utc_day
+from tallyweir.functions.times import as_utc, instant, micros, micros_between, utc_day
 from tallyweir.jobs.ingest import store_messages
 from tallyweir.operators.filters import in_day_range
 from tallyweir.operators.messages import decoded_events, inspect_messages
@@ -31,8 +31,9 @@ from tallyweir.operators.rollup import (
     merge_replace,
 )
 from tallyweir.session import materialize
+from tallyweir.sources.commits import BatchId, Snapshot
 from tallyweir.sources.merging import rows_per_partition, upsert
-from tallyweir.sources.table import BatchId, Snapshot, Table
+from tallyweir.sources.table import Table
 from tallyweir.sources.warehouse import Warehouse, read_days
 
 log = logging.getLogger(__name__)

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.operators.skew import in_order
 from tallyweir.session import materialize
-from tallyweir.sources.table import Layout, Snapshot, Table
+from tallyweir.sources.commits import Snapshot
+from tallyweir.sources.table import Layout, Table
 from tallyweir.sources.warehouse import days_in_range
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Compaction commits after about this many new files, which bounds its shuffles and what a failure undoes.
+FILES_PER_COMMIT = 10_000
+
 FLAT_EVENTS = Layout("flat_events", f"flat_{schemas.EVENTS}")
 
 # The search for the highest id to copy may overshoot by this share of the table.
@@ -58,26 +64,21 @@ def compact_closed_days(table: Table, today: date, target_bytes: int = TARGET_FI
     """Merge the small files of the days before today into files of about `target_bytes`.
 
     A day is rewritten only if that at least halves its files, so a second run finds nothing to do.
-    All days change in one commit. Returns the days that were rewritten.
+    Days change in groups, each in one commit, and late rows may arrive meanwhile. Returns the days rewritten.
     """
     base = table.snapshot()
     closed = days_in_range(base, None, today - timedelta(days=1))
-    # One row per day: its share of the new files, which are numbered through all days.
-    plan = materialize(
-        day_sizes(table, closed, base)
-        .withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-        .where(F.col("files") >= 2 * F.col("wanted"))
-        .withColumn("last_file", F.sum("wanted").over(Window.orderBy("day")))
-    )
-    days, files = plan.agg(F.sort_array(F.collect_list(F.col("day").cast("string"))), F.sum("wanted")).first()
-    if days:
-        # A row's place in its old file picks the new one: that is repeatable, and spreads even exact copies.
-        lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = table.read(days, base).withColumn("lot", lot).join(F.broadcast(plan), "day")
-        dealt = rows.repartitionById(files, F.expr("CAST(last_file - 1 - pmod(lot, wanted) AS INT)"))
-        table.replace(dealt, days, base=base, arranged=True)
-    log.info("%d days compacted in %s", len(days), table.path)
-    return days
+    sizes = day_sizes(table, closed, base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    files_per_day = sorted(sizes.where("files >= 2 * wanted").selectExpr("string(day)", "wanted").collect())
+    groups: dict[int, dict[str, int]] = defaultdict(dict)
+    files_so_far = 0
+    for day, files in files_per_day:
+        groups[files_so_far // FILES_PER_COMMIT][day] = files
+        files_so_far += files
+    for group in groups.values():
+        _rewrite_days(table, group, base)
+    log.info("%d days compacted in %s", len(files_per_day), table.path)
+    return [day for day, _ in files_per_day]
 
 
 def copy_to_flat_table(events: DataFrame, flat: Table, rows: int) -> int:
@@ -87,14 +88,34 @@ def copy_to_flat_table(events: DataFrame, flat: Table, rows: int) -> int:
     """
     if flat.read().count() >= rows:
         return 0
-    # A sort with a limit would send `rows` rows from every task to one. An estimate that can only
-    # overshoot narrows the table instead, and the exact places are then worked out in parallel.
-    share = rows / max(events.count(), 1) + 2 * CUT_TOLERANCE
-    if share < 1:
-        (cut,) = events.approxQuantile("id", [share], CUT_TOLERANCE)
-        events = events.where(F.expr(f"id <= {math.ceil(math.nextafter(cut, math.inf))}"))
-    distinct = materialize(events.groupBy(*schemas.EVENT_COLUMNS).agg(F.count("*").alias("copies")))
+    candidates = _narrow_to_lowest_ids(events, rows)
+    distinct = materialize(candidates.groupBy(*schemas.EVENT_COLUMNS).agg(F.count("*").alias("copies")))
     placed = in_order(distinct, [], ["id"]).with_running_sum("last_place", F.col("copies")).rows
     first_place = F.col("last_place") - F.col("copies") + 1
     places = F.sequence(first_place, F.least("last_place", F.lit(rows)))
     return flat.replace(placed.where(first_place <= rows).withColumn("flat_id", F.explode(places)))
+
+
+def _rewrite_days(table: Table, files_per_day: dict[str, int], base: Snapshot) -> None:
+    """Write each day anew as the given number of files, with one task per file."""
+    shares = zip(files_per_day.items(), accumulate(files_per_day.values()), strict=True)
+    by_day = F.expr("map(" + ", ".join(f"DATE '{day}', array({files}, {end})" for (day, files), end in shares) + ")")
+    share = by_day[F.col("day")]
+    # A row's place in its old file picks the new one: that is repeatable, and spreads even exact copies.
+    lot = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), share[0])
+    dealt = table.read(files_per_day, base).repartitionById(sum(files_per_day.values()), share[1] - 1 - lot)
+    table.replace(dealt, files_per_day, base=base, arranged=True)
+
+
+def _narrow_to_lowest_ids(events: DataFrame, rows: int) -> DataFrame:
+    """A small part of the events that is sure to hold the `rows` of lowest id.
+
+    A sort with a limit would send `rows` rows from every task to a single one. Instead, the table
+    is cut at estimated quantiles that can only overshoot, for as long as that shrinks it.
+    """
+    size, size_before = events.count(), math.inf
+    while 4 * rows < size < size_before / 2:
+        (cut,) = events.approxQuantile("id", [rows / size + 2 * CUT_TOLERANCE], CUT_TOLERANCE)
+        events = events.where(f"id <= {math.ceil(math.nextafter(cut, math.inf))}")
+        size, size_before = events.count(), size
+    return events

@@ -44,7 +44,7 @@ def predict_churn(events: DataFrame, cutoff: date, horizon: timedelta = timedelt
         examples = training.select(array_to_vector(F.col("measures")), F.col("churned").cast("double"))
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples.toDF("features", "label"))
         # Scoring by expression stays in generated code, and sends the executors the weights and nothing else.
-        terms = (F.col("measures")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+        terms = (F.col("measures")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return _describe_actors(activity, [cutoff], horizon).select("actor_id", "last_seen", "churned", risk.alias("risk"))
 

@@ -17,7 +17,9 @@ MAX_DIRECT_TYPES = 1_000
 TOLERANCE = 1e-12
 
 
-def conversion_probability(events: DataFrame, goal: str = PAYMENT, max_direct_types: int = MAX_DIRECT_TYPES) -> DataFrame:
+def conversion_probability(
+    events: DataFrame, goal: str = PAYMENT, max_direct_types: int = MAX_DIRECT_TYPES
+) -> DataFrame:
     """For each event type, its distinct events and the `probability` of reaching `goal` before the session ends."""
     moves = materialize(successive_events(events).groupBy("from_type", "to_type").count())
     types = moves.groupBy(F.col("from_type").alias("event_type")).agg(F.sum("count").alias("events"))
@@ -55,7 +57,7 @@ def _solve_by_iteration(moves: DataFrame, goal: str) -> DataFrame:
     """
     is_goal = F.col("from_type") == goal
     leaving = materialize(moves.where(~F.col("from_type").eqNullSafe(F.col("to_type"))))
-    bounds = materialize(leaving.select(F.col("from_type").alias("to_type"), F.lit(0.0).alias("low"), F.lit(1.0).alias("high")).distinct())
+    bounds = materialize(leaving.selectExpr("from_type AS to_type", "0D AS low", "1D AS high").distinct())
     while not bounds.where(F.col("high") - F.col("low") > TOLERANCE).isEmpty():
         means = (
             F.when(is_goal, 1.0).otherwise(F.sum(F.col("count") * F.zeroifnull(bound)) / F.sum("count")).alias(bound)

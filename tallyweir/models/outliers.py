@@ -58,7 +58,8 @@ def detect_unusual_actors(events: DataFrame, threshold: float = 6.0) -> DataFram
         low, median, high = learned or (0.0, 0.0, 0.0)
         spread = max((high - low) / QUARTILE_SPREAD, trait.min_spread)
         excess = F.greatest((F.expr(trait.scale) - median) / spread, F.lit(0.0))
-        findings.append(F.struct(excess.alias("excess"), F.lit(name).alias("trait"), F.lit(trait.suggests).alias("suggests")))
+        labels = F.lit(name).alias("trait"), F.lit(trait.suggests).alias("suggests")
+        findings.append(F.struct(excess.alias("excess"), *labels))
     score = F.sqrt(F.aggregate("findings", F.lit(0.0), lambda total, finding: total + finding["excess"] ** 2))
     strongest = F.array_max("findings")
     scored = actors.withColumn("findings", F.array(*findings)).withColumns(

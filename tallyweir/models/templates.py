@@ -30,7 +30,7 @@ def mine_log_templates(logs: DataFrame, new_from: datetime, rare_below: float =
     `rare_below`. Lines without the usual head, such as tracebacks, are mined whole and have no level,
     logger or times. Each `line_id` counts once.
     """
-    lines = parse_lines(logs.where(F.col("line").isNotNull()).distinct()).withColumn("text", F.coalesce("message", "line"))
+    lines = parse_lines(logs.dropna(subset="line").distinct()).withColumn("text", F.coalesce("message", "line"))
     shapes = materialize(
         lines.groupBy("level", "logger", F.regexp_replace("text", VARIABLE_PATTERN, WILDCARD).alias("shape"))
         .agg(
@@ -69,7 +69,7 @@ def _fixed_words(shapes: DataFrame) -> DataFrame:
     A place has at most one such word, so a map is no larger than twice one of the family's lines.
     """
     sizes = materialize(shapes.groupBy("family").agg(F.sum("lines").alias("family_lines")))
-    words = shapes.select("family", "lines", F.size("words").alias("length"), F.posexplode("words").alias("index", "word"))
+    words = shapes.selectExpr("family", "lines", "size(words) AS length", "posexplode(words) AS (index, word)")
     return (
         words.withColumn("place", F.explode(F.array("index", F.col("index") - F.col("length"))))
         .groupBy("family", "place", "word")

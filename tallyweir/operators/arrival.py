@@ -37,7 +37,7 @@ def clock_skew_actors(
     """The actors whose median event is stamped more than `tolerance` after its ingestion."""
     limit = micros(tolerance)
     # Leads within the tolerance matter only by their number, so they collapse into one row per actor.
-    leads = events.select("actor_id", F.greatest(micros_between("ingested_at", "timestamp"), F.lit(limit)).alias("lead"))
+    leads = events.withColumn("lead", F.greatest(micros_between("ingested_at", "timestamp"), F.lit(limit)))
     medians = exact_percentiles(
         leads, ["actor_id"], "lead", {"median": 50}, sums={"events_ahead": (F.col("lead") > limit).cast("long")}
     )
@@ -65,5 +65,6 @@ def source_silences(events: DataFrame, as_of: datetime, longer_than: timedelta =
     return (
         slots.withColumns({"silent_until": F.coalesce(next_arrival, instant(as_of)), "ongoing": next_arrival.isNull()})
         .where(length > micros(longer_than))
-        .select("source", "silent_from", "silent_until", (length / micros(timedelta(hours=1))).alias("hours"), "ongoing")
+        .withColumn("hours", length / micros(timedelta(hours=1)))
+        .select("source", "silent_from", "silent_until", "hours", "ongoing")
     )

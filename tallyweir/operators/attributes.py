@@ -51,9 +51,11 @@ def flatten_attributes(events: DataFrame) -> DataFrame:
 def attribute_key_profile(events: DataFrame) -> DataFrame:
     """How many events of each type carry each key with each JSON type, and which share of the type that is."""
     parsed, attributes = parse_object(events, "attributes")
-    members = parsed.select("event_type", F.posexplode_outer(attributes.members()).alias("at", "attribute_key", "value"))
+    members = parsed.select(
+        "event_type", F.posexplode_outer(attributes.members()).alias("at", "attribute_key", "value")
+    ).withColumn("json_type", JsonValue(F.col("value")).json_type())
     # Each event is also counted once, with its first key or with none, which gives the totals from the same scan.
-    counts = members.groupBy("event_type", "attribute_key", JsonValue(F.col("value")).json_type().alias("json_type")).agg(
+    counts = members.groupBy("event_type", "attribute_key", "json_type").agg(
         F.count("*").alias("events"), F.count_if(F.zeroifnull("at") == 0).alias("counted_once")
     )
     return (

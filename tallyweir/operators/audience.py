@@ -27,7 +27,7 @@ def active_actors(events: DataFrame, first_day: date, last_day: date, spans: Seq
     )
     by_day = Window.partitionBy("actor_id").orderBy("day")
     alike = (
-        visits.select("day", F.lead("day").over(by_day).alias("next_day"), F.row_number().over(by_day).alias("visit_no"))
+        visits.withColumns({"next_day": F.lead("day").over(by_day), "visit_no": F.row_number().over(by_day)})
         .groupBy("day", "next_day")
         .agg(F.count("*").alias("actors"), F.count_if(F.col("visit_no") == 1).alias("newcomers"))
     )
@@ -38,7 +38,7 @@ def active_actors(events: DataFrame, first_day: date, last_day: date, spans: Seq
         for name, (actors, until) in counted.items()
         for when, change in ((day, actors), (until, -actors))
     ]
-    calendar = events.sparkSession.range(1, numPartitions=1).select(F.explode(days_between(first_day, last_day)).alias("day"))
+    calendar = events.sparkSession.tvf.explode(days_between(first_day, last_day)).toDF("day")
     per_day = (
         alike.select(F.inline(F.array(*changes)))
         .unionByName(calendar, allowMissingColumns=True)

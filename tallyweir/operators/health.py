@@ -99,7 +99,8 @@ def request_error_rate(judged: DataFrame, thresholds: Thresholds = DEFAULT_THRES
 
 def dead_letter_report(letters: DataFrame, replayed: DataFrame) -> DataFrame:
     """Per source and reason, the letters, their distinct messages, and those that still await replay."""
-    messages = letters.groupBy("source", F.col("_reason").alias("reason"), F.col("_original_id").alias("original_id")).agg(
+    named = letters.withColumnsRenamed({"_reason": "reason", "_original_id": "original_id"})
+    messages = named.groupBy("source", "reason", "original_id").agg(
         F.count("*").alias("letters"), F.min("dead_at").alias("first_dead_at")
     )
     done = replayed.select("original_id", F.lit(True).alias("done")).distinct()

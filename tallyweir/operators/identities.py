@@ -19,7 +19,8 @@ from tallyweir.session import materialize, rows_per_task
 
 def stitch_identities(events: DataFrame, key: str = "device_id") -> DataFrame:
     """For every actor, the lowest actor that a chain of shared devices leads to, and the size of that identity."""
-    uses = materialize(with_string_attributes(events, key).select("actor_id", non_empty(key).alias("device")).distinct())
+    sightings = with_string_attributes(events, key).select("actor_id", non_empty(key).alias("device"))
+    uses = materialize(sightings.distinct())
     # Linking each user of a device to its lowest user connects them all without forming pairs.
     shared = with_group_aggregate(uses.where(F.col("device").isNotNull()), ["device"], "root", F.min("actor_id"))
     links = shared.select(F.col("actor_id").alias("node"), "root").where(F.col("node") != F.col("root"))

@@ -71,7 +71,9 @@ def funnel(
         entry = F.col(name)
     actors = ordered.rows.groupBy("actor_id").agg(*(F.min(f"{name}.source").alias(name) for name in steps))
     source = F.col(next(iter(steps)))
-    return actors.where(source.isNotNull()).groupBy(source.alias("source")).agg(*(F.count(name).alias(name) for name in steps))
+    return actors.where(source.isNotNull()).groupBy(source.alias("source")).agg(
+        *(F.count(name).alias(name) for name in steps)
+    )
 
 
 def attribute_history(events: DataFrame, key: str = "plan") -> DataFrame:

@@ -38,7 +38,8 @@ def daily_page(
     whole_page = Window.partitionBy()
     page_rows = F.max("row_no").over(whole_page)
     next_cursor = F.when(page_rows == limit, F.min("day").over(whole_page))
-    return daily_event_counts(rollup, limit, **filters).withColumns({"page_rows": page_rows, "next_cursor": next_cursor})
+    page = daily_event_counts(rollup, limit, **filters)
+    return page.withColumns({"page_rows": page_rows, "next_cursor": next_cursor})
 
 
 def page_after_row(

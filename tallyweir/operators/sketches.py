@@ -61,7 +61,7 @@ def heavy_actors(events: DataFrame, min_share: float = 0.004) -> DataFrame:
     summaries = events.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(*figures).drop("group")
     # Combining needs at least one summary, also when there are no events.
     merged = summaries.unionByName(events.limit(0).agg(*figures)).agg(
-        F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(summary, {TRACKED_ACTORS})").alias("summary")
+        F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(summary, {TRACKED_ACTORS}) AS summary")
     )
     return (
         merged.selectExpr("total_events", f"inline(approx_top_k_estimate(summary, {int(2 / min_share)}))")

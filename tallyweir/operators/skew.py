@@ -33,7 +33,8 @@ def split_hot_keys(
     sized_by = rows if sized_by is None else sized_by
     threshold = rows_per_task(rows.sparkSession)
     if not keys:
-        return (None, rows) if sized_by.count() > threshold else (rows, None)
+        # Here no other key would keep the remaining cores busy, so splitting pays much sooner.
+        return (None, rows) if sized_by.count() > threshold // 10 else (rows, None)
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = sized_by.groupBy(F.expr(key_hash).alias("key_hash")).count()
     largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

@@ -52,7 +52,8 @@ def volume_anomalies(
     events: DataFrame, first_day: date, last_day: date, factor: float = 2.0, min_difference: int = 5
 ) -> DataFrame:
     """The days on which a type's volume is off by `factor` from its median on the last four such weekdays."""
-    series = daily_series(events, "event_type", F.to_date("timestamp"), F.lit(1), first_day - timedelta(weeks=4), last_day)
+    history_start = first_day - timedelta(weeks=4)
+    series = daily_series(events, "event_type", F.to_date("timestamp"), F.lit(1), history_start, last_day)
     by_day = Window.partitionBy("event_type").orderBy("day")
     earlier = F.sort_array(F.array(*(F.lag("total", 7 * weeks).over(by_day) for weeks in (1, 2, 3, 4))))
     volume, expected = F.col("events"), F.col("expected")

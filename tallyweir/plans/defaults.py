@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.inputs import input_path
-from tallyweir.sources.table import BatchId
 
 NOW = datetime(2025, 3, 31, 12, tzinfo=UTC)
 TODAY = NOW.date()

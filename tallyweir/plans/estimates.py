@@ -47,7 +47,9 @@ def sample_actor_events(
         Warehouse(spark, output)
         .publish(SAMPLED_EVENTS, sample)
         .groupBy("actor_id")
-        .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .agg(
+            F.count("*").alias("events"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+        )
     )
 
 

@@ -43,7 +43,8 @@ def filter_raw(
     source: str = "",
 ) -> DataFrame:
     """All matching events of such a window, without an order or a limit."""
-    return lookups.filter_raw(read_input(spark, sf_dir, "events_raw"), as_of, since, until, event_type, actor_id, source)
+    events = read_input(spark, sf_dir, "events_raw")
+    return lookups.filter_raw(events, as_of, since, until, event_type, actor_id, source)
 
 
 def events_last_24h(

@@ -50,7 +50,8 @@ def recover_pending_messages(
     warehouse = Warehouse(spark, output)
     pending = read_input(spark, sf_dir, "pending_entries")
     warehouse.table(recovery.PENDING_ENTRIES).append(pending, load_of(sf_dir, "pending_entries"))
-    return recovery.recover_pending(read_input(spark, sf_dir, "stream_messages"), warehouse, as_of, RecoveryRules(group))
+    messages = read_input(spark, sf_dir, "stream_messages")
+    return recovery.recover_pending(messages, warehouse, as_of, RecoveryRules(group))
 
 
 def replay_dead_letters(

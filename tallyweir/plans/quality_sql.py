@@ -26,7 +26,7 @@ SELECT id, event_type, actor_id, source, timestamp,
        {json_string("document", "ab_variant")} AS ab_variant,
        {json_number("document", "latency_ms")} AS latency_ms,
        {json_number("document", "error.code")} AS error_code,
-       CASE WHEN json_type(document, '$.tags') = 'ARRAY' THEN json_array_length(document, '$.tags')::INT END AS tag_count
+       if(json_type(document, '$.tags') = 'ARRAY', json_array_length(document, '$.tags')::INT, NULL) AS tag_count
 FROM dated"""
 
 ATTRIBUTE_KEY_PROFILE = f"""WITH {EVENTS}, {_MEMBERS}

@@ -59,7 +59,8 @@ SELECT coalesce(sum(count), 0)::BIGINT AS total_events, count(DISTINCT event_typ
 FROM daily_rollup"""
 
 TOP_EVENT_TYPES = """
-SELECT event_type, sum(count)::BIGINT AS total FROM daily_rollup GROUP BY ALL ORDER BY total DESC, event_type LIMIT 10"""
+SELECT event_type, sum(count)::BIGINT AS total FROM daily_rollup
+GROUP BY ALL ORDER BY total DESC, event_type LIMIT 10"""
 
 TOP_SOURCES = "SELECT source, sum(count)::BIGINT AS total FROM daily_rollup GROUP BY ALL ORDER BY total DESC, source"
 
@@ -85,7 +86,8 @@ FROM grid g LEFT JOIN daily_rollup r ON r.source = g.source AND r.day BETWEEN g.
 GROUP BY g.source, g.day"""
 
 MONTHLY_TOP_TYPES = """WITH placed AS (
-    SELECT month, source, (row_number() OVER (PARTITION BY month, source ORDER BY total DESC, event_type))::INT AS place,
+    SELECT month, source,
+           (row_number() OVER (PARTITION BY month, source ORDER BY total DESC, event_type))::INT AS place,
            event_type, total
     FROM (SELECT date_trunc('month', day)::DATE AS month, source, event_type, sum(count)::BIGINT AS total
           FROM daily_rollup GROUP BY ALL)

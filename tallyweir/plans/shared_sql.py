@@ -24,7 +24,7 @@ def json_object(text: str) -> str:
 
 def json_string(document: str, path: str) -> str:
     """The value at a path if it is a string."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    return f"if(json_type({document}, '$.{path}') = 'VARCHAR', json_extract_string({document}, '$.{path}'), NULL)"
 
 
 def json_number(document: str, path: str, sql_type: str = "DOUBLE") -> str:

@@ -12,8 +12,9 @@ from tallyweir.jobs import partitions, upkeep
 from tallyweir.plans.defaults import FIRST_DAY, NOW, TODAY, load_of
 from tallyweir.schemas import EVENT_COLUMNS
 from tallyweir.session import materialize, run_together
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.inputs import read_input
-from tallyweir.sources.table import BatchId, Table
+from tallyweir.sources.table import Table
 from tallyweir.sources.warehouse import Warehouse, scan_events
 
 
@@ -69,7 +70,8 @@ def compact_event_table(
         F.count_distinct("actor_id").alias("actors"),
         F.sum(F.length("attributes")).alias("attribute_chars"),
     )
-    return content.join(files_before, "day").join(upkeep.day_sizes(table).selectExpr("day", "files AS files_after"), "day")
+    files_after = upkeep.day_sizes(table).selectExpr("day", "files AS files_after")
+    return content.join(files_before, "day").join(files_after, "day")
 
 
 def copy_to_flat_table(spark: SparkSession, sf_dir: str, output: str | None = None, rows: int = 50_000) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyweir.schemas import EVENT_FIELDS
 from tallyweir.sources.inputs import read_input
 from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming import aggregates, ingest, matching, worker
+from tallyweir.streaming.runner import DRAIN, Pace
 from tallyweir.streaming.sources import replay_input
 
 BATCHES = 3
@@ -34,11 +35,11 @@ def stream_accept_requests(
 
 
 def stream_ingest_messages(
-    spark: SparkSession, sf_dir: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession, sf_dir: str, output: str | None = None, batches: int = BATCHES, pace: Pace = DRAIN
 ) -> DataFrame:
     """Consume the message log into the event table, quarantining what can't be decoded. Returns the table."""
     warehouse = Warehouse(spark, output)
-    ingest.ingest_message_stream(replay_input(warehouse, sf_dir, "stream_messages", batches), warehouse)
+    ingest.ingest_message_stream(replay_input(warehouse, sf_dir, "stream_messages", batches), warehouse, pace)
     return warehouse.events.read().select("message_id", *EVENT_FIELDS, "day", "ingested_at")
 
 
@@ -50,12 +51,13 @@ def run_worker(
     group: str = RecoveryRules.group,
     started_at: datetime = NOW,
     recount_interval: timedelta = RECOUNT_INTERVAL,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Restart a consumer group: settle its pending messages, consume the rest, and return the daily counts."""
     warehouse = Warehouse(spark, output)
     tables = ("stream_messages", "pending_entries", "consumer_groups")
     handover = worker.Handover(*(read_input(spark, sf_dir, table) for table in tables), at=started_at)
-    settings = worker.WorkerSettings(RecoveryRules(group), recount_interval=recount_interval, clock=clock_from(started_at))
+    settings = worker.WorkerSettings(RecoveryRules(group), pace, recount_interval, clock_from(started_at))
     worker.run_worker(replay_input(warehouse, sf_dir, "stream_messages", batches), warehouse, settings, handover)
     return warehouse.rollup.read().drop("updated_at")
 

@@ -12,7 +12,8 @@ SELECT day, event_type, source, count(*) AS count
 FROM decoded m LEFT JOIN pending_entries p ON p.message_id = m.message_id AND p.group_name = 'batch_workers'
 WHERE CASE WHEN p.message_id IS NOT NULL
            THEN {utc("last_delivered_at")} <= {NOW} - INTERVAL 5 MINUTE AND times_delivered < 3
-           ELSE m.message_id > ALL (SELECT last_delivered_id FROM consumer_groups WHERE group_name = 'batch_workers') END
+           ELSE m.message_id > ALL (SELECT last_delivered_id FROM consumer_groups WHERE group_name = 'batch_workers')
+      END
 GROUP BY ALL"""
 
 STREAM_ROLLUP = f"WITH {EVENTS} SELECT day, event_type, source, count(*) AS count FROM dated GROUP BY ALL"

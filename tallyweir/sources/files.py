@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from contextlib import suppress
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,7 +26,8 @@ class FileSystem:
     """The Hadoop file system that holds a path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -37,8 +40,10 @@ class FileSystem:
 
     def values(self, folder: str, column: str) -> list[str]:
         """The values of a folder's `column=value` subfolders."""
-        names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+        # The listing comes over as one text, because each call into the JVM costs more than the listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._hadoop.listStatus(self._path(folder)))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{re.escape(folder.rpartition('/')[2])}/{column}=([^/,]+)[,}}]", listing)
 
     def size(self, path: str) -> FolderSize:
         """The size of a file, or of everything under a folder."""

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.session import cached
-from tallyweir.sources.table import BatchId, Snapshot, Table, batch_progress
+from tallyweir.sources.commits import BatchId, Snapshot, batch_progress
+from tallyweir.sources.table import Table
 
 # Takes the stored rows of the touched partitions and the changes, and gives those partitions' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]

@@ -1,33 +1,33 @@
 """Parquet tables whose changes become visible in one step.
 
-Spark writes and reads all data. A plain Parquet folder lacks one thing that the jobs need: a change
-to several days, together with the job's cursor, must happen whole or not at all. So each write goes
-to a folder of its own, and a small numbered file then says which folders make up the table:
+Spark writes and reads all data. Each write goes to a folder of its own, and a commit then lists it:
 
     <table>/write=<random>/day=2025-03-31/part-....parquet
     <table>/commits/0000000007.json
 
-Nothing is overwritten. A write that fails before its commit is never read.
+Nothing is overwritten, and a write that fails before its commit is never read.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyweir.sources.commits import BatchId, Commit, CommitLog, ConcurrentChangeError, Snapshot, batch_progress
 from tallyweir.sources.files import FileSystem
 
 # The partition name under which an unpartitioned table lists its writes.
 WHOLE_TABLE = ""
 
-APPEND_ATTEMPTS = 5
+# An append is written again this often if a rival has taken its serial numbers.
+APPEND_RETRIES = 5
 
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -37,23 +37,12 @@ WRITE_OPTIONS = {
 }
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another writer changed what this change was computed from. Run the job again."""
-
-
-class BatchId(NamedTuple):
-    """A writer's numbered delivery. A table takes each number of a writer once, in rising order."""
-
-    writer: str
-    number: int = 0
-
-
 @dataclass(frozen=True)
 class Layout:
     """A table's name, columns and arrangement on disk.
 
     `partition_by` is one of the columns; if `partition_value` is given, that SQL expression fills it.
-    `serial` names a column that is numbered on append unless the rows bring their own values.
+    `serial` names a column that is numbered on writing unless the rows bring their own values.
     `optional` columns may be left out of a write and then read as null.
     """
 
@@ -70,65 +59,27 @@ class Layout:
         """The rows with their partition column filled in."""
         return rows.withColumn(self.partition_by, F.expr(self.partition_value)) if self.partition_value else rows
 
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A table after one commit: the writes in each partition, and how far each job has come."""
-
-    version: int = 0
-    partitions: Mapping[str, list[str]] = field(default_factory=dict)
-    progress: Mapping[str, Any] = field(default_factory=dict)
-    appended: str | None = None
-    last_serial: int = 0
-
-    def has_batch(self, batch: BatchId | None) -> bool:
-        """Whether this delivery is already in the table."""
-        return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
-
-
-class Write(NamedTuple):
-    """Files that are written but not yet committed."""
-
-    name: str
-    partitions: list[str]
-    rows: int
-    numbered: bool
-    last_serial: int | None = None
-
-
-def batch_progress(batch: BatchId | None) -> dict[str, Any]:
-    """The progress entry that records a delivery."""
-    return {batch.writer: batch.number} if batch else {}
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows in few tasks. Rebalancing splits a large partition over many."""
+        return self.with_partition(rows).hint("rebalance", self.partition_by) if self.partition_by else rows
 
 
 class Table:
     """A stored table. Methods work on the latest snapshot unless they are given one as `base`."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, files: FileSystem, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self.commit_folder = f"{path}/commits"
-        self.files = FileSystem(spark, path)
+        self.files = files
+        self.commits = CommitLog(files, path)
         self._schema = StructType.fromDDL(layout.schema)
-        self._latest = Snapshot()
         self._own_folders: set[str] = set()
         self._retired_in: dict[str, int] = {}
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table as of a commit, by default the latest."""
-        if version is not None:
-            return Snapshot(**json.loads(self.files.read_text(self._commit_path(version))))
-        latest = self._latest
-        version, stride = latest.version, 1
-        while stride:
-            if self.files.exists(self._commit_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != latest.version:
-            latest = self._latest = self.snapshot(version)
-        return latest
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        return self.commits.latest()
 
     def folders(self, partitions: Iterable[str] | None = None, base: Snapshot | None = None) -> list[str]:
         """The folders that hold the rows of some partitions, by default of all."""
@@ -142,19 +93,15 @@ class Table:
 
     def read_appended(self, versions: Iterable[int]) -> DataFrame:
         """The rows that some commits appended. Rewrites, such as compaction, add none."""
-        commits = (self.snapshot(version) for version in versions)
-        return self._read_folders([self._folder(commit.appended) for commit in commits if commit.appended])
+        commits = map(self.commits.read, versions)
+        return self._read_folders([self._folder(commit.write) for commit in commits if commit.appends])
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows and return their number. A `batch` that the table already has adds nothing."""
-        for _ in range(APPEND_ATTEMPTS):
-            base = self.snapshot()
-            if base.has_batch(batch):
-                return 0
-            write = self._write(self._arrange(rows), base)
-            if self._commit(base, write, None, batch_progress(batch)):
-                return write.rows
-        raise ConcurrentChangeError(self.path)
+        for _ in range(APPEND_RETRIES):
+            with suppress(ConcurrentChangeError):
+                return self._append_once(rows, batch)
+        return self._append_once(rows, batch)
 
     def replace(
         self,
@@ -167,20 +114,24 @@ class Table:
     ) -> int:
         """Put rows in the place of some partitions, by default of all, and return their number.
 
-        `progress` is stored in the same commit. `arranged` rows already lie in the tasks that should write them.
+        Rows that were appended after `base` stay. `progress` is stored in the same commit.
+        `arranged` rows already lie in the tasks that should write them.
         """
         base = base or self.snapshot()
-        write = self._write(rows if arranged else self._arrange(rows), base)
-        self._commit_or_fail(base, write, base.partitions if partitions is None else partitions, progress)
-        return write.rows
+        commit, written = self._write(rows if arranged else self.layout.arrange(rows), base)
+        replaced = base.partitions if partitions is None else partitions
+        removed = {name: [] for name in commit.partitions} | {name: base.partitions.get(name, []) for name in replaced}
+        self._commit(replace(commit, removed=removed, progress=progress or {}), base)
+        return written
 
     def drop(self, partitions: Collection[str], base: Snapshot | None = None) -> None:
         """Take whole partitions out of the table without reading or writing any rows."""
-        self._commit_or_fail(base or self.snapshot(), None, partitions, None)
+        base = base or self.snapshot()
+        self._commit(Commit(removed={name: base.partitions.get(name, []) for name in partitions}), base)
 
     def record(self, progress: Mapping[str, Any], base: Snapshot | None = None) -> None:
         """Store a job's progress without changing any rows."""
-        self._commit_or_fail(base or self.snapshot(), None, (), progress)
+        self._commit(Commit(progress=progress), base or self.snapshot())
 
     def reclaim(self, keep_versions: int = 0) -> None:
         """Delete the folders that this object both wrote and later replaced or dropped.
@@ -199,9 +150,6 @@ class Table:
         on_disk = {self._folder(write, name) for write in writes for name in self._partitions_of(write)}
         return sorted(on_disk.difference(self.folders()))
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.commit_folder}/{version:010d}.json"
-
     def _folder(self, write: str, partition: str = WHOLE_TABLE) -> str:
         folder = f"{self.path}/write={write}"
         return f"{folder}/{self.layout.partition_by}={partition}" if partition else folder
@@ -212,76 +160,47 @@ class Table:
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            no_rows = F.array().cast(f"array<{self._schema.simpleString()}>")
-            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
+            return self.spark.tvf.inline(F.array().cast(f"array<{self._schema.simpleString()}>")).limit(0)
         reader = self.spark.read.schema(f"{self.layout.schema}, write STRING").option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._schema.names)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows in few tasks. Rebalancing splits a large partition over many."""
-        if not self.layout.partition_by:
-            return rows
-        return self.layout.with_partition(rows).hint("rebalance", self.layout.partition_by)
-
-    def _write(self, rows: DataFrame, base: Snapshot) -> Write:
+        return reader.parquet(*folders).selectExpr(*self._schema.names)
+
+    def _append_once(self, rows: DataFrame, batch: BatchId | None) -> int:
+        base = self.snapshot()
+        if base.has_batch(batch):
+            return 0
+        commit, written = self._write(self.layout.arrange(rows), base)
+        self._commit(replace(commit, progress=batch_progress(batch)), base)
+        return written
+
+    def _write(self, rows: DataFrame, base: Snapshot) -> tuple[Commit, int]:
+        """Write rows to a new folder. Returns the commit that would add them, and their number."""
         layout = self.layout
         partition_by = [layout.partition_by] if layout.partition_by else []
         if partition_by or layout.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
-        figures = [F.count("*").alias("rows")]
-        numbered = layout.serial is not None and layout.serial not in rows.columns
-        if numbered:
+        given = set(rows.columns)
+        issues_serials = layout.serial is not None and layout.serial not in given
+        if issues_serials:
             # Each writing task numbers from a range of its own, also when it is retried.
             rows = rows.withColumn(layout.serial, F.monotonically_increasing_id() + (base.last_serial + 1))
-        if layout.serial:
-            figures.append(F.max(layout.serial).alias("last_serial"))
-        left_out = set(layout.optional).difference(rows.columns)
-        observation = Observation()
-        rows = rows.select([name for name in self._schema.names if name not in left_out]).observe(observation, *figures)
-
-        name = uuid4().hex
-        rows.write.options(**WRITE_OPTIONS, **layout.write_options).partitionBy(partition_by).parquet(self._folder(name))
+        rows = rows.selectExpr(*(name for name in self._schema.names if name in given or name not in layout.optional))
+
+        write, observation = uuid4().hex, Observation()
+        last_serial = F.expr(f"coalesce(max({layout.serial or 0}), 0) AS last_serial")
+        writer = rows.observe(observation, F.expr("count(*) AS written"), last_serial).write
+        writer.options(**WRITE_OPTIONS, **layout.write_options).partitionBy(partition_by).parquet(self._folder(write))
         observed = observation.get
-        partitions = self._partitions_of(name) if observed["rows"] else []
-        self._own_folders.update(self._folder(name, partition) for partition in partitions)
-        return Write(name, partitions, numbered=numbered, **observed)
-
-    def _commit_or_fail(
-        self, base: Snapshot, write: Write | None, replaced: Collection[str], progress: Mapping[str, Any] | None
-    ) -> None:
-        if not self._commit(base, write, replaced, progress or {}):
-            raise ConcurrentChangeError(self.path)
-
-    def _commit(
-        self, base: Snapshot, write: Write | None, replaced: Collection[str] | None, progress: Mapping[str, Any]
-    ) -> bool:
-        """Publish a change, an append if `replaced` is None.
-
-        Commits that came after `base` are kept. Returns false if one of them touched the replaced
-        partitions or the same progress entries, or took serial numbers that this write has given out.
-        """
-        appended = write.name if replaced is None and write.rows else None
-        replaced = set(replaced or ())
-        while True:
-            latest = self.snapshot()
-            if any(latest.partitions.get(name) != base.partitions.get(name) for name in replaced):
-                return False
-            if any(latest.progress.get(key) != base.progress.get(key) for key in progress):
-                return False
-            if write and write.numbered and latest.last_serial != base.last_serial:
-                return False
-            last_serial = max(latest.last_serial, (write and write.last_serial) or 0)
-            partitions = {name: writes for name, writes in latest.partitions.items() if name not in replaced}
-            for name in write.partitions if write else ():
-                partitions[name] = [*partitions.get(name, ()), write.name]
-            commit = Snapshot(latest.version + 1, partitions, {**latest.progress, **progress}, appended, last_serial)
-            path = self._commit_path(commit.version)
-            if self.files.publish_text(path, json.dumps(asdict(commit))):
-                break
-            if not self.files.exists(path):
-                raise OSError(f"Could not create {path}")
-        self._latest = commit
-        retired = self._own_folders.intersection(self.folders(replaced, latest))
+        if not observed["written"]:
+            return Commit(), 0
+        partitions = self._partitions_of(write)
+        commit = Commit(write, partitions, last_serial=observed["last_serial"], issues_serials=issues_serials)
+        return commit, observed["written"]
+
+    def _commit(self, commit: Commit, base: Snapshot) -> None:
+        version = self.commits.add(commit, base)
+        retired = self._own_folders.intersection(
+            self._folder(write, name) for name, writes in commit.removed.items() for write in writes
+        )
+        self._retired_in.update(dict.fromkeys(retired, version))
         self._own_folders -= retired
-        self._retired_in.update(dict.fromkeys(retired, commit.version))
-        return True
+        self._own_folders.update([self._folder(commit.write, name) for name in commit.partitions])

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir import schemas
 from tallyweir.operators.filters import days_of_range, in_time_range
 from tallyweir.session import configure, new_folder
-from tallyweir.sources.table import Layout, Snapshot, Table
+from tallyweir.sources.commits import Snapshot
+from tallyweir.sources.files import FileSystem
+from tallyweir.sources.table import Layout, Table
 
 
 def by_event_day(name: str, schema: str, **options: Any) -> Layout:
@@ -47,13 +49,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = configure(spark)
         self.path = str(path).rstrip("/") if path else new_folder(spark)
+        self.files = FileSystem(spark, self.path)
         self._tables: dict[str, Table] = {}
 
     def table(self, layout: Layout) -> Table:
         """The table with this layout. It is empty until something is written to it."""
         known = self._tables.get(layout.name)
         if known is None or known.layout != layout:
-            self._tables[layout.name] = Table(self.spark, f"{self.path}/{layout.name}", layout)
+            self._tables[layout.name] = Table(self.spark, self.files, f"{self.path}/{layout.name}", layout)
         return self._tables[layout.name]
 
     @property

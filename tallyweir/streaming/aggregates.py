@@ -6,6 +6,7 @@ can be merged in any order, so the result doesn't depend on batching or on how l
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from tallyweir.operators.attributes import with_string_attributes
 from tallyweir.operators.logs import alert_lines
 from tallyweir.operators.rollup import daily_counts, merge_add
 from tallyweir.session import cached
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored, upsert
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.table import Layout, Table
 from tallyweir.sources.warehouse import Warehouse, by_week
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
@@ -69,11 +71,12 @@ def keep_trailing_24h(events: Source, warehouse: Warehouse, pace: Pace = DRAIN)
 
     def add(rows: DataFrame, batch: BatchId) -> None:
         # Counting per six hours first means that the sums are copied to their four spans, not the events.
-        quarters = rows.groupBy(floor_time("timestamp", timedelta(hours=6)).alias("quarter"), "event_type", "source").agg(
+        quarter = floor_time("timestamp", timedelta(hours=6)).alias("quarter")
+        quarters = rows.groupBy(quarter, "event_type", "source").agg(
             F.count("*").alias("event_count"), F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest")
         )
         spans = quarters.withColumn("window_start", F.window("quarter", "24 hours", "6 hours")["start"]).drop("quarter")
-        upsert(table, spans, lambda stored, new: combine(stored.drop("week").unionByName(new)), batch=batch)
+        _fold_in(table, spans, combine, batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
     return table.read().drop("week")
@@ -100,7 +103,7 @@ def keep_log_alerts(logs: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> D
                 F.col("logged_at").alias("first_at"),
                 F.col("logged_at").alias("last_at"),
             )
-            upsert(alerts, spans, lambda stored, new: combine(stored.drop("week").unionByName(new)), batch=batch)
+            _fold_in(alerts, spans, combine, batch)
             # Lines are noted only after they are counted. The other order would lose them in a failure between.
             counted.append(unseen, batch)
 
@@ -131,7 +134,7 @@ def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN
             F.struct("timestamp", "id", "event_type", "source").alias("latest"),
             F.when(F.col("plan") != "", F.struct("timestamp", "id", "plan")).alias("latest_plan"),
         )
-        upsert(table, combine(profiles), lambda stored, new: combine(stored.drop("bucket").unionByName(new)), batch=batch)
+        _fold_in(table, combine(profiles), combine, batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
     return actor_profiles(warehouse)
@@ -152,3 +155,8 @@ def actor_profiles(warehouse: Warehouse) -> DataFrame:
             "latest_plan.plan",
         )
     )
+
+
+def _fold_in(table: Table, summaries: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
+    """Upsert summaries by running `combine` over them and the stored ones."""
+    upsert(table, summaries, lambda stored, new: combine(stored.select(new.columns).unionByName(new)), batch=batch)

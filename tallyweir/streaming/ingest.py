@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyweir.functions.times import Clock, instant, utc_now
+from tallyweir.functions.times import Clock, as_utc, utc_now
 from tallyweir.jobs.ingest import accept_requests, store_messages
 from tallyweir.operators.requests import MAX_EVENTS
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
-FLUSHES = Layout(
-    "flushes",
-    "batch_no BIGINT, flushed_at TIMESTAMP, inserted BIGINT, quarantined BIGINT, seconds DOUBLE, rate DOUBLE",
-)
+FLUSHES = "batch_no BIGINT, flushed_at TIMESTAMP, inserted BIGINT, quarantined BIGINT, seconds DOUBLE, rate DOUBLE"
 
 
 def accept_request_stream(
@@ -41,10 +38,24 @@ def flush(messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: Bat
     """Store one batch of messages, and record the rows written, the duration and the rate."""
     started = time.monotonic()
     stored = store_messages(messages, warehouse, as_of, batch)
-    record = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(batch.number).cast("long").alias("batch_no"),
-        instant(as_of).alias("flushed_at"),
-        *(F.lit(rows).cast("long").alias(name) for name, rows in stored._asdict().items()),
-        F.lit(time.monotonic() - started).alias("seconds"),
-    )
-    warehouse.table(FLUSHES).append(record.withColumn("rate", F.zeroifnull(F.try_divide("inserted", "seconds"))), batch)
+    seconds = time.monotonic() - started
+    record = {
+        "batch_no": batch.number,
+        "flushed_at": as_utc(as_of).isoformat(),
+        **stored._asdict(),
+        "seconds": seconds,
+        "rate": stored.inserted / seconds if seconds else 0.0,
+    }
+    # One line of JSON is not worth a Spark job of its own.
+    path = f"{_flush_folder(warehouse)}/{batch.writer}-{batch.number}.json"
+    warehouse.files.publish_text(path, json.dumps(record))
+
+
+def flush_history(warehouse: Warehouse) -> DataFrame:
+    """The rows, duration and rate of every flush into the warehouse."""
+    warehouse.files.make_folder(_flush_folder(warehouse))
+    return warehouse.spark.read.schema(FLUSHES).json(_flush_folder(warehouse))
+
+
+def _flush_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.path}/flushes"

@@ -14,8 +14,9 @@ from tallyweir.operators.journeys import CHECKOUT, PAYMENT
 from tallyweir.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from tallyweir.operators.skew import in_order
 from tallyweir.session import cached
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored, rows_per_partition, upsert
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse, by_event_day, by_week
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
@@ -69,7 +70,8 @@ def keep_sessions(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> D
         return merge_spans(stored.drop("week").unionByName(spans), SESSION_GAP)
 
     def add(rows: DataFrame, batch: BatchId) -> None:
-        upsert(table, activity_spans(rows, SESSION_GAP), merge, batch=batch, reach=F.array_append(nearby, LONG_SESSIONS))
+        spans = activity_spans(rows, SESSION_GAP)
+        upsert(table, spans, merge, batch=batch, reach=F.array_append(nearby, LONG_SESSIONS))
 
     run_stream(events, warehouse, table.layout.name, add, pace)
     return table.read().drop("week")

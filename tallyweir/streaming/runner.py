@@ -18,7 +18,8 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.sources.table import BatchId, Table
+from tallyweir.sources.commits import BatchId
+from tallyweir.sources.table import Table
 from tallyweir.sources.warehouse import Warehouse
 
 # A streaming DataFrame, or a warehouse table whose appends are followed.
@@ -55,7 +56,7 @@ def run_stream(source: Source, warehouse: Warehouse, name: str, handle: BatchHan
 
     def deliver(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint does, and so do the batch numbers.
-        handle(rows_of(rows) if rows_of else rows, BatchId(f"{name}:{stream_id.result()}", number))
+        handle(rows_of(rows) if rows_of else rows, BatchId(f"{name}-{stream_id.result()}", number))
         warehouse.reclaim(READABLE_VERSIONS)
 
     def start(**trigger: str | bool) -> StreamingQuery:
@@ -80,6 +81,10 @@ def _follow(table: Table, commits_per_batch: int) -> tuple[DataFrame, Callable[[
 
     Watching the data files instead would also deliver failed writes and the copies made by compaction.
     """
-    table.files.make_folder(table.commit_folder)
+    table.files.make_folder(table.commits.folder)
     reader = table.spark.readStream.schema("version BIGINT").option("maxFilesPerTrigger", commits_per_batch)
-    return reader.json(table.commit_folder), lambda commits: table.read_appended(row.version for row in commits.collect())
+
+    def appended_rows(commits: DataFrame) -> DataFrame:
+        return table.read_appended(commit.version for commit in commits.collect())
+
+    return reader.json(table.commits.folder), appended_rows

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir import schemas
 from tallyweir.session import configure, cores
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.files import FileSystem
 from tallyweir.sources.inputs import input_path, read_input
-from tallyweir.sources.table import BatchId, Layout
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse
 
 # The column that gives each input table's order of arrival.
@@ -24,6 +25,8 @@ ARRIVAL_ORDER = {
 # A replayed batch gets one file, and so one task, for every so many bytes, as far as there are cores.
 REPLAY_FILE_BYTES = 256 * 1024
 
+MAX_FILES_PER_CORE = 16
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that are in a folder or arrive there, with the columns of an input table."""
@@ -34,7 +37,7 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_input(warehouse: Warehouse, folder: str, table: str, batches: int) -> DataFrame:
-    """Stream an input table from its start in about `batches` batches.
+    """Stream an input table from its start in about `batches` batches, or more if those would be too large.
 
     A table of many files is streamed where it lies. A batch can't be less than a file, so a table
     with too few is first copied into the warehouse in pieces, in order of arrival.
@@ -42,12 +45,11 @@ def replay_input(warehouse: Warehouse, folder: str, table: str, batches: int) ->
     if batches < 1:
         raise ValueError("batches must be at least 1.")
     spark, path = warehouse.spark, input_path(folder, table)
-    rows = read_input(spark, folder, table)
-    files = len(rows.inputFiles())
-    if files >= max(batches, 2):
-        return watch_folder(spark, path, table, math.ceil(files / batches))
+    size = FileSystem(spark, path).size(path)
+    if size.files > batches:
+        return watch_folder(spark, path, table, min(size.files // batches, MAX_FILES_PER_CORE * cores(spark)))
 
-    batch_bytes = FileSystem(spark, path).size(path).bytes / batches
+    rows, batch_bytes = read_input(spark, folder, table), size.bytes / batches
     files_per_batch = max(1, min(cores(spark), math.ceil(batch_bytes / REPLAY_FILE_BYTES)))
     pieces = warehouse.table(Layout(f"replayed_{table}", schemas.INPUT_TABLES[table]))
     pieces.append(rows.repartitionByRange(batches * files_per_batch, ARRIVAL_ORDER[table]), BatchId("replay"))

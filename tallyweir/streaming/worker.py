@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from tallyweir.functions.times import Clock, as_utc, utc_now
 from tallyweir.jobs.recovery import add_dead_letters
 from tallyweir.jobs.rollup import RECOUNT_INTERVAL, catch_up
-from tallyweir.operators.messages import RecoveryRules, as_dead_letters, decoded_events, inspect_messages, triage_pending
+from tallyweir.operators.messages import (
+    RecoveryRules,
+    as_dead_letters,
+    decoded_events,
+    inspect_messages,
+    triage_pending,
+)
 from tallyweir.operators.rollup import first_recent_day
 from tallyweir.session import materialize, run_together
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored
-from tallyweir.sources.table import BatchId
 from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming.ingest import flush
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
@@ -71,7 +77,7 @@ def run_worker(
 
 def _settle_pending(handover: Handover, warehouse: Warehouse, rules: RecoveryRules) -> None:
     """Store the claimed messages and give up on the hopeless ones, unless an earlier start did so."""
-    idle = triage_pending(handover.pending, handover.log, handover.at, rules).where(F.col("action").isin("claim", "dead"))
+    idle = triage_pending(handover.pending, handover.log, handover.at, rules).where("action IN ('claim', 'dead')")
     inspected = materialize(inspect_messages(idle).withColumn("flaw", F.coalesce("reason", "flaw")))
     claimed = decoded_events(inspected, handover.at)
     run_together(

@@ -9,9 +9,9 @@ from tests.rows import ABSENT, DAY, HOUR, MICRO, MINUTE, NOW, SECOND, event, mes
 
 TYPES = [
     *["account_created", "workspace_created", "checkout_started", "invoice_paid", "screen_opened"] * 3,
-    *["Screen_Opened", " view", "", "é", "é", "～", "\U0001f331", 'a/"b",\nc'],
+    *["Screen_Opened", " view", "", "é", "e\u0301", "\uff5e", "\U0001f331", 'a/"b",\nc'],
 ]
-ACTORS = ["svc_uptime_probe"] * 6 + ["ann", "Ann", "", "\U0001f331", "～", "bo ", *(f"actor_{n}" for n in range(6))]
+ACTORS = ["svc_uptime_probe"] * 6 + ["ann", "Ann", "", "\U0001f331", "\uff5e", "bo ", *(f"actor_{n}" for n in range(6))]
 SOURCES = ["browser", "browser", "Browser", "", "all", "a=b/c"]
 
 ATTRIBUTE_VALUES = {
@@ -27,17 +27,23 @@ ATTRIBUTE_VALUES = {
 }
 RAW_ATTRIBUTES = [
     *["", "null", "[]", '"text"', "7", "{", '{"plan": "team"} junk', '{"plan": "team"},{}', '{"plan": "team"}]'],
-    *["{'plan': 'team'}", '[{"region": "coast-2"}]', r'{"region": "coast-2"}', ' {"Plan": "team"}\n'],
+    *["{'plan': 'team'}", '[{"region": "coast-2"}]', r'{"\u0072egion": "coast\u002d2"}', ' {"Plan": "team"}\n'],
 ]
 
 TIME_TEXTS = [
     *["2025-03-31T10:00:00Z", "2025-03-30T23:59:59.9999999", "2025-03-30T23:30:00-02:00", "2024-02-29T00:00:00+05:45"],
     *["1969-12-31T23:59:59.5Z", "2099-12-31T00:00:00+23:59", "2025-03-01T00:00:00-19:30", "2025-03-30T00:00:00-00:00"],
     *["2025-02-29T00:00:00Z", "2025-03-31T24:00:00", "2025-03-31T23:59:60Z", "2025-03-31 10:00:00", "2025-03-31"],
-    *["2025-03-31T10:00:00z", "2025-03-31T10:00:00Z\n", " 2025-03-31T10:00:00", "2025-03-31T10:00:00+0200", "1743300000"],
-    *["2025-03-31T10:00:00.", "0000-01-01T00:00:00", "2025-03-31T10:00:00+24:00", "٢٠٢٥-03-31T10:00:00", "", None],
+    *["2025-03-31T10:00:00z", "2025-03-31T10:00:00Z\n", " 2025-03-31T10:00:00", "2025-03-31T10:00:00+0200"],
+    "1743300000",
+    *["2025-03-31T10:00:00.", "0000-01-01T00:00:00", "2025-03-31T10:00:00+24:00"],
+    *["\u0662\u0660\u0662\u0665-03-31T10:00:00", "", None],
+]
+UUIDS = [
+    "0a1b2c3d-0000-4000-8000-00000000000a",
+    "0A1B2C3D-0000-4000-8000-00000000000A",
+    "ffffffff-ffff-ffff-ffff-ffffffffffff",
 ]
-UUIDS = ["0a1b2c3d-0000-4000-8000-00000000000a", "0A1B2C3D-0000-4000-8000-00000000000A", "f" * 8 + "-ffff" * 3 + "-" + "f" * 12]
 
 # The instants at which some plan draws a line.
 BOUNDARIES = [
@@ -90,11 +96,13 @@ def _events(chance):
         names = (chance.choice(values) for values in (TYPES, ACTORS, SOURCES))
         rows.append(event(serial, timestamp, *names, _attributes(chance), chance.choice(arrivals)))
     for number, lead in enumerate([MINUTE, MINUTE + MICRO, HOUR]):
-        rows += [event(10**5 + 10 * number + n, NOW + lead * (n > 1), "", f"fast_{number}", "", "{}", NOW) for n in range(6)]
+        stamps = enumerate([NOW] * 2 + [NOW + lead] * 4, start=10**5 + 10 * number)
+        rows += [event(serial, stamp, "", f"fast_{number}", "", "{}", NOW) for serial, stamp in stamps]
     # One session that lasts for days and crosses into a new week, with ids in no order.
     serials = chance.sample(range(-10**5, -100), 75) + chance.sample(range(2 * 10**5, 10**6), 75)
     chance.shuffle(serials)
-    rows += [event(serial, datetime(2025, 3, 22) + 30 * MINUTE * n, "beat", "tireless") for n, serial in enumerate(serials)]
+    saturday = datetime(2025, 3, 22)
+    rows += [event(serial, saturday + 30 * MINUTE * n, "beat", "tireless") for n, serial in enumerate(serials)]
     return rows + chance.choices(rows, k=40) + rows[:1] * 30
 
 
@@ -106,7 +114,7 @@ def _rollup(chance):
 
 
 def _messages(chance):
-    names = ["view"] * 12 + [None, "", " view ", "x" * 64, "x" * 65, "x" * 129, "x" * 257]
+    names = ["view"] * 12 + [None, "", " view\u00a0", "x" * 64, "x" * 65, "x" * 129, "x" * 257]
     return [
         message(
             10 * serial,
@@ -119,8 +127,10 @@ def _messages(chance):
 
 
 def _requests(chance):
-    times = [*TIME_TEXTS, 0, -1.5, 1743300000.1234, 2 * 10**10, 2 * 10**10 + 1, 1743300000123, 10**15, -(10**11), 1e300, True, []]
-    names = [" a b\u0085", "​", " \t　", "", "\U0001f331" * 64, "x" * 65, "x" * 129, "x" * 257, None, 1, ABSENT]
+    epochs = [0, -1.5, 1743300000.1234, 2 * 10**10, 2 * 10**10 + 1, 1743300000123, 10**15, -(10**11), 1e300]
+    times = [*TIME_TEXTS, *epochs, True, []]
+    names = ["\u2003a b\u0085", "\u200b", " \t\u3000", "", "\U0001f331" * 64]
+    names += ["x" * 65, "x" * 129, "x" * 257, None, 1, ABSENT]
     elements = [
         *(submitted(timestamp=value) for value in [*times, ABSENT]),
         *(submitted(**{field: name}) for field in ("event_type", "actor_id", "source") for name in names),
@@ -135,23 +145,31 @@ def _requests(chance):
         *({"request_id": UUIDS[0]}, {"events": [submitted()], "sdk": 1}, {"Events": [submitted()]}, {}),
         *(None, "", "null", f"[{good}]", good[:-1], good + "x", good + "]", f"{good},{good}", f"\n {good}\r\n"),
     ]
-    modes = [None, "", "bypass-queue", " Bypass-QUEUE\n", "bypass-queue2"]
+    modes = [None, "", "bypass-queue", "\u00a0Bypass-QUEUE\n", "bypass-queue2"]
     return [request(n, body, chance.choice(modes), NOW - chance.randint(0, 3) * HOUR) for n, body in enumerate(bodies)]
 
 
 def _logs(chance):
     texts = [
-        *(f"Flushed batch: inserted={n} mode=copy duration={d}s rate=1 events/s" for n in (0, 500) for d in ("0.000", "0.013", "2.5")),
+        *(
+            f"Flushed batch: inserted={rows} mode=copy duration={seconds}s rate=1 events/s"
+            for rows, seconds in product((0, 500), ("0.000", "0.013", "2.5"))
+        ),
         "Flushed batch: inserted=5 mode=single-row duration=0.1s rate=50 events/s",
         "Flushed batch: inserted=5 mode=copy duration=1s rate=5 events/s",
         "Flushed batch: inserted=5 mode=copy duration=1.0s rate=5 events/s\n",
-        *(f"request_id={u} queued=3 stream_len=None elapsed_ms={e} first_id=N/A" for u in UUIDS for e in ("50.0", "50.1", "2.25")),
+        *(
+            f"request_id={given} queued=3 stream_len=None elapsed_ms={elapsed} first_id=N/A"
+            for given, elapsed in product(UUIDS, ("50.0", "50.1", "2.25"))
+        ),
         f"request_id=short then request_id={UUIDS[2]} and request_id={UUIDS[0]}",
-        *["Flush failed mode=single-row — Flush failed", "Dead-lettered message 5", "cache get error", "", " two\nlines "],
+        *["Flush failed mode=single-row — Flush failed", "Dead-lettered message 5", "cache get error"],
+        *["", " two\nlines "],
     ]
-    heads = [f"{NOW - hours * HOUR - SECOND * early:%Y-%m-%d %H:%M:%S},000 INFO app — " for hours in (0, 1, 24, 25) for early in (0, 1)]
+    times = [NOW - hours * HOUR - early * SECOND for hours, early in product((0, 1, 24, 25), (0, 1))]
+    heads = [f"{time:%Y-%m-%d %H:%M:%S},000 INFO app — " for time in times]
     lines = [chance.choice(heads) + chance.choice(texts) for _ in range(250)]
     lines += [None, "", "RuntimeError: Flush failed", heads[0][:-1], "2025-02-30 10:00:00,000 INFO app — Flush failed"]
-    lines += [heads[0].replace("INFO", "") + "x", heads[0].replace("app", "mode=single-row") + "x", heads[0].replace("—", "-")]
+    lines += [heads[0].replace(*change) + "x" for change in (("INFO", ""), ("app", "mode=single-row"), ("—", "-"))]
     rows = [(serial, chance.choice(["worker-1", "Worker-1", ""]), line) for serial, line in enumerate(lines)]
     return rows + chance.choices(rows, k=40)

@@ -33,7 +33,8 @@ def test_distinct_actors_are_close_at_every_grain(spark, folder):
 
 
 def test_delay_percentiles_lie_within_half_a_percent_of_their_place(spark, folder):
-    statement = """SELECT source, ingested_at::DATE, list_sort(list((epoch_us(ingested_at) - epoch_us(timestamp)) / 1e6))
+    statement = """SELECT source, ingested_at::DATE,
+                          list_sort(list((epoch_us(ingested_at) - epoch_us(timestamp)) / 1e6))
                    FROM stored GROUP BY ALL"""
     truth = {row[:2]: row[2] for row in exact(folder, statement)}
     estimated = tuples(estimates.approx_lateness_percentiles(spark, folder))

@@ -62,7 +62,8 @@ def test_the_limit_per_actor_applies_before_the_shuffle(plan_of):
 
 def test_a_time_bound_prunes_day_partitions(spark, warehouse, explain):
     warehouse.events.append(frame(spark, "events_raw", [event(1), event(2, NOW - DAY)]))
-    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-03-31", explain(lookups.raw_events(warehouse.events.read(), NOW)))
+    plan = explain(lookups.raw_events(warehouse.events.read(), NOW))
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-03-31", plan)
 
 
 def test_validation_parses_each_body_once_inside_the_jvm(spark, data_root, explain):
@@ -75,7 +76,9 @@ def test_attributes_are_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["active_actors", "daily_volume_series", "stream_backlog", "health_alerts", "signup_funnel"])
+@pytest.mark.parametrize(
+    "name", ["active_actors", "daily_volume_series", "stream_backlog", "health_alerts", "signup_funnel"]
+)
 def test_calendars_and_ranges_form_no_pairs(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
 

@@ -32,7 +32,7 @@ def test_strip_agrees_with_python_on_every_character(spark):
 def test_times_survive_parsing_and_formatting(spark):
     chance = random.Random(1)
     moments = [
-        (EPOCH + timedelta(seconds=chance.randint(-6 * 10**10, 25 * 10**10), microseconds=chance.choice([0, 1, 999_000])))
+        EPOCH + timedelta(seconds=chance.randint(-6 * 10**10, 25 * 10**10), microseconds=chance.choice([0, 1, 999_000]))
         for _ in range(500)
     ]
     zones = (timezone(timedelta(minutes=chance.randint(-1439, 1439))) for _ in moments)
@@ -74,7 +74,8 @@ def test_floor_time_goes_down_before_1970(spark):
 
 def test_only_strict_json_is_an_object(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "[]", "null", "{} x", "{}{}", "{},0", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
+    bad = [None, "", "[]", "null", "{} x", "{}{}", "{},0", "{}]", "{},0]", "[1] }"]
+    bad += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
     rows, document = parse_object(column_of(spark, good + bad), "value")
     assert evaluate(rows, document.is_object()) == [True] * len(good) + [False] * len(bad)
 
@@ -96,5 +97,6 @@ def test_a_repeated_key_takes_its_last_value(spark):
 
 def test_any_text_can_be_an_attribute_key(spark):
     key, value = 'a.b["c"]?', 'say "é"'
-    events = [event(1, attributes={key: value}), event(2, attributes={"a": {"b": value}}), event(3, attributes={key: 1})]
+    documents = [{key: value}, {"a": {"b": value}}, {key: 1}]
+    events = [event(serial, attributes=document) for serial, document in enumerate(documents, start=1)]
     assert tuples(filter_by_attribute(frame(spark, "events_raw", events), key, value), "id") == [(1,)]

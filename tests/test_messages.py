@@ -45,7 +45,8 @@ def test_recovery_rewrites_the_pending_list_and_buries_a_message_once(spark, war
     own = [(1, idle, 2), (2, idle, 3), (3, busy, 9), (4, idle, 1)]
     foreign = (2, "archive", "other", idle, 7)
     pending = warehouse.table(recovery.PENDING_ENTRIES)
-    pending.append(frame(spark, "pending_entries", [(n, "batch_workers", "old", *rest) for n, *rest in own] + [foreign]))
+    entries = [(serial, "batch_workers", "old", *rest) for serial, *rest in own]
+    pending.append(frame(spark, "pending_entries", [*entries, foreign]))
     log = frame(spark, "stream_messages", [message(1), message(2), message(3)])
 
     with failing_commit("pending_entries"):
@@ -53,7 +54,7 @@ def test_recovery_rewrites_the_pending_list_and_buries_a_message_once(spark, war
     decisions = recovery.recover_pending(log, warehouse, NOW, RecoveryRules())
     assert tuples(decisions, "message_id", "action") == [(1, "claim"), (2, "dead"), (3, "wait"), (4, "gone")]
     assert tuples(recovery.recover_pending(log, warehouse, NOW, RecoveryRules()), "action") == [("wait",), ("wait",)]
-    assert tuples(pending.read()) == [(1, "batch_workers", "worker-1", NOW, 3), foreign, (3, "batch_workers", "old", busy, 9)]
+    assert tuples(pending.read()) == [(1, "batch_workers", "worker-1", NOW, 3), foreign, entries[2]]
     assert tuples(warehouse.dead_letters.read(), "_original_id", "_reason") == [(2, "exceeded 3 delivery attempts")]
 
 
@@ -69,4 +70,5 @@ def test_a_letter_is_replayed_exactly_once(spark, warehouse, failing_commit, fai
     assert tuples(again, "original_id", "outcome") == [(10, "skipped"), (20, "still_dead"), (30, "skipped")]
     assert tuples(warehouse.messages.read(), "source") == [("mended",), ("new",)]
     assert tuples(warehouse.table(recovery.REPLAYED_LETTERS).read(), "original_id") == [(10,), (30,)]
-    assert tuples(warehouse.table(recovery.INVALID_LETTERS).read(), "dead_id", "flaw", "source") == [(3, "bad_source", " ")]
+    invalid = warehouse.table(recovery.INVALID_LETTERS).read()
+    assert tuples(invalid, "dead_id", "flaw", "source") == [(3, "bad_source", " ")]

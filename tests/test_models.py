@@ -48,10 +48,11 @@ def test_conversion_probabilities_satisfy_their_equations(spark):
 @pytest.mark.parametrize("max_direct_types", [1_000, 0])
 def test_both_solvers_find_the_known_solution(spark, max_direct_types):
     sessions = [["a", "a", "b", "paid"], ["b"], ["a", "dead", "dead"], ["paid", "c"], *[["c"]] * 98, ["c", "b", "c"]]
-    rows = [event(10 * n + m, NOW + n * DAY, name) for n, session in enumerate(sessions) for m, name in enumerate(session)]
-    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", max_direct_types), "event_type", "probability")
+    rows = [event(10 * n + m, NOW + n * DAY, name) for n, names in enumerate(sessions) for m, name in enumerate(names)]
+    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", max_direct_types).drop("events"))
     from_b = 101 / 302
-    assert dict(solved) == pytest.approx({"a": from_b / 2, "b": from_b, "c": from_b / 101, "dead": 0, "paid": 1}, abs=1e-11)
+    expected = {"a": from_b / 2, "b": from_b, "c": from_b / 101, "dead": 0, "paid": 1}
+    assert dict(solved) == pytest.approx(expected, abs=1e-11)
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_future(events):
@@ -114,7 +115,7 @@ def test_each_actor_is_in_the_segment_with_the_nearest_mean(events):
 @pytest.mark.parametrize("different_profiles", [1, 3, 5])
 def test_segments_are_used_as_far_as_profiles_differ(spark, different_profiles):
     mixes = [0] * 50 + [1, 2, 3, 100][: different_profiles - 1]
-    rows = [event(0, event_type=str(n < mix), actor_id=str(actor)) for actor, mix in enumerate(mixes) for n in range(100)]
+    rows = [event(0, NOW, str(n < mix), str(actor)) for actor, mix in enumerate(mixes) for n in range(100)]
     found = tuples(segment_actors(frame(spark, "events_raw", rows)).actors, "segment", "distance")
     assert {segment for segment, _ in found} == set(range(1, different_profiles + 1))
     assert max(distance for _, distance in found) < 1e-9
@@ -130,9 +131,11 @@ def test_planted_bots_and_broken_clients_come_first(spark):
 
     rows = [row for n in range(80) for row in person(f"person_{n}")]
     rows += [event(0, NOW - n * 5 * MINUTE, "ping", "timer") for n in range(600)]
-    rows += person("crashing", attributes={"error": {"code": 500}}) + person("echoing") * 4 + [event(0, actor_id="once")]
+    rows += person("crashing", attributes={"error": {"code": 500}})
+    rows += person("echoing") * 4 + [event(0, actor_id="once")]
     ranked = tuples(detect_unusual_actors(frame(spark, "events_raw", rows)), "rank", "actor_id", "verdict")
-    assert {row[1:] for row in ranked[:3]} == {("timer", "bot"), ("crashing", "broken_client"), ("echoing", "broken_client")}
+    leaders = dict(row[1:] for row in ranked[:3])
+    assert leaders == {"timer": "bot", "crashing": "broken_client", "echoing": "broken_client"}
     assert Counter(verdict for _, _, verdict in ranked[3:]) == {"normal": 81}
 
 
@@ -143,7 +146,8 @@ def test_templates_are_learned_and_flagged(spark):
     texts += [(old, f"Write failed ({' '.join([word] * n)}) and is retried") for n, word in enumerate(words, 1)] * 5
     texts += [(recent, "Disk is nearly full")] * 9 + [(old, "Saved nothing at all")]
     rows = [(n, "host", f"{time:%Y-%m-%d %H:%M:%S},000 INFO app — {text}") for n, (time, text) in enumerate(texts)]
-    mined = mine_log_templates(frame(spark, "service_logs", [*rows, *rows[:9], (-1, "host", None)]), NOW - DAY, rare_below=0.01)
+    logs = frame(spark, "service_logs", [*rows, *rows[:9], (-1, "host", None)])
+    mined = mine_log_templates(logs, NOW - DAY, rare_below=0.01)
     assert tuples(mined, "template", "lines", "is_new", "is_rare") == [
         ("Disk is nearly full", 9, True, False),
         ("Reader <*> joined", 20, False, False),

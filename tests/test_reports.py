@@ -79,7 +79,8 @@ def test_the_row_cursor_loses_no_row(rollup):
 
 
 def test_exported_pages_hold_every_row_as_text(spark, tmp_path):
-    report_plans.export_rollup_pages(spark, write_tables(tmp_path / "in", daily_rollup=ROWS), tmp_path / "out", limit=10)
+    tables = write_tables(tmp_path / "in", daily_rollup=ROWS)
+    report_plans.export_rollup_pages(spark, tables, tmp_path / "out", limit=10)
     pages = sorted(exported(tmp_path / "out"), key=lambda page: page["page_no"])
     assert [page["count"] for page in pages] == [10, 10, 4]
     as_text = [(str(row[0]), *row[1:4], "2025-03-31T12:00:00+00:00") for row in IN_ORDER]

@@ -8,15 +8,19 @@ import pytest
 
 from tallyweir.jobs import ingest
 from tallyweir.operators.requests import accepted_events, judge_requests
+from tallyweir.sources.commits import BatchId
 from tallyweir.sources.inputs import read_request_lines
-from tallyweir.sources.table import BatchId
 from tests.rows import ABSENT, HOUR, NOW, frame, request, submitted, tuples
 
 GIVEN_ID = "0A1B2C3D-0000-4000-8000-00000000000A"
 
 VERDICTS = {
     "valid": ([submitted(attributes={"plan": "team"})], 202, None),
-    "longest names": ([submitted(event_type="x" * 128, actor_id="\U0001f331" * 256, source=f" {'x' * 64} ")], 202, None),
+    "longest names": (
+        [submitted(event_type="x" * 128, actor_id="\U0001f331" * 256, source=f" {'x' * 64} ")],
+        202,
+        None,
+    ),
     "most events": ([submitted()] * 5000, 202, None),
     "one event too many": ([submitted()] * 5001, 413, "events:too_many"),
     "invalid beats too large": ([submitted()] * 5000 + [7], 422, "events[5000] not_object"),
@@ -26,7 +30,11 @@ VERDICTS = {
     "long type": ([submitted(event_type="x" * 129)], 422, "events[0] event_type:length"),
     "number as actor": ([submitted(actor_id=4711)], 422, "events[0] actor_id:type"),
     "null attributes": ([submitted(attributes=None)], 422, "events[0] attributes:type"),
-    "several flaws": ([submitted(source=None, timestamp="soon", extra=1)], 422, "events[0] source:type,timestamp:format,unknown_field"),
+    "several flaws": (
+        [submitted(source=None, timestamp="soon", extra=1)],
+        422,
+        "events[0] source:type,timestamp:format,unknown_field",
+    ),
     "no events": ([], 422, "events:empty"),
     "events not a list": ({"events": submitted()}, 422, "events:type"),
     "only an id": ({"request_id": GIVEN_ID}, 422, "events:missing"),
@@ -58,7 +66,7 @@ def test_the_size_cap_is_a_setting(spark):
 
 
 def test_events_are_normalised(spark):
-    sent = submitted(event_type="  Page View\n", source=" api", timestamp="2024-01-01T23:30:00-02:00")
+    sent = submitted(event_type="  Page View\n", source="\u00a0api", timestamp="2024-01-01T23:30:00-02:00")
     (stored,) = accepted_events(judge_requests(requests_of(spark, [sent]))).collect()
     assert tuple(stored)[3:] == ("Page View", "ann", "api", datetime(2024, 1, 2, 1, 30), "{}")
 
@@ -81,7 +89,8 @@ def test_ids_are_echoed_or_issued(spark):
 
 def test_accepting_routes_each_request_and_survives_a_failure(spark, warehouse, failing_commit):
     listed = [submitted(event_type=f"step_{n}") for n in (3, 1, 2)]
-    rows = [request(1, listed), request(2, [submitted(event_type="direct")], " Bypass-Queue"), request(3, [submitted(), 7])]
+    direct = [submitted(event_type="direct")]
+    rows = [request(1, listed), request(2, direct, " Bypass-Queue"), request(3, [submitted(), 7])]
     requests = frame(spark, "bulk_requests", rows)
     with failing_commit("events"):
         ingest.accept_requests(requests, warehouse, NOW, batch=BatchId("capture"))
@@ -91,7 +100,8 @@ def test_accepting_routes_each_request_and_survives_a_failure(spark, warehouse,
     log = tuples(warehouse.messages.read(), "message_id", "event_type", "timestamp")
     assert [entry[1:] for entry in log] == [(f"step_{n}", "2025-03-31T10:00:00+00:00") for n in (3, 1, 2)]
     assert tuples(warehouse.events.read(), "event_type", "ingested_at") == [("direct", NOW)]
-    assert tuples(warehouse.table(ingest.REFUSED_REQUESTS).read()) == [(3, NOW, 422, "events[1] not_object", rows[2][3])]
+    refused = tuples(warehouse.table(ingest.REFUSED_REQUESTS).read())
+    assert refused == [(3, NOW, 422, "events[1] not_object", rows[2][3])]
     receipts = tuples(warehouse.table(ingest.RECEIPTS).read(), "request_no", "queued", "mode")
     assert receipts == [(1, 3, "queue"), (2, 1, "bypass-queue"), (3, 0, None)]
 
@@ -107,7 +117,8 @@ def test_only_the_first_accepted_retry_delivers_events(spark, warehouse):
     def attempt(serial, hours_ago, events):
         return request(serial, {"request_id": GIVEN_ID, "events": events}, received_at=NOW - hours_ago * HOUR)
 
-    rows = [attempt(1, 1, [submitted(source="retry")]), attempt(2, 2, [submitted(source="mended")]), attempt(3, 3, [{}])]
+    rows = [attempt(1, 1, [submitted(source="retry")]), attempt(2, 2, [submitted(source="mended")])]
+    rows.append(attempt(3, 3, [{}]))
     ingest.ingest_without_retries(frame(spark, "bulk_requests", [*rows, request(4, [submitted()])]), warehouse, NOW)
     assert tuples(warehouse.events.read(), "request_no", "source") == [(2, "mended"), (4, "web")]
 

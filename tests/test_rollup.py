@@ -9,12 +9,16 @@ import pytest
 from tallyweir.jobs import rollup as jobs
 from tallyweir.jobs.upkeep import compact_closed_days
 from tallyweir.operators.rollup import merge_add, merge_replace
-from tallyweir.sources.table import BatchId
+from tallyweir.sources.commits import BatchId
 from tests.rows import DAY, HOUR, MICRO, MINUTE, NOW, event, frame, message, tuples
 
 TODAY = NOW.date()
 CURSOR = NOW - DAY
-STORED = [(TODAY, "view", "web", 500, CURSOR), (TODAY, "gone", "web", 7, CURSOR), (TODAY - 9 * DAY, "view", "web", 3, CURSOR)]
+STORED = [
+    (TODAY, "view", "web", 500, CURSOR),
+    (TODAY, "gone", "web", 7, CURSOR),
+    (TODAY - 9 * DAY, "view", "web", 3, CURSOR),
+]
 
 
 @pytest.fixture
@@ -38,7 +42,8 @@ def test_merges_add_or_replace_and_keep_other_keys(spark):
 
 def test_increments_take_each_row_once_across_splits_failures_and_repeats(spark, rollup, failing_commit):
     arrivals = [CURSOR, CURSOR + MICRO, NOW - HOUR, NOW, NOW + MICRO]
-    rows = [event(n, ingested_at=arrival) for n, arrival in enumerate(arrivals)] + [event(9, NOW - 3 * DAY, ingested_at=NOW)]
+    rows = [event(n, ingested_at=arrival) for n, arrival in enumerate(arrivals)]
+    rows.append(event(9, NOW - 3 * DAY, ingested_at=NOW))
     events = frame(spark, "events_raw", rows)
     assert jobs.add_new_events(events, rollup, NOW - HOUR) == 1
     with failing_commit("daily_rollup"):
@@ -67,7 +72,12 @@ def test_a_backfill_can_be_done_in_pieces(spark, rollup):
 def test_ticks_done_together_equal_ticks_done_one_by_one(spark, rollup, failing_commit, interval):
     chance, origin, until = random.Random(3), datetime(2025, 3, 31, 22, 10), datetime(2025, 4, 1, 1, 20)
     rows = [
-        event(n, NOW - chance.randint(-1, 3) * DAY, chance.choice("abcdefgh"), ingested_at=origin + chance.randint(-20, 200) * MINUTE)
+        event(
+            n,
+            NOW - chance.randint(-1, 3) * DAY,
+            chance.choice("abcdefgh"),
+            ingested_at=origin + chance.randint(-20, 200) * MINUTE,
+        )
         for n in range(150)
     ]
     rows += [event(-n, NOW - n * DAY, ingested_at=CURSOR) for n in range(3)]
@@ -80,7 +90,8 @@ def test_ticks_done_together_equal_ticks_done_one_by_one(spark, rollup, failing_
             expected[key] = (expected.get(key, [0])[0] + added, tick)
         if number % max(1, HOUR // interval) == 0:
             recent = (row for row in rows if row[6] <= tick and row[4].date() >= tick.date() - DAY)
-            expected |= {key: (n, tick) for key, n in Counter((row[4].date(), row[1], row[3]) for row in recent).items()}
+            recounted = Counter((row[4].date(), row[1], row[3]) for row in recent)
+            expected |= {key: (count, tick) for key, count in recounted.items()}
         cursor = tick
 
     events, ticks = frame(spark, "events_raw", rows), jobs.Ticks(origin, interval)
@@ -93,7 +104,8 @@ def test_ticks_done_together_equal_ticks_done_one_by_one(spark, rollup, failing_
 
 
 def test_late_events_repair_their_own_days_only(spark, warehouse, rollup):
-    rows = [event(1, NOW - 9 * DAY, "late", ingested_at=NOW), event(2, NOW - 9 * DAY, "punctual"), event(3, NOW - 5 * DAY), event(4)]
+    rows = [event(1, NOW - 9 * DAY, "late", ingested_at=NOW), event(2, NOW - 9 * DAY, "punctual")]
+    rows += [event(3, NOW - 5 * DAY), event(4)]
     warehouse.events.append(frame(spark, "events_raw", rows))
     today = rollup.folders([str(TODAY)])
     report = jobs.reconcile_late_events(warehouse.events.read(), rollup, CURSOR, NOW)

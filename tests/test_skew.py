@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("tiny_tasks")
 def rows(spark):
     chance = random.Random(2)
     keys = ["hot"] * 200 + [None] * 60 + [f"key_{n // 3}" for n in range(60)]
-    values = [(key, place, chance.choice([None, *range(-5, 1_000)])) for place, key in enumerate(chance.sample(keys, 320))]
+    chance.shuffle(keys)
+    values = [(key, place, chance.choice([None, chance.randint(-5, 1_000)])) for place, key in enumerate(keys)]
     return spark.createDataFrame(values, "key STRING, place INT, value INT")
 
 
@@ -35,7 +36,10 @@ def test_ordered_calculations_equal_plain_windows(rows, keys):
     )
     plain = rows.select(
         "*",
-        *(figure.over(window) for figure in (F.row_number(), F.lead(F.struct(value)), F.sum(F.zeroifnull(value)), F.min(value))),
+        F.row_number().over(window),
+        F.lead(F.struct(value)).over(window),
+        F.sum(F.zeroifnull(value)).over(window),
+        F.min(value).over(window),
         F.sum(value).over(Window.partitionBy(*keys)),
     )
     assert split.rows.orderBy("place").collect() == plain.orderBy("place").collect()

@@ -15,7 +15,20 @@ from tallyweir.streaming.runner import Pace
 from tallyweir.streaming.sources import watch_folder
 from tests.awkward import awkward_tables
 from tests.compare import assert_plan_result
-from tests.rows import DAY, HOUR, MINUTE, NOW, event, frame, message, request, submitted, tuples, write_file, write_tables
+from tests.rows import (
+    DAY,
+    HOUR,
+    MINUTE,
+    NOW,
+    event,
+    frame,
+    message,
+    request,
+    submitted,
+    tuples,
+    write_file,
+    write_tables,
+)
 
 # Each plan with a table whose commit fails, and how many of its commits pass first.
 FAILURES = [
@@ -52,7 +65,9 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("plan", "table", "after"), FAILURES)
-def test_a_failure_between_two_tables_loses_and_doubles_nothing(spark, folder, tmp_path, failing_commit, plan, table, after):
+def test_a_failure_between_two_tables_loses_and_doubles_nothing(
+    spark, folder, tmp_path, failing_commit, plan, table, after
+):
     with failing_commit(table, after):
         plan(spark, folder, tmp_path)
     assert_plan_result(plan, folder, plan(spark, folder, tmp_path))
@@ -100,7 +115,8 @@ def test_a_late_payment_corrects_an_abandoned_checkout(warehouse, deliver):
     paid = (1, "ann", started, started + 30 * MINUTE, False)
     assert tuples(matching.keep_checkout_outcomes(stream, warehouse)) == [paid]
     stream = deliver("events_raw", event(3, started - 6 * DAY, "checkout_started"))
-    assert tuples(matching.keep_checkout_outcomes(stream, warehouse)) == [paid, (3, "ann", started - 6 * DAY, None, True)]
+    abandoned = (3, "ann", started - 6 * DAY, None, True)
+    assert tuples(matching.keep_checkout_outcomes(stream, warehouse)) == [paid, abandoned]
 
 
 def test_the_first_copy_stays_whole_when_another_comes(warehouse, deliver):
@@ -136,14 +152,15 @@ def test_a_group_that_was_never_served_takes_the_whole_log(spark, tmp_path):
 
 
 def test_a_running_stream_drains_before_it_stops(warehouse, deliver):
-    pace, flushes = Pace(flush_interval=timedelta(days=365), stop=Event()), warehouse.table(ingest.FLUSHES)
+    pace = Pace(flush_interval=timedelta(days=365), stop=Event())
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(ingest.ingest_message_stream, deliver("stream_messages", message(1)), warehouse, pace)
         deadline = time.monotonic() + 120
-        while not flushes.snapshot().version and not running.done() and time.monotonic() < deadline:
+        while ingest.flush_history(warehouse).isEmpty() and not running.done() and time.monotonic() < deadline:
             time.sleep(0.1)
         deliver("stream_messages", message(2), message(3, "no time"))
         pace.stop.set()
         running.result()
     assert tuples(warehouse.events.read(), "message_id") == [(1,), (2,)]
-    assert tuples(flushes.read().where("rate = inserted / seconds"), "batch_no", "inserted", "quarantined") == [(0, 1, 0), (1, 1, 1)]
+    recorded = ingest.flush_history(warehouse).where("rate = inserted / seconds")
+    assert tuples(recorded, "batch_no", "inserted", "quarantined") == [(0, 1, 0), (1, 1, 1)]

@@ -9,7 +9,7 @@ import pytest
 
 from tallyweir import Warehouse
 from tallyweir.session import run_together
-from tallyweir.sources.table import BatchId, ConcurrentChangeError
+from tallyweir.sources.commits import SNAPSHOT_INTERVAL, BatchId, CommitLog, ConcurrentChangeError
 from tallyweir.sources.warehouse import read_days, scan_events
 from tests.rows import DAY, HOUR, NOW, event, frame, tuples
 
@@ -56,15 +56,28 @@ def test_a_reader_keeps_its_snapshot(warehouse, events):
     assert (ids(reader), ids(warehouse.events.read())) == ([1], [2])
 
 
-def test_a_rewrite_fails_only_if_its_own_partitions_changed_meanwhile(warehouse, events):
+def test_a_rewrite_keeps_later_appends_and_yields_to_a_rival_rewrite(warehouse, events):
     table = warehouse.events
-    table.append(events(event(1, NOW - DAY)))
+    table.append(events(event(1, NOW - DAY), event(2)))
     base = table.snapshot()
-    table.append(events(event(2)))
-    table.replace(events(event(3, NOW - DAY)), [YESTERDAY], base=base)
+    table.append(events(event(3, NOW - DAY)))
+    table.replace(events(event(4, NOW - DAY)), [YESTERDAY], base=base)
+    table.replace(events(event(5)), [TODAY], base=base, progress={"cursor": 1})
     with pytest.raises(ConcurrentChangeError):
-        table.replace(events(event(4)), [TODAY], base=base)
-    assert ids(table.read()) == [2, 3]
+        table.replace(events(event(6)), [TODAY], base=base)
+    with pytest.raises(ConcurrentChangeError):
+        table.record({"cursor": 2}, base)
+    assert ids(table.read()) == [3, 4, 5]
+
+
+def test_opening_a_table_reads_only_its_latest_commits(spark, warehouse, events, monkeypatch):
+    warehouse.events.append(events(event(7)))
+    for number in range(SNAPSHOT_INTERVAL + 1):
+        warehouse.events.record({"cursor": number})
+    read, versions = CommitLog.read, []
+    monkeypatch.setattr(CommitLog, "read", lambda log, version: versions.append(version) or read(log, version))
+    assert Warehouse(spark, warehouse.path).events.snapshot() == warehouse.events.snapshot()
+    assert versions == [SNAPSHOT_INTERVAL + 1, SNAPSHOT_INTERVAL + 2]
 
 
 def test_rival_appends_all_arrive_under_different_serial_ids(spark, warehouse, events):
@@ -119,7 +132,8 @@ def test_a_scan_opens_only_the_days_in_its_range(warehouse, events):
 
 def test_any_day_can_be_stored(warehouse, events):
     times = "element_at(array(TIMESTAMP '0001-01-01', TIMESTAMP '1582-10-10', TIMESTAMP '+12000-01-01'), int(id))"
-    warehouse.events.append(events(event(1), event(2), event(3)).selectExpr("* EXCEPT (timestamp)", f"{times} AS timestamp"))
+    rows = events(event(1), event(2), event(3))
+    warehouse.events.append(rows.selectExpr("* EXCEPT (timestamp)", f"{times} AS timestamp"))
     assert ids(warehouse.events.read().where("day = to_date(timestamp)")) == [1, 2, 3]
     assert ids(read_days(warehouse.events, first_day=date(2025, 1, 1))) == [3]
 
