@@ -85,6 +85,16 @@ def upkeep(spark: SparkSession, warehouse: str, keep_days: int | None = None, to
     return day_sizes(events).orderBy("day")
 
 
+def unused(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the folders that the event table and the rollup no longer use, for whoever frees the storage.
+
+    Stop or drain the other commands first: a write that is still under way is listed too.
+    """
+    store = Warehouse(spark, warehouse)
+    folders = store.events.unused_folders() + store.rollup.unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder STRING")
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL over the views events, daily_rollup, messages, dead_letters and v_events_last_24h."""
     store = Warehouse(spark, warehouse)

@@ -25,7 +25,7 @@ from tallyweir.operators.requests import (
     judge_requests,
     refused_requests,
 )
-from tallyweir.session import cached, materialize, run_together
+from tallyweir.session import broadcast_if_small, cached, materialize, run_together
 from tallyweir.sources.commits import BatchId
 from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse
@@ -104,8 +104,9 @@ def ingest_without_retries(
 ) -> DataFrame:
     """Store the events of only the first accepted request with each id. Returns the rows of `first_of_retries`."""
     with cached(_judge(requests, max_events)) as judged:
-        verdicts = materialize(first_of_retries(judged))
-        retries = verdicts.where(F.col("request_no") != F.col("kept_request_no"))
+        verdicts = first_of_retries(judged)
+        retries = verdicts.where(F.col("request_no") != F.col("kept_request_no")).select("request_no")
+        retries = broadcast_if_small(retries)
         append_events(accepted_events(judged.join(retries, "request_no", "left_anti")), warehouse, as_of, batch)
     return verdicts
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.operators.skew import in_order
-from tallyweir.session import materialize
 from tallyweir.sources.commits import Snapshot
 from tallyweir.sources.table import Layout, Table
 from tallyweir.sources.warehouse import days_in_range
@@ -89,7 +88,7 @@ def copy_to_flat_table(events: DataFrame, flat: Table, rows: int) -> int:
     if flat.read().count() >= rows:
         return 0
     candidates = _narrow_to_lowest_ids(events, rows)
-    distinct = materialize(candidates.groupBy(*schemas.EVENT_COLUMNS).agg(F.count("*").alias("copies")))
+    distinct = candidates.groupBy(*schemas.EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     placed = in_order(distinct, [], ["id"]).with_running_sum("last_place", F.col("copies")).rows
     first_place = F.col("last_place") - F.col("copies") + 1
     places = F.sequence(first_place, F.least("last_place", F.lit(rows)))

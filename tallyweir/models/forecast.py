@@ -20,6 +20,9 @@ from tallyweir.session import materialize
 TREND_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 14
 
+# In the shares, no day weighs more than this many median days, so one source's flood can't take them over.
+SPIKE_FACTOR = 2
+
 # A source's own weekday pattern counts as much as the common one once it rests on this many events.
 PATTERN_PRIOR_EVENTS = 500
 
@@ -48,7 +51,9 @@ def forecast_daily_volume(events: DataFrame, first_day: date, training_weeks: in
     history = np.array([seen.get(day, 0) for day in range(training_days)], dtype=float)
     overall = F.get(F.lit(np.concatenate([history, _extend(history, horizon)])), day_no)
 
-    own, common = F.when(in_training, F.col("total")), F.when(in_training, overall)
+    ceiling = SPIKE_FACTOR * float(np.median(history[history > 0])) if history.any() else 1.0
+    damping = F.when(in_training, ceiling / F.greatest(overall, F.lit(ceiling)))
+    own, common = F.col("total") * damping, overall * damping
     by_source, by_weekday = Window.partitionBy("source"), Window.partitionBy("source", day_no % 7)
     weight = F.pow(F.lit(0.5), (training_days - day_no) / SHARE_HALF_LIFE_DAYS)
     recent_share = F.try_divide(F.sum(own * weight).over(by_source), F.sum(common * weight).over(by_source))

@@ -69,7 +69,7 @@ def detect_unusual_actors(events: DataFrame, threshold: float = 6.0) -> DataFram
             "main_trait": F.when(score > 0, strongest["trait"]),
         }
     )
-    ranked = in_order(scored.drop("findings"), [], [F.desc("score"), "actor_id"]).numbered("rank").rows
+    ranked = in_order(scored.drop("findings"), [], [F.desc("score"), "actor_id"], sized_by=actors).numbered("rank").rows
     return ranked.select("rank", "actor_id", "score", "verdict", "main_trait", "events", *TRAITS)
 
 
@@ -94,7 +94,7 @@ def _measure_actors(events: DataFrame) -> DataFrame:
     pause_spread = F.stddev_pop(F.log1p(seconds_between("timestamp", "next.timestamp")))
     regularity = F.zeroifnull(_credibility(F.count("next")) / (1 + pause_spread))
     rhythm = (
-        in_order(steps, ["actor_id"], ["timestamp", "event_type"])
+        in_order(steps, ["actor_id"], ["timestamp", "event_type"], sized_by=steps)
         .with_next("next", "timestamp")
         .rows.groupBy("actor_id")
         .agg(
@@ -118,7 +118,7 @@ def _type_divergence(steps: DataFrame) -> DataFrame:
     counts = materialize(steps.groupBy("actor_id", "event_type").count())
     all_weight = counts.agg(F.sum(F.sqrt("count"))).scalar()
     sums = (
-        with_group_aggregate(counts, ["event_type"], "weight", F.sum(F.sqrt("count")))
+        with_group_aggregate(counts, ["event_type"], "weight", F.sum(F.sqrt("count")), sized_by=counts)
         .groupBy("actor_id")
         .agg(F.sum("count").alias("steps"), F.expr("sum(count * ln(count / weight))").alias("summed"))
     )

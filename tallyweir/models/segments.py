@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyweir.operators.skew import in_order, with_group_aggregate
-from tallyweir.session import materialize
+from tallyweir.operators.skew import in_order
+from tallyweir.session import materialize, materialize_counted
 
 # Centres are dense and go to every executor: 8 MB each at this many event types.
 MAX_EVENT_TYPES = 1_000_000
@@ -31,18 +31,20 @@ def segment_actors(events: DataFrame, segments: int = 5, min_events: int = 20, s
     """Group the actors with at least `min_events` events. Every actor weighs the same, however busy it is."""
     counts = materialize(events.groupBy("actor_id", "event_type").count())
     types = in_order(counts.select("event_type").distinct(), [], ["event_type"]).numbered("place").rows
-    types = materialize(types.selectExpr("event_type", "CAST(place - 1 AS INT) AS dimension"))
-    dimensions = types.count()
+    types, dimensions = materialize_counted(types.selectExpr("event_type", "CAST(place - 1 AS INT) AS dimension"))
     if dimensions > MAX_EVENT_TYPES:
         raise ValueError(f"Actors can be segmented by at most {MAX_EVENT_TYPES:,} event types, not {dimensions:,}.")
 
-    share = F.struct("dimension", (F.col("count") / F.col("events")).alias("share"))
+    def as_share(entry: Column) -> Column:
+        return F.struct(entry["dimension"].alias("dimension"), (entry["count"] / F.col("events")).alias("share"))
+
+    # The check above bounds both the broadcast and each actor's list.
     profiles = materialize(
-        with_group_aggregate(counts, ["actor_id"], "events", F.sum("count"))
+        counts.join(F.broadcast(types), "event_type")
+        .groupBy("actor_id")
+        .agg(F.sum("count").alias("events"), F.collect_list(F.struct("dimension", "count")).alias("profile"))
         .where(F.col("events") >= min_events)
-        .join(F.broadcast(types), "event_type")
-        .groupBy("actor_id", "events")
-        .agg(F.sort_array(F.collect_list(share)).alias("profile"))
+        .withColumn("profile", F.transform(F.sort_array("profile"), as_share))
         .withColumn("features", _sparse_vector(F.col("profile"), dimensions))
     )
     assigned = _cluster(profiles, segments, seed)

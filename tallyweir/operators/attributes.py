@@ -14,7 +14,6 @@ from tallyweir.functions.json import JsonValue, may_hold_string, parse_object
 from tallyweir.functions.times import instant
 from tallyweir.operators.percentiles import exact_percentiles
 from tallyweir.operators.skew import with_group_aggregate
-from tallyweir.session import materialize
 
 LATENCY_PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
 
@@ -59,7 +58,7 @@ def attribute_key_profile(events: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.count_if(F.zeroifnull("at") == 0).alias("counted_once")
     )
     return (
-        with_group_aggregate(materialize(counts), ["event_type"], "all_events", F.sum("counted_once"))
+        with_group_aggregate(counts, ["event_type"], "all_events", F.sum("counted_once"))
         .where(F.col("attribute_key").isNotNull())
         .selectExpr("event_type", "attribute_key", "json_type", "events", "events / all_events AS coverage")
     )

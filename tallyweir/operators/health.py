@@ -160,7 +160,7 @@ def _log_beyond(messages: DataFrame, positions: DataFrame) -> DataFrame:
     # Positions and messages are sorted together, newest first, and the messages are counted along the way.
     marks = positions.distinct().withColumn("is_message", F.lit(0))
     entries = messages.select(F.col("message_id").alias("last_delivered_id"), F.lit(1).alias("is_message"))
-    merged = in_order(marks.unionByName(entries), [], [F.desc("last_delivered_id"), "is_message"])
+    merged = in_order(marks.unionByName(entries), [], [F.desc("last_delivered_id"), "is_message"], sized_by=messages)
     return (
         merged.with_running_sum("lag", F.col("is_message"))
         .rows.where(F.col("is_message") == 0)

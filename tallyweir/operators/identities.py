@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.text import non_empty
 from tallyweir.operators.attributes import with_string_attributes
 from tallyweir.operators.skew import with_group_aggregate
-from tallyweir.session import materialize, rows_per_task
+from tallyweir.session import materialize, materialize_counted, rows_per_task
 
 
 def stitch_identities(events: DataFrame, key: str = "device_id") -> DataFrame:
@@ -22,10 +22,11 @@ def stitch_identities(events: DataFrame, key: str = "device_id") -> DataFrame:
     sightings = with_string_attributes(events, key).select("actor_id", non_empty(key).alias("device"))
     uses = materialize(sightings.distinct())
     # Linking each user of a device to its lowest user connects them all without forming pairs.
-    shared = with_group_aggregate(uses.where(F.col("device").isNotNull()), ["device"], "root", F.min("actor_id"))
+    known = uses.where(F.col("device").isNotNull())
+    shared = with_group_aggregate(known, ["device"], "root", F.min("actor_id"), sized_by=known)
     links = shared.select(F.col("actor_id").alias("node"), "root").where(F.col("node") != F.col("root"))
     roots = connected_components(links).withColumnRenamed("node", "actor_id")
-    identities = materialize(
+    identities = (
         uses.select("actor_id", F.col("actor_id").alias("root"))
         .unionByName(roots)
         .groupBy("actor_id")
@@ -41,12 +42,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014), so long chains take few passes. Their small-star step is widened to merge everything
     that is connected inside one task's share of the links.
     """
-    links = materialize(links)
     while True:
-        links = materialize(_merge_within_ranges(links))
-        if _are_stars(links):
+        links, count = materialize_counted(links.distinct())
+        ranges = max(1, math.ceil(count / rows_per_task(links.sparkSession)))
+        links = materialize(_merge_within_ranges(links, ranges))
+        if ranges == 1 or _are_stars(links):
             return links
-        links = materialize(_large_star(links))
+        links = _large_star(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     return links.join(materialize(lowest), "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _merge_within_ranges(links: DataFrame) -> DataFrame:
-    """Cut the links into ranges of bounded size, and replace the components inside each range by stars."""
+def _merge_within_ranges(links: DataFrame, ranges: int) -> DataFrame:
+    """Cut the links into even ranges, and replace the components inside each range by stars."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -75,8 +77,7 @@ def _merge_within_ranges(links: DataFrame) -> DataFrame:
         members = np.flatnonzero(parent != np.arange(len(names)))
         yield pa.record_batch([names.take(members), names.take(parent[members])], schema=table.schema)
 
-    ranges = max(1, math.ceil(links.count() / rows_per_task(links.sparkSession)))
-    return links.distinct().repartitionByRange(ranges, "node", "root").mapInArrow(merge, links.schema)
+    return links.repartitionByRange(ranges, "node", "root").mapInArrow(merge, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

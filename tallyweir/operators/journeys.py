@@ -28,7 +28,7 @@ SIGNUP_STEPS = MappingProxyType(
 def successive_events(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per distinct event: its actor, its `from_type`, and the session's next type, if any, as `to_type`."""
     steps = events.select("actor_id", "timestamp", "id", "event_type")
-    ordered = in_order(steps, ["actor_id"], ["timestamp", "id"], distinct=True)
+    ordered = in_order(steps, ["actor_id"], ["timestamp", "id"], distinct=True, sized_by=events)
     in_session = micros_between("timestamp", "next.timestamp") <= micros(gap)
     return ordered.with_next("next", "timestamp", "event_type").rows.select(
         "actor_id",
@@ -45,7 +45,7 @@ def event_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
         .groupBy("from_type", "to_type")
         .agg(F.count("*").alias("transitions"), F.count_distinct("actor_id").alias("actors"))
     )
-    with_totals = with_group_aggregate(materialize(pairs), ["from_type"], "leaving", F.sum("transitions"))
+    with_totals = with_group_aggregate(pairs, ["from_type"], "leaving", F.sum("transitions"))
     return with_totals.withColumn("share", F.col("transitions") / F.col("leaving")).drop("leaving")
 
 
@@ -61,7 +61,7 @@ def funnel(
     types = list(steps.values())
     step = F.array_position(F.lit(types), F.col("event_type")).alias("step")
     relevant = events.where(F.col("event_type").isin(types)).select("actor_id", "timestamp", step, "id", "source")
-    ordered = in_order(relevant, ["actor_id"], ["timestamp", "step", "id"], distinct=True)
+    ordered = in_order(relevant, ["actor_id"], ["timestamp", "step", "id"], distinct=True, sized_by=relevant)
 
     # Each step's column turns from null to the actor's entry at the row that reaches the step.
     entry = F.struct("timestamp", "id", "source")

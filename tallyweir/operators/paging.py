@@ -58,7 +58,7 @@ def page_after_row(
 def all_pages(rollup: DataFrame, limit: int = PAGE_ROWS) -> DataFrame:
     """Every rollup row with its `page_no` and its `row_no` on that page, both from 1."""
     check_limit("limit", limit, MAX_PAGE_ROWS)
-    placed = in_order(rollup.select(*ROLLUP_COLUMNS), [], daily_order()).numbered("place").rows
+    placed = in_order(rollup.select(*ROLLUP_COLUMNS), [], daily_order(), sized_by=rollup).numbered("place").rows
     return placed.selectExpr(
         f"(place - 1) DIV {limit} + 1 AS page_no", f"CAST((place - 1) % {limit} + 1 AS INT) AS row_no", *ROLLUP_COLUMNS
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.skew import in_order
-from tallyweir.session import materialize
 
 
 def exact_percentiles(
@@ -29,7 +28,7 @@ def exact_percentiles(
         F.count("*").alias("rows"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
     placed = (
-        in_order(materialize(frequencies), keys, [value])
+        in_order(frequencies, keys, [value])
         .with_total("all_rows", F.col("rows"))
         .with_running_sum("last_place", F.col("rows"))
         .rows

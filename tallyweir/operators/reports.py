@@ -11,7 +11,6 @@ from tallyweir.operators.filters import filter_rollup
 from tallyweir.operators.ranking import check_limit, first_rows
 from tallyweir.operators.skew import in_order
 from tallyweir.schemas import ROLLUP_COLUMNS
-from tallyweir.session import materialize
 
 # Sizes of the reports: rows per page, most rows per page, most event types in a summary, points in a chart.
 PAGE_ROWS = 500
@@ -55,7 +54,7 @@ def volume_trend(
 
 def event_types(rollup: DataFrame) -> DataFrame:
     """Every event type in the rollup, numbered in code point order."""
-    types = materialize(rollup.select("event_type").distinct())
+    types = rollup.select("event_type").distinct()
     return in_order(types, [], ["event_type"]).numbered("row_no").rows.select(F.col("row_no").cast("int"), "event_type")
 
 
@@ -90,19 +89,20 @@ def events_summary(
     """
     check_limit("top_n", top_n, MAX_TOP_TYPES)
     section = F.when(F.grouping("source") == 0, "top_sources").otherwise("top_event_types")
-    named_totals = materialize(
+    named_totals = (
         filter_rollup(rollup, start_date, end_date)
         .groupingSets([["event_type"], ["source"]], "event_type", "source")
         .agg(section.alias("section"), F.sum("count").alias("total"))
         .select("section", F.coalesce("event_type", "source").alias("name"), "total")
     )
+    ordered = in_order(named_totals, ["section"], [F.desc("total"), "name"])
     is_source = F.col("section") == "top_sources"
-    totals = named_totals.agg(
+    totals = ordered.rows.agg(
         F.zeroifnull(F.sum(F.when(is_source, F.col("total")))).alias("total_events"),
         F.count_if(~is_source).alias("unique_event_types"),
         F.count_if(is_source).alias("unique_sources"),
     ).unpivot([], None, "section", "total")
-    ranked = in_order(named_totals, ["section"], [F.desc("total"), "name"]).numbered("row_no").rows
+    ranked = ordered.numbered("row_no").rows
     return (
         totals.withColumn("row_no", F.lit(1))
         .unionByName(ranked.where(is_source | (F.col("row_no") <= top_n)), allowMissingColumns=True)

@@ -8,6 +8,7 @@ about the others from a summary with one row per range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyweir.session import materialize, rows_per_task
+from tallyweir.session import materialize, materialize_counted, rows_per_task
 
 # Only the largest keys are split. Any other key then has under 0.01% of the rows, which a plain window handles.
 MAX_HOT_KEYS = 10_000
@@ -26,15 +27,25 @@ Aggregate = Callable[[Column], Column]
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of ordinary keys and the rows of hot keys; None stands for no rows.
+    """The rows of ordinary keys and the rows of hot keys; None stands for no rows. Without keys, all are one group.
 
-    Keys are counted in `sized_by` if that is cheaper to read than `rows`. Without keys, all rows are one group.
+    Rows are needed twice, for counting and afterwards, so they are stored first. That is spared if
+    `sized_by` names a plain scan in which the keys can be counted instead.
     """
-    sized_by = rows if sized_by is None else sized_by
     threshold = rows_per_task(rows.sparkSession)
     if not keys:
         # Here no other key would keep the remaining cores busy, so splitting pays much sooner.
-        return (None, rows) if sized_by.count() > threshold // 10 else (rows, None)
+        threshold //= 10
+    if sized_by is None:
+        rows, total = materialize_counted(rows)
+        sized_by = rows
+    else:
+        total = math.inf if keys else sized_by.count()
+    if total <= threshold:
+        return rows, None
+    if not keys:
+        return None, rows
+
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = sized_by.groupBy(F.expr(key_hash).alias("key_hash")).count()
     largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
@@ -44,9 +55,11 @@ def split_hot_keys(
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def with_group_aggregate(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+def with_group_aggregate(
+    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add an aggregate over each row's whole key. The rows of hot keys are not shuffled at all."""
-    ordinary, hot = split_hot_keys(rows, keys)
+    ordinary, hot = split_hot_keys(rows, keys, sized_by)
     if ordinary is not None:
         ordinary = ordinary.withColumn(name, aggregate.over(Window.partitionBy(*keys)))
     if hot is not None:
@@ -68,7 +81,7 @@ def in_order(
     """Order the rows of each key, or all rows if there are no keys.
 
     `order` must tell the rows of a key apart; with `distinct`, exact copies are removed first.
-    This runs a counting job, and stores the sorted rows of hot keys in the shared folder.
+    This runs `split_hot_keys`, and stores the sorted rows of hot keys in the shared folder.
     """
     ordinary, hot = split_hot_keys(rows, keys, sized_by)
     if ordinary is not None and distinct:

@@ -13,7 +13,6 @@ from tallyweir.operators.reports import daily_report
 from tallyweir.operators.requests import MAX_EVENTS
 from tallyweir.plans.defaults import NOW, load_of
 from tallyweir.schemas import EVENT_COLUMNS
-from tallyweir.session import materialize
 from tallyweir.sources.inputs import read_requests
 from tallyweir.sources.warehouse import Warehouse
 
@@ -72,5 +71,4 @@ def normalize_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_receipts(spark: SparkSession, sf_dir: str, log_length: int = 0) -> DataFrame:
     """The reply to each accepted request, with the length that the message log has reached by then."""
-    judged = materialize(requests.judge_requests(read_requests(spark, sf_dir)).drop("body", "events"))
-    return requests.receipts_with_log_length(judged, log_length)
+    return requests.receipts_with_log_length(requests.judge_requests(read_requests(spark, sf_dir)), log_length)

@@ -10,7 +10,8 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
@@ -21,17 +22,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Only speed depends on these, so a value that the session already has is left alone.
+# Only speed and memory depend on these, so a value that the session already has is left alone.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A small write to many days is bound by file creation and should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    # A request can take a megabyte, so batches of the default size could outgrow a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
 }
 
 ROWS_PER_TASK_SETTING = "spark.tallyweir.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for this library. Without `master`, the one given to spark-submit is used."""
@@ -95,6 +101,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, but also gives the number of rows, which costs no further job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr("count(*) AS rows")))
+    return stored, observation.get["rows"]
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Store a few narrow columns for a join, and have them broadcast if a count shows that they fit.
+
+    Adaptive execution would find that out only after it has shuffled the large side.
+    """
+    stored, count = materialize_counted(keys)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""

@@ -105,7 +105,8 @@ def keep_checkout_outcomes(events: Source, warehouse: Warehouse, pace: Pace = DR
 def _match_payments(steps: DataFrame) -> DataFrame:
     """Walk each actor's steps backwards in time, carrying the nearest payment along; no pairs are formed."""
     is_payment = F.col("checkout_id").isNull()
-    backwards = in_order(steps, ["actor_id"], [F.desc("timestamp"), F.asc_nulls_first("checkout_id")], distinct=True)
+    order = [F.desc("timestamp"), F.asc_nulls_first("checkout_id")]
+    backwards = in_order(steps, ["actor_id"], order, distinct=True, sized_by=steps)
     in_time = micros_between("timestamp", "next_payment") <= micros(PAYMENT_DEADLINE)
     return (
         backwards.with_running_min("next_payment", F.when(is_payment, F.col("timestamp")))

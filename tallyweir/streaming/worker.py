@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -19,7 +20,7 @@ from tallyweir.operators.messages import (
     triage_pending,
 )
 from tallyweir.operators.rollup import first_recent_day
-from tallyweir.session import materialize, run_together
+from tallyweir.session import broadcast_if_small, materialize, run_together
 from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored
 from tallyweir.sources.warehouse import Warehouse
@@ -58,23 +59,28 @@ def run_worker(
     messages are taken that the group was never served. Pass the same tables on every restart.
     """
     settings = settings or WorkerSettings()
-    group = settings.recovery.group
+    unserved = None
     if handover:
         _settle_pending(handover, warehouse, settings.recovery)
-        own = F.col("group_name") == group
-        (served_through,) = handover.groups.where(own).agg(F.max("last_delivered_id")).first()
+        unserved = _unserved(handover, settings.recovery.group)
 
     def store_and_count(rows: DataFrame, batch: BatchId) -> None:
-        if handover:
-            rows = rows.join(handover.pending.where(own), "message_id", "left_anti")
-            rows = rows if served_through is None else rows.where(F.col("message_id") > served_through)
-        flush(rows, warehouse, settings.clock(), batch)
+        flush(unserved(rows) if unserved else rows, warehouse, settings.clock(), batch)
         _update_rollup(warehouse, settings)
 
-    run_stream(messages, warehouse, f"worker_{group}", store_and_count, settings.pace)
+    run_stream(messages, warehouse, f"worker_{settings.recovery.group}", store_and_count, settings.pace)
     _update_rollup(warehouse, settings)
 
 
+def _unserved(handover: Handover, group: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the messages that a group was never given: those beyond its position that are not pending."""
+    own = F.col("group_name") == group
+    (position,) = handover.groups.where(own).agg(F.max("last_delivered_id")).first()
+    beyond = F.lit(True) if position is None else F.col("message_id") > position
+    pending = broadcast_if_small(handover.pending.where(own & beyond).select("message_id"))
+    return lambda messages: messages.where(beyond).join(pending, "message_id", "left_anti")
+
+
 def _settle_pending(handover: Handover, warehouse: Warehouse, rules: RecoveryRules) -> None:
     """Store the claimed messages and give up on the hopeless ones, unless an earlier start did so."""
     idle = triage_pending(handover.pending, handover.log, handover.at, rules).where("action IN ('claim', 'dead')")

@@ -39,10 +39,10 @@ def run_sql(folder, statement):
 
 
 def assert_plan_result(plan, folder, result):
-    """Assert that a plan's result over a folder is what its statement gives."""
+    """Assert that a plan's result over a folder, as an Arrow table, is what its statement gives."""
     name = plan.__name__
     as_json = ["attributes"] if name in REWRITE_ATTRIBUTES else []
-    assert_same(result.toArrow(), run_sql(folder, statement_for(plan)), UNSTATED_COLUMNS.get(name, ()), as_json)
+    assert_same(result, run_sql(folder, statement_for(plan)), UNSTATED_COLUMNS.get(name, ()), as_json)
 
 
 def assert_same(actual, expected, unstated=(), as_json=()):

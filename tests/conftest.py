@@ -9,17 +9,24 @@ from pathlib import Path
 import pytest
 
 from tallyweir import Warehouse, build_session
-from tallyweir.session import ROWS_PER_TASK_SETTING
 from tallyweir.sources.files import FileSystem
+from tests.rows import TINY_TASKS
 
 # PySpark hands timestamps to Python in the local zone, and the tests write naive UTC times.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,12 +43,10 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Treat every key with more than four rows as hot, and keep its ranges in separate tasks."""
-    settings = {ROWS_PER_TASK_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
+    for key, value in TINY_TASKS.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in TINY_TASKS:
         spark.conf.unset(key)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyweir.schemas import INPUT_TABLES
+from tallyweir.session import ROWS_PER_TASK_SETTING
 
 NOW = datetime(2025, 3, 31, 12)
 MICRO = timedelta(microseconds=1)
@@ -18,6 +19,9 @@ DAY = timedelta(days=1)
 
 ARROW_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "DATE": pa.date32(), "TIMESTAMP": pa.timestamp("us", "UTC")}
 
+# Settings under which every key with more than four rows is hot, and its ranges stay in separate tasks.
+TINY_TASKS = {ROWS_PER_TASK_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Marks a field that `submitted` should leave out.
 ABSENT = object()
 

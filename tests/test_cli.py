@@ -28,6 +28,7 @@ def test_an_installation_from_requests_to_retention(run, tmp_path):
     run("worker", warehouse, "--batch-size", 1)
     (kept,) = run("upkeep", warehouse, "--keep-days", 90, "--today", "2025-04-01")
     assert (kept["day"], kept["files"]) == ("2025-03-31", 1)
+    assert sum("/events/" in row["folder"] for row in run("unused", warehouse)) == 4
     run("backfill", warehouse, "2024-01-01", "2025-12-31")
     assert run("replay", warehouse) == []
     counts = run("sql", warehouse, "SELECT day, count FROM daily_rollup ORDER BY day")

@@ -73,6 +73,14 @@ def test_the_forecast_learns_weekdays_and_shrugs_off_a_spike(spark):
     assert [volume for _, volume in forecasts] == pytest.approx(pattern)
 
 
+def test_one_sources_flood_barely_moves_the_forecast(spark):
+    start = datetime(2024, 12, 23)
+    rows = [event(0, start + day * DAY, source=source) for day in range(91) for source in "ab" * 10]
+    rows += [event(0, start + 89 * DAY, source="a")] * 2_000
+    forecasts = tuples(forecast_daily_volume(frame(spark, "events_raw", rows), FIRST_DAY, 13), "forecast")
+    assert [volume for (volume,) in forecasts] == pytest.approx([10] * 14, rel=0.15)
+
+
 def test_churn_risk_ranks_well_without_seeing_the_future(events):
     scored = tuples(predict_churn(events, CUTOFF))
     _, last_seen, churned, risk = zip(*scored, strict=True)

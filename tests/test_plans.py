@@ -1,11 +1,14 @@
 """Every plan against the independent SQL statement beside it. Plans without one have tests of their own."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from tallyweir.plans.catalog import all_plans
 from tests.awkward import awkward_tables
 from tests.compare import assert_plan_result, statement_for
-from tests.rows import write_tables
+from tests.rows import TINY_TASKS, write_tables
 
 PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if statement_for(plan)]
@@ -32,39 +35,38 @@ SPLIT_HOT_KEYS = [
 
 
 @pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folders(data_root, tmp_path_factory):
+    awkward = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward, "empty": empty, "hot_keys": awkward}
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, folder, name):
-    result = PLANS[name](spark, str(folder))
+def results(request, spark, folders):
+    """The future result of each selected case. Small plans mostly wait, so several run side by side."""
+    splitting = spark.newSession()
+    for key, value in TINY_TASKS.items():
+        splitting.conf.set(key, value)
+
+    def run(tables, name):
+        return PLANS[name](splitting if tables == "hot_keys" else spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("tables", "name"),
+    [*product(["sample"], STATED), *product(["awkward", "empty"], PLANS), *product(["hot_keys"], SPLIT_HOT_KEYS)],
+)
+def test_plan(results, folders, tables, name):
+    result = results[tables, name].result()
     if name in STATED:
-        assert_plan_result(PLANS[name], folder, result)
+        assert_plan_result(PLANS[name], folders[tables], result)
+    elif tables == "empty":
+        assert result.num_rows == 0
     else:
-        assert len(result.collect()) == result.count()
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_plan_on_sample_tables(spark, data_root, name):
-    check(spark, data_root / "sf0.01", name)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_awkward_tables(spark, awkward_folder, name):
-    check(spark, awkward_folder, name)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, empty_folder, name):
-    check(spark, empty_folder, name)
-
-
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
-def test_plan_with_hot_keys(spark, awkward_folder, name):
-    check(spark, awkward_folder, name)
+        # A tenth of so few actors may well be none.
+        assert result.num_rows > 0 or name == "sample_actor_events"

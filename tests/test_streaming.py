@@ -70,7 +70,7 @@ def test_a_failure_between_two_tables_loses_and_doubles_nothing(
 ):
     with failing_commit(table, after):
         plan(spark, folder, tmp_path)
-    assert_plan_result(plan, folder, plan(spark, folder, tmp_path))
+    assert_plan_result(plan, folder, plan(spark, folder, tmp_path).toArrow())
 
 
 @pytest.mark.parametrize("plan", SINGLE_TABLE_PLANS)
@@ -81,7 +81,7 @@ def test_a_batch_delivered_again_changes_nothing(spark, folder, tmp_path, monkey
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(Warehouse, "reclaim", crash)
         plan(spark, folder, tmp_path, batches=4)
-    assert_plan_result(plan, folder, plan(spark, folder, tmp_path, batches=4))
+    assert_plan_result(plan, folder, plan(spark, folder, tmp_path, batches=4).toArrow())
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
