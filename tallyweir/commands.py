@@ -13,10 +13,10 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.functions.times import utc_now
+from tallyweir.functions.times import midnight, utc_now
 from tallyweir.jobs.recovery import replay_dead_letters
 from tallyweir.jobs.rollup import RECOUNT_INTERVAL, catch_up
-from tallyweir.jobs.upkeep import compact_closed_days, day_sizes, drop_expired_days
+from tallyweir.jobs.upkeep import compact_closed_days, day_sizes, drop_expired_days, trim_message_log
 from tallyweir.operators.lookups import events_last_24h
 from tallyweir.operators.messages import RecoveryRules
 from tallyweir.operators.requests import MAX_EVENTS
@@ -77,12 +77,20 @@ def replay(spark: SparkSession, warehouse: str) -> DataFrame:
     return replay_dead_letters(store.dead_letters.read(), store, utc_now()).groupBy("outcome").count()
 
 
-def upkeep(spark: SparkSession, warehouse: str, keep_days: int | None = None, today: date | None = None) -> DataFrame:
-    """Drop the event table's expired days, if `keep_days` is given, and compact its closed days. Lists what remains."""
-    events, today = Warehouse(spark, warehouse).events, today or utc_now().date()
-    drop_expired_days(events, keep_days, today)
-    compact_closed_days(events, today)
-    return day_sizes(events).orderBy("day")
+def upkeep(
+    spark: SparkSession,
+    warehouse: str,
+    keep_days: int | None = None,
+    keep_message_days: int | None = None,
+    today: date | None = None,
+) -> DataFrame:
+    """Compact the event table's closed days and list its days. Events and messages expire only if a limit is given."""
+    store, today = Warehouse(spark, warehouse), today or utc_now().date()
+    drop_expired_days(store.events, keep_days, today)
+    compact_closed_days(store.events, today)
+    if keep_message_days is not None:
+        trim_message_log(store.messages, midnight(today - timedelta(days=keep_message_days)))
+    return day_sizes(store.events).orderBy("day")
 
 
 def unused(spark: SparkSession, warehouse: str) -> DataFrame:

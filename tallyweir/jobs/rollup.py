@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyweir.functions.times import as_utc, instant, micros, micros_between, utc_day
 from tallyweir.jobs.ingest import store_messages
 from tallyweir.operators.filters import in_day_range
-from tallyweir.operators.messages import decoded_events, inspect_messages
 from tallyweir.operators.rollup import (
     KEY,
     count_by_key,
@@ -171,7 +170,7 @@ def reconcile_late_events(events: DataFrame, rollup: Table, since: datetime, as_
 def load_and_recount(messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: BatchId) -> int:
     """Load a dump of messages, once per `batch`, and replace the counts of every day that it touches."""
     store_messages(messages, warehouse, as_of, batch)
-    days = rows_per_partition(warehouse.events, decoded_events(inspect_messages(messages), as_of))
+    days = warehouse.events.commits.of_batch(batch).partitions
     return _report(upsert(warehouse.rollup, daily_counts(warehouse.events.read(days), as_of), merge_replace))
 
 

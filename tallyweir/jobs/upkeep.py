@@ -1,17 +1,18 @@
-"""Upkeep of a day-partitioned table: retention, compaction, and an unpartitioned copy."""
+"""Upkeep of the stored tables: retention, compaction, and an unpartitioned copy of the events."""
 
 from __future__ import annotations
 
 import logging
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
+from tallyweir.functions.times import instant
 from tallyweir.operators.skew import in_order
 from tallyweir.sources.commits import Snapshot
 from tallyweir.sources.table import Layout, Table
@@ -49,6 +50,16 @@ def drop_expired_days(table: Table, keep_days: int | None, today: date) -> list[
     return expired
 
 
+def trim_message_log(messages: Table, keep_from: datetime) -> int:
+    """Remove the messages queued before `keep_from`, and merge the files of the rest. Returns how many remain.
+
+    The worker follows the log's appends and not its content, so it misses nothing that it had yet to read.
+    """
+    base = messages.snapshot()
+    kept = messages.read(base=base).where(F.col("enqueued_at") >= instant(keep_from))
+    return messages.replace(kept.hint("rebalance", "message_id"), base=base)
+
+
 def day_sizes(table: Table, days: list[str] | None = None, base: Snapshot | None = None) -> DataFrame:
     """The number of data `files` of each day and their `bytes`. No file is opened."""
     folders = table.folders(days, base)

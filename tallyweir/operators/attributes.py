@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import with_costly_column
 from tallyweir.functions.json import JsonValue, may_hold_string, parse_object
 from tallyweir.functions.times import instant
-from tallyweir.operators.percentiles import exact_percentiles
+from tallyweir.operators.percentiles import LATENCY_PERCENTILES, exact_percentiles
 from tallyweir.operators.skew import with_group_aggregate
 
-LATENCY_PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
-
 
 def with_string_attributes(events: DataFrame, *keys: str) -> DataFrame:
     """Add a column for each key: its value if that is a JSON string, else null."""

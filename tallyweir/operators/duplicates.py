@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import non_empty
+from tallyweir.functions.times import micros
 from tallyweir.operators.attributes import with_string_attributes
 
 NATURAL_KEY = ("actor_id", "event_type", "timestamp")
@@ -32,3 +34,12 @@ def deduplicate_by_attribute(events: DataFrame, key: str = "event_id") -> DataFr
     keyed = with_string_attributes(events, key).withColumn(key, non_empty(key))
     without_id = keyed.where(F.col(key).isNull()).withColumn("copies", F.lit(1).cast("long"))
     return deduplicate_events(keyed.where(F.col(key).isNotNull()), [key]).unionByName(without_id)
+
+
+def drop_recent_copies(stream: DataFrame, within: timedelta, keys: Sequence[str] = NATURAL_KEY) -> DataFrame:
+    """Drop the copies that arrive `within` some time of their first, from a stream that comes in order of arrival.
+
+    Put this before any streaming job that should not count retries. The watermark is on `ingested_at`,
+    so the state stays bounded and an event may still be dated however far back.
+    """
+    return stream.withWatermark("ingested_at", f"{micros(within)} microseconds").dropDuplicatesWithinWatermark([*keys])

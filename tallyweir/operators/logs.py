@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import with_costly_column
 from tallyweir.functions.text import UUID_PATTERN, lower_hex
 from tallyweir.functions.times import CLOCK_PATTERN, DATE_PATTERN, floor_time
-from tallyweir.operators.attributes import LATENCY_PERCENTILES
-from tallyweir.operators.percentiles import exact_percentiles
+from tallyweir.operators.percentiles import LATENCY_PERCENTILES, exact_percentiles
 from tallyweir.operators.requests import client_request_ids
 
 # The formats that the services log in: the head of every line, a flush, and a queued request.

@@ -12,7 +12,7 @@ from tallyweir.jobs.ingest import store_messages
 from tallyweir.operators.messages import RecoveryRules, decoded_events, inspect_messages
 from tallyweir.plans.defaults import NOW, load_of
 from tallyweir.schemas import EVENT_COLUMNS, EVENT_FIELDS
-from tallyweir.sources.inputs import read_input
+from tallyweir.sources.inputs import read_input, read_messages
 from tallyweir.sources.warehouse import Warehouse
 
 
@@ -23,13 +23,13 @@ def encode_messages(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 def decode_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decodable messages of the log as typed events."""
-    return decoded_events(inspect_messages(read_input(spark, sf_dir, "stream_messages")), NOW).drop("ingested_at")
+    return decoded_events(inspect_messages(read_messages(spark, sf_dir)), NOW).drop("ingested_at")
 
 
 def append_events(spark: SparkSession, sf_dir: str, output: str | None = None, as_of: datetime = NOW) -> DataFrame:
     """Append the log's decodable messages to the event table under serial ids. Returns the table."""
     warehouse = Warehouse(spark, output)
-    events = decoded_events(inspect_messages(read_input(spark, sf_dir, "stream_messages")), as_of)
+    events = decoded_events(inspect_messages(read_messages(spark, sf_dir)), as_of)
     warehouse.events.append(events, load_of(sf_dir, "stream_messages"))
     return warehouse.events.read().select("message_id", *EVENT_COLUMNS, "day")
 
@@ -39,7 +39,7 @@ def quarantine_bad_messages(
 ) -> DataFrame:
     """Split the log into typed events and dead letters. Returns the dead letters."""
     warehouse = Warehouse(spark, output)
-    store_messages(read_input(spark, sf_dir, "stream_messages"), warehouse, as_of, load_of(sf_dir, "stream_messages"))
+    store_messages(read_messages(spark, sf_dir), warehouse, as_of, load_of(sf_dir, "stream_messages"))
     return warehouse.dead_letters.read().select("_original_id", "_reason", *EVENT_FIELDS)
 
 

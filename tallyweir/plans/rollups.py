@@ -11,7 +11,7 @@ from tallyweir.operators import rollup as counting
 from tallyweir.operators.filters import in_day_range
 from tallyweir.plans.defaults import NOW, ROLLUP_CURSOR, load_of
 from tallyweir.session import run_together
-from tallyweir.sources.inputs import read_input
+from tallyweir.sources.inputs import read_input, read_messages
 from tallyweir.sources.table import Table
 from tallyweir.sources.warehouse import Warehouse
 
@@ -85,8 +85,7 @@ def bulk_load_and_backfill(
         lambda: warehouse.events.append(read_input(spark, sf_dir, "events_raw"), load_of(sf_dir, "events_raw")),
         lambda: _stored_rollup(warehouse, sf_dir),
     )
-    messages = read_input(spark, sf_dir, "stream_messages")
-    jobs.load_and_recount(messages, warehouse, as_of, load_of(sf_dir, "stream_messages"))
+    jobs.load_and_recount(read_messages(spark, sf_dir), warehouse, as_of, load_of(sf_dir, "stream_messages"))
     return warehouse.rollup.read()
 
 

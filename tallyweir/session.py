@@ -26,13 +26,18 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A small write to many days is bound by file creation and should still use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     # A request can take a megabyte, so batches of the default size could outgrow a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
 }
 
+# Preferred on a single machine only; on a cluster they would make too many files and too few listing tasks.
+LOCAL_SETTINGS = {
+    # A small write to many days is bound by file creation and should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+}
+
 ROWS_PER_TASK_SETTING = "spark.tallyweir.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
@@ -57,8 +62,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session. Readers and warehouses call this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    for key, value in (PREFERRED_SETTINGS | listing_tasks).items():
+    for key, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -82,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyweir-")
     if not context.getCheckpointDir():
@@ -132,3 +136,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -24,16 +24,13 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the captured bulk requests, spread over all cores.
+    """Read the captured bulk requests, ready for validation."""
+    return _read_for_parsing(spark, folder, "bulk_requests", "request_no")
 
-    Bodies compress so well that a capture of a few row groups holds minutes of validation work.
-    A capture large enough to occupy the cluster is not shuffled.
-    """
-    path = input_path(folder, "bulk_requests")
-    requests = read_input(spark, folder, "bulk_requests")
-    if FileSystem(spark, path).size(path).bytes < cores(spark) * ROW_GROUP_BYTES:
-        return requests.repartition(cores(spark), "request_no")
-    return requests
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the message log, ready for decoding."""
+    return _read_for_parsing(spark, folder, "stream_messages", "message_id")
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,3 +48,15 @@ def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("body"),
         )
     )
+
+
+def _read_for_parsing(spark: SparkSession, folder: str, table: str, unique_key: str) -> DataFrame:
+    """Read a table of JSON texts, spread over all cores.
+
+    Such texts compress so well that a few row groups hold minutes of parsing. A table that is large
+    enough to occupy the cluster by itself is not shuffled.
+    """
+    path, rows = input_path(folder, table), read_input(spark, folder, table)
+    if FileSystem(spark, path).size(path).bytes < cores(spark) * ROW_GROUP_BYTES:
+        return rows.repartition(cores(spark), unique_key)
+    return rows

@@ -36,16 +36,13 @@ LOG_ALERTS = by_week(
 )
 ALERT_LINES = by_week("alert_lines", "line_id BIGINT, host STRING, logged_at TIMESTAMP, phrase STRING", "logged_at")
 
-PROFILE_BUCKETS = 16
-ACTOR_PROFILES = Layout(
-    "actor_profiles",
+PROFILE_COLUMNS = (
     "actor_id STRING, events BIGINT, first_seen TIMESTAMP, "
     "latest STRUCT<timestamp: TIMESTAMP, id: BIGINT, event_type: STRING, source: STRING>, "
-    "latest_plan STRUCT<timestamp: TIMESTAMP, id: BIGINT, plan: STRING>, bucket INT",
-    partition_by="bucket",
-    partition_value=f"CAST(pmod(xxhash64(actor_id), {PROFILE_BUCKETS}) AS INT)",
-    sort_by=("actor_id",),
+    "latest_plan STRUCT<timestamp: TIMESTAMP, id: BIGINT, plan: STRING>, bucket INT"
 )
+ACTOR_PROFILES = Layout("actor_profiles", PROFILE_COLUMNS, partition_by="bucket", sort_by=("actor_id",))
+BUCKETS = "buckets"
 
 
 def keep_rollup(events: Source, warehouse: Warehouse, pace: Pace = DRAIN, clock: Clock = utc_now) -> DataFrame:
@@ -111,12 +108,16 @@ def keep_log_alerts(logs: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> D
     return alerts.read().drop("week")
 
 
-def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
+def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN, buckets: int = 16) -> DataFrame:
     """Keep each actor's event count, first and last time, and latest type, source and plan.
 
     The latest values are stored with their time and id, so a late event never overwrites newer ones.
+    A batch rewrites the hash buckets of its actors. The number of `buckets` is fixed when the table is new.
     """
     table = warehouse.table(ACTOR_PROFILES)
+    if BUCKETS not in table.snapshot().progress:
+        table.record({BUCKETS: buckets})
+    bucket = F.pmod(F.xxhash64("actor_id"), F.lit(table.snapshot().progress[BUCKETS])).cast("int")
 
     def combine(profiles: DataFrame) -> DataFrame:
         return profiles.groupBy("actor_id").agg(
@@ -124,6 +125,7 @@ def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN
             F.min("first_seen").alias("first_seen"),
             F.max("latest").alias("latest"),
             F.max("latest_plan").alias("latest_plan"),
+            bucket.alias("bucket"),
         )
 
     def add(rows: DataFrame, batch: BatchId) -> None:

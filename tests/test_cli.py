@@ -25,6 +25,8 @@ def test_an_installation_from_requests_to_retention(run, tmp_path):
     for serial in (1, 2):
         write_file(inbox / f"{serial}.parquet", "bulk_requests", [request(serial, events)])
     run("accept", inbox, warehouse, "--files-per-batch", 1)
+    run("upkeep", warehouse, "--keep-message-days", 0, "--today", "2025-04-01")
+    assert run("sql", warehouse, "SELECT * FROM messages") == []
     run("worker", warehouse, "--batch-size", 1)
     (kept,) = run("upkeep", warehouse, "--keep-days", 90, "--today", "2025-04-01")
     assert (kept["day"], kept["files"]) == ("2025-03-31", 1)

@@ -78,6 +78,12 @@ def test_attributes_keep_whole_numbers_exactly_and_fractions_as_doubles(spark):
     assert json.loads(stored) == json.loads(attributes)
 
 
+@pytest.mark.parametrize("earlier", ['{"a": [1]}', '[7, [{"attributes": 1}], {"attributes": {"old": 1}}]', '""'])
+def test_of_two_event_lists_the_last_counts(spark, earlier):
+    body = f'{{"events": {earlier}, "events": [{json.dumps(submitted(attributes={"new": 1}))}]}}'
+    assert tuples(accepted_events(judge_requests(requests_of(spark, body))), "attributes") == [('{"new":1}',)]
+
+
 def test_ids_are_echoed_or_issued(spark):
     requests = requests_of(spark, {"request_id": GIVEN_ID, "events": [submitted()]}, [submitted()], [submitted()])
     ids = tuples(judge_requests(requests), "request_no", "client_request_id", "request_id")

@@ -9,6 +9,7 @@ from threading import Event
 import pytest
 
 from tallyweir import Warehouse
+from tallyweir.operators.duplicates import drop_recent_copies
 from tallyweir.plans import streams
 from tallyweir.streaming import aggregates, ingest, matching, worker
 from tallyweir.streaming.runner import Pace
@@ -126,6 +127,23 @@ def test_the_first_copy_stays_whole_when_another_comes(warehouse, deliver):
     assert tuples(matching.keep_first_copies(stream, warehouse)) == [first]
 
 
+def test_a_late_event_changes_only_its_actors_bucket_and_no_newer_value(warehouse, deliver):
+    rows = [event(n, actor_id=f"actor_{n}", attributes={"plan": "team"}) for n in range(5)]
+    aggregates.keep_actor_profiles(deliver("events_raw", *rows), warehouse, buckets=1_000)
+    before = set(warehouse.table(aggregates.ACTOR_PROFILES).folders())
+    late = event(9, NOW - DAY, "old", "actor_0", attributes={"plan": "free"})
+    profiles = aggregates.keep_actor_profiles(deliver("events_raw", late), warehouse, buckets=7)
+    assert tuples(profiles)[0] == ("actor_0", 2, NOW - DAY, NOW, "view", "web", "team")
+    assert len(before.intersection(warehouse.table(aggregates.ACTOR_PROFILES).folders())) == 4
+
+
+def test_retries_can_be_kept_out_of_the_rollup(warehouse, deliver):
+    old = NOW - 12 * DAY
+    deliver("events_raw", event(1, old, ingested_at=NOW))
+    stream = deliver("events_raw", event(2, old, ingested_at=NOW + MINUTE), event(3, old - HOUR, ingested_at=NOW))
+    assert tuples(aggregates.keep_rollup(drop_recent_copies(stream, HOUR), warehouse), "count") == [(2,)]
+
+
 def test_streams_can_follow_each_other_through_the_warehouse(warehouse, deliver):
     for serial in (1, 2):
         ingest.accept_request_stream(deliver("bulk_requests", request(serial, [submitted()] * 2)), warehouse)
@@ -164,3 +182,17 @@ def test_a_running_stream_drains_before_it_stops(warehouse, deliver):
     assert tuples(warehouse.events.read(), "message_id") == [(1,), (2,)]
     recorded = ingest.flush_history(warehouse).where("rate = inserted / seconds")
     assert tuples(recorded, "batch_no", "inserted", "quarantined") == [(0, 1, 0), (1, 1, 1)]
+
+
+def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(warehouse, deliver):
+    pace = Pace(stop=Event())
+
+    def clock_that_asks_to_stop():
+        pace.stop.set()
+        return NOW
+
+    deliver("stream_messages", message(1), message(2, "no time"))
+    settings = worker.WorkerSettings(pace=pace, clock=clock_that_asks_to_stop)
+    worker.run_worker(deliver("stream_messages", message(3)), warehouse, settings)
+    assert tuples(warehouse.events.read(), "message_id") == [(1,), (3,)]
+    assert (tuples(warehouse.rollup.read(), "count"), warehouse.dead_letters.read().count()) == ([(2,)], 1)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyweir.jobs import partitions, upkeep
-from tests.rows import DAY, NOW, event, frame, tuples
+from tests.rows import DAY, NOW, event, frame, message, tuples
 
 TODAY = NOW.date()
 
@@ -37,6 +37,13 @@ def test_retention_removes_whole_days_and_rewrites_none(spark, warehouse):
     assert {folder for folder in folders if Path(folder).exists()} == set(table.folders())
 
 
+def test_trimming_keeps_recent_messages_under_their_ids(spark, warehouse):
+    rows = [(days, NOW - days * DAY, *message(days)[2:]) for days in (1, 2)]
+    warehouse.messages.append(frame(spark, "stream_messages", rows))
+    assert upkeep.trim_message_log(warehouse.messages, NOW - DAY) == 1
+    assert tuples(warehouse.messages.read(), "message_id") == [(1,)]
+
+
 def test_compaction_merges_closed_days_once_and_changes_no_row(spark, warehouse, failing_commit):
     table = warehouse.events
     for _ in range(3):
