@@ -7,6 +7,8 @@ Validation needs both distinctions, so documents are parsed into Spark's variant
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,24 +74,25 @@ class JsonValue:
         return self.read_as("map<string,variant>")
 
 
-def parse_object(rows: DataFrame, text: Column | str) -> tuple[DataFrame, JsonValue]:
-    """Parse a text once per row. Returns the rows with a helper column, and the document's root.
+def parse_object(rows: DataFrame, column: str, only_if: Column | None = None) -> tuple[DataFrame, JsonValue]:
+    """Parse a column once per row, or `only_if` a test holds. Returns the rows with a helper column, and the root.
 
     The root is an object exactly if the whole text is one JSON object. Spark's parser stops after
     the first value and so accepts `{} junk`. Where junk is possible, the text is therefore parsed
     inside `[text, checksum]`, and is taken out only if the checksum is found as the second element.
     """
-    text = F.col(text) if isinstance(text, str) else text
+    text = F.col(column)
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     guarded = F.when(ends_at_first_brace, text).otherwise(framed)
     parsed = F.col("_json")
     unframed = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, F.variant_get(parsed, "$[0]", "variant"))
-    rows = with_costly_column(rows, "_json", F.try_parse_json(guarded))
+    rows = with_costly_column(rows, "_json", F.try_parse_json(guarded if only_if is None else F.when(only_if, guarded)))
     return rows.withColumn("_json", unframed.otherwise(parsed)), JsonValue(parsed)
 
 
-def may_hold_string(text: Column, value: str) -> Column:
-    """A cheap test that is false only if the JSON text has no key or string equal to `value`."""
-    return text.contains(f'"{value}"') | text.contains("\\")
+def may_hold_string(column: str, *values: str) -> Column:
+    """A cheap test that is false only if the JSON text has no key or string equal to one of the values."""
+    spellings = [*(f'"{value}"' for value in values), "\\"]
+    return reduce(or_, map(F.col(column).contains, spellings))

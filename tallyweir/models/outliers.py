@@ -74,8 +74,7 @@ def detect_unusual_actors(events: DataFrame, threshold: float = 6.0) -> DataFram
 
 
 def _measure_actors(events: DataFrame) -> DataFrame:
-    text = F.col("attributes")
-    parsed, attributes = parse_object(events, F.when(may_hold_string(text, "error"), text))
+    parsed, attributes = parse_object(events, "attributes", only_if=may_hold_string("attributes", "error"))
     failed = attributes["error"].is_object() | F.col("event_type").rlike(FAILURE_TYPES)
     ahead = seconds_between("ingested_at", "timestamp") > CLOCK_TOLERANCE_SECONDS
     steps = materialize(

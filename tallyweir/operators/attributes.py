@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.functions.json import JsonValue, may_hold_string, parse_object
+from tallyweir.functions.json import JSON_TYPES, JsonValue, may_hold_string, parse_object
 from tallyweir.functions.times import instant
 from tallyweir.operators.percentiles import LATENCY_PERCENTILES, exact_percentiles
 from tallyweir.operators.skew import with_group_aggregate
@@ -25,7 +23,7 @@ def with_string_attributes(events: DataFrame, *keys: str) -> DataFrame:
 
 def filter_by_attribute(events: DataFrame, key: str, value: str) -> DataFrame:
     """The events whose attributes give a key a string value. Texts that can't match are not parsed."""
-    parsed, attributes = _parse_for(events.where(may_hold_string(F.col("attributes"), value)), key)
+    parsed, attributes = _parse_for(events.where(may_hold_string("attributes", value)), key)
     return parsed.where(attributes[key].string() == value).select(*events.columns)
 
 
@@ -66,15 +64,12 @@ def attribute_schema_drift(events: DataFrame, recent_from: datetime) -> DataFram
     """The keys that a source began to send, stopped sending or sent with other types from an ingestion time on."""
     parsed, attributes = parse_object(events, "attributes")
     recent = (F.col("ingested_at") >= instant(recent_from)).alias("recent")
-    seen = (
-        parsed.select("source", recent, F.explode(attributes.members()).alias("attribute_key", "value"))
-        .select("source", "attribute_key", "recent", JsonValue(F.col("value")).json_type().alias("json_type"))
-        .distinct()
-    )
+    members = parsed.select("source", recent, F.explode(attributes.members()).alias("attribute_key", "value"))
+    seen = members.withColumn("json_type", JsonValue(F.col("value")).json_type())
 
     def types_where(side: Column) -> Column:
-        json_type = F.when(side, F.nullif("json_type", F.lit("null")))
-        return F.array_join(F.sort_array(F.collect_set(json_type)), ",")
+        names = sorted(set(JSON_TYPES.values()) - {"null"})
+        return F.concat_ws(",", *(F.when(F.bool_or(side & (F.col("json_type") == name)), name) for name in names))
 
     earlier_types, recent_types = F.col("earlier_types"), F.col("recent_types")
     return (
@@ -118,5 +113,4 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 
 def _parse_for(events: DataFrame, *keys: str) -> tuple[DataFrame, JsonValue]:
     """Parse the attributes of those events that can have one of the keys."""
-    text = F.col("attributes")
-    return parse_object(events, F.when(reduce(or_, (may_hold_string(text, key) for key in keys)), text))
+    return parse_object(events, "attributes", only_if=may_hold_string("attributes", *keys))

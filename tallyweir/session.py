@@ -33,7 +33,8 @@ PREFERRED_SETTINGS = {
 
 # Preferred on a single machine only; on a cluster they would make too many files and too few listing tasks.
 LOCAL_SETTINGS = {
-    # A small write to many days is bound by file creation and should still use every core.
+    # A write should use every core, whether it goes to many small days or to one large one.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
