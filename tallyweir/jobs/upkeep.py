@@ -25,7 +25,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Compaction commits after about this many new files, which bounds its shuffles and what a failure undoes.
 FILES_PER_COMMIT = 10_000
 
-FLAT_EVENTS = Layout("flat_events", f"flat_{schemas.EVENTS}")
+FLAT_EVENTS = Layout(
+    "flat_events",
+    "flat_id BIGINT, event_type STRING, actor_id STRING, source STRING, timestamp TIMESTAMP, "
+    "attributes STRING, ingested_at TIMESTAMP",
+)
 
 # The search for the highest id to copy may overshoot by this share of the table.
 CUT_TOLERANCE = 0.001
@@ -79,6 +83,7 @@ def compact_closed_days(table: Table, today: date, target_bytes: int = TARGET_FI
     base = table.snapshot()
     closed = days_in_range(base, None, today - timedelta(days=1))
     sizes = day_sizes(table, closed, base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    # One row per day is collected, however many files there are.
     files_per_day = sorted(sizes.where("files >= 2 * wanted").selectExpr("string(day)", "wanted").collect())
     groups: dict[int, dict[str, int]] = defaultdict(dict)
     files_so_far = 0

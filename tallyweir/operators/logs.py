@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from tallyweir.functions.columns import with_costly_column
 from tallyweir.functions.text import UUID_PATTERN, lower_hex
 from tallyweir.functions.times import CLOCK_PATTERN, DATE_PATTERN, floor_time
 from tallyweir.operators.percentiles import LATENCY_PERCENTILES, exact_percentiles
-from tallyweir.operators.requests import client_request_ids
+from tallyweir.operators.requests import BYPASS_QUEUE, QUEUE, client_request_ids
 
-# The formats that the services log in: the head of every line, a flush, and a queued request.
+# The formats that the services log in: the head of every line, a flush, a queued request and a direct one.
 LINE_HEAD = rf"\A{DATE_PATTERN} {CLOCK_PATTERN},\d{{3}} [^ ]+ [^ ]+ — "
 FLUSH_MESSAGE = r"\AFlushed batch: inserted=(\d+) mode=([^ ]+) duration=(\d+\.\d+)s rate=\d+ events/s\z"
 REQUEST_MESSAGE = r"\Arequest_id=[^ ]+ queued=(\d+) stream_len=[^ ]+ elapsed_ms=(\d+\.\d+) first_id=[^ ]+\z"
+BYPASS_MESSAGE = r"\AEXPERIMENT bypass-queue request_id=[^ ]+ inserted=(\d+) elapsed_ms=(\d+\.\d+)\z"
 
 # The phrases that call for an operator's attention.
 ALERT_PHRASES = ("mode=single-row", "Flush failed", "Dead-lettered message", "Cache GET error")
@@ -87,17 +89,7 @@ def flush_rate_alerts(flush_rows: DataFrame, baseline_hours: int = 24, max_drop:
 
 def api_latency_alerts(logs: DataFrame, max_p99_ms: float = 50.0) -> DataFrame:
     """Exact hourly latency percentiles of the ingestion endpoint, with an alert on a slow p99."""
-    served = (
-        _lines_with(logs, " first_id=")
-        .where(F.col("message").rlike(REQUEST_MESSAGE))
-        .select(
-            "line_id",
-            floor_time("logged_at", HOUR).alias("hour_start"),
-            F.regexp_extract("message", REQUEST_MESSAGE, 1).try_cast("long").alias("queued"),
-            F.regexp_extract("message", REQUEST_MESSAGE, 2).try_cast("double").alias("elapsed_ms"),
-        )
-        .distinct()
-    )
+    served = _served_requests(logs, REQUEST_MESSAGE).withColumn("hour_start", floor_time("logged_at", HOUR))
     return (
         exact_percentiles(served, ["hour_start"], "elapsed_ms", LATENCY_PERCENTILES, sums={"queued": F.col("queued")})
         .withColumnRenamed("rows", "requests")
@@ -105,6 +97,20 @@ def api_latency_alerts(logs: DataFrame, max_p99_ms: float = 50.0) -> DataFrame:
     )
 
 
+def compare_write_modes(logs: DataFrame) -> DataFrame:
+    """What each way of writing costs: rate and exact latencies of the flushes and of the requests, by mode."""
+    flushed = flushes(logs).selectExpr("'flush' AS stage", "mode", "inserted AS queued", "seconds * 1000 AS elapsed_ms")
+    served = (
+        _served_requests(logs, pattern).selectExpr("'request' AS stage", f"'{mode}' AS mode", "queued", "elapsed_ms")
+        for mode, pattern in ((QUEUE, REQUEST_MESSAGE), (BYPASS_QUEUE, BYPASS_MESSAGE))
+    )
+    sums = {"events": F.col("queued"), "total_ms": F.col("elapsed_ms")}
+    writes = reduce(DataFrame.unionByName, served, flushed)
+    return exact_percentiles(writes, ["stage", "mode"], "elapsed_ms", LATENCY_PERCENTILES, sums).selectExpr(
+        "stage", "mode", "rows AS writes", "events", "try_divide(events * 1000, total_ms) AS rate", *LATENCY_PERCENTILES
+    )
+
+
 def trace_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
     """Per request id, how often and how early it appears among the captured requests and in the logs.
 
@@ -138,6 +144,21 @@ def alert_lines(logs: DataFrame, phrases: Sequence[str] = ALERT_PHRASES) -> Data
     return suspects.select("line_id", "host", "logged_at", F.explode(found).alias("phrase")).distinct()
 
 
+def _served_requests(logs: DataFrame, pattern: str) -> DataFrame:
+    """One row per line that reports a request; the pattern captures its events and its milliseconds."""
+    return (
+        _lines_with(logs, " elapsed_ms=")
+        .where(F.col("message").rlike(pattern))
+        .select(
+            "line_id",
+            "logged_at",
+            F.regexp_extract("message", pattern, 1).try_cast("long").alias("queued"),
+            F.regexp_extract("message", pattern, 2).try_cast("double").alias("elapsed_ms"),
+        )
+        .distinct()
+    )
+
+
 def _lines_with(logs: DataFrame, text: str) -> DataFrame:
     """The well-formed lines that contain a text. The plain search spares all others the parsing."""
     return parse_lines(logs.where(F.col("line").contains(text))).where("parsed")

@@ -63,7 +63,7 @@ def with_group_aggregate(
     if ordinary is not None:
         ordinary = ordinary.withColumn(name, aggregate.over(Window.partitionBy(*keys)))
     if hot is not None:
-        # As fields of a struct, null keys match each other.
+        # The broadcast has at most MAX_HOT_KEYS rows. As fields of a struct, null keys match each other.
         hot = hot.withColumn("_key", F.struct(*keys))
         per_hot_key = hot.groupBy("_key").agg(aggregate.alias(name))
         hot = hot.join(F.broadcast(per_hot_key), "_key").drop("_key")

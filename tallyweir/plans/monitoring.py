@@ -79,6 +79,11 @@ def api_latency_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logs.api_latency_alerts(read_input(spark, sf_dir, "service_logs"))
 
 
+def compare_write_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bulk against single-row flushes, and queued against direct requests, as the logs show them."""
+    return logs.compare_write_modes(read_input(spark, sf_dir, "service_logs"))
+
+
 def trace_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests and log lines side by side per request id, to find retries and requests without a trace."""
     return logs.trace_requests(read_requests(spark, sf_dir), read_input(spark, sf_dir, "service_logs"))

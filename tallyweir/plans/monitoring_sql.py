@@ -92,6 +92,20 @@ SELECT date_trunc('hour', logged_at) AS hour_start, count(*) AS requests, sum(pa
        p99_ms > 50 AS alert
 FROM matched WHERE part.n <> '' GROUP BY hour_start"""
 
+COMPARE_WRITE_MODES = rf"""WITH {LOG_LINES}, writes AS (
+    SELECT 'flush' AS stage, mode, inserted AS size, seconds * 1000 AS ms FROM ({INGEST_THROUGHPUT})
+    UNION ALL
+    SELECT 'request', if(message LIKE 'EXPERIMENT%', 'bypass-queue', 'queue'),
+           regexp_extract(message, ' (?:queued|inserted)=(\d+)', 1)::BIGINT,
+           regexp_extract(message, ' elapsed_ms=([\d.]+)', 1)::DOUBLE
+    FROM log_lines
+    WHERE message SIMILAR TO 'request_id=[^ ]+ queued=\d+ stream_len=[^ ]+ elapsed_ms=\d+\.\d+ first_id=[^ ]+'
+       OR message SIMILAR TO 'EXPERIMENT bypass-queue request_id=[^ ]+ inserted=\d+ elapsed_ms=\d+\.\d+'
+)
+SELECT stage, mode, count(*) AS writes, sum(size)::BIGINT AS events, events * 1000 / nullif(sum(ms), 0) AS rate,
+       {nearest_rank("ms", 50)} AS p50_ms, {nearest_rank("ms", 95)} AS p95_ms, {nearest_rank("ms", 99)} AS p99_ms
+FROM writes GROUP BY stage, mode"""
+
 TRACE_REQUESTS = f"""WITH {REQUESTS}, {LOG_LINES}, received AS (
     SELECT client_id AS request_id, count(*) AS n, min(received_at) AS first_received_at
     FROM judged WHERE client_id IS NOT NULL GROUP BY ALL

@@ -51,6 +51,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column costs more than planning a report.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
