@@ -12,15 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import UUID_PATTERN
 from tallyweir.functions.times import instant
 from tallyweir.operators.logs import parse_lines
 from tallyweir.session import materialize
 
 WILDCARD = "<*>"
 
-# A UUID, an absolute path, a long hexadecimal id, or a number.
-VARIABLE_PATTERN = rf"{UUID_PATTERN}|(?<!\w)/[\w./-]+|\b[0-9a-f]{{8,}}\b|\d+(?:\.\d+)?"
+# An absolute path, a hexadecimal id or UUID with a digit in it, or a number.
+VARIABLE_PATTERN = r"(?i)(?<!\w)/[\w./-]+|(?<![\w-])[a-f-]*+\d[0-9a-f-]*+(?![\w.])|\d+(?:\.\d+|\.\z)?"
 
 
 def mine_log_templates(logs: DataFrame, new_from: datetime, rare_below: float = 0.001) -> DataFrame:
@@ -28,23 +27,23 @@ def mine_log_templates(logs: DataFrame, new_from: datetime, rare_below: float =
 
     A template `is_new` if it first appears at or after `new_from`, and `is_rare` if its share is below
     `rare_below`. Lines without the usual head, such as tracebacks, are mined whole and have no level,
-    logger or times. Each `line_id` counts once.
+    logger or times. Each `line_id` counts once; `cut_lines` are those that broke off early.
     """
     lines = parse_lines(logs.dropna(subset="line").distinct()).withColumn("text", F.coalesce("message", "line"))
+    masked = lines.groupBy("level", "logger", F.regexp_replace("text", VARIABLE_PATTERN, WILDCARD).alias("shape")).agg(
+        F.count("*").alias("lines"),
+        F.min("logged_at").alias("first_seen"),
+        F.max("logged_at").alias("last_seen"),
+        F.min("text").alias("example"),
+    )
     shapes = materialize(
-        lines.groupBy("level", "logger", F.regexp_replace("text", VARIABLE_PATTERN, WILDCARD).alias("shape"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("logged_at").alias("first_seen"),
-            F.max("logged_at").alias("last_seen"),
-            F.min("text").alias("example"),
-        )
+        _complete_cut_shapes(materialize(masked), rare_below)
         .withColumn("words", F.split(F.trim("shape"), r"\s+"))
         .withColumn("family", F.struct("level", "logger", F.col("words")[0].alias("first_word")))
     )
     all_lines = shapes.agg(F.sum("lines")).scalar()
     # Where the lines of a pattern don't differ at all, its wildcards would only hide something.
-    only_shape = F.when(F.count("*") == 1, F.min("shape"))
+    only_shape = F.when(F.min("shape") == F.max("shape"), F.min("shape"))
     return (
         shapes.join(materialize(_fixed_words(shapes)), "family")
         .withColumn("pattern", _pattern(F.col("words"), F.col("fixed")))
@@ -52,9 +51,10 @@ def mine_log_templates(logs: DataFrame, new_from: datetime, rare_below: float =
         .agg(
             F.coalesce(only_shape, "pattern").alias("template"),
             F.sum("lines").alias("lines"),
+            F.sum("cut_lines").alias("cut_lines"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.min("example").alias("example"),
+            F.max(F.struct("lines", "example"))["example"].alias("example"),
         )
         .drop("pattern")
         .withColumn("share", F.col("lines") / all_lines)
@@ -63,6 +63,29 @@ def mine_log_templates(logs: DataFrame, new_from: datetime, rare_below: float =
     )
 
 
+def _complete_cut_shapes(shapes: DataFrame, rare_below: float) -> DataFrame:
+    """Take a rare shape that is the start of a common one for that shape, so that cut lines raise no alarms."""
+    is_common = F.col("lines") >= shapes.agg(F.sum("lines")).scalar() * rare_below
+    marked = shapes.withColumn("is_common", is_common)
+    # At most 1 / rare_below shapes are common, and they are cut only to the lengths that rare shapes have.
+    rare_lengths = marked.where("NOT is_common").agg(F.collect_set(F.length("shape"))).scalar()
+    starts = (
+        marked.where("is_common")
+        .withColumn("lengths", F.array_intersect(F.sequence(F.lit(0), F.length("shape")), rare_lengths))
+        .withColumn("length", F.explode("lengths"))
+        .groupBy(F.struct("level", "logger", F.left("shape", "length").alias("shape")).alias("start"))
+        .agg(F.max(F.struct("lines", "shape"))["shape"].alias("whole"))
+    )
+    whole = F.when(~F.col("is_common"), F.col("whole"))
+    return (
+        marked.withColumn("start", F.struct("level", "logger", "shape"))
+        .join(starts, "start", "left")
+        .withColumn("cut_lines", F.when(whole.isNotNull(), F.col("lines")).otherwise(0))
+        .withColumn("shape", F.coalesce(whole, "shape"))
+        .drop("start", "whole", "is_common")
+    )
+
+
 def _fixed_words(shapes: DataFrame) -> DataFrame:
     """Per family, a map from place to the word that most lines have there. Negative places count from the end.
 

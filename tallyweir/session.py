@@ -52,6 +52,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The worker runs several plans per batch, whose generated code should all stay compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the Python call site of every column costs more than planning a report.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

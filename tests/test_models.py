@@ -152,14 +152,14 @@ def test_templates_are_learned_and_flagged(spark):
     texts = [(old, f"Saved {n} rows in 0.{n}s") for n in range(100)]
     texts += [(old, f"Reader {word} joined") for word in words * 5]
     texts += [(old, f"Write failed ({' '.join([word] * n)}) and is retried") for n, word in enumerate(words, 1)] * 5
-    texts += [(recent, "Disk is nearly full")] * 9 + [(old, "Saved nothing at all")]
+    texts += [(recent, "Disk is nearly full")] * 9 + [(old, "Saved nothing at all"), (recent, "Saved 7 ro")]
     rows = [(n, "host", f"{time:%Y-%m-%d %H:%M:%S},000 INFO app — {text}") for n, (time, text) in enumerate(texts)]
     logs = frame(spark, "service_logs", [*rows, *rows[:9], (-1, "host", None)])
     mined = mine_log_templates(logs, NOW - DAY, rare_below=0.01)
     assert tuples(mined, "template", "lines", "is_new", "is_rare") == [
         ("Disk is nearly full", 9, True, False),
         ("Reader <*> joined", 20, False, False),
-        ("Saved <*> rows in <*>s", 100, False, False),
+        ("Saved <*> rows in <*>s", 101, False, False),
         ("Saved nothing at all", 1, False, True),
         ("Write failed <*> and is retried", 20, False, False),
     ]
