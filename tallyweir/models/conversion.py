@@ -1,68 +1,89 @@
-"""The chance that a session goes on to a goal, with sessions seen as a Markov chain over event types."""
+"""The chance that a session goes on to a goal, with sessions seen as a Markov chain over event types.
+
+Spark counts the moves between types. The chain among the most frequent types, the core, is a small
+matrix and is solved exactly. Usually there are no other types. If there are, they are brought in by
+repeated joins, which settle quickly because the loops that sessions stay in for long lie in the core.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.journeys import PAYMENT, successive_events
 from tallyweir.session import materialize
 
-# Up to this many event types, the chain's matrix takes at most 8 MB and is solved directly.
-MAX_DIRECT_TYPES = 1_000
+# With this many event types, the core's matrix takes 8 MB.
+MAX_CORE_TYPES = 1_000
 
-# The iteration ends when every probability is known to within this much.
+# The joins end when every probability is known to within this much.
 TOLERANCE = 1e-12
 
+BOUNDS = ("low", "high")
+
 
-def conversion_probability(
-    events: DataFrame, goal: str = PAYMENT, max_direct_types: int = MAX_DIRECT_TYPES
-) -> DataFrame:
+def conversion_probability(events: DataFrame, goal: str = PAYMENT, max_core_types: int = MAX_CORE_TYPES) -> DataFrame:
     """For each event type, its distinct events and the `probability` of reaching `goal` before the session ends."""
     moves = materialize(successive_events(events).groupBy("from_type", "to_type").count())
     types = moves.groupBy(F.col("from_type").alias("event_type")).agg(F.sum("count").alias("events"))
-    solve = _solve_directly if types.count() <= max_direct_types else _solve_by_iteration
-    return types.join(solve(moves, goal), "event_type")
-
-
-def _solve_directly(moves: DataFrame, goal: str) -> DataFrame:
-    """Solve the linear system for the types that can reach the goal; all others get exactly 0."""
-    counted = moves.collect()
-    names = sorted({move.from_type for move in counted})
-    index = {name: place for place, name in enumerate(names)} | {None: len(names)}
-    counts = np.zeros((len(names), len(names) + 1))
-    for from_type, to_type, count in counted:
-        counts[index[from_type], index[to_type]] = count
-    chances = counts[:, :-1] / counts.sum(axis=1, keepdims=True)
-
-    is_goal = np.array([name == goal for name in names], dtype=bool)
-    reaches_goal = is_goal.copy()
-    while (newly := (chances[:, reaches_goal] > 0).any(axis=1) & ~reaches_goal).any():
-        reaches_goal |= newly
-    unknown = reaches_goal & ~is_goal
-    probability = is_goal.astype(float)
-    probability[unknown] = np.linalg.solve(
-        np.eye(unknown.sum()) - chances[np.ix_(unknown, unknown)], chances[np.ix_(unknown, is_goal)].sum(axis=1)
-    )
-    solved = pa.table({"event_type": pa.array(names, pa.string()), "probability": probability})
-    return moves.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_iteration(moves: DataFrame, goal: str) -> DataFrame:
-    """Close in on the solution from 0 and from 1 at once, with one join per step.
-
-    A move from a type to itself only delays the outcome, so leaving those out saves many steps.
-    """
-    is_goal = F.col("from_type") == goal
-    leaving = materialize(moves.where(~F.col("from_type").eqNullSafe(F.col("to_type"))))
-    bounds = materialize(leaving.selectExpr("from_type AS to_type", "0D AS low", "1D AS high").distinct())
-    while not bounds.where(F.col("high") - F.col("low") > TOLERANCE).isEmpty():
-        means = (
-            F.when(is_goal, 1.0).otherwise(F.sum(F.col("count") * F.zeroifnull(bound)) / F.sum("count")).alias(bound)
-            for bound in ("low", "high")
-        )
-        stepped = leaving.join(bounds, "to_type", "left").groupBy("from_type").agg(*means)
-        bounds = materialize(stepped.withColumnRenamed("from_type", "to_type"))
-    return bounds.selectExpr("to_type AS event_type", "low AS probability")
+    frequent = [name for name, _ in types.orderBy(F.desc("events"), "event_type").limit(max_core_types + 1).collect()]
+    core = frequent[:max_core_types]
+
+    # A move from a type to itself only delays the outcome.
+    leaving = moves.where(~F.col("from_type").eqNullSafe(F.col("to_type")))
+    visits = _expected_visits(leaving, core, goal)
+    if core == frequent:
+        solved = _per_type(moves.sparkSession, core, low=visits @ [float(name == goal) for name in core])
+    else:
+        solved = _close_in(leaving, core, visits, goal)
+    return types.join(solved, "event_type").selectExpr("event_type", "events", "low AS probability")
+
+
+def _expected_visits(moves: DataFrame, core: list[str], goal: str) -> np.ndarray:
+    """How often a session at one core type will be at another, until it leaves the core or has reached the goal."""
+    inner_target = F.when(F.col("to_type").isin(core), F.col("to_type"))
+    counted = moves.where(F.col("from_type").isin(core)).groupBy("from_type", inner_target).sum("count")
+    index = {name: place for place, name in enumerate([*core, None])}
+    counts = np.zeros((len(core), len(core) + 1))
+    for from_type, to_type, count in counted.collect():
+        counts[index[from_type], index[None if from_type == goal else to_type]] += count
+    chances, identity = counts[:, :-1] / counts.sum(axis=1, keepdims=True), np.eye(len(core))
+
+    # Where no chain of moves leads, the answer must be exactly 0 and not a rounding error.
+    leads_to = np.sign(identity + chances)
+    for _ in range(len(core).bit_length()):
+        leads_to = np.sign(leads_to @ leads_to)
+    return identity + chances @ (np.linalg.inv(identity - chances) * leads_to)
+
+
+def _close_in(moves: DataFrame, core: list[str], visits: np.ndarray, goal: str) -> DataFrame:
+    """Approach every type's probability from 0 and from 1 at once, until `low` and `high` meet."""
+    in_core = F.col("event_type").isin(core)
+    moves = moves.withColumnRenamed("from_type", "event_type")
+    within_core = in_core & F.col("to_type").isin(core)
+    onward = [
+        F.when(F.col("event_type") == goal, 1.0)
+        .otherwise(F.zeroifnull(F.sum(F.when(~within_core, F.col("count") * F.col(bound)))) / F.sum("count"))
+        .alias(bound)
+        for bound in BOUNDS
+    ]
+    bounds = moves.selectExpr("event_type", "0D AS low", "1D AS high").distinct()
+    doubt_before = math.inf
+    while True:
+        targets = bounds.withColumnRenamed("event_type", "to_type")
+        stepped = materialize(moves.join(targets, "to_type", "left").groupBy("event_type").agg(*onward))
+        exits = stepped.where(in_core).toPandas().set_index("event_type").loc[core]
+        solved = {bound: visits @ exits[bound].to_numpy(float) for bound in BOUNDS}
+        bounds = stepped.where(~in_core).unionByName(_per_type(moves.sparkSession, core, **solved))
+        widest, doubt = bounds.selectExpr("max(high - low)", "sum(high - low)").first()
+        if widest <= TOLERANCE or doubt >= doubt_before:
+            return bounds
+        doubt_before = doubt
+
+
+def _per_type(spark: SparkSession, names: list[str], **values: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"event_type": pa.array(names, pa.string()), **values}))

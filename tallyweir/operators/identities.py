@@ -42,13 +42,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     (2014), so long chains take few passes. Their small-star step is widened to merge everything
     that is connected inside one task's share of the links.
     """
+    # At first a node may have too many links for one range. One merge leaves it at most one per range,
+    # and from then on its links must stay together, or two components might never meet.
+    order = ["node", "root"]
     while True:
         links, count = materialize_counted(links.distinct())
         ranges = max(1, math.ceil(count / rows_per_task(links.sparkSession)))
-        links = materialize(_merge_within_ranges(links, ranges))
+        links = materialize(_merge_within_tasks(links.repartitionByRange(ranges, *order)))
         if ranges == 1 or _are_stars(links):
             return links
-        links = _large_star(links)
+        links, order = _large_star(links), ["node"]
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -58,8 +61,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     return links.join(materialize(lowest), "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _merge_within_ranges(links: DataFrame, ranges: int) -> DataFrame:
-    """Cut the links into even ranges, and replace the components inside each range by stars."""
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace the components among each task's links by stars."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -77,7 +80,7 @@ def _merge_within_ranges(links: DataFrame, ranges: int) -> DataFrame:
         members = np.flatnonzero(parent != np.arange(len(names)))
         yield pa.record_batch([names.take(members), names.take(parent[members])], schema=table.schema)
 
-    return links.repartitionByRange(ranges, "node", "root").mapInArrow(merge, links.schema)
+    return links.mapInArrow(merge, links.schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

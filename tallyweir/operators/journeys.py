@@ -60,7 +60,9 @@ def funnel(
     """
     types = list(steps.values())
     step = F.array_position(F.lit(types), F.col("event_type")).alias("step")
-    relevant = events.where(F.col("event_type").isin(types)).select("actor_id", "timestamp", step, "id", "source")
+    # Only a first step needs its id and source. Without them, resends of later steps are plain copies.
+    details = (F.when(F.col("event_type") == types[0], F.col(name)).alias(name) for name in ("id", "source"))
+    relevant = events.where(F.col("event_type").isin(types)).select("actor_id", "timestamp", step, *details)
     ordered = in_order(relevant, ["actor_id"], ["timestamp", "step", "id"], distinct=True, sized_by=relevant)
 
     # Each step's column turns from null to the actor's entry at the row that reaches the step.

@@ -6,9 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.jobs import recovery
+from tallyweir.jobs import ingest, recovery
 from tallyweir.jobs.exports import export_messages
-from tallyweir.jobs.ingest import store_messages
 from tallyweir.operators.messages import RecoveryRules, decoded_events, inspect_messages
 from tallyweir.plans.defaults import NOW, load_of
 from tallyweir.schemas import EVENT_COLUMNS, EVENT_FIELDS
@@ -30,7 +29,7 @@ def append_events(spark: SparkSession, sf_dir: str, output: str | None = None, a
     """Append the log's decodable messages to the event table under serial ids. Returns the table."""
     warehouse = Warehouse(spark, output)
     events = decoded_events(inspect_messages(read_messages(spark, sf_dir)), as_of)
-    warehouse.events.append(events, load_of(sf_dir, "stream_messages"))
+    ingest.append_events(events, warehouse, as_of, load_of(sf_dir, "stream_messages"))
     return warehouse.events.read().select("message_id", *EVENT_COLUMNS, "day")
 
 
@@ -39,7 +38,7 @@ def quarantine_bad_messages(
 ) -> DataFrame:
     """Split the log into typed events and dead letters. Returns the dead letters."""
     warehouse = Warehouse(spark, output)
-    store_messages(read_messages(spark, sf_dir), warehouse, as_of, load_of(sf_dir, "stream_messages"))
+    ingest.store_messages(read_messages(spark, sf_dir), warehouse, as_of, load_of(sf_dir, "stream_messages"))
     return warehouse.dead_letters.read().select("_original_id", "_reason", *EVENT_FIELDS)
 
 

@@ -45,16 +45,23 @@ def test_conversion_probabilities_satisfy_their_equations(spark):
     assert solved["beat"][1] == 0
 
 
-@pytest.mark.parametrize("max_direct_types", [1_000, 0])
-def test_both_solvers_find_the_known_solution(spark, max_direct_types):
+@pytest.mark.parametrize("max_core_types", [1_000, 2, 0])
+def test_the_known_solution_is_found_with_a_core_of_any_size(spark, max_core_types):
     sessions = [["a", "a", "b", "paid"], ["b"], ["a", "dead", "dead"], ["paid", "c"], *[["c"]] * 98, ["c", "b", "c"]]
     rows = [event(10 * n + m, NOW + n * DAY, name) for n, names in enumerate(sessions) for m, name in enumerate(names)]
-    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", max_direct_types).drop("events"))
+    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", max_core_types).drop("events"))
     from_b = 101 / 302
     expected = {"a": from_b / 2, "b": from_b, "c": from_b / 101, "dead": 0, "paid": 1}
     assert dict(solved) == pytest.approx(expected, abs=1e-11)
 
 
+def test_an_almost_endless_loop_does_not_hold_up_the_rare_types(spark):
+    names = ["rare", *["ping", "pong"] * 5_000, "other", "paid"]
+    events = frame(spark, "events_raw", [event(n, NOW + n * SECOND, name) for n, name in enumerate(names)])
+    solved = conversion_probability(events, "paid", max_core_types=2).collect()
+    assert [row.probability for row in solved] == pytest.approx([1] * 5, abs=1e-9)
+
+
 def test_the_forecast_beats_the_mean_without_seeing_the_future(events):
     forecasts = forecast_daily_volume(events, FIRST_DAY, 13)
     errors = forecast_errors(forecasts).first()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.identities import stitch_identities
+from tallyweir.operators.identities import connected_components, stitch_identities
 from tallyweir.operators.skew import in_order, with_group_aggregate
 from tallyweir.session import ROWS_PER_TASK_SETTING
 from tests.rows import event, frame, tuples
@@ -69,3 +69,9 @@ def test_identities_over_long_chains_and_a_crowded_device(spark):
     groups = [chain, ring, crowd, *([actor] for actor in loners)]
     expected = sorted((actor, min(group), len(group)) for group in groups for actor in group)
     assert tuples(stitch_identities(frame(spark, "events_raw", events))) == expected
+
+
+def test_components_join_although_a_range_ends_between_one_nodes_links(spark):
+    links = [(3, 1), (4, 1), (5, 1), (6, 1), (6, 2), (7, 2), (8, 2), (9, 2)]
+    components = connected_components(spark.createDataFrame(links, "node INT, root INT"))
+    assert tuples(components) == [(node, 1) for node in range(2, 10)]
