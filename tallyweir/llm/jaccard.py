@@ -104,9 +104,9 @@ def _sets(docs: DataFrame, shingle_words: int, percent: int) -> ShingleSets:
 def _spokes(postings: DataFrame) -> DataFrame:
     """Pair each set with the centres of its shortest and its longest crowded list.
 
-    A list's centre has the fewest rarer shingles, so among near copies it is the least edited one.
+    A list's centre is the member whose rarest shingle is most common. Among near copies that is the least edited one.
     """
-    centre = F.max_by("set_id", F.struct(F.col("rest") / F.col("size"), "set_id")).alias("centre")
+    centre = F.max_by("set_id", F.struct("rarest", "set_id")).alias("centre")
     crowds = materialize(postings.groupBy("token").agg(F.count("*").alias("length"), centre).where(f"length > {CROWD}"))
     by_length = F.struct("length", "token")
     return (

@@ -54,7 +54,8 @@ class ShingleSets:
     def prefixes(self, percent: int) -> DataFrame:
         """The shared part of each distinct set's prefix: `set_id`, `size`, `token`, and the `rest` from it on.
 
-        Equal shingles have equal tokens. Different ones rarely do, which only adds candidates.
+        Equal shingles have equal tokens. Different ones rarely do, which only adds candidates. Tokens grow with
+        frequency; `rarest` is the set's first token or, if it has unshared shingles, minus their number.
         """
         width, hot = self._width, self._hot_shingles()
         total = self._described.agg(F.sum("size")).first()[0] or 0
@@ -71,7 +72,8 @@ class ShingleSets:
 
         by_document = by_shingle.groupBy("group").applyInArrow(rank_shared, by_shingle.schema).groupBy("group")
         sets = self._distinct.select(F.pmod("set_id", F.lit(groups)).alias("group"), "set_id", "size").groupBy("group")
-        return by_document.cogroup(sets).applyInArrow(cut_prefixes, "set_id long, size long, token long, rest long")
+        columns = "set_id long, size long, token long, rest long, rarest long"
+        return by_document.cogroup(sets).applyInArrow(cut_prefixes, columns)
 
     def overlaps(self, pairs: DataFrame) -> DataFrame:
         """Add the sizes of `intersection` and `union` to pairs of `left_id` and `right_id`.
@@ -148,8 +150,9 @@ def _cut_prefixes(packed: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
     order = np.lexsort((tokens, owners))
     owners, tokens = owners[order], tokens[order]
     rest = np.cumsum(shared)[owners] - np.arange(len(owners))
-    prefixes = pa.table({"set_id": set_ids[owners], "size": sizes[owners], "token": tokens, "rest": rest})
-    return prefixes.filter(rest >= least_overlap[owners] - 1)
+    rarest = np.where((shared < sizes)[owners], (shared - sizes)[owners], tokens[(np.cumsum(shared) - shared)[owners]])
+    prefixes = {"set_id": set_ids[owners], "size": sizes[owners], "token": tokens, "rest": rest, "rarest": rarest}
+    return pa.table(prefixes).filter(rest >= least_overlap[owners] - 1)
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
