@@ -35,6 +35,9 @@ FORMS = (
     Form("phone", r"\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)", r"(?:[ .()-]{0,2}\d){7,12}"),
 )
 
+# Every form holds one of these signs. Looking for them is much faster than looking for the forms.
+FORM_SIGNS = (*"0123456789@=:", "AKIA", "ASIA")
+
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra", "Señor", "Señora")
 
 # Common given names by script and gender. A name is replaced by another of its own list.
@@ -73,4 +76,5 @@ def any_of(words) -> str:
 def person_pattern(given_names: list[str]) -> str:
     """A title or a known given name, any further given names, and a capitalised family name."""
     given, family = any_of(given_names), r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-    return rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{any_of(TITLES)}\.?|{given}) (?:{given} ){{0,2}}{family}"
+    two_capitals = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+    return rf"{two_capitals}{WORD_START}(?:{any_of(TITLES)}\.?|{given}) (?:{given} ){{0,2}}{family}{WORD_END}"

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.llm.entities import FORMS, GIVEN_NAMES, TITLES, WORD_END, WORD_START, any_of, person_pattern
+from tallyweir.llm.entities import FORM_SIGNS, FORMS, GIVEN_NAMES, TITLES, WORD_END, WORD_START, any_of, person_pattern
 from tallyweir.llm.surrogates import assign_surrogates
 from tallyweir.session import materialize
 
@@ -41,7 +43,9 @@ def replace_personal_data(
     name_lists = [names.split() for names in given_names.values()]
     person = person_pattern([re.escape(name) for names in name_lists for name in names])
     rows = docs.select(F.struct("*").alias("row"))
-    is_personal = F.coalesce("row.text", F.lit("")).rlike(WORD_START + any_of([_STRUCTURED, person]) + WORD_END)
+    text = F.coalesce("row.text", F.lit(""))
+    has_sign = reduce(or_, map(text.contains, FORM_SIGNS))
+    is_personal = has_sign & text.rlike(WORD_START + _STRUCTURED + WORD_END) | text.rlike(person)
 
     marked = materialize(_mark(rows.where(is_personal), person))
     mentions = materialize(_parse(marked.select("row_no", F.posexplode("mentions").alias("place", "mention"))))
@@ -66,7 +70,7 @@ def _mark(rows: DataFrame, person: str) -> DataFrame:
     Once a person is named in a text, each word of the name is a mention wherever it stands in that text.
     """
     text = F.col("row.text")
-    people = F.array_join(F.regexp_extract_all(text, F.lit(WORD_START + person + WORD_END), 0), " ")
+    people = F.array_join(F.regexp_extract_all(text, F.lit(person), 0), " ")
     name_words = F.array_except(F.split(people, r"\.? "), F.lit(["", *TITLES]))
     choices = F.concat_ws("|", F.lit(_STRUCTURED), F.sort_array(name_words, asc=False))
     pattern = F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
