@@ -47,9 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     order = ["node", "root"]
     while True:
         links, count = materialize_counted(links.distinct())
-        ranges = max(1, math.ceil(count / rows_per_task(links.sparkSession)))
+        ranges = math.ceil(count / rows_per_task(links.sparkSession))
+        if ranges <= 1:
+            return materialize(_merge_within_tasks(links.coalesce(1)))
         links = materialize(_merge_within_tasks(links.repartitionByRange(ranges, *order)))
-        if ranges == 1 or _are_stars(links):
+        if _are_stars(links):
             return links
         links, order = _large_star(links), ["node"]
 
