@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir.functions.times import midnight, utc_now
 from tallyweir.jobs.recovery import replay_dead_letters
 from tallyweir.jobs.rollup import RECOUNT_INTERVAL, catch_up
-from tallyweir.jobs.upkeep import compact_closed_days, day_sizes, drop_expired_days, trim_message_log
+from tallyweir.jobs.upkeep import day_sizes, keep_up_warehouse, trim_message_log, trim_to_length
 from tallyweir.operators.lookups import events_last_24h
 from tallyweir.operators.messages import RecoveryRules
 from tallyweir.operators.requests import MAX_EVENTS
@@ -48,21 +48,24 @@ def worker(
     messages: str | None = None,
     handover: str | None = None,
     group: str = RecoveryRules.group,
-    batch_size: int = Pace.commits_per_batch,
+    batch_size: int | None = None,
+    appends_per_batch: int = Pace.commits_per_batch,
     flush_interval: timedelta = Pace.flush_interval,
     recount_interval: timedelta = RECOUNT_INTERVAL,
     follow: bool = False,
 ) -> None:
     """Store queued messages and keep the rollup current. `follow` goes on until a signal comes.
 
-    Messages come from the warehouse's own log, or from the folder `messages`; `batch_size` counts
-    appends to that log, or files. `handover` is a folder of input tables with a queue to take over.
+    Messages come from the warehouse's own log, or from the folder `messages`. The worker takes up to
+    `appends_per_batch` appends or files at a time, and writes them in flushes of at most `batch_size` messages.
+    `handover` is a folder of input tables with a queue to take over.
     """
     store = Warehouse(spark, warehouse)
-    source = watch_folder(spark, messages, "stream_messages", batch_size) if messages else store.messages
+    source = watch_folder(spark, messages, "stream_messages", appends_per_batch) if messages else store.messages
     tables = ("stream_messages", "pending_entries", "consumer_groups")
     queue = Handover(*(read_input(spark, handover, table) for table in tables), at=utc_now()) if handover else None
-    settings = WorkerSettings(RecoveryRules(group), _pace(flush_interval, follow, batch_size), recount_interval)
+    pace = _pace(flush_interval, follow, appends_per_batch)
+    settings = WorkerSettings(RecoveryRules(group), pace, recount_interval, batch_size=batch_size)
     run_worker(source, store, settings, queue)
 
 
@@ -82,24 +85,25 @@ def upkeep(
     warehouse: str,
     keep_days: int | None = None,
     keep_message_days: int | None = None,
+    max_messages: int | None = None,
     today: date | None = None,
 ) -> DataFrame:
-    """Compact the event table's closed days and list its days. Events and messages expire only if a limit is given."""
+    """Compact every table and list the event table's days. Events and messages go only if a limit is given."""
     store, today = Warehouse(spark, warehouse), today or utc_now().date()
-    drop_expired_days(store.events, keep_days, today)
-    compact_closed_days(store.events, today)
     if keep_message_days is not None:
         trim_message_log(store.messages, midnight(today - timedelta(days=keep_message_days)))
+    if max_messages is not None:
+        trim_to_length(store.messages, max_messages)
+    keep_up_warehouse(store, {} if keep_days is None else {store.events.layout.name: keep_days}, today)
     return day_sizes(store.events).orderBy("day")
 
 
 def unused(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the folders that the event table and the rollup no longer use, for whoever frees the storage.
+    """List the folders that no table of the warehouse uses any longer, for whoever frees the storage.
 
     Stop or drain the other commands first: a write that is still under way is listed too.
     """
-    store = Warehouse(spark, warehouse)
-    folders = store.events.unused_folders() + store.rollup.unused_folders()
+    folders = [folder for table in Warehouse(spark, warehouse).tables() for folder in table.unused_folders()]
     return spark.createDataFrame([(folder,) for folder in folders], "folder STRING")
 
 

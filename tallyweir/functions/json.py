@@ -27,6 +27,10 @@ JSON_TYPES = {
     "VOI": "null",
 }
 
+# Numbers that a double may not hold exactly: those with an exponent, and fractions of more than 15 digits.
+_FRAGILE_NUMBER = r"-?\d[\d.]*+[eE][+-]?\d++|-?(?=[\d.]{17})\d++\.\d++"
+_UP_TO_FRAGILE_NUMBER = rf'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})-?[\d.]++)*+)'
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -92,6 +96,25 @@ def parse_object(rows: DataFrame, column: str, only_if: Column | None = None) ->
     return rows.withColumn("_json", unframed.otherwise(parsed)), JsonValue(parsed)
 
 
+def number_shield(text: Column) -> Column:
+    """A mark that the JSON text can't contain, or null if no number in it needs protection."""
+    return F.when(text.rlike(r"[:,\[]\s*+-?\d(?:[\d.]{16}|[\d.]*+[eE])"), F.md5(text))
+
+
+def shield_numbers(text: Column, shield: Column) -> Column:
+    """Valid JSON text with its fragile numbers as marked strings, which `from_json` copies digit for digit."""
+    marked = F.concat(F.lit('$1"'), shield, F.lit('$2"'))
+    return F.when(shield.isNull(), text).otherwise(
+        F.regexp_replace(text, F.lit(f"{_UP_TO_FRAGILE_NUMBER}({_FRAGILE_NUMBER})"), marked)
+    )
+
+
+def unshield_numbers(text: Column, shield: Column) -> Column:
+    """The inverse of `shield_numbers`, for any part of its result."""
+    marked = F.concat(F.lit('"'), shield, F.lit('([^"]*)"'))
+    return F.when(shield.isNull(), text).otherwise(F.regexp_replace(text, marked, F.lit("$1")))
+
+
 def may_hold_string(column: str, *values: str) -> Column:
     """A cheap test that is false only if the JSON text has no key or string equal to one of the values."""
     spellings = [*(f'"{value}"' for value in values), "\\"]

@@ -15,6 +15,8 @@ MICROS_PER_SECOND = 1_000_000
 # An epoch number above this is in milliseconds.
 LARGEST_EPOCH_SECONDS = 20_000_000_000
 
+EPOCH_TYPE = "decimal(30,15)"
+
 # The epoch microseconds of the years 1 to 9999.
 FIRST_MICROS = -62_135_596_800_000_000
 LAST_MICROS = 253_402_300_799_999_999
@@ -105,6 +107,13 @@ def parse_iso(text: Column) -> Column:
     return F.when(text.rlike(ISO_PATTERN) & in_calendar, parsed)
 
 
+def cut_epoch(rounded: Column, text: Column) -> Column:
+    """An epoch number that was `rounded` to `EPOCH_TYPE`, put back into the microsecond that its `text` names."""
+    # The digits beyond the type's are replaced by a single 1, which can carry into no other digit.
+    shortened = F.regexp_replace(text, r"(\.\d{14})\d*[1-9]0*\z", "$11").try_cast(EPOCH_TYPE)
+    return F.when(rounded.isNotNull(), F.coalesce(shortened, rounded))
+
+
 def from_epoch(number: Column) -> Column:
     """The instant of decimal epoch seconds or milliseconds, or null outside the years 1 to 9999."""
     micros_per_unit = F.when(number > LARGEST_EPOCH_SECONDS, 1_000).otherwise(MICROS_PER_SECOND)

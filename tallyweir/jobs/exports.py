@@ -19,9 +19,15 @@ EXPORTED_MESSAGES = f"id BIGINT, {schemas.MESSAGE_FIELDS}"
 
 def export_json(records: DataFrame, warehouse: Warehouse, name: str) -> str:
     """Write one JSON record per row and return the folder. Its `_SUCCESS` file shows that it is complete."""
-    folder = f"{warehouse.path}/exports/{name}/{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    folder = _new_export(warehouse, name)
     records.write.json(folder)
-    log.info("%s exported to %s", name, folder)
+    return folder
+
+
+def export_document(pieces: DataFrame, warehouse: Warehouse, name: str) -> str:
+    """Write sorted pieces of one JSON record and return the folder. Joined in order of name, its files are one line."""
+    folder = _new_export(warehouse, name)
+    pieces.write.text(folder, lineSep=" ")
     return folder
 
 
@@ -29,3 +35,9 @@ def export_messages(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write stored events as a log of text messages, and return that log as read back."""
     folder = export_json(encode_messages(events.select("id", *schemas.EVENT_FIELDS)), warehouse, "messages")
     return warehouse.spark.read.schema(EXPORTED_MESSAGES).option("mode", "FAILFAST").json(folder)
+
+
+def _new_export(warehouse: Warehouse, name: str) -> str:
+    folder = f"{warehouse.path}/exports/{name}/{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    log.info("Exporting %s to %s", name, folder)
+    return folder

@@ -14,28 +14,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import instant
-from tallyweir.operators.messages import as_dead_letters, decoded_events, encode_messages, inspect_messages
+from tallyweir.operators.messages import dead_letter, decoded_event, encode_messages, inspect_messages
 from tallyweir.operators.requests import (
+    ACCEPTED,
+    ARRIVAL_ORDER,
     BYPASS_QUEUE,
     MAX_EVENTS,
     QUEUE,
+    REFUSAL_COLUMNS,
     accepted_events,
     check_submitted_events,
     first_of_retries,
     judge_requests,
+    receipts,
     refused_requests,
 )
-from tallyweir.session import broadcast_if_small, cached, materialize, run_together
+from tallyweir.session import broadcast_if_small, materialize, run_together
 from tallyweir.sources.commits import BatchId
-from tallyweir.sources.table import Layout
+from tallyweir.sources.table import REJECTED, Layout
 from tallyweir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RECEIPTS = Layout(
     "receipts",
-    "request_no BIGINT, status INT, queued BIGINT, client_request_id STRING, request_id STRING, mode STRING",
+    "request_no BIGINT, status INT, queued BIGINT, client_request_id STRING, request_id STRING, mode STRING, "
+    "stream_len BIGINT",
 )
+LOAD_RECEIPTS = Layout(
+    "load_receipts", "load_no INT, request_no BIGINT, request_id STRING, queued BIGINT, stream_len BIGINT"
+)
+DELIVERED_IDS = Layout("delivered_ids", "request_id STRING, load_no INT", sort_by=("request_id",))
 REFUSED_REQUESTS = Layout(
     "refused_requests", "request_no BIGINT, received_at TIMESTAMP, status INT, reason STRING, body STRING"
 )
@@ -65,20 +74,18 @@ def accept_requests(
     The events of a request that asks to bypass the queue go straight to the event table, unless
     `allow_bypass` is off. Returns the number of messages queued.
     """
-    judged = _judge(requests, max_events)
+    judged = _judged_and_stored(requests, max_events)
     if not allow_bypass:
         judged = judged.replace(BYPASS_QUEUE, QUEUE, "mode")
-    with cached(judged):
-        refused = warehouse.table(REFUSED_REQUESTS).append(refused_requests(judged), batch)
-        queued = accepted_events(judged.where(F.col("mode") == QUEUE)).withColumnRenamed("received_at", "enqueued_at")
-        writes = [partial(warehouse.messages.append, encode_messages(queued), batch)]
-        if allow_bypass:
-            direct = accepted_events(judged.where(F.col("mode") == BYPASS_QUEUE))
-            writes.append(partial(append_events, direct, warehouse, as_of, batch))
-        messages, *_ = run_together(warehouse.spark, *writes)
-        # A receipt promises that the events are safe, so it comes last.
-        receipts = warehouse.table(RECEIPTS).append(judged, batch)
-    log.info("%d requests judged, %d refused, %d messages queued", receipts, refused, messages)
+    refused = warehouse.table(REFUSED_REQUESTS).append(refused_requests(judged), batch)
+    writes = [partial(_enqueue, judged.where(F.col("mode") == QUEUE), warehouse, batch)]
+    if allow_bypass:
+        direct = accepted_events(judged.where(F.col("mode") == BYPASS_QUEUE))
+        writes.append(partial(append_events, direct, warehouse, as_of, batch))
+    (messages, length_before), *_ = run_together(warehouse.spark, *writes)
+    # A receipt promises that the events are safe, so it comes last.
+    answered = warehouse.table(RECEIPTS).append(receipts(judged, length_before), batch)
+    log.info("%d requests judged, %d refused, %d messages queued", answered, refused, messages)
     return messages
 
 
@@ -90,9 +97,37 @@ def ingest_requests(
     batch: BatchId | None = None,
 ) -> int:
     """Store the events of the valid requests without a message log in between. Returns the rows written."""
-    with cached(_judge(requests, max_events)) as judged:
-        warehouse.table(REFUSED_REQUESTS).append(refused_requests(judged), batch)
-        return append_events(accepted_events(judged), warehouse, as_of, batch)
+    refusal = F.when(F.col("status") != ACCEPTED, F.struct(*REFUSAL_COLUMNS)).alias(REJECTED)
+    outcomes = (
+        judge_requests(requests, max_events)
+        .select("request_no", refusal, F.posexplode_outer("events").alias("event_index", "event"))
+        .select("request_no", REJECTED, "event_index", "event.*", instant(as_of).alias("ingested_at"))
+    )
+    written, refused = warehouse.events.append_or_reject(outcomes, warehouse.table(REFUSED_REQUESTS), batch)
+    log.info("%d events written to %s, %d requests refused", written, warehouse.events.path, refused)
+    return written
+
+
+def ingest_load(requests: DataFrame, warehouse: Warehouse, load_no: int, max_events: int = MAX_EVENTS) -> None:
+    """Queue one of a series of loads. A request id that this or an earlier load has delivered delivers nothing.
+
+    Loads are numbered in rising order. Every accepted request gets a receipt in `LOAD_RECEIPTS`.
+    """
+    batch, delivered = BatchId("load", load_no), warehouse.table(DELIVERED_IDS)
+    judged = _judged_and_stored(requests, max_events)
+    warehouse.table(REFUSED_REQUESTS).append(refused_requests(judged), batch)
+
+    # The ids of this load don't count as known: they are there only if it was interrupted.
+    known = delivered.read().where(F.col("load_no") < load_no)
+    fresh = materialize(first_of_retries(judged).where("queued > 0").join(known, "request_id", "left_anti"))
+    numbers = broadcast_if_small(fresh.select("request_no", "queued"))
+    accepted = judged.where(F.col("status") == ACCEPTED).drop("queued").join(numbers, "request_no", "left")
+    accepted = accepted.withColumns({"queued": F.zeroifnull("queued"), "mode": F.lit(QUEUE)})
+
+    _, length_before = _enqueue(accepted.where("queued > 0"), warehouse, batch)
+    delivered.append(fresh.where("request_id IS NOT NULL").withColumn("load_no", F.lit(load_no)), batch)
+    of_load = {"load_no": F.lit(load_no), "request_id": F.col("client_request_id")}
+    warehouse.table(LOAD_RECEIPTS).append(receipts(accepted, length_before).withColumns(of_load), batch)
 
 
 def ingest_without_retries(
@@ -103,11 +138,10 @@ def ingest_without_retries(
     batch: BatchId | None = None,
 ) -> DataFrame:
     """Store the events of only the first accepted request with each id. Returns the rows of `first_of_retries`."""
-    with cached(_judge(requests, max_events)) as judged:
-        verdicts = first_of_retries(judged)
-        retries = verdicts.where(F.col("request_no") != F.col("kept_request_no")).select("request_no")
-        retries = broadcast_if_small(retries)
-        append_events(accepted_events(judged.join(retries, "request_no", "left_anti")), warehouse, as_of, batch)
+    judged = _judged_and_stored(requests, max_events)
+    verdicts = first_of_retries(judged)
+    retries = broadcast_if_small(verdicts.where(F.col("request_no") != F.col("kept_request_no")).select("request_no"))
+    append_events(accepted_events(judged.join(retries, "request_no", "left_anti")), warehouse, as_of, batch)
     return verdicts
 
 
@@ -137,20 +171,34 @@ def store_messages(
     messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: BatchId | None = None
 ) -> StoredMessages:
     """Append the decodable messages to the event table and the others to the dead letters."""
-    with cached(inspect_messages(messages)) as inspected:
-        quarantined = warehouse.dead_letters.append(as_dead_letters(inspected, "flaw", as_of), batch)
-        inserted = warehouse.events.append(decoded_events(inspected, as_of), batch)
+    outcomes = inspect_messages(messages).select(
+        F.when(F.isnull("flaw"), decoded_event(as_of)).alias("event"),
+        F.when(F.isnotnull("flaw"), dead_letter("flaw", as_of)).alias(REJECTED),
+    )
+    outcomes = outcomes.select("event.*", REJECTED)
+    inserted, quarantined = warehouse.events.append_or_reject(outcomes, warehouse.dead_letters, batch)
     log.info("%d messages stored, %d quarantined", inserted, quarantined)
     return StoredMessages(inserted, quarantined)
 
 
 def store_queued_messages(warehouse: Warehouse, as_of: datetime) -> None:
     """Store what the warehouse's own message log has gained since the last call, one append at a time."""
-    stored = min(table.snapshot().progress.get(LOG_READER, 0) for table in (warehouse.events, warehouse.dead_letters))
+    stored = warehouse.events.snapshot().progress.get(LOG_READER, 0)
     for version in range(stored + 1, warehouse.messages.snapshot().version + 1):
         store_messages(warehouse.messages.read_appended([version]), warehouse, as_of, BatchId(LOG_READER, version))
 
 
-def _judge(requests: DataFrame, max_events: int) -> DataFrame:
-    """Judged requests that are fit to cache: an accepted body lives on in `events` and is let go."""
-    return judge_requests(requests, max_events).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+def _judged_and_stored(requests: DataFrame, max_events: int) -> DataFrame:
+    """Judged requests in the shared folder, for several writes. An accepted body lives on in `events` and is let go."""
+    judged = judge_requests(requests, max_events)
+    return materialize(judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+
+
+def _enqueue(judged: DataFrame, warehouse: Warehouse, batch: BatchId | None) -> tuple[int, int]:
+    """Append the events to the message log in order of arrival. Returns their number and the log's length before."""
+    base = warehouse.messages.snapshot()
+    length = warehouse.messages.count(base)
+    if base.has_batch(batch):
+        return 0, length - warehouse.messages.commits.of_batch(batch).rows
+    events = accepted_events(judged.orderBy(*ARRIVAL_ORDER)).withColumnRenamed("received_at", "enqueued_at")
+    return warehouse.messages.append(encode_messages(events), batch), length

@@ -76,6 +76,19 @@ def partition_report(table: Table) -> DataFrame:
     )
 
 
+def migration_report(table: Table, before: Snapshot) -> DataFrame:
+    """For each day that had rows in the catch-all `before`, where they lie now. Older day partitions are not read."""
+    name, day = F.col("partition_name"), F.to_date("timestamp").alias("day")
+    strays = table.read([DEFAULT_PARTITION], before).groupBy(day).agg(F.count("*").alias("rows_before"))
+    opened = table.snapshot().partitions.keys() - before.partitions.keys()
+    placed = table.read({DEFAULT_PARTITION, *opened}).groupBy(day).agg(
+        F.min(name).alias("partition_name"),
+        F.count_if(name != DEFAULT_PARTITION).alias("rows_moved"),
+        F.count_if(name == DEFAULT_PARTITION).alias("rows_left"),
+    )
+    return strays.join(placed, "day").select("day", "partition_name", "rows_before", "rows_moved", "rows_left")
+
+
 def _day_range(snapshot: Snapshot) -> tuple[date, ...]:
     if DAY_RANGE not in snapshot.progress:
         raise ValueError("The table has no partitions yet; call open_partitions first.")

@@ -3,9 +3,9 @@
 Every job rewrites only the days that it changes, in one commit that also holds its progress, and
 returns or logs the number of keys upserted.
 
-A rollup learns of new events in one of two ways, which must not be mixed. `add_new_events` and
-`run_ticks` follow a cursor on `ingested_at` and work on any DataFrame of events. `catch_up` follows
-the commits of the warehouse's own event table.
+The jobs can share a rollup and run in any order, because each records which events are counted (see `coverage`).
+They take the events as a warehouse table or as a DataFrame. Only with the table are rows noticed that are
+appended with an `ingested_at` that the rollup has already passed.
 """
 
 from __future__ import annotations
@@ -18,8 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import as_utc, instant, micros, micros_between, utc_day
+from tallyweir.jobs.coverage import (
+    ALL_DAYS,
+    EVERYTHING,
+    NOTHING,
+    Coverage,
+    Events,
+    Mark,
+    Run,
+    ingestion_time,
+    new_events,
+    recounted_events,
+    run_of,
+)
 from tallyweir.jobs.ingest import store_messages
-from tallyweir.operators.filters import in_day_range
 from tallyweir.operators.rollup import (
     KEY,
     count_by_key,
@@ -33,14 +45,13 @@ from tallyweir.session import materialize
 from tallyweir.sources.commits import BatchId, Snapshot
 from tallyweir.sources.merging import rows_per_partition, upsert
 from tallyweir.sources.table import Table
-from tallyweir.sources.warehouse import Warehouse, read_days
+from tallyweir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The progress entries of a rollup.
 CURSOR = "cursor"
 TICK = "tick"
-EVENTS_VERSION = "events_version"
 
 RECOUNT_INTERVAL = timedelta(hours=1)
 
@@ -70,55 +81,57 @@ class Ticks:
 def adopt_rollup(counts: DataFrame, rollup: Table, cursor: datetime) -> None:
     """Start a rollup table from existing counts that reach up to `cursor`. A started table is left alone."""
     if not rollup.snapshot().version:
-        rollup.replace(counts, progress={CURSOR: as_utc(cursor).isoformat()})
+        coverage = Coverage.uniform(Mark(ingestion_time(cursor), None))
+        rollup.replace(counts, progress={CURSOR: as_utc(cursor).isoformat(), **coverage.as_progress()})
 
 
-def build_rollup(events: DataFrame, rollup: Table, as_of: datetime) -> int:
+def build_rollup(events: DataFrame | Table, rollup: Table, as_of: datetime) -> int:
     """Count all events anew."""
     return backfill(events, rollup, None, None, as_of)
 
 
-def recount_recent(events: DataFrame, rollup: Table, as_of: datetime) -> int:
+def recount_recent(events: DataFrame | Table, rollup: Table, as_of: datetime) -> int:
     """Replace the counts of yesterday and all later days."""
     return backfill(events, rollup, first_recent_day(as_of), None, as_of)
 
 
 def backfill(
-    events: DataFrame, rollup: Table, start_date: date | None, end_date: date | None, as_of: datetime
+    events: DataFrame | Table, rollup: Table, start_date: date | None, end_date: date | None, as_of: datetime
 ) -> int:
     """Replace the counts of a date range, both ends included. Stored keys without events stay."""
-    return _report(upsert(rollup, daily_counts(in_day_range(events, start_date, end_date), as_of), merge_replace))
+    return _recount(events, rollup, [run_of(start_date, end_date)], as_of)
 
 
-def add_new_events(events: DataFrame, rollup: Table, run_at: datetime) -> int:
-    """Add the events ingested after the rollup's cursor and up to `run_at`, which becomes the cursor."""
-    base = rollup.snapshot()
-    cursor, run_at = stored_cursor(base), as_utc(run_at)
-    if cursor and cursor >= run_at:
+def add_new_events(events: DataFrame | Table, rollup: Table, run_at: datetime) -> int:
+    """Add the uncounted events that were ingested up to `run_at`, which becomes the cursor."""
+    base, run_at = rollup.snapshot(), as_utc(run_at)
+    rows, coverage = new_events(Events(events), Coverage.of(base), ingestion_time(run_at), [ALL_DAYS])
+    progress = {CURSOR: max(run_at, stored_cursor(base) or run_at).isoformat(), **coverage.as_progress()}
+    if all(base.progress.get(name) == value for name, value in progress.items()):
         return 0
-    delta = daily_counts(events.where(ingested_between(cursor, run_at)), run_at)
-    return _report(upsert(rollup, delta, merge_add, base=base, progress={CURSOR: run_at.isoformat()}))
+    return _report(upsert(rollup, daily_counts(rows, run_at), merge_add, base=base, progress=progress))
 
 
-def run_ticks(events: DataFrame, rollup: Table, ticks: Ticks, until: datetime) -> int:
+def run_ticks(events: DataFrame | Table, rollup: Table, ticks: Ticks, until: datetime) -> int:
     """Do the ticks that are due by `until`: each adds the new events, and one per hour also recounts.
 
     Missed ticks are done together, in one scan and one commit per hour, with the result that
-    they would have given one by one. A recount stops at the cursor, so no later tick counts a row again.
+    they would have given one by one.
     """
     due = (as_utc(until) - ticks.time_of(0)) // ticks.interval
     upserted = 0
     while (done := (base := rollup.snapshot()).progress.get(TICK, 0)) < due:
         last = min(due, done + ticks.per_recount - done % ticks.per_recount)
-        cursor = stored_cursor(base)
-        through = max(ticks.time_of(last), cursor or ticks.time_of(last))
-        added_at = ticks.first_to_see(F.max("ingested_at"), done + 1).alias("updated_at")
-        delta = count_by_key(events.where(ingested_between(cursor, through)), added_at)
+        source, cursor = Events(events), max(ticks.time_of(last), stored_cursor(base) or ticks.time_of(last))
+        rows, coverage = new_events(source, Coverage.of(base), ingestion_time(cursor), [ALL_DAYS])
+        delta = count_by_key(rows, ticks.first_to_see(F.max("ingested_at"), done + 1).alias("updated_at"))
         fresh = None
         if last % ticks.per_recount == 0:
-            recent = in_day_range(events, first_recent_day(through))
-            fresh = daily_counts(recent.where(ingested_between(None, through)), through)
-        upserted += _add_and_replace(rollup, base, delta, fresh, {CURSOR: through.isoformat(), TICK: last})
+            recent = [run_of(first_recent_day(cursor))]
+            rows, coverage = recounted_events(source, coverage, ingestion_time(cursor), recent)
+            fresh = daily_counts(rows, cursor)
+        progress = {CURSOR: cursor.isoformat(), TICK: last, **coverage.as_progress()}
+        upserted += _add_and_replace(rollup, base, delta, fresh, progress)
     return _report(upserted)
 
 
@@ -128,57 +141,67 @@ def catch_up(
     recount: tuple[date | None, date | None] | None = None,
     progress: dict | None = None,
 ) -> int:
-    """Add whatever was appended to the warehouse's event table since the last call, whoever wrote it.
+    """Add whatever the warehouse's event table holds that is not counted yet, whoever wrote it.
 
     `recount` is a range of days to count anew in the same commit, from the same state of the table.
-    The first call on a rollup counts all days anew.
+    Days that were not counted from this table are counted anew as well.
     """
-    base, events = warehouse.rollup.snapshot(), warehouse.events.snapshot()
-    counted = base.progress.get(EVENTS_VERSION)
+    base, events = warehouse.rollup.snapshot(), Events(warehouse.events)
+    coverage = before = Coverage.of(base)
+    followed, renewed = [], [run_of(*recount)] if recount else []
+    for mark, runs in before.runs_by_mark().items():
+        (renewed if mark is None or mark.version is None else followed).extend(runs)
     delta = fresh = None
-    if counted is None:
-        recount = (None, None)
-    elif counted < events.version:
-        delta = daily_counts(warehouse.events.read_appended(range(counted + 1, events.version + 1)), as_of)
-    elif not recount:
+    if followed:
+        rows, coverage = new_events(events, coverage, EVERYTHING, followed)
+        delta = daily_counts(rows, as_of)
+    if renewed:
+        rows, coverage = recounted_events(events, coverage, EVERYTHING, renewed)
+        fresh = daily_counts(rows, as_of)
+    elif coverage == before:
         return 0
-    if recount:
-        fresh = daily_counts(read_days(warehouse.events, *recount, base=events), as_of)
-    progress = {**(progress or {}), EVENTS_VERSION: events.version}
-    return _report(_add_and_replace(warehouse.rollup, base, delta, fresh, progress))
+    return _report(_add_and_replace(warehouse.rollup, base, delta, fresh, (progress or {}) | coverage.as_progress()))
 
 
-def reconcile_late_events(events: DataFrame, rollup: Table, since: datetime, as_of: datetime) -> DataFrame:
+def reconcile_late_events(events: DataFrame | Table, rollup: Table, since: datetime, as_of: datetime) -> DataFrame:
     """Recount the days before yesterday that got events in `(since, as_of]`.
 
     Returns each recounted key with its fresh `count`, its `old_count` and its `late_rows`.
     """
-    is_late = F.col("ingested_at") > instant(since)
-    old = in_day_range(events, None, first_recent_day(as_of) - timedelta(days=1)).where(ingested_between(None, as_of))
-    if "day" not in old.columns:
-        old = old.withColumn("day", utc_day())
-    # The calendar bounds the list of days, and on a partitioned table it prunes the scan.
-    late_days = F.broadcast(old.where(is_late).select("day").distinct())
-    fresh = materialize(count_by_key(old.join(late_days, "day", "left_semi"), F.count_if(is_late).alias("late_rows")))
-
-    base = rollup.snapshot()
+    base, source, is_late = rollup.snapshot(), Events(events), ingested_between(since, as_of)
+    old = source.on([run_of(date.min, first_recent_day(as_of) - timedelta(days=1))])
+    # One row per day is collected, so the calendar bounds them.
+    late_days = [run_of(day, day) for (day,) in old.where(is_late).select(utc_day()).distinct().collect()]
+    rows, coverage = recounted_events(source, Coverage.of(base), ingestion_time(as_of), late_days)
+    fresh = materialize(count_by_key(rows, F.count_if(is_late).alias("late_rows")))
+
     stored = rollup.read(rows_per_partition(rollup, fresh), base).select(*KEY, F.col("count").alias("old_count"))
-    _report(upsert(rollup, fresh.withColumn("updated_at", instant(as_of)), merge_replace, base=base))
+    changes = fresh.withColumn("updated_at", instant(as_of))
+    _report(upsert(rollup, changes, merge_replace, base=base, progress=coverage.as_progress()))
     return fresh.join(stored, KEY, "left").select(*KEY, "count", "old_count", "late_rows")
 
 
 def load_and_recount(messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: BatchId) -> int:
     """Load a dump of messages, once per `batch`, and replace the counts of every day that it touches."""
     store_messages(messages, warehouse, as_of, batch)
-    days = warehouse.events.commits.of_batch(batch).partitions
-    return _report(upsert(warehouse.rollup, daily_counts(warehouse.events.read(days), as_of), merge_replace))
+    days = map(date.fromisoformat, warehouse.events.commits.of_batch(batch).partitions)
+    return _recount(warehouse.events, warehouse.rollup, [run_of(day, day) for day in days], as_of)
 
 
 def stored_cursor(rollup: Snapshot) -> datetime | None:
-    """The ingestion time up to which a rollup has counted."""
+    """The run time of the latest increment."""
     return datetime.fromisoformat(rollup.progress[CURSOR]) if CURSOR in rollup.progress else None
 
 
+def _recount(source: DataFrame | Table, rollup: Table, runs: list[Run], as_of: datetime) -> int:
+    """Replace the counts of some days by those of all their events, whenever these were ingested."""
+    base, events, through = rollup.snapshot(), Events(source), EVERYTHING
+    if events.version is None:
+        (through,) = events.on(runs).agg(F.coalesce(F.unix_micros(F.max("ingested_at")), F.lit(NOTHING))).collect()[0]
+    rows, coverage = recounted_events(events, Coverage.of(base), through, runs)
+    return _report(upsert(rollup, daily_counts(rows, as_of), merge_replace, base=base, progress=coverage.as_progress()))
+
+
 def _add_and_replace(
     rollup: Table, base: Snapshot, delta: DataFrame | None, fresh: DataFrame | None, progress: dict
 ) -> int:

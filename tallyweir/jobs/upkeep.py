@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
+from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +17,17 @@ from pyspark.sql import functions as F
 from tallyweir import schemas
 from tallyweir.functions.times import instant
 from tallyweir.operators.skew import in_order
-from tallyweir.sources.commits import Snapshot
+from tallyweir.sources.commits import WHOLE_TABLE, Snapshot
 from tallyweir.sources.table import Layout, Table
-from tallyweir.sources.warehouse import days_in_range
+from tallyweir.sources.warehouse import Warehouse, days_in_range
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The usual limit on the length of the message log.
+MAX_LOG_LENGTH = 1_000_000
+
 # Compaction commits after about this many new files, which bounds its shuffles and what a failure undoes.
 FILES_PER_COMMIT = 10_000
 
@@ -35,18 +41,48 @@ FLAT_EVENTS = Layout(
 CUT_TOLERANCE = 0.001
 
 
+class TableUpkeep(NamedTuple):
+    """The partitions that upkeep dropped and merged in a table, and the folders that are on disk but no longer used."""
+
+    table: str
+    dropped: list[str]
+    merged: list[str]
+    unused_folders: list[str]
+
+
+def keep_up_warehouse(
+    warehouse: Warehouse, keep_days: Mapping[str, int], today: date, keep_versions: int = 0, dry_run: bool = False
+) -> list[TableUpkeep]:
+    """Apply retention to the tables named in `keep_days`, and merge the small files of every table in the warehouse.
+
+    Replaced files that this run wrote are deleted, unless a reader of the last `keep_versions` versions may need
+    them. Those of other runs are never deleted, only reported. A `dry_run` reports the same and changes nothing.
+    """
+    reports = []
+    for table in (table for table in warehouse.tables() if not table.layout.fixed_files):
+        base = table.snapshot()
+        expired = _expired_days(table, base, keep_days.get(table.layout.name), today)
+        wanted = _files_wanted(table, base, set(_closed(table, base, today)) - set(expired), TARGET_FILE_BYTES)
+        if dry_run:
+            unused = table.unused_folders() + table.folders([*expired, *wanted], base)
+        else:
+            if expired:
+                table.drop(expired, base)
+            _merge_files(table, wanted, base)
+            table.reclaim(keep_versions)
+            unused = table.unused_folders()
+        reports.append(TableUpkeep(table.layout.name, expired, list(wanted), sorted(unused)))
+    return reports
+
+
 def drop_expired_days(table: Table, keep_days: int | None, today: date) -> list[str]:
     """Remove the days more than `keep_days` before today, and return them. None keeps everything.
 
     No kept day is read or written. Files are deleted only if this run wrote them; `Table.unused_folders`
     names the others.
     """
-    if keep_days is None:
-        return []
-    if keep_days < 0:
-        raise ValueError("keep_days must not be negative.")
     base = table.snapshot()
-    expired = days_in_range(base, None, today - timedelta(days=keep_days + 1))
+    expired = _expired_days(table, base, keep_days, today)
     if expired:
         table.drop(expired, base)
         table.reclaim()
@@ -64,36 +100,58 @@ def trim_message_log(messages: Table, keep_from: datetime) -> int:
     return messages.replace(kept.hint("rebalance", "message_id"), base=base)
 
 
-def day_sizes(table: Table, days: list[str] | None = None, base: Snapshot | None = None) -> DataFrame:
-    """The number of data `files` of each day and their `bytes`. No file is opened."""
-    folders = table.folders(days, base)
+def trim_to_length(messages: Table, max_len: int = MAX_LOG_LENGTH) -> int:
+    """Keep exactly the `max_len` messages of highest id, read or not. Returns how many were removed."""
+    if max_len < 0:
+        raise ValueError("max_len must not be negative.")
+    base = messages.snapshot()
+    excess, rows = messages.count(base) - max_len, messages.read(base=base)
+    if excess <= 0:
+        return 0
+    places = in_order(rows.select("message_id"), [], ["message_id"], sized_by=rows).numbered("place").rows
+    last_removed = places.where(F.col("place") == excess).first().message_id
+    messages.replace(rows.where(F.col("message_id") > last_removed), base=base)
+    return excess
+
+
+def file_sizes(table: Table, folders: list[str]) -> DataFrame:
+    """The number of data `files` in some folders of a table and their `bytes`, by `partition`. No file is opened."""
     if not folders:
-        return table.read([]).selectExpr("day", "0L AS files", "0L AS bytes")
+        return table.read([]).selectExpr("'' AS partition", "0L AS files", "0L AS bytes")
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    day = F.regexp_extract("path", r"/day=([^/]+)/[^/]+$", 1).cast("date")
-    return listing.groupBy(day.alias("day")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    partition = F.regexp_extract("path", r"/write=[^/]+/[^/=]+=([^/]+)/[^/]+$", 1).alias("partition")
+    return listing.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def day_sizes(table: Table) -> DataFrame:
+    """The number of data `files` of each `day` and their `bytes`."""
+    return file_sizes(table, table.folders()).selectExpr("date(partition) AS day", "files", "bytes")
+
+
+def storage_use(table: Table) -> DataFrame:
+    """One row with a table's `rows`, and the `rows_on_disk`, `files` and `bytes` of all its data files, used or not."""
+    folders = table.folders() + table.unused_folders()
+    on_disk = table.spark.read.schema(table.layout.schema).option("recursiveFileLookup", True)
+    figures = (
+        table.read().selectExpr("count(*) AS rows"),
+        (on_disk.parquet(*folders) if folders else table.read()).selectExpr("count(*) AS rows_on_disk"),
+        file_sizes(table, folders).drop("partition"),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns)
+    return stacked.agg(F.lit(table.layout.name).alias("table_name"), *totals)
 
 
 def compact_closed_days(table: Table, today: date, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Merge the small files of the days before today into files of about `target_bytes`.
+    """Merge small files into files of about `target_bytes`; in a table by day, only those before today.
 
-    A day is rewritten only if that at least halves its files, so a second run finds nothing to do.
-    Days change in groups, each in one commit, and late rows may arrive meanwhile. Returns the days rewritten.
+    A partition is rewritten only if that at least halves its files, so a second run finds nothing to do.
+    Partitions change in groups, each in one commit, and late rows may arrive meanwhile. Returns those rewritten.
     """
     base = table.snapshot()
-    closed = days_in_range(base, None, today - timedelta(days=1))
-    sizes = day_sizes(table, closed, base).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-    # One row per day is collected, however many files there are.
-    files_per_day = sorted(sizes.where("files >= 2 * wanted").selectExpr("string(day)", "wanted").collect())
-    groups: dict[int, dict[str, int]] = defaultdict(dict)
-    files_so_far = 0
-    for day, files in files_per_day:
-        groups[files_so_far // FILES_PER_COMMIT][day] = files
-        files_so_far += files
-    for group in groups.values():
-        _rewrite_days(table, group, base)
-    log.info("%d days compacted in %s", len(files_per_day), table.path)
-    return [day for day, _ in files_per_day]
+    wanted = _files_wanted(table, base, set(_closed(table, base, today)), target_bytes)
+    _merge_files(table, wanted, base)
+    return list(wanted)
 
 
 def copy_to_flat_table(events: DataFrame, flat: Table, rows: int) -> int:
@@ -111,15 +169,49 @@ def copy_to_flat_table(events: DataFrame, flat: Table, rows: int) -> int:
     return flat.replace(placed.where(first_place <= rows).withColumn("flat_id", F.explode(places)))
 
 
-def _rewrite_days(table: Table, files_per_day: dict[str, int], base: Snapshot) -> None:
-    """Write each day anew as the given number of files, with one task per file."""
-    shares = zip(files_per_day.items(), accumulate(files_per_day.values()), strict=True)
-    by_day = F.expr("map(" + ", ".join(f"DATE '{day}', array({files}, {end})" for (day, files), end in shares) + ")")
-    share = by_day[F.col("day")]
+def _expired_days(table: Table, base: Snapshot, keep_days: int | None, today: date) -> list[str]:
+    if keep_days is None:
+        return []
+    if keep_days < 0:
+        raise ValueError("keep_days must not be negative.")
+    if table.layout.partition_by != "day":
+        raise ValueError(f"{table.layout.name} is not stored by day, so it has no days to drop.")
+    return days_in_range(base, None, today - timedelta(days=keep_days + 1))
+
+
+def _closed(table: Table, base: Snapshot, today: date) -> list[str]:
+    by_day = table.layout.partition_by == "day"
+    return days_in_range(base, None, today - timedelta(days=1)) if by_day else list(base.partitions)
+
+
+def _files_wanted(table: Table, base: Snapshot, partitions: set[str], target_bytes: int) -> dict[str, int]:
+    """The partitions worth merging, with the number of files that each should have. One row per partition is read."""
+    sizes = file_sizes(table, table.folders(partitions, base))
+    sizes = sizes.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    return dict(sorted(sizes.where("files >= 2 * wanted").select("partition", "wanted").collect()))
+
+
+def _merge_files(table: Table, files_wanted: dict[str, int], base: Snapshot) -> None:
+    groups: dict[int, dict[str, int]] = defaultdict(dict)
+    files_so_far = 0
+    for partition, files in files_wanted.items():
+        groups[files_so_far // FILES_PER_COMMIT][partition] = files
+        files_so_far += files
+    for group in groups.values():
+        _rewrite(table, group, base)
+    log.info("%d partitions compacted in %s", len(files_wanted), table.path)
+
+
+def _rewrite(table: Table, files_wanted: dict[str, int], base: Snapshot) -> None:
+    """Write each partition anew as the given number of files, with one task per file."""
+    shares = zip(files_wanted.items(), accumulate(files_wanted.values()), strict=True)
+    by_name = F.expr("map(" + ", ".join(f"'{name}', array({files}, {end})" for (name, files), end in shares) + ")")
+    column = table.layout.partition_by
+    share = by_name[F.col(column).cast("string") if column else F.lit(WHOLE_TABLE)]
     # A row's place in its old file picks the new one: that is repeatable, and spreads even exact copies.
     lot = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), share[0])
-    dealt = table.read(files_per_day, base).repartitionById(sum(files_per_day.values()), share[1] - 1 - lot)
-    table.replace(dealt, files_per_day, base=base, arranged=True)
+    dealt = table.read(files_wanted, base).repartitionById(sum(files_wanted.values()), share[1] - 1 - lot)
+    table.replace(dealt, files_wanted, base=base, arranged=True)
 
 
 def _narrow_to_lowest_ids(events: DataFrame, rows: int) -> DataFrame:

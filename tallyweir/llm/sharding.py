@@ -7,6 +7,7 @@ All planning reads sizes only, so the texts are shuffled once.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +40,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, bytes_per_partition: int =
     )
     sizes = materialize(keyed.drop("row"))
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    partitions = min(max(cores(docs.sparkSession), math.ceil(total / bytes_per_partition)), MAX_PARTITIONS)
-    partition = _partition_of_key(sizes, partitions)
+    wanted = min(max(cores(docs.sparkSession), math.ceil(total / bytes_per_partition)), MAX_PARTITIONS)
+    partition, partitions = _key_ranges(sizes, wanted)
     before = F.broadcast(materialize(_totals_before(sizes.withColumn("partition", partition))))
 
     def place(rows: DataFrame) -> DataFrame:
@@ -75,18 +76,19 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _partition_of_key(sizes: DataFrame, partitions: int) -> Column:
-    """The range that `key` falls into. The limits are fixed here, so every later pass and retry agrees."""
-    ranged = sizes.repartitionByRange(partitions, "key")
+def _key_ranges(sizes: DataFrame, wanted: int) -> tuple[Column, int]:
+    """The range that `key` falls into, and their number. The limits are fixed here, so every pass and retry agrees."""
+    ranged = sizes.repartitionByRange(wanted, "key")
     lowest = ranged.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
-    listed = lowest.agg(F.to_json(F.slice(F.sort_array(F.collect_list("key")), 2, partitions))).first()[0]
+    listed = lowest.agg(F.to_json(F.slice(F.sort_array(F.collect_list("key")), 2, MAX_PARTITIONS))).first()[0]
+    partitions = len(json.loads(listed)) + 1
     limits = F.from_json(F.lit(listed), ArrayType(sizes.schema["key"].dataType))
     steps = F.lit([1 << bit for bit in reversed(range(partitions.bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.try_element_at(limits, passed + step) <= F.col("key"), passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return F.aggregate(steps, F.lit(0), advance), partitions
 
 
 def _totals_before(sizes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -19,6 +20,8 @@ from tallyweir.llm.words import distinct_chunks
 _VOCABULARY_BYTES = 40 << 20
 _WORDS_PER_CALL = 200
 _PROBE = "It's  a\ttest,\n\nof 12 Wörter \r\n. "
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PLAIN_PROBES = ["Word", "word,", "ÉTÉ.", "Mr.", "a."]
 # It holds white space, so no word can contain it.
 _WORD_END = " \n "
 
@@ -62,6 +65,7 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word regardless of its neighbours. For such a one,
     recognised by a probe, each distinct word of a batch is encoded only once, which is many times faster.
+    If it also ignores case and splits off full stops and commas, the spellings of a word count as one.
     """
 
     def __init__(self, definition: str) -> None:
@@ -70,6 +74,8 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._encode_each(texts).values for texts in ([_PROBE], _PROBE.split()))
         self._drops_white_space = np.array_equal(whole, by_word)
+        reduced = self._encode_each(_reduced(pa.array(_PLAIN_PROBES)).to_pylist()).values
+        self._ignores_spelling = np.array_equal(self._encode_each(_PLAIN_PROBES).values, reduced)
         if self._drops_white_space:
             self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
 
@@ -80,7 +86,8 @@ class Encoder:
             return
         for run in slices(texts, _VOCABULARY_BYTES):
             words, numbers = distinct_chunks(texts[run])
-            word_ids = self._encode_words(words)
+            parts, spellings = distinct_chunks(_reduced(words) if self._ignores_spelling else words)
+            word_ids = spellings.expand(self._encode_words(parts))
             for part in slices(texts[run]):
                 yield slice(run.start + part.start, run.start + part.stop), numbers.sliced(part).expand(word_ids)
 
@@ -95,3 +102,9 @@ class Encoder:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
         return Lists(np.concatenate(ids), offsets_of([len(one) for one in ids]))
+
+
+def _reduced(words: pa.Array) -> pa.Array:
+    """Plain words in lower case, with a space before a final full stop or comma. Other words stay as they are."""
+    spaced = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)

@@ -20,9 +20,6 @@ HISTORY_DAYS = 56
 # Examples are taken at this many earlier cutoffs, a week apart.
 TRAINING_CUTOFFS = 3
 
-# With fewer examples of either outcome than this, nothing is fitted and risk simply grows with silence.
-MIN_EXAMPLES = 10
-
 SECONDS_PER_DAY = 86_400
 
 
@@ -31,6 +28,7 @@ def predict_churn(events: DataFrame, cutoff: date, horizon: timedelta = timedelt
 
     A logistic regression learns from the same question asked at earlier cutoffs, whose answers are
     known by this one. Later events only fill `churned`, so that the prediction can be scored.
+    If the earlier cutoffs show no outcome or only one, there is nothing to tell apart, and risk grows with silence.
     """
     earlier = [cutoff - horizon - timedelta(weeks=back) for back in range(TRAINING_CUTOFFS)]
     relevant = in_day_range(events, min(earlier) - timedelta(days=HISTORY_DAYS), cutoff + horizon - timedelta(days=1))
@@ -38,7 +36,7 @@ def predict_churn(events: DataFrame, cutoff: date, horizon: timedelta = timedelt
         relevant.groupBy("actor_id", utc_day()).agg(F.count("*").alias("events"), F.max("timestamp").alias("last_at"))
     )
     training = materialize(_describe_actors(activity, earlier, horizon))
-    if min(training.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()) < MIN_EXAMPLES:
+    if training.select("churned").distinct().count() < 2:
         risk = F.col("silent_days") / ACTIVE_DAYS
     else:
         examples = training.select(array_to_vector(F.col("measures")), F.col("churned").cast("double"))

@@ -1,89 +1,107 @@
 """The chance that a session goes on to a goal, with sessions seen as a Markov chain over event types.
 
-Spark counts the moves between types. The chain among the most frequent types, the core, is a small
-matrix and is solved exactly. Usually there are no other types. If there are, they are brought in by
-repeated joins, which settle quickly because the loops that sessions stay in for long lie in the core.
+The chain is solved exactly, by state elimination: a type is removed by sending every move into it on to where its
+own moves lead. Spark removes many unconnected types at once, those with the fewest moves first, until the rest fit
+one task, which removes them in the same way. Nothing is subtracted and nothing has to converge, so even an almost
+endless loop gives the right answer, and a type that can't reach the goal gets exactly 0.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.journeys import PAYMENT, successive_events
-from tallyweir.session import materialize
-
-# With this many event types, the core's matrix takes 8 MB.
-MAX_CORE_TYPES = 1_000
-
-# The joins end when every probability is known to within this much.
-TOLERANCE = 1e-12
+from tallyweir.session import materialize, materialize_counted
 
-BOUNDS = ("low", "high")
+# The moves among this many types take 8 MB.
+TYPES_PER_TASK = 1_000
 
 
-def conversion_probability(events: DataFrame, goal: str = PAYMENT, max_core_types: int = MAX_CORE_TYPES) -> DataFrame:
+def conversion_probability(events: DataFrame, goal: str = PAYMENT, types_per_task: int = TYPES_PER_TASK) -> DataFrame:
     """For each event type, its distinct events and the `probability` of reaching `goal` before the session ends."""
-    moves = materialize(successive_events(events).groupBy("from_type", "to_type").count())
-    types = moves.groupBy(F.col("from_type").alias("event_type")).agg(F.sum("count").alias("events"))
-    frequent = [name for name, _ in types.orderBy(F.desc("events"), "event_type").limit(max_core_types + 1).collect()]
-    core = frequent[:max_core_types]
-
-    # A move from a type to itself only delays the outcome.
-    leaving = moves.where(~F.col("from_type").eqNullSafe(F.col("to_type")))
-    visits = _expected_visits(leaving, core, goal)
-    if core == frequent:
-        solved = _per_type(moves.sparkSession, core, low=visits @ [float(name == goal) for name in core])
-    else:
-        solved = _close_in(leaving, core, visits, goal)
-    return types.join(solved, "event_type").selectExpr("event_type", "events", "low AS probability")
-
-
-def _expected_visits(moves: DataFrame, core: list[str], goal: str) -> np.ndarray:
-    """How often a session at one core type will be at another, until it leaves the core or has reached the goal."""
-    inner_target = F.when(F.col("to_type").isin(core), F.col("to_type"))
-    counted = moves.where(F.col("from_type").isin(core)).groupBy("from_type", inner_target).sum("count")
-    index = {name: place for place, name in enumerate([*core, None])}
-    counts = np.zeros((len(core), len(core) + 1))
-    for from_type, to_type, count in counted.collect():
-        counts[index[from_type], index[None if from_type == goal else to_type]] += count
-    chances, identity = counts[:, :-1] / counts.sum(axis=1, keepdims=True), np.eye(len(core))
-
-    # Where no chain of moves leads, the answer must be exactly 0 and not a rounding error.
-    leads_to = np.sign(identity + chances)
-    for _ in range(len(core).bit_length()):
-        leads_to = np.sign(leads_to @ leads_to)
-    return identity + chances @ (np.linalg.inv(identity - chances) * leads_to)
-
-
-def _close_in(moves: DataFrame, core: list[str], visits: np.ndarray, goal: str) -> DataFrame:
-    """Approach every type's probability from 0 and from 1 at once, until `low` and `high` meet."""
-    in_core = F.col("event_type").isin(core)
-    moves = moves.withColumnRenamed("from_type", "event_type")
-    within_core = in_core & F.col("to_type").isin(core)
-    onward = [
-        F.when(F.col("event_type") == goal, 1.0)
-        .otherwise(F.zeroifnull(F.sum(F.when(~within_core, F.col("count") * F.col(bound)))) / F.sum("count"))
-        .alias(bound)
-        for bound in BOUNDS
-    ]
-    bounds = moves.selectExpr("event_type", "0D AS low", "1D AS high").distinct()
-    doubt_before = math.inf
+    counts = materialize(successive_events(events).groupBy("from_type", "to_type").count())
+    types = counts.groupBy(F.col("from_type").alias("event_type")).agg(F.sum("count").alias("events"))
+
+    # A move without a target ends the session, and `won` is the part of its weight that ends at the goal.
+    weight = F.col("count").cast("double")
+    moves = _without_loops(
+        counts.where(F.col("from_type") != goal).select(
+            "from_type",
+            F.nullif("to_type", F.lit(goal)).alias("to_type"),
+            weight.alias("weight"),
+            F.when(F.col("to_type") == goal, weight).otherwise(0.0).alias("won"),
+        )
+    )
+    removed = []
     while True:
-        targets = bounds.withColumnRenamed("event_type", "to_type")
-        stepped = materialize(moves.join(targets, "to_type", "left").groupBy("event_type").agg(*onward))
-        exits = stepped.where(in_core).toPandas().set_index("event_type").loc[core]
-        solved = {bound: visits @ exits[bound].to_numpy(float) for bound in BOUNDS}
-        bounds = stepped.where(~in_core).unionByName(_per_type(moves.sparkSession, core, **solved))
-        widest, doubt = bounds.selectExpr("max(high - low)", "sum(high - low)").first()
-        if widest <= TOLERANCE or doubt >= doubt_before:
-            return bounds
-        doubt_before = doubt
-
-
-def _per_type(spark: SparkSession, names: list[str], **values: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"event_type": pa.array(names, pa.string()), **values}))
+        totals, remaining = materialize_counted(moves.groupBy("from_type").agg(F.sum("weight").alias("total")))
+        if remaining <= types_per_task:
+            break
+        removed.append(materialize(_chances(moves.join(totals, "from_type").join(_easiest(moves), "from_type"))))
+        moves = _without_loops(_bypass(moves, removed[-1]))
+
+    solved = _solve_in_one_task(moves)
+    for chances in reversed(removed):
+        reached = chances.join(solved.toDF("to_type", "onward"), "to_type", "left").groupBy("from_type")
+        reached = reached.agg(F.sum(F.col("won") + F.col("weight") * F.zeroifnull("onward")))
+        solved = materialize(solved.union(reached))
+    return types.join(solved, "event_type", "left").fillna({"probability": 1.0})
+
+
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """One row per pair of types. A move from a type to itself only delays the outcome."""
+    leaving = moves.where(~F.col("from_type").eqNullSafe(F.col("to_type"))).groupBy("from_type", "to_type")
+    return materialize(leaving.agg(F.sum("weight").alias("weight"), F.sum("won").alias("won")))
+
+
+def _chances(moves: DataFrame) -> DataFrame:
+    return moves.selectExpr("from_type", "to_type", "weight / total AS weight", "won / total AS won")
+
+
+def _easiest(moves: DataFrame) -> DataFrame:
+    """The types that have fewer moves than all their neighbours. No two are neighbours, and there is at least one."""
+    ends = moves.selectExpr("stack(2, from_type, to_type, to_type, from_type) AS (from_type, neighbour)")
+    ends = ends.where("from_type IS NOT NULL")
+    cost = F.struct(F.count("*"), F.xxhash64("from_type"), "from_type").alias("cost")
+    costs = materialize(ends.groupBy("from_type").agg(cost))
+    rivals = ends.join(costs.toDF("neighbour", "rival"), "neighbour").groupBy("from_type").agg(F.min("rival"))
+    compared = costs.join(rivals.toDF("from_type", "rival"), "from_type", "left")
+    return compared.where("rival IS NULL OR cost < rival").select("from_type")
+
+
+def _bypass(moves: DataFrame, removed: DataFrame) -> DataFrame:
+    onward = removed.toDF("to_type", "next_type", "chance", "chance_won")
+    return (
+        moves.join(removed, "from_type", "left_anti")
+        .join(onward, "to_type", "left")
+        .selectExpr(
+            "from_type",
+            "if(chance IS NULL, to_type, next_type) AS to_type",
+            "weight * coalesce(chance, 1) AS weight",
+            "won + weight * coalesce(chance_won, 0) AS won",
+        )
+    )
+
+
+def _solve_in_one_task(moves: DataFrame) -> DataFrame:
+    def solve(table: pa.Table) -> pa.Table:
+        names = table["from_type"].unique().sort()
+        sources, targets = (pc.index_in(table[end], names).fill_null(-1).to_numpy() for end in ("from_type", "to_type"))
+        # The last column holds the moves that end a session.
+        weights, won = np.zeros((len(names), len(names) + 1)), np.bincount(sources, table["won"].to_numpy())
+        weights[sources, targets] = table["weight"].to_numpy()
+        for state in range(len(names)):
+            later, total = slice(state + 1, None), weights[state, state + 1 :].sum()
+            weights[state] /= total
+            won[state] /= total
+            weights[later, later] += np.outer(weights[later, state], weights[state, later])
+            won[later] += weights[later, state] * won[state]
+        for state in reversed(range(len(names))):
+            won[state] += weights[state, state + 1 : -1] @ won[state + 1 :]
+        return pa.table({"event_type": names, "probability": won})
+
+    return materialize(moves.groupBy(F.lit("all")).applyInArrow(solve, "event_type string, probability double"))

@@ -61,8 +61,9 @@ def forecast_daily_volume(events: DataFrame, first_day: date, training_weeks: in
     tilt = (F.sum(own).over(by_weekday) + PATTERN_PRIOR_EVENTS) / (
         usual_share * F.sum(common).over(by_weekday) + PATTERN_PRIOR_EVENTS
     )
+    baseline = F.avg(F.when(in_training, F.col("total"))).over(by_source)
     return (
-        series.withColumns({"forecast": overall * recent_share * tilt, "baseline": F.avg(own).over(by_source)})
+        series.withColumns({"forecast": overall * recent_share * tilt, "baseline": baseline})
         .where(~in_training & (F.col("baseline") > 0))
         .select("source", "day", "forecast", F.col("total").alias("actual"), "baseline")
     )

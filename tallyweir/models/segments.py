@@ -13,8 +13,12 @@ from pyspark.sql.types import ArrayType
 from tallyweir.operators.skew import in_order
 from tallyweir.session import materialize, materialize_counted
 
-# Centres are dense and go to every executor: 8 MB each at this many event types.
-MAX_EVENT_TYPES = 1_000_000
+# MLlib's centres are dense and go to every executor, so there further event types share these dimensions.
+MAX_DIMENSIONS = 1 << 18
+
+# At most this share of the actors may be nearer to another segment's centre than to their own.
+MAX_MISPLACED = 0.02
+MAX_REFINEMENTS = 200
 
 # If a segment stays empty, the search for starting centres is repeated with this many more passes.
 SEEDING_PASSES = (2, 8, 32)
@@ -28,63 +32,82 @@ class Segmentation(NamedTuple):
 
 
 def segment_actors(events: DataFrame, segments: int = 5, min_events: int = 20, seed: int = 1) -> Segmentation:
-    """Group the actors with at least `min_events` events. Every actor weighs the same, however busy it is."""
-    counts = materialize(events.groupBy("actor_id", "event_type").count())
-    types = in_order(counts.select("event_type").distinct(), [], ["event_type"]).numbered("place").rows
-    types, dimensions = materialize_counted(types.selectExpr("event_type", "CAST(place - 1 AS INT) AS dimension"))
-    if dimensions > MAX_EVENT_TYPES:
-        raise ValueError(f"Actors can be segmented by at most {MAX_EVENT_TYPES:,} event types, not {dimensions:,}.")
-
-    def as_share(entry: Column) -> Column:
-        return F.struct(entry["dimension"].alias("dimension"), (entry["count"] / F.col("events")).alias("share"))
+    """Group the actors with at least `min_events` events. Every actor weighs the same, however busy it is.
 
-    # The check above bounds both the broadcast and each actor's list.
-    profiles = materialize(
-        counts.join(F.broadcast(types), "event_type")
+    MLlib proposes the groups. They are then checked on the exact profiles, and actors move to nearer centres until
+    at most `MAX_MISPLACED` of them could. If that fails or a segment stays empty, this raises.
+    """
+    counts = materialize(events.groupBy("actor_id", "event_type").count())
+    active = counts.groupBy("actor_id").agg(F.sum("count").alias("events")).where(F.col("events") >= min_events)
+    shares = materialize(counts.join(active, "actor_id").withColumn("share", F.col("count") / F.col("events")))
+    assigned, wanted = _propose(_profiles(shares), segments, seed)
+    for _ in range(MAX_REFINEMENTS):
+        members = shares.join(assigned, "actor_id")
+        centres = materialize(
+            members.groupBy("segment", "event_type")
+            .agg(F.sum("share").alias("summed"))
+            .join(F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("actors"))), "segment")
+            .selectExpr("segment", "actors", "event_type", "summed / actors AS share")
+        )
+        actors = materialize(_distances(members, centres, segments))
+        is_misplaced = (F.col("distance") > F.col("nearest.distance") + 1e-12).cast("int")
+        misplaced, used = actors.agg(F.zeroifnull(F.avg(is_misplaced)), F.count_distinct("segment")).first()
+        if used < wanted:
+            raise RuntimeError(f"Only {used} of {wanted} segments have actors. Try another seed.")
+        if misplaced <= MAX_MISPLACED:
+            return Segmentation(actors.drop("nearest"), centres)
+        assigned = actors.select("actor_id", "nearest.segment")
+    raise RuntimeError(f"{misplaced:.1%} of the actors are still nearer to another centre than to their own.")
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each actor's shares as a sparse vector, which has at most `MAX_DIMENSIONS` entries."""
+    types = in_order(shares.select("event_type").distinct(), [], ["event_type"]).numbered("place").rows
+    dimension = f"int((place - 1) % {MAX_DIMENSIONS}) AS dimension"
+    types, count = materialize_counted(types.selectExpr("event_type", dimension))
+    return materialize(
+        shares.join(types, "event_type")
+        .groupBy("actor_id", "dimension")
+        .agg(F.sum("share").alias("share"))
         .groupBy("actor_id")
-        .agg(F.sum("count").alias("events"), F.collect_list(F.struct("dimension", "count")).alias("profile"))
-        .where(F.col("events") >= min_events)
-        .withColumn("profile", F.transform(F.sort_array("profile"), as_share))
-        .withColumn("features", _sparse_vector(F.col("profile"), dimensions))
-    )
-    assigned = _cluster(profiles, segments, seed)
-
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("actors"))
-    shares = assigned.select("actor_id", "events", "segment", F.inline("profile"))
-    centres = materialize(
-        shares.groupBy("segment", "dimension")
-        .agg(F.sum("share").alias("summed"))
-        .join(F.broadcast(sizes), "segment")
-        .selectExpr("segment", "actors", "dimension", "summed / actors AS centre")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
+        .withColumn("features", _sparse_vector(F.col("profile"), min(count, MAX_DIMENSIONS)))
     )
-    named_centres = centres.join(types, "dimension").selectExpr("segment", "actors", "event_type", "centre AS share")
-    return Segmentation(_distances(shares, centres), named_centres)
 
 
-def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add `segment`, from 1, using as many segments as there are different profiles to fill."""
+def _propose(profiles: DataFrame, segments: int, seed: int) -> tuple[DataFrame, int]:
+    """Each actor's `segment`, from 1, and the number of segments that there are different profiles to fill."""
     wanted = profiles.select("profile").distinct().limit(segments).count()
     if wanted < 2:
-        return profiles.withColumn("segment", F.lit(1))
+        return profiles.select("actor_id", F.lit(1).alias("segment")), wanted
     for passes in SEEDING_PASSES:
         model = KMeans(k=wanted, initSteps=passes, maxIter=100, tol=1e-4, seed=seed + passes).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
-    return model.transform(profiles).withColumn("segment", F.col("prediction") + 1)
+    return materialize(model.transform(profiles).selectExpr("actor_id", "prediction + 1 AS segment")), wanted
 
 
-def _distances(shares: DataFrame, centres: DataFrame) -> DataFrame:
-    """The Euclidean distances, from the types that an actor uses plus the rest of its centre's length."""
-    lengths = centres.groupBy("segment").agg(
-        F.sum(F.pow("centre", 2)).alias("squared_length"), F.count("*").alias("centre_types")
-    )
-    used = F.sum(F.pow(F.col("share") - F.col("centre"), 2))
-    unused = F.when(F.count("*") < F.col("centre_types"), F.col("squared_length") - F.sum(F.pow("centre", 2)))
+def _distances(members: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
+    """Each actor's Euclidean `distance` from its own centre, and the `nearest` centre.
+
+    A distance has a part from the types that the actor uses, and the rest of the centre's length.
+    """
+    extents = centres.groupBy("segment").agg(F.sum(F.pow("share", 2)), F.count("*")).collect() or [(1, 0.0, 0)]
+    by_type = centres.groupBy("event_type").pivot("segment", list(range(1, segments + 1))).sum("share")
+
+    def measured(segment: int, squared_length: float, types: int) -> Column:
+        centre = F.col(str(segment))
+        used = F.sum(F.pow(F.col("share") - F.zeroifnull(centre), 2))
+        unused = F.when(F.count(centre) < types, squared_length - F.sum(F.pow(F.zeroifnull(centre), 2)))
+        distance = F.sqrt(used + F.greatest(unused, F.lit(0.0)))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    own = F.filter("all", lambda centre: centre["segment"] == F.col("segment"))[0]["distance"]
     return (
-        shares.join(F.broadcast(centres.join(lengths, "segment")), ["segment", "dimension"])
-        .groupBy("actor_id", "events", "segment", "squared_length", "centre_types")
-        .agg(F.sqrt(used + F.greatest(unused, F.lit(0.0))).alias("distance"))
-        .drop("squared_length", "centre_types")
+        members.join(by_type, "event_type")
+        .groupBy("actor_id", "events", "segment")
+        .agg(F.array(*(measured(*extent) for extent in extents)).alias("all"))
+        .select("actor_id", "events", "segment", own.alias("distance"), F.array_min("all").alias("nearest"))
     )
 
 

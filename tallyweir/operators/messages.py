@@ -46,25 +46,26 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     return parsed.select(*timed.columns, flaw.alias("flaw"))
 
 
+def decoded_event(ingested_at: datetime) -> Column:
+    """An inspected message as an event, stamped with its time of ingestion."""
+    timestamp = F.col("event_time").alias("timestamp")
+    return F.struct("message_id", *NAME_LENGTHS, timestamp, "attributes", instant(ingested_at).alias("ingested_at"))
+
+
+def dead_letter(reason: str, dead_at: datetime) -> Column:
+    """A message as a dead letter with its fields unchanged. `reason` names a column."""
+    origin = F.col("message_id").alias("_original_id")
+    return F.struct(instant(dead_at).alias("dead_at"), *EVENT_FIELDS, origin, F.col(reason).alias("_reason"))
+
+
 def decoded_events(inspected: DataFrame, ingested_at: datetime) -> DataFrame:
-    """The decodable messages as events, stamped with their time of ingestion."""
-    return inspected.where(F.col("flaw").isNull()).select(
-        "message_id",
-        *NAME_LENGTHS,
-        F.col("event_time").alias("timestamp"),
-        "attributes",
-        instant(ingested_at).alias("ingested_at"),
-    )
+    """The decodable messages as events."""
+    return inspected.where(F.isnull("flaw")).select(decoded_event(ingested_at).alias("event")).select("event.*")
 
 
 def as_dead_letters(messages: DataFrame, reason: str, dead_at: datetime) -> DataFrame:
-    """The messages that have a value in the column `reason`, as dead letters with their fields unchanged."""
-    return messages.where(F.col(reason).isNotNull()).select(
-        instant(dead_at).alias("dead_at"),
-        *EVENT_FIELDS,
-        F.col("message_id").alias("_original_id"),
-        F.col(reason).alias("_reason"),
-    )
+    """The messages that have a value in the column `reason`, as dead letters."""
+    return messages.where(F.isnotnull(reason)).select(dead_letter(reason, dead_at).alias("letter")).select("letter.*")
 
 
 def triage_pending(pending: DataFrame, messages: DataFrame, as_of: datetime, rules: RecoveryRules) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators.filters import filter_rollup
@@ -18,7 +18,7 @@ MAX_PAGE_ROWS = 10_000
 MAX_TOP_TYPES = 100
 TREND_POINTS = 1_000
 
-SOURCES_PER_SUMMARY_RECORD = 100_000
+SUMMARY_SECTIONS = ("total_events", "unique_event_types", "unique_sources", "top_event_types", "top_sources")
 
 
 def daily_order() -> list[Column]:
@@ -95,43 +95,40 @@ def events_summary(
         .agg(section.alias("section"), F.sum("count").alias("total"))
         .select("section", F.coalesce("event_type", "source").alias("name"), "total")
     )
-    ordered = in_order(named_totals, ["section"], [F.desc("total"), "name"])
-    is_source = F.col("section") == "top_sources"
-    totals = ordered.rows.agg(
-        F.zeroifnull(F.sum(F.when(is_source, F.col("total")))).alias("total_events"),
-        F.count_if(~is_source).alias("unique_event_types"),
-        F.count_if(is_source).alias("unique_sources"),
-    ).unpivot([], None, "section", "total")
-    ranked = ordered.numbered("row_no").rows
-    return (
-        totals.withColumn("row_no", F.lit(1))
-        .unionByName(ranked.where(is_source | (F.col("row_no") <= top_n)), allowMissingColumns=True)
-        .select("section", F.col("row_no").cast("int"), "name", "total")
-    )
-
-
-def nested_summary(summary: DataFrame, sources_per_record: int = SOURCES_PER_SUMMARY_RECORD) -> DataFrame:
-    """The rows of `events_summary` as one nested record.
-
-    Sources beyond `sources_per_record` continue in further records, numbered in `continuation`.
+    # The totals are observed while the ranking stores its rows, so they cost no job of their own.
+    is_source, observation = F.col("section") == "top_sources", Observation()
+    figures = F.zeroifnull(F.sum(F.when(is_source, F.col("total")))), F.count_if(~is_source), F.count_if(is_source)
+    observed = named_totals.observe(observation, *(one.alias(SUMMARY_SECTIONS[n]) for n, one in enumerate(figures)))
+    ranked = in_order(observed, [], ["section", F.desc("total"), "name"]).numbered("place").rows
+    totals = observation.get
+    row_no = F.col("place") - F.when(is_source, totals["unique_event_types"]).otherwise(0)
+    ranked = ranked.select("section", row_no.cast("int").alias("row_no"), "name", "total")
+    stated = ", ".join(f"'{name}', 1, string(NULL), {total}L" for name, total in totals.items())
+    total_rows = rollup.sparkSession.range(1, numPartitions=1).selectExpr(f"stack(3, {stated})").toDF(*ranked.columns)
+    return total_rows.unionByName(ranked.where(is_source | (F.col("row_no") <= top_n)))
+
+
+def summary_document(summary: DataFrame) -> DataFrame:
+    """The rows of `events_summary` as pieces of text that, in their order, are one nested JSON record.
+
+    No task builds the list of sources, so the record has the same form however many there are.
     """
     section = F.col("section")
+    place = F.array_position(F.lit(list(SUMMARY_SECTIONS)), section)
 
-    def figure(name: str) -> Column:
-        return F.max(F.when(section == name, F.col("total"))).alias(name)
-
-    def ranking(name: str, label: str) -> Column:
-        entries = F.sort_array(F.collect_list(F.when(section == name, F.struct("row_no", "name", "total"))))
-        return F.transform(entries, lambda e: F.struct(e["name"].alias(label), e["total"].alias("total"))).alias(name)
+    def entry(label: str) -> Column:
+        comma = F.when(F.col("row_no") > 1, ",").otherwise("")
+        return F.concat(comma, F.to_json(F.struct(F.col("name").alias(label), "total")))
 
-    continuation = F.when(section == "top_sources", F.nullifzero(F.expr(f"(row_no - 1) DIV {sources_per_record}")))
-    return summary.groupBy(continuation.alias("continuation")).agg(
-        figure("total_events"),
-        figure("unique_event_types"),
-        figure("unique_sources"),
-        ranking("top_event_types", "event_type"),
-        ranking("top_sources", "source"),
+    text = (
+        F.when(section == "top_event_types", entry("event_type"))
+        .when(section == "top_sources", entry("source"))
+        .otherwise(F.format_string('"%s":%d,', section, "total"))
     )
+    frame = """stack(4, 1L, 0, '{', 4L, 0, '"top_event_types":[', 5L, 0, '],"top_sources":[', 6L, 0, ']}')"""
+    pieces = summary.select(place.alias("place"), "row_no", text.alias("text"))
+    pieces = pieces.union(summary.sparkSession.range(1, numPartitions=1).selectExpr(frame))
+    return pieces.orderBy("place", "row_no").select("text")
 
 
 def daily_report(rollup: DataFrame) -> DataFrame:

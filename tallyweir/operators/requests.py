@@ -1,6 +1,7 @@
 """Validation of bulk requests. A request is accepted or refused whole.
 
-Each body is parsed once and its events are checked inside the list, so judging needs no shuffle.
+Events are checked inside their list, so judging needs no shuffle. A body is parsed into a tree once; from
+an accepted one, a second and cheaper pass copies the attributes out as text.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import with_costly_column
-from tallyweir.functions.json import JsonValue, parse_object
+from tallyweir.functions.json import JsonValue, number_shield, parse_object, shield_numbers, unshield_numbers
 from tallyweir.functions.text import canonical_uuid, derived_uuid, has_length, strip
-from tallyweir.functions.times import from_epoch, parse_iso
+from tallyweir.functions.times import EPOCH_TYPE, cut_epoch, from_epoch, parse_iso
 from tallyweir.operators.skew import in_order, with_group_aggregate
 from tallyweir.schemas import EVENT_FIELDS
 
@@ -28,6 +29,8 @@ INVALID = 422
 QUEUE = "queue"
 BYPASS_QUEUE = "bypass-queue"
 
+ARRIVAL_ORDER = ("received_at", "request_no")
+REFUSAL_COLUMNS = ("request_no", "received_at", "status", "reason", "body")
 ENVELOPE_FIELDS = ("request_id", "events")
 TOO_MANY_EVENTS = "events:too_many"
 
@@ -46,6 +49,7 @@ def judge_requests(requests: DataFrame, max_events: int = MAX_EVENTS) -> DataFra
     parsed = with_costly_column(parsed, "_envelope", body.members())
     parsed = with_costly_column(parsed, "_checked", _checked_events())
     parsed = with_costly_column(parsed, "reason", F.coalesce(_first_flaw(), too_many))
+    parsed = with_costly_column(parsed, "_shield", F.when(F.isnull("reason"), number_shield(F.col("body"))))
     return parsed.select(*requests.columns, *_verdict())
 
 
@@ -57,22 +61,27 @@ def accepted_events(judged: DataFrame) -> DataFrame:
 
 def refused_requests(judged: DataFrame) -> DataFrame:
     """The refused requests with their status, reason and body."""
-    return judged.where(F.col("status") != ACCEPTED).select("request_no", "received_at", "status", "reason", "body")
+    return judged.where(F.col("status") != ACCEPTED).select(*REFUSAL_COLUMNS)
 
 
-def receipts_with_log_length(judged: DataFrame, log_length: int = 0) -> DataFrame:
-    """The receipt of each accepted request, with the length of the message log once it was queued.
+def receipts(judged: DataFrame, log_length: int = 0) -> DataFrame:
+    """The receipt of every request, with `stream_len`: the length of the message log once it was queued.
 
-    The log holds `log_length` messages before the first request. A request that bypassed it has no length.
+    The log holds `log_length` messages before the first request. A request that was refused or that
+    bypassed the log has no length.
     """
     in_queue = F.col("mode") == QUEUE
-    accepted = judged.where(F.col("status") == ACCEPTED)
-    arrivals = accepted.select("request_no", "received_at", "request_id", "queued", "mode")
-    summed = in_order(arrivals, [], ["received_at", "request_no"]).with_running_sum(
-        "queued_so_far", F.when(in_queue, F.col("queued")).otherwise(0)
+    arrivals = judged.select("request_no", "received_at", "status", "queued", "client_request_id", "request_id", "mode")
+    summed = in_order(arrivals, [], ARRIVAL_ORDER).with_running_sum(
+        "stream_len", F.when(in_queue, F.col("queued")).otherwise(0)
     )
-    stream_len = F.when(in_queue, F.col("queued_so_far") + log_length)
-    return summed.rows.select("request_no", "request_id", "queued", stream_len.alias("stream_len"), "mode")
+    return summed.rows.withColumn("stream_len", F.when(in_queue, F.col("stream_len") + log_length))
+
+
+def receipts_with_log_length(judged: DataFrame, log_length: int = 0) -> DataFrame:
+    """The reply to each accepted request."""
+    accepted = receipts(judged.where(F.col("status") == ACCEPTED), log_length)
+    return accepted.select("request_no", "request_id", "queued", "stream_len", "mode")
 
 
 def first_of_retries(judged: DataFrame) -> DataFrame:
@@ -153,8 +162,8 @@ def _verdict() -> tuple[Column, ...]:
     client_id = F.when(accepted, canonical_uuid(_member(F.col("_envelope"), "request_id").string()))
     issued_id = derived_uuid("request_no", F.unix_micros("received_at"))
     mode = F.when(strip("experiment_mode").rlike(rf"(?i)\A{BYPASS_QUEUE}\z"), BYPASS_QUEUE).otherwise(QUEUE)
-    # Copying the attributes out of the body is faster than printing variants, and keeps integers of any length.
-    as_sent = F.from_json("body", "events ARRAY<STRUCT<attributes: STRING>>")["events"]
+    # Copying the attributes out of the body is faster than printing variants, and keeps numbers of any length.
+    as_sent = F.from_json(shield_numbers(F.col("body"), F.col("_shield")), "events ARRAY<STRUCT<attributes: STRING>>")
     return (
         F.when(accepted, ACCEPTED).when(reason == TOO_MANY_EVENTS, TOO_LARGE).otherwise(INVALID).alias("status"),
         reason,
@@ -162,7 +171,7 @@ def _verdict() -> tuple[Column, ...]:
         client_id.alias("client_request_id"),
         F.when(accepted, F.coalesce(client_id, issued_id)).alias("request_id"),
         F.when(accepted, mode).alias("mode"),
-        F.when(accepted, F.zip_with("_checked", as_sent, _normalised_event)).alias("events"),
+        F.when(accepted, F.zip_with("_checked", as_sent["events"], _normalised_event)).alias("events"),
     )
 
 
@@ -176,7 +185,7 @@ def _read_event(members: Column) -> Column:
 
 
 def _resolve_time(event: Column) -> Column:
-    epoch = _member(event["members"], "timestamp").number("decimal(30,15)")
+    epoch = cut_epoch(_member(event["members"], "timestamp").number(EPOCH_TYPE), event["time_text"])
     return event.withField("timestamp", F.coalesce(parse_iso(event["time_text"]), from_epoch(epoch)))
 
 
@@ -203,7 +212,8 @@ def _check_event(event: Column) -> Column:
 
 
 def _normalised_event(event: Column, as_sent: Column) -> Column:
-    return F.struct(*_typed_fields(event), F.coalesce(as_sent["attributes"], F.lit("{}")).alias("attributes"))
+    attributes = unshield_numbers(as_sent["attributes"], F.col("_shield"))
+    return F.struct(*_typed_fields(event), F.coalesce(attributes, F.lit("{}")).alias("attributes"))
 
 
 def _typed_fields(event: Column) -> list[Column]:

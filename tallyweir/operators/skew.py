@@ -16,19 +16,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyweir.session import materialize, materialize_counted, rows_per_task
+from tallyweir.session import cores, materialize, materialize_counted, rows_per_task
 
 # Only the largest keys are split. Any other key then has under 0.01% of the rows, which a plain window handles.
 MAX_HOT_KEYS = 10_000
 
+# Bounds the summaries of the ranges, which are broadcast.
+MAX_RANGES = 1_000_000
+
 Aggregate = Callable[[Column], Column]
 
 
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of ordinary keys and the rows of hot keys; None stands for no rows. Without keys, all are one group.
+) -> tuple[DataFrame | None, DataFrame | None, int]:
+    """The rows of ordinary keys, the rows of hot keys, and the number of those. None stands for no rows.
 
+    Without keys, all rows are one group.
     Rows are needed twice, for counting and afterwards, so they are stored first. That is spared if
     `sized_by` names a plain scan in which the keys can be counted instead.
     """
@@ -42,24 +46,25 @@ def split_hot_keys(
     else:
         total = math.inf if keys else sized_by.count()
     if total <= threshold:
-        return rows, None
+        # One small group is gathered without a shuffle.
+        return rows if keys or sized_by is not rows else rows.coalesce(1), None, 0
     if not keys:
-        return None, rows
+        return None, rows, total
 
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = sized_by.groupBy(F.expr(key_hash).alias("key_hash")).count()
     largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not largest:
-        return rows, None
+        return rows, None, 0
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in largest)})")
-    return rows.where(~is_hot), rows.where(is_hot)
+    return rows.where(~is_hot), rows.where(is_hot), sum(key["count"] for key in largest)
 
 
 def with_group_aggregate(
     rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Add an aggregate over each row's whole key. The rows of hot keys are not shuffled at all."""
-    ordinary, hot = split_hot_keys(rows, keys, sized_by)
+    ordinary, hot, _ = split_hot_keys(rows, keys, sized_by)
     if ordinary is not None:
         ordinary = ordinary.withColumn(name, aggregate.over(Window.partitionBy(*keys)))
     if hot is not None:
@@ -83,14 +88,16 @@ def in_order(
     `order` must tell the rows of a key apart; with `distinct`, exact copies are removed first.
     This runs `split_hot_keys`, and stores the sorted rows of hot keys in the shared folder.
     """
-    ordinary, hot = split_hot_keys(rows, keys, sized_by)
+    ordinary, hot, hot_rows = split_hot_keys(rows, keys, sized_by)
     if ordinary is not None and distinct:
         # Copies are neighbours once the rows are sorted, so they go without a shuffle of their own.
         window = Window.partitionBy(*keys).orderBy(*order)
         is_first = F.row_number().over(window) == F.rank().over(window)
         ordinary = ordinary.withColumn("_first", is_first).where("_first").drop("_first")
     if hot is not None:
-        ranges = (hot.distinct() if distinct else hot).repartitionByRange(*keys, *order)
+        spark = rows.sparkSession
+        tasks = min(max(cores(spark), math.ceil(hot_rows / rows_per_task(spark))), MAX_RANGES)
+        ranges = (hot.distinct() if distinct else hot).repartitionByRange(tasks, *keys, *order)
         places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         # Range bounds come from a random sample, so they must be fixed before they are used twice.
         hot = materialize(ranges.sortWithinPartitions(*keys, *order).withColumns(places))
@@ -191,7 +198,7 @@ class OrderedRows:
         if hot is not None:
             piece = F.struct("_range", *self.keys)
             summaries = hot.groupBy("_range", *self.keys).agg(summary.alias("_summary"))
-            # At most one row per shuffle partition and one per hot key, whatever the size of the table.
+            # At most one row per range and one per hot key, whatever the size of the table.
             carries = materialize(summaries.select(piece.alias("_piece"), carry.alias("_carry")))
             hot = hot.withColumn("_piece", piece).join(F.broadcast(carries), "_piece")
             hot = hot.withColumn(name, stitched).drop("_piece", "_carry")

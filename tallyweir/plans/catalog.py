@@ -15,6 +15,7 @@ from tallyweir.plans import (
     lookups,
     messages,
     monitoring,
+    operations,
     quality,
     reports,
     rollups,
@@ -22,7 +23,20 @@ from tallyweir.plans import (
     streams,
 )
 
-MODULES = (ingestion, messages, storage, rollups, reports, lookups, quality, monitoring, behaviour, streams, estimates)
+MODULES = (
+    ingestion,
+    messages,
+    storage,
+    rollups,
+    operations,
+    reports,
+    lookups,
+    quality,
+    monitoring,
+    behaviour,
+    streams,
+    estimates,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -83,3 +83,15 @@ def detect_unusual_actors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mine_log_templates(spark: SparkSession, sf_dir: str, new_from: datetime = NOW - timedelta(days=1)) -> DataFrame:
     """The recurring patterns of the log messages, with new and rare ones flagged."""
     return templates.mine_log_templates(read_input(spark, sf_dir, "service_logs"), new_from)
+
+
+def detect_unusual_trial_actors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same ranking for the free trial, which anyone can join and where scripts are most common."""
+    return outliers.detect_unusual_actors(read_input(spark, sf_dir, "trial_events"))
+
+
+def mine_platform_log_templates(
+    spark: SparkSession, sf_dir: str, new_from: datetime = NOW - timedelta(days=1)
+) -> DataFrame:
+    """The recurring patterns in the logs of the proxy, store, queue and scheduler, with new and rare ones flagged."""
+    return templates.mine_log_templates(read_input(spark, sf_dir, "platform_logs"), new_from)

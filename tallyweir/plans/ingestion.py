@@ -23,7 +23,7 @@ def accept_bulk_requests(
     """Accept or refuse each request whole and queue the accepted events. Returns one receipt per request."""
     warehouse = Warehouse(spark, output)
     ingest.accept_requests(read_requests(spark, sf_dir), warehouse, as_of, max_events, load_of(sf_dir, "bulk_requests"))
-    return warehouse.table(ingest.RECEIPTS).read()
+    return warehouse.table(ingest.RECEIPTS).read().drop("stream_len")
 
 
 def ingest_requests_to_table(

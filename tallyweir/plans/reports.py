@@ -6,11 +6,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.jobs.exports import export_json
+from tallyweir.jobs.exports import export_document, export_json
 from tallyweir.operators import filters, paging, reports, trends
 from tallyweir.operators.reports import PAGE_ROWS
 from tallyweir.plans.defaults import TODAY
-from tallyweir.session import materialize
 from tallyweir.sources.inputs import read_input
 from tallyweir.sources.warehouse import Warehouse
 
@@ -100,8 +99,8 @@ def events_summary(
     top_n: int = 10,
 ) -> DataFrame:
     """Totals, top event types and all sources of a date range. They are also exported as one nested JSON record."""
-    summary = materialize(reports.events_summary(_rollup(spark, sf_dir), start_date, end_date, top_n))
-    export_json(reports.nested_summary(summary), Warehouse(spark, output), "summary")
+    summary = reports.events_summary(_rollup(spark, sf_dir), start_date, end_date, top_n)
+    export_document(reports.summary_document(summary), Warehouse(spark, output), "summary")
     return summary
 
 

@@ -32,4 +32,6 @@ INPUT_TABLES = {
     "dead_letters": DEAD_LETTERS,
     "replayed_letters": REPLAYED_LETTERS,
     "service_logs": SERVICE_LOGS,
+    "trial_events": EVENTS,
+    "platform_logs": SERVICE_LOGS,
 }

@@ -45,6 +45,12 @@ class FileSystem:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/{re.escape(folder.rpartition('/')[2])}/{column}=([^/,]+)[,}}]", listing)
 
+    def folders_with(self, folder: str, file_name: str) -> list[str]:
+        """The names of those subfolders that hold a certain file."""
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [name for name in names if self.exists(f"{folder}/{name}/{file_name}")]
+
     def size(self, path: str) -> FolderSize:
         """The size of a file, or of everything under a folder."""
         summary = self._hadoop.getContentSummary(self._path(path))
@@ -82,5 +88,5 @@ class FileSystem:
             self._hadoop.delete(draft, False)
 
     def delete_folder(self, path: str) -> None:
-        """Delete a folder with its files. Only `Table.reclaim` does, for folders of its own making."""
+        """Delete a folder with its files. Callers do so only with folders that they made in the same run."""
         self._hadoop.delete(self._path(path), True)

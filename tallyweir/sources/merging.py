@@ -1,29 +1,32 @@
-"""Keyed changes to a table. They read and rewrite only the partitions that the change touches."""
+"""Keyed changes to a table. Their cost follows the change, and not the size of the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from datetime import timedelta
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.times import micros
 from tallyweir.session import cached
-from tallyweir.sources.commits import BatchId, Snapshot, batch_progress
+from tallyweir.sources.commits import BatchId, ConcurrentChangeError, Snapshot, batch_progress
 from tallyweir.sources.table import Table
 
 # Takes the stored rows of the touched partitions and the changes, and gives those partitions' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Once there are this many writes of one generation, they are combined into one of the next.
+WRITES_PER_GENERATION = 8
 
-def rows_per_partition(table: Table, rows: DataFrame, reach: Column | None = None) -> dict[str, int]:
-    """Count rows by the partition they belong to, or by each partition in the array `reach`.
 
-    Partitions are days, weeks or buckets, so the answer is small however many rows there are.
-    """
-    partition = F.col(table.layout.partition_by) if reach is None else F.explode(reach)
-    names = table.layout.with_partition(rows).select(partition.alias("partition"))
-    return dict(names.groupBy("partition").count().select(F.col("partition").cast("string"), "count").collect())
+def rows_per_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+    """Count rows by the partition they belong to. Those are days or weeks, so the answer is small."""
+    counts = table.layout.with_partition(rows).groupBy(table.layout.partition_by).count()
+    return dict(counts.select(F.col(table.layout.partition_by).cast("string"), "count").collect())
 
 
 def upsert(
@@ -34,19 +37,19 @@ def upsert(
     base: Snapshot | None = None,
     batch: BatchId | None = None,
     progress: Mapping[str, Any] | None = None,
-    reach: Column | None = None,
 ) -> int:
-    """Merge changes into a partitioned table in one commit, and return the number of changes.
+    """Merge changes, one per key, into the partitions that they touch, in one commit. Returns their number.
 
     `progress` is stored with the rows. A `batch` that the table already has changes nothing.
-    `reach` lists the partitions that a change can affect, if that is more than its own.
     """
     base = base or table.snapshot()
     if base.has_batch(batch):
         return 0
     progress = {**(progress or {}), **batch_progress(batch)}
+    if not base.partitions:
+        return table.replace(changes, base=base, progress=progress)
     with cached(changes):
-        touched = rows_per_partition(table, changes, reach)
+        touched = rows_per_partition(table, changes)
         if touched:
             table.replace(merge(table.read(touched, base), changes), touched, base=base, progress=progress)
         elif progress:
@@ -54,11 +57,44 @@ def upsert(
     return sum(touched.values())
 
 
-def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. Rows with equal keys must belong to the same partition.
+def add_summaries(
+    table: Table, summaries: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId
+) -> None:
+    """Upsert by appending summaries that readers `combine` with the stored ones. No stored row is touched.
+
+    Writes of the same generation are combined now and then. Both the folders of the table and the rewrites
+    of a row therefore grow only with the logarithm of the number of batches.
+    """
+    table.append(summaries, batch)
+    for generation in count():
+        writes = {write for listed in table.snapshot().partitions.values() for write in listed}
+        peers = {write for write in writes if (write.partition("-")[2] or "0") == str(generation)}
+        if len(peers) < WRITES_PER_GENERATION:
+            return
+        # If upkeep has merged the same files meanwhile, the work is done.
+        with suppress(ConcurrentChangeError):
+            table.merge_writes(peers, combine, f"-{generation + 1}")
+
+
+def stored_near(table: Table, rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DataFrame:
+    """The stored rows between the first and the last `time` of `rows` in each partition, give or take `margin`.
+
+    The table must be partitioned by that time. The bounds reach the scan, which skips the rest of its sorted files.
+    """
+    ends = F.explode(F.array(F.col(time) - margin, F.col(time) + margin))
+    reached = table.layout.with_partition(rows.select(F.unix_micros(time).alias("at"), ends.alias(time)))
+    spans = reached.groupBy(F.col(table.layout.partition_by).cast("string")).agg(F.min("at"), F.max("at")).collect()
+    inside = (
+        f"{time} BETWEEN timestamp_micros({first - micros(margin)}) AND timestamp_micros({last + micros(margin)})"
+        for _, first, last in spans
+    )
+    return table.read([name for name, _, _ in spans]).where(" OR ".join(inside) or "false")
+
+
+def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str], time: str | None = None) -> DataFrame:
+    """The rows whose key the table lacks. Name a `time` if equal keys share it and the table is partitioned by it.
 
     The stored keys are first narrowed to those of `rows`, so a small batch never shuffles the table.
     """
-    touched = rows_per_partition(table, rows) if table.layout.partition_by else None
-    known = table.read(touched).select(*key).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti")
+    stored = stored_near(table, rows, time) if time else table.read()
+    return rows.join(stored.select(*key).join(rows.select(*key), list(key), "left_semi"), list(key), "left_anti")

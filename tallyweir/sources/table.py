@@ -4,15 +4,17 @@ Spark writes and reads all data. Each write goes to a folder of its own, and a c
 
     <table>/write=<random>/day=2025-03-31/part-....parquet
     <table>/commits/0000000007.json
+    <table>/layout.json
 
 Nothing is overwritten, and a write that fails before its commit is never read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -20,11 +22,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweir.sources.commits import BatchId, Commit, CommitLog, ConcurrentChangeError, Snapshot, batch_progress
+from tallyweir.sources.commits import (
+    WHOLE_TABLE,
+    BatchId,
+    Commit,
+    CommitLog,
+    ConcurrentChangeError,
+    Snapshot,
+    batch_progress,
+)
 from tallyweir.sources.files import FileSystem
 
-# The partition name under which an unpartitioned table lists its writes.
-WHOLE_TABLE = ""
+LAYOUT_FILE = "layout.json"
+
+# The struct column that holds a row for another table, in `Table.append_or_reject`.
+REJECTED = "rejected"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Each writing task takes this many serial numbers, so they last for two million million tasks.
+SERIALS_PER_TASK = 1 << 22
+# Spark's row ids hold the task above this many bits, and the row below.
+_ROW_ID_BITS = 33
 
 # An append is written again this often if a rival has taken its serial numbers.
 APPEND_RETRIES = 5
@@ -44,6 +62,7 @@ class Layout:
     `partition_by` is one of the columns; if `partition_value` is given, that SQL expression fills it.
     `serial` names a column that is numbered on writing unless the rows bring their own values.
     `optional` columns may be left out of a write and then read as null.
+    Upkeep leaves a table with `fixed_files` alone, because a stream has noted their names.
     """
 
     name: str
@@ -54,6 +73,13 @@ class Layout:
     serial: str | None = None
     optional: tuple[str, ...] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    fixed_files: bool = False
+
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        """The layout that a table has stored beside its data."""
+        fields = json.loads(text).items()
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields})
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column filled in."""
@@ -74,6 +100,7 @@ class Table:
         self.files = files
         self.commits = CommitLog(files, path)
         self._schema = StructType.fromDDL(layout.schema)
+        self._is_described = False
         self._own_folders: set[str] = set()
         self._retired_in: dict[str, int] = {}
 
@@ -92,16 +119,45 @@ class Table:
         return self._read_folders(self.folders(partitions, base))
 
     def read_appended(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that some commits appended. Rewrites, such as compaction, add none."""
-        commits = map(self.commits.read, versions)
-        return self._read_folders([self._folder(commit.write) for commit in commits if commit.appends])
+        """The rows that some commits appended, without partitions dropped since. Rewrites add none."""
+        dropped_in, folders = self.snapshot().dropped_in, []
+        for version in versions:
+            if (commit := self.commits.read(version)).appends:
+                kept = [name for name in commit.partitions if dropped_in.get(name, 0) < version]
+                is_whole = kept == commit.partitions
+                folders += [self._folder(commit.write, name) for name in ([WHOLE_TABLE] if is_whole else kept)]
+        return self._read_folders(folders)
+
+    def count(self, base: Snapshot | None = None) -> int:
+        """The number of rows. For an unpartitioned table the commits know it."""
+        base = base or self.snapshot()
+        writes = [write for listed in base.partitions.values() for write in listed]
+        return sum(base.rows.values()) if base.rows.keys() >= set(writes) else self.read(base=base).count()
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows and return their number. A `batch` that the table already has adds nothing."""
-        for _ in range(APPEND_RETRIES):
-            with suppress(ConcurrentChangeError):
-                return self._append_once(rows, batch)
-        return self._append_once(rows, batch)
+        return self._append(lambda base: self._write(self.layout.arrange(rows), base), batch)
+
+    def append_or_reject(self, rows: DataFrame, rejects: Table, batch: BatchId | None = None) -> tuple[int, int]:
+        """Split rows between this partitioned table and another, computing them once and caching nothing.
+
+        A row for `rejects` stands in the struct column `REJECTED` and has no partition value. One job writes both
+        kinds; the rejects are then copied over, and committed first. Returns the rows added to each table.
+        """
+        rejected = None
+
+        def write(base: Snapshot) -> Commit:
+            nonlocal rejected
+            commit = self._write(self.layout.arrange(rows), base)
+            if _NULL_PARTITION in commit.partitions:
+                folder = self._folder(commit.write, _NULL_PARTITION)
+                if rejected is None:
+                    aside = self.spark.read.schema(StructType([rows.schema[REJECTED]])).parquet(folder)
+                    rejected = rejects.append(aside.select(f"{REJECTED}.*"), batch)
+                self.files.delete_folder(folder)
+            return replace(commit, partitions=[name for name in commit.partitions if name != _NULL_PARTITION])
+
+        return self._append(write, batch), rejected or 0
 
     def replace(
         self,
@@ -118,16 +174,24 @@ class Table:
         `arranged` rows already lie in the tasks that should write them.
         """
         base = base or self.snapshot()
-        commit, written = self._write(rows if arranged else self.layout.arrange(rows), base)
+        commit = self._write(rows if arranged else self.layout.arrange(rows), base, "-replacing")
         replaced = base.partitions if partitions is None else partitions
         removed = {name: [] for name in commit.partitions} | {name: base.partitions.get(name, []) for name in replaced}
         self._commit(replace(commit, removed=removed, progress=progress or {}), base)
-        return written
+        return commit.rows
+
+    def merge_writes(self, writes: Collection[str], combine: Callable[[DataFrame], DataFrame], suffix: str) -> None:
+        """Put the combined rows of some writes in their place, as one write whose name ends in `suffix`."""
+        base = self.snapshot()
+        chosen = {name: [write for write in listed if write in writes] for name, listed in base.partitions.items()}
+        merged = Snapshot(partitions={name: listed for name, listed in chosen.items() if listed})
+        commit = self._write(self.layout.arrange(combine(self.read(base=merged))), base, suffix)
+        self._commit(replace(commit, removed=merged.partitions), base)
 
     def drop(self, partitions: Collection[str], base: Snapshot | None = None) -> None:
         """Take whole partitions out of the table without reading or writing any rows."""
         base = base or self.snapshot()
-        self._commit(Commit(removed={name: base.partitions.get(name, []) for name in partitions}), base)
+        self._commit(Commit(removed={name: base.partitions.get(name, []) for name in partitions}, drops=True), base)
 
     def record(self, progress: Mapping[str, Any], base: Snapshot | None = None) -> None:
         """Store a job's progress without changing any rows."""
@@ -164,39 +228,54 @@ class Table:
         reader = self.spark.read.schema(f"{self.layout.schema}, write STRING").option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self._schema.names)
 
-    def _append_once(self, rows: DataFrame, batch: BatchId | None) -> int:
-        base = self.snapshot()
-        if base.has_batch(batch):
-            return 0
-        commit, written = self._write(self.layout.arrange(rows), base)
-        self._commit(replace(commit, progress=batch_progress(batch)), base)
-        return written
-
-    def _write(self, rows: DataFrame, base: Snapshot) -> tuple[Commit, int]:
-        """Write rows to a new folder. Returns the commit that would add them, and their number."""
-        layout = self.layout
+    def _append(self, write: Callable[[Snapshot], Commit], batch: BatchId | None) -> int:
+        def attempt() -> int:
+            base = self.snapshot()
+            if base.has_batch(batch):
+                return 0
+            commit = write(base)
+            self._commit(replace(commit, progress=batch_progress(batch)), base)
+            return commit.rows
+
+        for _ in range(APPEND_RETRIES):
+            with suppress(ConcurrentChangeError):
+                return attempt()
+        return attempt()
+
+    def _write(self, rows: DataFrame, base: Snapshot, suffix: str = "", stride: int = 0) -> Commit:
+        """Write rows to a new folder, and return the commit that would add them."""
+        layout, given, stride = self.layout, set(rows.columns), stride or SERIALS_PER_TASK
         partition_by = [layout.partition_by] if layout.partition_by else []
-        if partition_by or layout.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
-        given = set(rows.columns)
+        ready = rows.sortWithinPartitions(*partition_by, *layout.sort_by) if partition_by or layout.sort_by else rows
         issues_serials = layout.serial is not None and layout.serial not in given
+        row_in_task = f"(_row_id & {(1 << _ROW_ID_BITS) - 1})" if issues_serials else "0"
         if issues_serials:
             # Each writing task numbers from a range of its own, also when it is retried.
-            rows = rows.withColumn(layout.serial, F.monotonically_increasing_id() + (base.last_serial + 1))
-        rows = rows.selectExpr(*(name for name in self._schema.names if name in given or name not in layout.optional))
-
-        write, observation = uuid4().hex, Observation()
-        last_serial = F.expr(f"coalesce(max({layout.serial or 0}), 0) AS last_serial")
-        writer = rows.observe(observation, F.expr("count(*) AS written"), last_serial).write
+            serial = f"{base.last_serial + 1} + shiftright(_row_id, {_ROW_ID_BITS}) * {stride} + {row_in_task}"
+            ready = ready.selectExpr("*", "monotonically_increasing_id() AS _row_id")
+            ready = ready.selectExpr("*", f"{serial} AS {layout.serial}")
+
+        figures = (
+            f"count_if({f'{REJECTED} IS NULL' if REJECTED in given else 'true'}) AS rows",
+            f"coalesce(max({layout.serial or 0}), 0) AS last_serial",
+            f"coalesce(max({row_in_task}) + 1, 0) AS largest_task",
+        )
+        columns = [name for name in self._schema.names if name in given or name not in layout.optional]
+        write, observation = uuid4().hex + suffix, Observation()
+        writer = ready.observe(observation, *map(F.expr, figures)).selectExpr(*columns, *given & {REJECTED}).write
         writer.options(**WRITE_OPTIONS, **layout.write_options).partitionBy(partition_by).parquet(self._folder(write))
         observed = observation.get
-        if not observed["written"]:
-            return Commit(), 0
-        partitions = self._partitions_of(write)
-        commit = Commit(write, partitions, last_serial=observed["last_serial"], issues_serials=issues_serials)
-        return commit, observed["written"]
+        if (largest_task := observed.pop("largest_task")) > stride:
+            self.files.delete_folder(self._folder(write))
+            return self._write(rows, base, suffix, stride=2 * largest_task)
+        if not largest_task:
+            return Commit()
+        return Commit(write, self._partitions_of(write), issues_serials=issues_serials, **observed)
 
     def _commit(self, commit: Commit, base: Snapshot) -> None:
+        if not self._is_described:
+            self.files.publish_text(f"{self.path}/{LAYOUT_FILE}", json.dumps(asdict(self.layout)))
+            self._is_described = True
         version = self.commits.add(commit, base)
         retired = self._own_folders.intersection(
             self._folder(write, name) for name, writes in commit.removed.items() for write in writes

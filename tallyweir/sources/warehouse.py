@@ -12,7 +12,7 @@ from tallyweir.operators.filters import days_of_range, in_time_range
 from tallyweir.session import configure, new_folder
 from tallyweir.sources.commits import Snapshot
 from tallyweir.sources.files import FileSystem
-from tallyweir.sources.table import Layout, Table
+from tallyweir.sources.table import LAYOUT_FILE, Layout, Table
 
 
 def by_event_day(name: str, schema: str, **options: Any) -> Layout:
@@ -20,6 +20,11 @@ def by_event_day(name: str, schema: str, **options: Any) -> Layout:
     return Layout(name, f"{schema}, day DATE", "day", "to_date(timestamp)", ("event_type", "timestamp"), **options)
 
 
+def by_day(name: str, schema: str, time_column: str) -> Layout:
+    """A layout by the UTC day of a time column, and sorted by it."""
+    return Layout(name, f"{schema}, day DATE", "day", f"to_date({time_column})", (time_column,))
+
+
 def by_week(name: str, schema: str, time_column: str) -> Layout:
     """A layout for derived tables, which are too small for a partition per day."""
     return Layout(name, f"{schema}, week DATE", "week", f"trunc(to_date({time_column}), 'week')", (time_column,))
@@ -59,6 +64,12 @@ class Warehouse:
             self._tables[layout.name] = Table(self.spark, self.files, f"{self.path}/{layout.name}", layout)
         return self._tables[layout.name]
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written to in the warehouse's folder, by any run."""
+        names = self.files.folders_with(self.path, LAYOUT_FILE)
+        layouts = (self.files.read_text(f"{self.path}/{name}/{LAYOUT_FILE}") for name in names)
+        return [self.table(Layout.from_json(layout)) for layout in layouts]
+
     @property
     def events(self) -> Table:
         """The stored events by UTC event day, with the message or request that each came from."""

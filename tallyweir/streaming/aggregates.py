@@ -1,25 +1,26 @@
 """Summary tables that follow a stream.
 
-Each batch is summarised on its own and merged into the partitions that it touches. The summaries
-can be merged in any order, so the result doesn't depend on batching or on how late a row comes.
+Each batch is summarised on its own. The summaries can be combined in any order, so the result doesn't depend
+on batching or on how late a row comes. Except in the rollup they are only appended, and combined on reading:
+each table has a function that reads it, which also works while the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import Clock, floor_time, utc_now
+from tallyweir.jobs.coverage import Coverage
 from tallyweir.operators.attributes import with_string_attributes
 from tallyweir.operators.logs import alert_lines
 from tallyweir.operators.rollup import daily_counts, merge_add
 from tallyweir.session import cached
 from tallyweir.sources.commits import BatchId
-from tallyweir.sources.merging import not_yet_stored, upsert
-from tallyweir.sources.table import Layout, Table
+from tallyweir.sources.merging import add_summaries, not_yet_stored, upsert
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import Warehouse, by_week
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
@@ -39,17 +40,19 @@ ALERT_LINES = by_week("alert_lines", "line_id BIGINT, host STRING, logged_at TIM
 PROFILE_COLUMNS = (
     "actor_id STRING, events BIGINT, first_seen TIMESTAMP, "
     "latest STRUCT<timestamp: TIMESTAMP, id: BIGINT, event_type: STRING, source: STRING>, "
-    "latest_plan STRUCT<timestamp: TIMESTAMP, id: BIGINT, plan: STRING>, bucket INT"
+    "latest_plan STRUCT<timestamp: TIMESTAMP, id: BIGINT, plan: STRING>"
 )
-ACTOR_PROFILES = Layout("actor_profiles", PROFILE_COLUMNS, partition_by="bucket", sort_by=("actor_id",))
-BUCKETS = "buckets"
+ACTOR_PROFILES = Layout("actor_profiles", PROFILE_COLUMNS, sort_by=("actor_id",))
 
 
 def keep_rollup(events: Source, warehouse: Warehouse, pace: Pace = DRAIN, clock: Clock = utc_now) -> DataFrame:
-    """Add each batch of events to the warehouse's rollup. Returns the rollup when the stream stops."""
+    """Add each batch of events to the warehouse's rollup, which no other job may keep. Returns the rollup."""
 
     def add(rows: DataFrame, batch: BatchId) -> None:
-        upsert(warehouse.rollup, daily_counts(rows, clock()), merge_add, batch=batch)
+        base = warehouse.rollup.snapshot()
+        if Coverage.is_stored_in(base):
+            raise ValueError("Other jobs keep this rollup, so a stream could add events that it already counts.")
+        upsert(warehouse.rollup, daily_counts(rows, clock()), merge_add, base=base, batch=batch)
 
     run_stream(events, warehouse, "rollup", add, pace)
     return warehouse.rollup.read()
@@ -59,39 +62,33 @@ def keep_trailing_24h(events: Source, warehouse: Warehouse, pace: Pace = DRAIN)
     """Keep count and first and last time per type and source for 24-hour spans that start every six hours."""
     table = warehouse.table(TRAILING_24H)
 
-    def combine(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("window_start", "event_type", "source").agg(
-            F.sum("event_count").alias("event_count"),
-            F.min("earliest").alias("earliest"),
-            F.max("latest").alias("latest"),
-        )
-
     def add(rows: DataFrame, batch: BatchId) -> None:
         # Counting per six hours first means that the sums are copied to their four spans, not the events.
         quarter = floor_time("timestamp", timedelta(hours=6)).alias("quarter")
         quarters = rows.groupBy(quarter, "event_type", "source").agg(
             F.count("*").alias("event_count"), F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest")
         )
-        spans = quarters.withColumn("window_start", F.window("quarter", "24 hours", "6 hours")["start"]).drop("quarter")
-        _fold_in(table, spans, combine, batch)
+        spans = quarters.withColumn("window_start", F.window("quarter", "24 hours", "6 hours")["start"])
+        add_summaries(table, _combine_spans(spans), _combine_spans, batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
-    return table.read().drop("week")
+    return trailing_24h(warehouse)
+
+
+def trailing_24h(warehouse: Warehouse) -> DataFrame:
+    """The current 24-hour spans."""
+    return _combine_spans(warehouse.table(TRAILING_24H).read())
 
 
 def keep_log_alerts(logs: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Count the lines with an alert phrase per host and five minutes. A line that comes again counts once."""
     alerts, counted = warehouse.table(LOG_ALERTS), warehouse.table(ALERT_LINES)
 
-    def combine(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("window_start", "host", "phrase").agg(
-            F.sum("line_count").alias("line_count"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
-
     def add(rows: DataFrame, batch: BatchId) -> None:
-        with cached(alert_lines(rows)) as lines, cached(not_yet_stored(counted, lines, ["line_id"])) as unseen:
+        with (
+            cached(alert_lines(rows)) as lines,
+            cached(not_yet_stored(counted, lines, ["line_id"], "logged_at")) as unseen,
+        ):
             spans = unseen.select(
                 floor_time("logged_at", timedelta(minutes=5)).alias("window_start"),
                 "host",
@@ -100,33 +97,26 @@ def keep_log_alerts(logs: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> D
                 F.col("logged_at").alias("first_at"),
                 F.col("logged_at").alias("last_at"),
             )
-            _fold_in(alerts, spans, combine, batch)
+            add_summaries(alerts, _combine_alerts(spans), _combine_alerts, batch)
             # Lines are noted only after they are counted. The other order would lose them in a failure between.
             counted.append(unseen, batch)
 
     run_stream(logs, warehouse, alerts.layout.name, add, pace)
-    return alerts.read().drop("week")
+    return log_alerts(warehouse)
+
 
+def log_alerts(warehouse: Warehouse) -> DataFrame:
+    """The current counts of alert phrases."""
+    return _combine_alerts(warehouse.table(LOG_ALERTS).read())
 
-def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN, buckets: int = 16) -> DataFrame:
+
+def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep each actor's event count, first and last time, and latest type, source and plan.
 
     The latest values are stored with their time and id, so a late event never overwrites newer ones.
-    A batch rewrites the hash buckets of its actors. The number of `buckets` is fixed when the table is new.
+    A batch writes one row for each of its actors.
     """
     table = warehouse.table(ACTOR_PROFILES)
-    if BUCKETS not in table.snapshot().progress:
-        table.record({BUCKETS: buckets})
-    bucket = F.pmod(F.xxhash64("actor_id"), F.lit(table.snapshot().progress[BUCKETS])).cast("int")
-
-    def combine(profiles: DataFrame) -> DataFrame:
-        return profiles.groupBy("actor_id").agg(
-            F.sum("events").alias("events"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("latest").alias("latest"),
-            F.max("latest_plan").alias("latest_plan"),
-            bucket.alias("bucket"),
-        )
 
     def add(rows: DataFrame, batch: BatchId) -> None:
         profiles = with_string_attributes(rows, "plan").select(
@@ -136,29 +126,41 @@ def keep_actor_profiles(events: Source, warehouse: Warehouse, pace: Pace = DRAIN
             F.struct("timestamp", "id", "event_type", "source").alias("latest"),
             F.when(F.col("plan") != "", F.struct("timestamp", "id", "plan")).alias("latest_plan"),
         )
-        _fold_in(table, combine(profiles), combine, batch)
+        add_summaries(table, _combine_profiles(profiles), _combine_profiles, batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
     return actor_profiles(warehouse)
 
 
 def actor_profiles(warehouse: Warehouse) -> DataFrame:
-    """The current profiles, with plain columns. They can be read while the stream runs."""
-    return (
-        warehouse.table(ACTOR_PROFILES)
-        .read()
-        .selectExpr(
-            "actor_id",
-            "events",
-            "first_seen",
-            "latest.timestamp AS last_seen",
-            "latest.event_type AS last_event_type",
-            "latest.source AS last_source",
-            "latest_plan.plan",
-        )
+    """The current profiles, with plain columns."""
+    return _combine_profiles(warehouse.table(ACTOR_PROFILES).read()).selectExpr(
+        "actor_id",
+        "events",
+        "first_seen",
+        "latest.timestamp AS last_seen",
+        "latest.event_type AS last_event_type",
+        "latest.source AS last_source",
+        "latest_plan.plan",
+    )
+
+
+def _combine_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("window_start", "event_type", "source").agg(
+        F.sum("event_count").alias("event_count"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
     )
 
 
-def _fold_in(table: Table, summaries: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
-    """Upsert summaries by running `combine` over them and the stored ones."""
-    upsert(table, summaries, lambda stored, new: combine(stored.select(new.columns).unionByName(new)), batch=batch)
+def _combine_alerts(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("window_start", "host", "phrase").agg(
+        F.sum("line_count").alias("line_count"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
+
+
+def _combine_profiles(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("actor_id").agg(
+        F.sum("events").alias("events"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("latest").alias("latest"),
+        F.max("latest_plan").alias("latest_plan"),
+    )

@@ -4,18 +4,32 @@ from __future__ import annotations
 
 import json
 import time
-from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweir.functions.times import Clock, as_utc, utc_now
-from tallyweir.jobs.ingest import accept_requests, store_messages
+from tallyweir.jobs.ingest import StoredMessages, accept_requests, store_messages
+from tallyweir.operators.messages import inspect_messages
 from tallyweir.operators.requests import MAX_EVENTS
+from tallyweir.operators.skew import in_order
+from tallyweir.session import new_folder
 from tallyweir.sources.commits import BatchId
+from tallyweir.sources.files import FileSystem
 from tallyweir.sources.warehouse import Warehouse
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
-FLUSHES = "batch_no BIGINT, flushed_at TIMESTAMP, inserted BIGINT, quarantined BIGINT, seconds DOUBLE, rate DOUBLE"
+# The usual number of messages per flush.
+BATCH_SIZE = 500
+
+# The last four columns are filled for flushes of a bounded size.
+FLUSHES = (
+    "batch_no BIGINT, flushed_at TIMESTAMP, inserted BIGINT, quarantined BIGINT, seconds DOUBLE, rate DOUBLE, "
+    "first_id BIGINT, last_id BIGINT, messages BIGINT, lag BIGINT"
+)
+
+# A piece's batch number has the number of the stream's batch above this many bits.
+_PIECE_BITS = 32
 
 
 def accept_request_stream(
@@ -29,15 +43,59 @@ def accept_request_stream(
     run_stream(requests, warehouse, "accept_requests", accept, pace)
 
 
-def ingest_message_stream(messages: Source, warehouse: Warehouse, pace: Pace = DRAIN, clock: Clock = utc_now) -> None:
+def ingest_message_stream(
+    messages: Source, warehouse: Warehouse, pace: Pace = DRAIN, clock: Clock = utc_now, batch_size: int | None = None
+) -> None:
     """Store messages as they arrive. An undecodable one becomes a dead letter and holds nothing up."""
-    run_stream(messages, warehouse, "ingest_messages", lambda rows, batch: flush(rows, warehouse, clock(), batch), pace)
+
+    def store(rows: DataFrame, batch: BatchId) -> None:
+        flush_in_pieces(rows, warehouse, batch, batch_size, clock)
+
+    run_stream(messages, warehouse, "ingest_messages", store, pace)
 
 
-def flush(messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: BatchId) -> None:
-    """Store one batch of messages, and record the rows written, the duration and the rate."""
-    started = time.monotonic()
+def flush_in_pieces(
+    messages: DataFrame, warehouse: Warehouse, batch: BatchId, batch_size: int | None, clock: Clock
+) -> None:
+    """Store a stream's batch in order of `message_id`, `batch_size` messages at a time, however large its files.
+
+    Without a size it is one flush. A batch that was interrupted is finished with the size that it began with.
+    """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("batch_size must be at least 1.")
+    spark, pin = warehouse.spark, f"{warehouse.checkpoint('batch_sizes')}/{batch.writer}-{batch.number}"
+    if not warehouse.files.publish_text(pin, json.dumps(batch_size)):
+        batch_size = json.loads(warehouse.files.read_text(pin))
+    if batch_size is None:
+        return flush(messages, warehouse, batch, clock)
+
+    # From a sorted copy, each flush reads only its own stretch.
+    folder, numbered = new_folder(spark), in_order(messages, [], ["message_id"]).numbered("place").rows
+    numbered.write.parquet(folder)
+    waiting = spark.read.schema(numbered.schema).parquet(folder)
+    pieces = waiting.groupBy(F.expr(f"(place - 1) DIV {batch_size}").alias("piece")).agg(
+        F.min("message_id").alias("first_id"),
+        F.max("message_id").alias("last_id"),
+        F.count("*").alias("messages"),
+        (waiting.count() - F.max("place")).alias("lag"),
+    )
+    for piece, extent in pieces.orderBy("piece").select("piece", F.struct(*pieces.columns[1:])).toLocalIterator():
+        stretch = waiting.where(F.col("place").between(piece * batch_size + 1, (piece + 1) * batch_size))
+        number = BatchId(f"{batch.writer}-pieces", batch.number << _PIECE_BITS | piece)
+        flush(stretch, warehouse, number, clock, extent.asDict())
+    FileSystem(spark, folder).delete_folder(folder)
+
+
+def flush(messages: DataFrame, warehouse: Warehouse, batch: BatchId, clock: Clock, extent: dict | None = None) -> None:
+    """Store messages in one step, and then record the rows written, the duration and the rate."""
+    path = f"{_flush_folder(warehouse)}/{batch.writer}-{batch.number}.json"
+    if warehouse.files.exists(path):
+        return
+    started, as_of = time.monotonic(), clock()
+    is_resumed = any(table.snapshot().has_batch(batch) for table in (warehouse.dead_letters, warehouse.events))
     stored = store_messages(messages, warehouse, as_of, batch)
+    if is_resumed:
+        stored = StoredMessages(*inspect_messages(messages).agg(F.count_if(F.isnull("flaw")), F.count("flaw")).first())
     seconds = time.monotonic() - started
     record = {
         "batch_no": batch.number,
@@ -45,9 +103,9 @@ def flush(messages: DataFrame, warehouse: Warehouse, as_of: datetime, batch: Bat
         **stored._asdict(),
         "seconds": seconds,
         "rate": stored.inserted / seconds if seconds else 0.0,
+        **(extent or {}),
     }
     # One line of JSON is not worth a Spark job of its own.
-    path = f"{_flush_folder(warehouse)}/{batch.writer}-{batch.number}.json"
     warehouse.files.publish_text(path, json.dumps(record))
 
 
@@ -57,5 +115,13 @@ def flush_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(FLUSHES).json(_flush_folder(warehouse))
 
 
+def flush_ledger(warehouse: Warehouse) -> DataFrame:
+    """The flushes of bounded size in the order of the log, each with what it took and the `lag` that it left."""
+    numbered = in_order(flush_history(warehouse).where("messages IS NOT NULL"), [], ["first_id"]).numbered("flush_no")
+    return numbered.rows.selectExpr(
+        "int(flush_no) AS flush_no", "first_id", "last_id", "messages", "inserted AS stored", "quarantined", "lag"
+    )
+
+
 def _flush_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.path}/flushes"

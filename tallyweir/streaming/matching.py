@@ -1,61 +1,50 @@
-"""Streams that relate each event to earlier ones: its copies, its session, or its checkout."""
+"""Streams that relate each event to earlier ones: its copies, its session, or its checkout.
+
+A batch only appends what it has learnt. Read sessions and outcomes through the functions of those names,
+which combine the appends and also work while a stream runs.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
-from tallyweir.functions.times import micros, micros_between
+from tallyweir.functions.times import floor_time, micros, micros_between
 from tallyweir.operators.duplicates import NATURAL_KEY, deduplicate_events
 from tallyweir.operators.journeys import CHECKOUT, PAYMENT
 from tallyweir.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from tallyweir.operators.skew import in_order
 from tallyweir.session import cached
 from tallyweir.sources.commits import BatchId
-from tallyweir.sources.merging import not_yet_stored, rows_per_partition, upsert
-from tallyweir.sources.table import Layout
-from tallyweir.sources.warehouse import Warehouse, by_event_day, by_week
+from tallyweir.sources.merging import add_summaries, not_yet_stored, stored_near
+from tallyweir.sources.warehouse import Warehouse, by_day, by_week
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
 PAYMENT_DEADLINE = timedelta(minutes=30)
 
-UNIQUE_EVENTS = by_event_day("unique_events", schemas.EVENTS)
-
-# A session of up to a day is filed under the week of its start, so the sessions near an event are
-# found without reading the rest. The rare longer ones share one partition that every batch reads.
-LONG_SESSIONS = "long"
-SESSIONS = Layout(
-    "sessions",
-    "actor_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, week STRING",
-    partition_by="week",
-    partition_value=(
-        f"IF(ended_at > started_at + INTERVAL 1 DAY, '{LONG_SESSIONS}', string(trunc(to_date(started_at), 'week')))"
-    ),
-    sort_by=("actor_id", "started_at"),
-)
+UNIQUE_EVENTS = by_day("unique_events", schemas.EVENTS, "timestamp")
+SESSIONS = by_week("sessions", "actor_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT", "started_at")
 
 # Checkouts and payments as they were seen; a payment has no `checkout_id`.
 PURCHASE_STEPS = by_week("purchase_steps", "actor_id STRING, timestamp TIMESTAMP, checkout_id BIGINT", "timestamp")
 CHECKOUT_OUTCOMES = by_week(
-    "checkout_outcomes",
-    "checkout_id BIGINT, actor_id STRING, started_at TIMESTAMP, paid_at TIMESTAMP, abandoned BOOLEAN",
-    "started_at",
+    "checkout_outcomes", "checkout_id BIGINT, actor_id STRING, started_at TIMESTAMP, paid_at TIMESTAMP", "started_at"
 )
 
 
 def keep_first_copies(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Store the first row of each actor, type and time, however much later its copies come.
 
-    Copies share their event day, so a batch is checked only against the days that it touches.
+    Copies share their time, so a batch is checked only against the stretch of each day that it touches.
     """
     table = warehouse.table(UNIQUE_EVENTS)
 
     def add(rows: DataFrame, batch: BatchId) -> None:
         with cached(deduplicate_events(rows.select(*schemas.EVENT_COLUMNS))) as firsts:
-            table.append(not_yet_stored(table, firsts, NATURAL_KEY), batch)
+            table.append(not_yet_stored(table, firsts, NATURAL_KEY, "timestamp"), batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
     return table.read().drop("day")
@@ -64,59 +53,63 @@ def keep_first_copies(events: Source, warehouse: Warehouse, pace: Pace = DRAIN)
 def keep_sessions(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep every actor's sessions current. A late event extends a session, or joins two into one."""
     table = warehouse.table(SESSIONS)
-    nearby = _weeks(F.col("started_at") - (timedelta(days=1) + SESSION_GAP), F.col("ended_at") + SESSION_GAP)
-
-    def merge(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return merge_spans(stored.drop("week").unionByName(spans), SESSION_GAP)
 
     def add(rows: DataFrame, batch: BatchId) -> None:
-        spans = activity_spans(rows, SESSION_GAP)
-        upsert(table, spans, merge, batch=batch, reach=F.array_append(nearby, LONG_SESSIONS))
+        add_summaries(table, _combine_sessions(activity_spans(rows, SESSION_GAP)), _combine_sessions, batch)
 
     run_stream(events, warehouse, table.layout.name, add, pace)
-    return table.read().drop("week")
+    return sessions(warehouse)
+
+
+def sessions(warehouse: Warehouse) -> DataFrame:
+    """The current sessions."""
+    return _combine_sessions(warehouse.table(SESSIONS).read())
 
 
 def keep_checkout_outcomes(events: Source, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Match each checkout with its actor's first payment in the next 30 minutes, whichever arrives first.
 
-    A batch works out anew the weeks that it can affect, which corrects a checkout that looked abandoned.
+    A batch is matched only against the steps of its own actors in the neighbouring half hours. A payment that
+    it finds for an earlier checkout corrects that one's outcome.
     """
     steps, outcomes = warehouse.table(PURCHASE_STEPS), warehouse.table(CHECKOUT_OUTCOMES)
-    time = F.col("timestamp")
-    affected = _weeks(time - PAYMENT_DEADLINE, time)
-    # A week's last checkouts may be paid in the next week.
-    needed = _weeks(time - PAYMENT_DEADLINE, time + timedelta(weeks=1))
+    slot = floor_time("timestamp", PAYMENT_DEADLINE)
+    slots_in_reach = F.explode(F.array(slot - PAYMENT_DEADLINE, slot, slot + PAYMENT_DEADLINE)).alias("slot")
 
     def add(rows: DataFrame, batch: BatchId) -> None:
         checkout_id = F.when(F.col("event_type") == CHECKOUT, F.col("id")).alias("checkout_id")
         relevant = rows.where(F.col("event_type").isin(CHECKOUT, PAYMENT)).select("actor_id", "timestamp", checkout_id)
         with cached(relevant.distinct()) as new_steps:
             steps.append(new_steps, batch)
-            weeks = list(rows_per_partition(steps, new_steps, affected))
-            known = steps.read(rows_per_partition(steps, new_steps, needed))
-        if weeks:
-            outcomes.replace(_match_payments(known).where(F.col("week").cast("string").isin(weeks)), weeks)
+            nearby = stored_near(steps, new_steps, "timestamp", PAYMENT_DEADLINE).withColumn("slot", slot)
+            nearby = nearby.join(new_steps.select("actor_id", slots_in_reach), ["actor_id", "slot"], "left_semi")
+            add_summaries(outcomes, _match_payments(nearby), _combine_outcomes, batch)
 
     run_stream(events, warehouse, outcomes.layout.name, add, pace)
-    return outcomes.read().drop("week")
+    return checkout_outcomes(warehouse)
+
+
+def checkout_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The current outcome of every checkout."""
+    return _combine_outcomes(warehouse.table(CHECKOUT_OUTCOMES).read()).withColumn("abandoned", F.isnull("paid_at"))
+
+
+def _combine_sessions(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, SESSION_GAP).drop("session_no")
+
+
+def _combine_outcomes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("checkout_id", "actor_id", "started_at").agg(F.min("paid_at").alias("paid_at"))
 
 
 def _match_payments(steps: DataFrame) -> DataFrame:
     """Walk each actor's steps backwards in time, carrying the nearest payment along; no pairs are formed."""
     is_payment = F.col("checkout_id").isNull()
     order = [F.desc("timestamp"), F.asc_nulls_first("checkout_id")]
-    backwards = in_order(steps, ["actor_id"], order, distinct=True, sized_by=steps)
+    backwards = in_order(steps, ["actor_id"], order, distinct=True)
     in_time = micros_between("timestamp", "next_payment") <= micros(PAYMENT_DEADLINE)
     return (
         backwards.with_running_min("next_payment", F.when(is_payment, F.col("timestamp")))
         .rows.where(~is_payment)
         .withColumns({"started_at": F.col("timestamp"), "paid_at": F.when(in_time, F.col("next_payment"))})
-        .withColumn("abandoned", F.col("paid_at").isNull())
     )
-
-
-def _weeks(start: Column, end: Column) -> Column:
-    """The names of the week partitions from one instant to a later one."""
-    mondays = (F.trunc(F.to_date(moment), "week") for moment in (start, end))
-    return F.sequence(*mondays, F.expr("INTERVAL 7 DAY")).cast("array<string>")

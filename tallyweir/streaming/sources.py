@@ -51,7 +51,7 @@ def replay_input(warehouse: Warehouse, folder: str, table: str, batches: int) ->
 
     rows, batch_bytes = read_input(spark, folder, table), size.bytes / batches
     files_per_batch = max(1, min(cores(spark), math.ceil(batch_bytes / REPLAY_FILE_BYTES)))
-    pieces = warehouse.table(Layout(f"replayed_{table}", schemas.INPUT_TABLES[table]))
+    pieces = warehouse.table(Layout(f"replayed_{table}", schemas.INPUT_TABLES[table], fixed_files=True))
     pieces.append(rows.repartitionByRange(batches * files_per_batch, ARRIVAL_ORDER[table]), BatchId("replay"))
     (copy,) = pieces.folders() or [f"{pieces.path}/empty"]
     pieces.files.make_folder(copy)

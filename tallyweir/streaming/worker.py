@@ -24,7 +24,7 @@ from tallyweir.session import broadcast_if_small, materialize, run_together
 from tallyweir.sources.commits import BatchId
 from tallyweir.sources.merging import not_yet_stored
 from tallyweir.sources.warehouse import Warehouse
-from tallyweir.streaming.ingest import flush
+from tallyweir.streaming.ingest import flush_in_pieces
 from tallyweir.streaming.runner import DRAIN, Pace, Source, run_stream
 
 RECOUNTED_AT = "recounted_at"
@@ -32,12 +32,13 @@ RECOUNTED_AT = "recounted_at"
 
 @dataclass(frozen=True)
 class WorkerSettings:
-    """The worker's consumer group, its intervals and its clock."""
+    """The worker's consumer group, its intervals, its clock, and the most messages that one flush may take."""
 
     recovery: RecoveryRules = field(default_factory=RecoveryRules)
     pace: Pace = DRAIN
     recount_interval: timedelta = RECOUNT_INTERVAL
     clock: Clock = utc_now
+    batch_size: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def run_worker(
         unserved = _unserved(handover, settings.recovery.group)
 
     def store_and_count(rows: DataFrame, batch: BatchId) -> None:
-        flush(unserved(rows) if unserved else rows, warehouse, settings.clock(), batch)
+        flush_in_pieces(unserved(rows) if unserved else rows, warehouse, batch, settings.batch_size, settings.clock)
         _update_rollup(warehouse, settings)
 
     run_stream(messages, warehouse, f"worker_{settings.recovery.group}", store_and_count, settings.pace)
@@ -88,7 +89,7 @@ def _settle_pending(handover: Handover, warehouse: Warehouse, rules: RecoveryRul
     claimed = decoded_events(inspected, handover.at)
     run_together(
         warehouse.spark,
-        lambda: warehouse.events.append(not_yet_stored(warehouse.events, claimed, ["message_id"])),
+        lambda: warehouse.events.append(not_yet_stored(warehouse.events, claimed, ["message_id"], "timestamp")),
         lambda: add_dead_letters(as_dead_letters(inspected, "flaw", handover.at), warehouse),
     )
 

@@ -60,7 +60,7 @@ def awkward_tables(seed=7):
     """The rows of every input table."""
     chance = random.Random(seed)
     messages = _messages(chance)
-    return {
+    tables = {
         "events_raw": _events(chance),
         "daily_rollup": _rollup(chance),
         "bulk_requests": _requests(chance),
@@ -77,6 +77,7 @@ def awkward_tables(seed=7):
         "replayed_letters": [(3, None), (3, None), (3, NOW), (4, NOW), (999, NOW)],
         "service_logs": _logs(chance),
     }
+    return tables | {"trial_events": tables["events_raw"], "platform_logs": tables["service_logs"]}
 
 
 def _attributes(chance):

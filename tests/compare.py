@@ -5,6 +5,7 @@ import importlib.util
 import json
 import math
 from datetime import datetime
+from fractions import Fraction
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ UNSTATED_COLUMNS = {
     "ingest_requests_to_table": ["id"],
     "append_events": ["id"],
     "compact_event_table": ["files_before", "files_after"],
+    "run_warehouse_upkeep": ["files_before", "files_after", "bytes_before", "bytes_after"],
     "stream_accept_requests": ["timestamp"],
     "stream_ingest_messages": ["ingested_at"],
     "stream_rollup": ["updated_at"],
@@ -59,6 +61,12 @@ def assert_same(actual, expected, unstated=(), as_json=()):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def exact_json(text):
+    """A form of JSON text that is equal for equal values. Numbers are compared with all their digits."""
+    value = json.loads(text, parse_int=Fraction, parse_float=Fraction)
+    return json.dumps(value, sort_keys=True, default=lambda number: {"number": str(number)})
+
+
 def _columns(table):
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
@@ -67,7 +75,7 @@ def _sorted_rows(table, as_json):
     def plain(name, value):
         if isinstance(value, datetime):
             return value.replace(tzinfo=None)
-        return json.dumps(json.loads(value, parse_int=float), sort_keys=True) if name in as_json else value
+        return exact_json(value) if name in as_json else value
 
     rows = [tuple(plain(*cell) for cell in row.items()) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])

@@ -31,7 +31,7 @@ def test_each_item_goes_to_the_tightest_bin(capacity):
 def test_the_encoder_gives_the_tokenizers_ids(file):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
     pieces = [*" \n\t\x0b\x1c\x85\xa0\u2003\0'sA1.!", "e", "\u0301", "ΟΔΟΣ", "İ", "😀", "中"]
-    pieces += ["<|endoftext|>", " \n ", "word"]
+    pieces += ["<|endoftext|>", " \n ", "word", ",", "ß", "É", "J\u030c", " Word. "]
     draw = random.Random(0)
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(1500))]
     encoded = [one.tolist() for _, ids in Encoder(tokenizer.to_str()).encode(pa.array(texts)) for one in ids.split()]

@@ -66,9 +66,10 @@ def test_a_time_bound_prunes_day_partitions(spark, warehouse, explain):
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-03-31", plan)
 
 
-def test_validation_parses_each_body_once_inside_the_jvm(spark, data_root, explain):
+def test_validation_builds_one_tree_per_body_and_copies_attributes_once(spark, data_root, explain):
     plan = explain(accepted_events(judge_requests(read_input(spark, str(data_root / "sf0.001"), "bulk_requests"))))
     assert (plan.count("parseJson"), nodes(plan, "Exchange"), "Python" in plan) == (1, 0, False)
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", ["filter_by_attribute", "decode_messages", "plan_history", "attribute_schema_drift"])

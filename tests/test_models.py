@@ -7,15 +7,17 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tallyweir import read_input
+from tallyweir import Warehouse, read_input
+from tallyweir.models import segments
 from tallyweir.models.churn import predict_churn
 from tallyweir.models.conversion import conversion_probability
 from tallyweir.models.forecast import forecast_daily_volume, forecast_errors
 from tallyweir.models.outliers import detect_unusual_actors
 from tallyweir.models.segments import segment_actors
 from tallyweir.models.templates import mine_log_templates
+from tallyweir.plans import estimates
 from tests.awkward import awkward_tables
-from tests.rows import DAY, HOUR, MINUTE, NOW, SECOND, event, frame, tuples
+from tests.rows import DAY, HOUR, MINUTE, NOW, SECOND, event, frame, tuples, write_tables
 
 FIRST_DAY = date(2024, 12, 23)
 CUTOFF = date(2025, 3, 17)
@@ -45,11 +47,11 @@ def test_conversion_probabilities_satisfy_their_equations(spark):
     assert solved["beat"][1] == 0
 
 
-@pytest.mark.parametrize("max_core_types", [1_000, 2, 0])
-def test_the_known_solution_is_found_with_a_core_of_any_size(spark, max_core_types):
+@pytest.mark.parametrize("types_per_task", [1_000, 2, 0])
+def test_the_known_solution_is_found_with_tasks_of_any_size(spark, types_per_task):
     sessions = [["a", "a", "b", "paid"], ["b"], ["a", "dead", "dead"], ["paid", "c"], *[["c"]] * 98, ["c", "b", "c"]]
     rows = [event(10 * n + m, NOW + n * DAY, name) for n, names in enumerate(sessions) for m, name in enumerate(names)]
-    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", max_core_types).drop("events"))
+    solved = tuples(conversion_probability(frame(spark, "events_raw", rows), "paid", types_per_task).drop("events"))
     from_b = 101 / 302
     expected = {"a": from_b / 2, "b": from_b, "c": from_b / 101, "dead": 0, "paid": 1}
     assert dict(solved) == pytest.approx(expected, abs=1e-11)
@@ -58,10 +60,29 @@ def test_the_known_solution_is_found_with_a_core_of_any_size(spark, max_core_typ
 def test_an_almost_endless_loop_does_not_hold_up_the_rare_types(spark):
     names = ["rare", *["ping", "pong"] * 5_000, "other", "paid"]
     events = frame(spark, "events_raw", [event(n, NOW + n * SECOND, name) for n, name in enumerate(names)])
-    solved = conversion_probability(events, "paid", max_core_types=2).collect()
+    solved = conversion_probability(events, "paid", types_per_task=2).collect()
     assert [row.probability for row in solved] == pytest.approx([1] * 5, abs=1e-9)
 
 
+def test_a_long_loop_among_rare_types_is_solved_alike_by_joins_and_in_a_task(spark):
+    names = [f"step_{n}" for n in range(30)] * 3
+    rows = [event(n, NOW + n * SECOND, name) for n, name in enumerate([*names, "paid"])]
+    events = frame(spark, "events_raw", [*rows, event(-1, NOW - DAY, "step_29")])
+    for types_per_task in (3, 1_000):
+        solved = dict(tuples(conversion_probability(events, "paid", types_per_task), "event_type", "probability"))
+        assert solved == pytest.approx(dict.fromkeys(names, 0.5) | {"paid": 1}, abs=1e-12)
+
+
+def test_baseline_actual_and_stored_errors_on_data_with_a_spike(spark, tmp_path):
+    volumes = [10] * 6 + [0] + [10] * 5 + [310, 0] + [12, 10, 10, 10, 10, 7, 0]
+    rows = [event(0, datetime(2024, 12, 23) + day * DAY) for day, volume in enumerate(volumes) for _ in range(volume)]
+    tables, warehouse = write_tables(tmp_path / "in", events_raw=rows), Warehouse(spark, tmp_path / "out")
+    forecasts = tuples(estimates.forecast_daily_volume(spark, tables, warehouse.path, training_weeks=2))
+    assert [row[3:] for row in forecasts] == [(actual, 30.0) for actual in volumes[14:]]
+    missed = sum(abs(row[2] - actual) for row, actual in zip(forecasts, volumes[14:], strict=True))
+    assert tuples(warehouse.table(estimates.FORECAST_ERRORS).read()) == [(59, pytest.approx(missed), 151.0)]
+
+
 def test_the_forecast_beats_the_mean_without_seeing_the_future(events):
     forecasts = forecast_daily_volume(events, FIRST_DAY, 13)
     errors = forecast_errors(forecasts).first()
@@ -97,6 +118,14 @@ def test_churn_risk_ranks_well_without_seeing_the_future(events):
     assert [row[3] for row in blind] == pytest.approx(risk, abs=1e-6)
 
 
+def test_churn_is_learnt_from_a_handful_of_examples(spark):
+    # Here it is the recently seen who leave, which a fixed rule on silence would get wrong.
+    days = {"left": [-15], "stayed": [-20, -6], "recent": [-1]}
+    rows = [event(0, datetime(2025, 3, 17) + day * DAY, actor_id=actor) for actor in days for day in days[actor]]
+    risk = dict(tuples(predict_churn(frame(spark, "events_raw", rows), CUTOFF), "actor_id", "risk"))
+    assert risk["recent"] > 0.5 > risk["stayed"]
+
+
 def test_churn_outcomes_at_the_boundaries(spark):
     cutoff = datetime(2025, 3, 17)
     times = {
@@ -136,6 +165,20 @@ def test_segments_are_used_as_far_as_profiles_differ(spark, different_profiles):
     assert max(distance for _, distance in found) < 1e-9
 
 
+def test_segments_keep_their_laws_with_more_types_than_dimensions(spark, monkeypatch):
+    chance = random.Random(2)
+    rows = [event(0, NOW, chance.choice("abcd" + "abcd"[n % 4] * 3), str(n)) for n in range(40) for _ in range(20)]
+    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 2)
+    found = segment_actors(frame(spark, "events_raw", rows), segments=4).actors.toPandas().set_index("actor_id")
+    uses = Counter((row[2], row[1]) for row in rows)
+    profiles = np.array([[uses[actor, name] / 20 for name in "abcd"] for actor in found.index])
+    centres = np.array([profiles[found["segment"] == segment].mean(axis=0) for segment in (1, 2, 3, 4)])
+    assert found["distance"].to_numpy() == pytest.approx(np.linalg.norm(profiles[:, None] - centres, axis=2).min(1))
+    monkeypatch.setattr(segments, "MAX_REFINEMENTS", 1)
+    with pytest.raises(RuntimeError, match="nearer to another centre"):
+        segment_actors(frame(spark, "events_raw", rows), segments=4)
+
+
 def test_planted_bots_and_broken_clients_come_first(spark):
     chance = random.Random(8)
 

@@ -29,6 +29,11 @@ def exported(folder):
     return [json.loads(line) for path in Path(folder).rglob("part-*.json") for line in path.read_text().splitlines()]
 
 
+def exported_summary(folder):
+    joined = "".join(path.read_text() for path in sorted(Path(folder).rglob("part-*.txt")))
+    return [json.loads(line) for line in joined.splitlines()]
+
+
 @pytest.mark.parametrize(
     "refused",
     [
@@ -91,7 +96,7 @@ def test_exported_pages_hold_every_row_as_text(spark, tmp_path):
 def test_the_summary_is_also_one_nested_record(spark, tmp_path):
     rows = [(TODAY, "view", "web", 5, NOW), (TODAY, "buy", "app", 7, NOW), (TODAY, "view", "app", 4, NOW)]
     report_plans.events_summary(spark, write_tables(tmp_path / "in", daily_rollup=rows), tmp_path / "out", top_n=1)
-    assert exported(tmp_path / "out") == [
+    assert exported_summary(tmp_path / "out") == [
         {
             "total_events": 16,
             "unique_event_types": 2,
@@ -102,9 +107,12 @@ def test_the_summary_is_also_one_nested_record(spark, tmp_path):
     ]
 
 
-def test_sources_that_overflow_the_summary_record_continue_in_another(rollup):
-    records = reports.nested_summary(reports.events_summary(rollup), sources_per_record=2)
-    assert tuples(records.selectExpr("continuation", "size(top_sources)")) == [(None, 2), (1, 1)]
+def test_the_summary_stays_one_record_when_many_tasks_write_it(spark, tmp_path, tiny_tasks):
+    rows = [(TODAY, "view", f'"{n}"\n', n, NOW) for n in range(60)]
+    report_plans.events_summary(spark, write_tables(tmp_path / "in", daily_rollup=rows), tmp_path / "out")
+    (record,) = exported_summary(tmp_path / "out")
+    assert len(list((tmp_path / "out").rglob("part-*.txt"))) > 1 and record["unique_sources"] == 60
+    assert record["top_sources"] == [{"source": source, "total": total} for _, _, source, total, _ in rows[::-1]]
 
 
 def test_a_raw_window_is_half_open_and_filtered_exactly(spark):

@@ -10,7 +10,10 @@ from tallyweir.jobs import ingest
 from tallyweir.operators.requests import accepted_events, judge_requests
 from tallyweir.sources.commits import BatchId
 from tallyweir.sources.inputs import read_request_lines
-from tests.rows import ABSENT, HOUR, NOW, frame, request, submitted, tuples
+from tallyweir.streaming.ingest import accept_request_stream
+from tallyweir.streaming.sources import watch_folder
+from tests.compare import exact_json
+from tests.rows import ABSENT, HOUR, NOW, frame, request, submitted, tuples, write_file
 
 GIVEN_ID = "0A1B2C3D-0000-4000-8000-00000000000A"
 
@@ -71,11 +74,48 @@ def test_events_are_normalised(spark):
     assert tuple(stored)[3:] == ("Page View", "ann", "api", datetime(2024, 1, 2, 1, 30), "{}")
 
 
-def test_attributes_keep_whole_numbers_exactly_and_fractions_as_doubles(spark):
-    attributes = f'{{"big": {"9" * 45}, "fine": 0.1234567890123456789012345, "s": "\\u0000é", "n": [null, {{}}]}}'
-    body = json.dumps({"events": [submitted(attributes="@")]}).replace('"@"', attributes)
-    ((stored,),) = tuples(accepted_events(judge_requests(requests_of(spark, body))), "attributes")
-    assert json.loads(stored) == json.loads(attributes)
+def test_attributes_keep_every_digit_in_batches_and_streams(spark, warehouse, tmp_path):
+    numbers = ["9" * 45, "12345678901234567.89", "-0.1234567890123456789012345", "1e400", "1E-400", "0.1", "-0"]
+    sent = [f'{{"n": {number}, "list": [\n{number}, true, null]}}' for number in numbers]
+    sent.append(r'{"text": ":1e5 \\\" ,2e5 \\", "\u0000é": 1e5, "n": 0.30000000000000004441}')
+    body = json.dumps({"events": [submitted(attributes="@")]})
+    rows = [request(n, body.replace('"@"', attributes)) for n, attributes in enumerate(sent)]
+    write_file(tmp_path / "inbox/1.parquet", "bulk_requests", rows)
+    ingest.ingest_requests(frame(spark, "bulk_requests", rows), warehouse, NOW)
+    accept_request_stream(watch_folder(spark, str(tmp_path / "inbox"), "bulk_requests"), warehouse)
+    for table in (warehouse.events, warehouse.messages):
+        stored = [text for _, text in tuples(table.read(), "request_no", "attributes")]
+        assert list(map(exact_json, stored)) == list(map(exact_json, sent))
+
+
+def test_an_epoch_is_cut_and_never_rounded_into_the_next_day(spark):
+    body = json.dumps({"events": [submitted(timestamp="@")]}).replace('"@"', "1743379199.9999999999999999")
+    stored = tuples(accepted_events(judge_requests(requests_of(spark, body))), "timestamp")
+    assert stored == [(datetime(2025, 3, 30, 23, 59, 59, 999_999),)]
+
+
+def test_the_log_follows_arrival_and_receipts_know_its_length(spark, warehouse):
+    rows = [request(n, [submitted()] * 2, received_at=NOW - n // 2 * HOUR) for n in range(30)]
+    arrival = [row[0] for row in sorted(rows, key=lambda row: (row[1], row[0]))]
+    for partitions in (1, 7):
+        ingest.accept_requests(frame(spark, "bulk_requests", rows).repartition(partitions), warehouse, NOW)
+    log = tuples(warehouse.messages.read(), "message_id", "request_no", "event_index")
+    assert [row[1:] for row in log] == [(number, index) for number in arrival * 2 for index in (0, 1)]
+    receipts = tuples(warehouse.table(ingest.RECEIPTS).read(), "stream_len", "request_no")
+    assert receipts == list(zip(range(2, 121, 2), arrival * 2, strict=True))
+
+
+@pytest.mark.parametrize("failing", ["delivered_ids", "load_receipts"])
+def test_a_retry_in_a_later_load_delivers_nothing_even_after_a_failure(spark, warehouse, failing_commit, failing):
+    retried = {"request_id": GIVEN_ID, "events": [submitted()] * 2}
+    other = {"request_id": GIVEN_ID.replace("0A1", "FFF"), "events": [submitted()]}
+    ingest.ingest_load(requests_of(spark, retried, []), warehouse, 1)
+    with failing_commit(failing):
+        ingest.ingest_load(requests_of(spark, other, retried, other), warehouse, 2)
+    ingest.ingest_load(requests_of(spark, other, retried, other), warehouse, 2)
+    receipts = tuples(warehouse.table(ingest.LOAD_RECEIPTS).read().drop("request_id"))
+    assert receipts == [(1, 0, 2, 2), (2, 0, 1, 3), (2, 1, 0, 3), (2, 2, 0, 3)]
+    assert (warehouse.messages.read().count(), warehouse.table(ingest.REFUSED_REQUESTS).count()) == (3, 1)
 
 
 @pytest.mark.parametrize("earlier", ['{"a": [1]}', '[7, [{"attributes": 1}], {"attributes": {"old": 1}}]', '""'])
@@ -117,6 +157,8 @@ def test_ingesting_reports_the_rows_written_under_unique_ids(spark, warehouse):
     assert [ingest.ingest_requests(requests, warehouse, NOW) for _ in range(2)] == [4, 4]
     assert warehouse.events.read().select("id").distinct().count() == 8
     assert sorted(warehouse.events.snapshot().partitions) == ["1970-01-01", "2025-03-31"]
+    refused = tuples(warehouse.table(ingest.REFUSED_REQUESTS).read())
+    assert (refused, warehouse.events.unused_folders()) == ([(1, NOW, 422, "events:empty", '{"events": []}')] * 2, [])
 
 
 def test_only_the_first_accepted_retry_delivers_events(spark, warehouse):

@@ -3,13 +3,17 @@
 import random
 from collections import Counter
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
+from tallyweir import Warehouse
 from tallyweir.jobs import rollup as jobs
 from tallyweir.jobs.upkeep import compact_closed_days
 from tallyweir.operators.rollup import merge_add, merge_replace
+from tallyweir.session import run_together
 from tallyweir.sources.commits import BatchId
+from tallyweir.streaming.aggregates import keep_rollup
 from tests.rows import DAY, HOUR, MICRO, MINUTE, NOW, event, frame, message, tuples
 
 TODAY = NOW.date()
@@ -138,3 +142,58 @@ def test_following_the_event_table_counts_each_append_once(spark, warehouse):
     jobs.catch_up(warehouse, NOW, recount=(date(2025, 3, 30), None))
     assert jobs.catch_up(warehouse, NOW) == 0
     assert counts(warehouse.rollup) == {(0, "view"): 2, (-5, "view"): 3}
+
+
+def load(warehouse, now):
+    dump = frame(warehouse.spark, "stream_messages", [message(1, "2025-03-26T10:00:00Z")])
+    jobs.load_and_recount(dump, warehouse, now, BatchId(str(now)))
+
+
+JOBS = {
+    "build": lambda store, now: jobs.build_rollup(store.events, store.rollup, now),
+    "increment": lambda store, now: jobs.add_new_events(store.events, store.rollup, now),
+    "recount": lambda store, now: jobs.recount_recent(store.events, store.rollup, now),
+    "backfill": lambda store, now: jobs.backfill(store.events, store.rollup, TODAY - 6 * DAY, TODAY - 4 * DAY, now),
+    "reconcile": lambda store, now: jobs.reconcile_late_events(store.events, store.rollup, CURSOR, now),
+    "load": load,
+    "worker": jobs.catch_up,
+}
+
+
+@pytest.mark.parametrize("first", JOBS)
+def test_jobs_in_any_order_count_each_event_once(spark, tmp_path, first):
+    def run_before(second):
+        warehouse = Warehouse(spark, tmp_path / second)
+        for now, job in ((NOW, first), (NOW + HOUR, second)):
+            # Some rows claim to have come long ago, and some after the job's own time.
+            arrivals = (CURSOR, now, now + MINUTE)
+            rows = [event(0, NOW - days * DAY, ingested_at=at) for days in (0, 5, 9) for at in arrivals]
+            warehouse.events.append(frame(spark, "events_raw", rows))
+            JOBS[job](warehouse, now)
+        JOBS["increment"](warehouse, NOW + 2 * HOUR)
+        loaded = [first, second].count("load")
+        assert counts(warehouse.rollup) == {(0, "view"): 6, (-5, "view"): 6 + loaded, (-9, "view"): 6}, second
+
+    run_together(spark, *(partial(run_before, second) for second in JOBS))
+
+
+def test_an_increment_skips_what_a_build_or_recount_of_a_dataframe_has_counted(spark, warehouse):
+    rows = [event(0, NOW - days * DAY, ingested_at=NOW + hours * HOUR) for hours in (1, 2) for days in (0, 5)]
+    jobs.build_rollup(frame(spark, "events_raw", rows[:2]), warehouse.rollup, NOW)
+    jobs.recount_recent(frame(spark, "events_raw", rows), warehouse.rollup, NOW)
+    assert jobs.add_new_events(frame(spark, "events_raw", rows), warehouse.rollup, NOW + DAY) == 1
+    assert counts(warehouse.rollup) == {(0, "view"): 2, (-5, "view"): 2}
+
+
+def test_a_job_that_cannot_know_what_is_counted_refuses(spark, warehouse):
+    events = frame(spark, "events_raw", [event(1)])
+    warehouse.events.append(events)
+    warehouse.rollup.replace(frame(spark, "daily_rollup", STORED))
+    with pytest.raises(ValueError, match="no record of how far"):
+        jobs.add_new_events(events, warehouse.rollup, NOW)
+    jobs.catch_up(warehouse, NOW)
+    with pytest.raises(ValueError, match="Pass that table"):
+        jobs.add_new_events(events, warehouse.rollup, NOW)
+    with pytest.raises(Exception, match="Other jobs keep this rollup"):
+        keep_rollup(warehouse.events, warehouse)
+    assert counts(warehouse.rollup)[0, "view"] == 1

@@ -11,6 +11,7 @@ import pytest
 from tallyweir import Warehouse
 from tallyweir.operators.duplicates import drop_recent_copies
 from tallyweir.plans import streams
+from tallyweir.sources.merging import stored_near
 from tallyweir.streaming import aggregates, ingest, matching, worker
 from tallyweir.streaming.runner import Pace
 from tallyweir.streaming.sources import watch_folder
@@ -127,14 +128,49 @@ def test_the_first_copy_stays_whole_when_another_comes(warehouse, deliver):
     assert tuples(matching.keep_first_copies(stream, warehouse)) == [first]
 
 
-def test_a_late_event_changes_only_its_actors_bucket_and_no_newer_value(warehouse, deliver):
-    rows = [event(n, actor_id=f"actor_{n}", attributes={"plan": "team"}) for n in range(5)]
-    aggregates.keep_actor_profiles(deliver("events_raw", *rows), warehouse, buckets=1_000)
-    before = set(warehouse.table(aggregates.ACTOR_PROFILES).folders())
-    late = event(9, NOW - DAY, "old", "actor_0", attributes={"plan": "free"})
-    profiles = aggregates.keep_actor_profiles(deliver("events_raw", late), warehouse, buckets=7)
-    assert tuples(profiles)[0] == ("actor_0", 2, NOW - DAY, NOW, "view", "web", "team")
-    assert len(before.intersection(warehouse.table(aggregates.ACTOR_PROFILES).folders())) == 4
+def test_a_late_event_overwrites_no_newer_value(warehouse, deliver):
+    aggregates.keep_actor_profiles(deliver("events_raw", event(1, attributes={"plan": "team"})), warehouse)
+    late = event(9, NOW - DAY, "old", attributes={"plan": "free"})
+    profiles = aggregates.keep_actor_profiles(deliver("events_raw", late), warehouse)
+    assert tuples(profiles) == [("ann", 2, NOW - DAY, NOW, "view", "web", "team")]
+
+
+@pytest.mark.parametrize(
+    ("keep", "layout", "rows_written"),
+    [
+        (aggregates.keep_actor_profiles, aggregates.ACTOR_PROFILES, 1),
+        (aggregates.keep_trailing_24h, aggregates.TRAILING_24H, 4),
+        (matching.keep_sessions, matching.SESSIONS, 1),
+        (matching.keep_checkout_outcomes, matching.CHECKOUT_OUTCOMES, 1),
+    ],
+)
+def test_a_small_batch_writes_little_however_much_is_stored(warehouse, deliver, keep, layout, rows_written):
+    stored = (event(n, NOW + n // 500 * 2 * HOUR, "checkout_started", str(n % 500), str(n)) for n in range(2_000))
+    keep(deliver("events_raw", *stored), warehouse)
+    table = warehouse.table(layout)
+    folders, rows = set(table.folders()), table.count()
+    keep(deliver("events_raw", event(-1, NOW + MINUTE, "invoice_paid", "7")), warehouse)
+    assert folders < set(table.folders()) and table.count() == rows + rows_written
+
+
+def test_a_batch_reads_only_the_stored_rows_of_its_own_times(spark, warehouse):
+    table = warehouse.table(matching.UNIQUE_EVENTS)
+    table.append(frame(spark, "events_raw", [event(n, NOW - n * MINUTE) for n in range(4_000)]))
+    batch = frame(spark, "events_raw", [event(0, NOW - n * MINUTE) for n in (5, 7, 900)])
+    near = stored_near(table, batch, "timestamp")
+    assert tuples(near, "id") == [(5,), (6,), (7,), (900,)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(timestamp" in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flushes_are_bounded_within_one_file_and_resume_with_their_size(warehouse, deliver, failing_commit):
+    stream = deliver("stream_messages", *(message(n, *["no time"] * (n == 40)) for n in range(70, 0, -10)))
+    with failing_commit("events", after=1):
+        ingest.ingest_message_stream(stream, warehouse, batch_size=3)
+    assert tuples(warehouse.events.read(), "message_id") == [(10,), (20,), (30,)]
+    ingest.ingest_message_stream(stream, warehouse, batch_size=100)
+    ledger = [(1, 10, 30, 3, 3, 0, 4), (2, 40, 60, 3, 2, 1, 1), (3, 70, 70, 1, 1, 0, 0)]
+    assert tuples(ingest.flush_ledger(warehouse)) == ledger
+    assert (warehouse.events.count(), warehouse.dead_letters.count()) == (6, 1)
 
 
 def test_retries_can_be_kept_out_of_the_rollup(warehouse, deliver):

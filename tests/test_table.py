@@ -9,7 +9,9 @@ import pytest
 
 from tallyweir import Warehouse
 from tallyweir.session import run_together
+from tallyweir.sources import merging
 from tallyweir.sources.commits import SNAPSHOT_INTERVAL, BatchId, CommitLog, ConcurrentChangeError
+from tallyweir.sources.table import Layout
 from tallyweir.sources.warehouse import read_days, scan_events
 from tests.rows import DAY, HOUR, NOW, event, frame, tuples
 
@@ -107,6 +109,31 @@ def test_followers_see_appends_but_no_rewrites(warehouse, events):
     assert ids(table.read_appended([2, 3, 4])) == [2, 3]
 
 
+def test_followers_see_no_dropped_day(spark, warehouse, events):
+    warehouse.events.append(events(event(1), event(2, NOW - DAY)))
+    warehouse.events.drop([YESTERDAY])
+    warehouse.events.append(events(event(3, NOW - DAY)))
+    assert ids(Warehouse(spark, warehouse.path).events.read_appended([1, 2, 3])) == [1, 3]
+
+
+def test_serial_ids_stay_small_and_unique_when_a_task_outgrows_its_range(warehouse, events, monkeypatch):
+    monkeypatch.setattr("tallyweir.sources.table.SERIALS_PER_TASK", 4)
+    table = warehouse.table(Layout("numbered", "id BIGINT", serial="id"))
+    for rows in (3, 30):
+        table.append(events(*map(event, range(rows))).drop("id").repartition(3))
+    assert len(set(ids(table.read()))) == table.count() == 33 and table.snapshot().last_serial < 200
+    assert table.unused_folders() == []
+
+
+def test_summaries_are_combined_by_generation(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merging, "WRITES_PER_GENERATION", 2)
+    table, folders = warehouse.table(Layout("sums", "id BIGINT")), []
+    for batch in (BatchId("a", number) for number in range(5)):
+        merging.add_summaries(table, spark.range(7, 8), lambda rows: rows.selectExpr("sum(id) AS id"), batch)
+        folders.append(len(table.folders()))
+    assert (folders, ids(table.read())) == ([1, 1, 2, 1, 2], [7, 28])
+
+
 def test_only_folders_of_this_run_are_deleted(spark, warehouse, events):
     warehouse.events.append(events(event(1)))
     (earlier_folder,) = warehouse.events.folders()

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tallyweir import Warehouse
 from tallyweir.jobs import partitions, upkeep
+from tallyweir.sources.warehouse import by_week
 from tests.rows import DAY, NOW, event, frame, message, tuples
 
 TODAY = NOW.date()
@@ -44,6 +46,36 @@ def test_trimming_keeps_recent_messages_under_their_ids(spark, warehouse):
     assert tuples(warehouse.messages.read(), "message_id") == [(1,)]
 
 
+def test_trimming_to_a_length_survives_a_failure_and_can_be_repeated(spark, warehouse, failing_commit):
+    log = warehouse.messages
+    log.append(frame(spark, "stream_messages", [message(n) for n in (50, 7, 900, -3)]))
+    with failing_commit("messages"):
+        upkeep.trim_to_length(log, 2)
+    assert [upkeep.trim_to_length(log, 2) for _ in range(2)] == [2, 0]
+    assert tuples(log.read(), "message_id") == [(50,), (900,)]
+
+
+def test_upkeep_covers_every_table_and_deletes_nothing_of_other_runs(spark, warehouse):
+    rows = frame(spark, "events_raw", [event(n, NOW - n * DAY) for n in (1, 100)])
+    for _ in range(2):
+        warehouse.events.append(rows)
+        warehouse.table(by_week("weekly", "id BIGINT, timestamp TIMESTAMP", "timestamp")).append(rows)
+        warehouse.messages.append(frame(spark, "stream_messages", [message(1)]))
+    later_run = Warehouse(spark, warehouse.path)
+
+    planned = upkeep.keep_up_warehouse(later_run, {"events": 90}, TODAY, dry_run=True)
+    assert [table.snapshot().version for table in later_run.tables()] == [2, 2, 2]
+    assert upkeep.keep_up_warehouse(later_run, {"events": 90}, TODAY) == planned
+    assert [report[:3] for report in planned] == [
+        ("events", ["2024-12-21"], ["2025-03-30"]),
+        ("messages", [], [""]),
+        ("weekly", [], ["2024-12-16", "2025-03-24"]),
+    ]
+    assert all(Path(folder).exists() for report in planned for folder in report.unused_folders)
+    assert [table.count() for table in later_run.tables()] == [2, 2, 4]
+    assert not any(done.dropped or done.merged for done in upkeep.keep_up_warehouse(later_run, {"events": 90}, TODAY))
+
+
 def test_compaction_merges_closed_days_once_and_changes_no_row(spark, warehouse, failing_commit):
     table = warehouse.events
     for _ in range(3):
