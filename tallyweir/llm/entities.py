@@ -17,6 +17,8 @@ class Form(NamedTuple):
 WORD_START, WORD_END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+_IBAN_COUNTRY = "(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|PL|PT|SE)"
 
 # Where two forms fit at one place, the earlier counts.
 FORMS = (
@@ -28,6 +30,10 @@ FORMS = (
     ),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}"),
     Form("secret", "gh[pousr]_|xox[abp]-|sk_live_|sk-", r"(?=[\w-]{0,40}\d)[\w-]{19,}\p{Alnum}"),
+    Form("iban", "", _IBAN_COUNTRY + r"\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,5}(?: ?\d{1,3})?"),
+    Form("ipv6", r"[23]\p{XDigit}{3}|(?i:f[cde])\p{XDigit}{2}", rf"{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{2,6}}"),
+    Form("ipv6", r"[23]\p{XDigit}{3}", rf"{_HEXTET}{{1,5}}:{_HEXTET}"),
+    Form("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Form("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),
     Form("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Form("ip", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -74,7 +80,12 @@ def any_of(words) -> str:
 
 
 def person_pattern(given_names: list[str]) -> str:
-    """A title or a known given name, any further given names, and a capitalised family name."""
-    given, family = any_of(given_names), r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-    two_capitals = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-    return rf"{two_capitals}{WORD_START}(?:{any_of(TITLES)}\.?|{given}) (?:{given} ){{0,2}}{family}{WORD_END}"
+    """A title or a known given name, any further given names and initials, and a capitalised family name.
+
+    After a title the given name need not be known. Of several titles in a row, the last begins the name.
+    """
+    given, title = any_of(given_names), any_of(TITLES)
+    name = rf"(?!{title}{WORD_END})" + r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
+    two_capitals, initial = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})", r"\p{Lu}\."
+    first, middle = any_of([rf"{title}\.?(?: {name})?", given]), any_of([given, initial])
+    return rf"{two_capitals}{WORD_START}{first} (?:{middle} ){{0,2}}{name}{WORD_END}"

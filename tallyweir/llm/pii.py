@@ -57,7 +57,11 @@ def replace_personal_data(
         .agg(F.sort_array(F.collect_list(written))["entity"].alias("entities"))
     )
     new_text = _interleave(F.col("gaps"), F.col("entities.surrogate"))
-    changed = marked.join(by_row, "row_no").select(F.col("row").withField("text", new_text).alias("row"), "entities")
+    changed = (
+        marked.join(by_row, "row_no", "left")
+        .withColumn("entities", F.coalesce("entities", F.array()))
+        .select(F.col("row").withField("text", new_text).alias("row"), "entities")
+    )
     result = changed.unionByName(rows.where(~is_personal).withColumn("entities", F.array()))
     if report:
         result = result.withColumn("row", F.col("row").withField(report, F.col("entities")))
@@ -68,10 +72,11 @@ def _mark(rows: DataFrame, person: str) -> DataFrame:
     """Split each text into `mentions` and the `gaps` around them.
 
     Once a person is named in a text, each word of the name is a mention wherever it stands in that text.
+    Initials stay, since a single letter is often a word of its own.
     """
     text = F.col("row.text")
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 0), " ")
-    name_words = F.array_except(F.split(people, r"\.? "), F.lit(["", *TITLES]))
+    name_words = F.array_except(F.regexp_extract_all(people, F.lit("[^ .]{2,}"), 0), F.lit(list(TITLES)))
     choices = F.concat_ws("|", F.lit(_STRUCTURED), F.sort_array(name_words, asc=False))
     pattern = F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
     return with_costly_column(rows, "pattern", pattern).select(
@@ -100,7 +105,8 @@ def _parse(mentions: DataFrame) -> DataFrame:
 
 def _value_character() -> Column:
     """A pattern for the characters of a body that belong to the value. All others are layout."""
-    return F.when(F.col("kind").isin(*_NUMBER_KINDS), r"\d").otherwise("(?s).")
+    kind = F.col("kind")
+    return F.when(kind.isin(*_NUMBER_KINDS), r"\d").when(kind == "iban", r"\p{Alnum}").otherwise("(?s).")
 
 
 def _in_layout() -> Column:

@@ -67,18 +67,21 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         .otherwise("")
     )
     growth = F.when(kind.isin("email", "name", "secret"), "ba" * (attempt // _ATTEMPTS_PER_LENGTH)).otherwise("")
+    is_hex = kind.isin("ipv6", "mac") | (kind == "secret") & value.rlike("^[0-9a-f]+$")
     shaped = entities.withColumns(
         {
             "seed": keyed_digest(F.concat_ws(":", kind, F.lit(str(attempt)), value), key),
             "shape": F.concat(growth, F.left(value, F.length(value) - F.length(ending))),
         }
-    ).withColumn("scrambled", _scrambled(F.col("shape"), is_hex=(kind == "secret") & value.rlike("^[0-9a-f]+$")))
+    ).withColumn("scrambled", _scrambled(F.col("shape"), is_hex))
 
     # A card keeps the digit that names its network. An address stays in the range that hosts use.
     card = F.concat(F.left(value, F.lit(1)), F.substr("scrambled", F.lit(3)))
     address = F.concat_ws(".", 1 + _random(F.lit(0), F.lit(223)), *(_random(F.lit(n), F.lit(256)) for n in (1, 2, 3)))
+    country, account = F.left(value, F.lit(2)), F.substr("scrambled", F.lit(5))
     surrogate = (
         F.when(kind == "card", F.concat(card, _luhn_digit(card)))
+        .when(kind == "iban", F.concat(country, _iban_check_digits(country, account), account))
         .when(kind == "ip", address)
         .otherwise(F.concat("scrambled", ending))
     )
@@ -112,5 +115,16 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _iban_check_digits(country: Column, account: Column) -> Column:
+    """ISO 7064 MOD 97-10, in which the letters count as 10 to 35."""
+
+    def with_next(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), with_next)
+    return F.lpad((98 - remainder).cast("string"), 2, "0")
+
+
 def _literal_map(mapping: dict[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(mapping)), "map<string, string>")
