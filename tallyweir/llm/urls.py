@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.frames import ascii_lower, broadcast_if_light
+from tallyweir.session import materialize
 
 SITE_MARK = "||"
 
@@ -47,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     candidates = tokens.join(broadcast_if_light(index_rules(rules, tokens)), "token")
     precedence = F.struct("is_site", F.length("pattern"), F.col("verdict") == "block", "pattern", "verdict")
-    decided = (
+    # Stored and read anew, both sides of the last join are plain shuffles, which lets Spark split a hot URL's rows.
+    decided = materialize(
         candidates.where(F.regexp_like(address, F.col("regex")))
         .groupBy("host", "path")
         .agg(F.max(precedence).alias("rule"))

@@ -45,6 +45,10 @@ def shingle_set(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
+def executed_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows):
     """Whether the plan of a DataFrame has a Python step."""
-    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(re.search("Python|Pandas|Arrow", executed_plan(rows)))

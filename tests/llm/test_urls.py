@@ -5,7 +5,7 @@ from fnmatch import fnmatchcase
 
 from tallyweir.llm.plans import SITE_RULES
 from tallyweir.llm.urls import index_rules, judge_urls
-from tests.llm.corpus import runs_python, with_clashing_columns
+from tests.llm.corpus import executed_plan, runs_python, with_clashing_columns
 
 RULES = "pattern string, verdict string"
 
@@ -63,6 +63,17 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert filed == {"||example.org/en/1": "en", "*track*": ""}
 
 
+def test_a_hot_url_is_split_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    hot = session.range(9000).selectExpr("xxhash64(id) AS page_id", "'http://a.org/' || least(id, 100) AS url")
+    judged = judge_urls(hot, session.createDataFrame([("||org/", "block")], RULES))
+    assert [row.verdict for row in judged.collect()] == ["block"] * 9000
+    assert "skew=true" in executed_plan(judged)
+
+
 def test_without_rules_the_default_holds(spark):
     judged = judge_urls(pages(spark, ["http://a.org/"]), spark.createDataFrame([], RULES), default="block")
     assert [(row.pattern, row.verdict) for row in judged.collect()] == [(None, "block")]
