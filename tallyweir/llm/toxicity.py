@@ -57,12 +57,13 @@ def train_toxicity_model(
     Null labels and labels of unknown or null ids are ignored; of conflicting labels, toxic wins. A null text
     counts as empty, and repeated rows count as often as they occur.
     """
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id", "left")
+    labels = broadcast_if_small(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label")))
+    examples = docs.select("doc_id", "text").join(labels, "doc_id", "left")
     panel = Panel.with_mined(_telling_terms(examples.where("label IS NOT NULL"), _LEXICON_PRECISION, max_terms))
 
     votes = of_texts(lambda texts: pa.array(panel.vote(texts, terms_of(texts))), "long").alias("votes")
-    patterns = examples.select(votes, "label").groupBy("votes", "label").count().toArrow()
+    # Voting comes before the join, so labels too many to broadcast meet the votes and not the texts.
+    patterns = docs.select("doc_id", votes).join(labels, "doc_id", "left").groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     cast, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(panel.as_matrix(cast), counts, known, panel.trust)
