@@ -55,8 +55,9 @@ def judge_requests(requests: DataFrame, max_events: int = MAX_EVENTS) -> DataFra
 
 def accepted_events(judged: DataFrame) -> DataFrame:
     """One row per event of each accepted request, in list order, with `event_index` counting from 0."""
-    listed = judged.select("request_no", "received_at", F.posexplode("events").alias("event_index", "event"))
-    return listed.select("request_no", "event_index", "received_at", "event.*")
+    # From an inner explode the optimizer would derive a filter, which reads each body twice more.
+    listed = judged.select("request_no", "received_at", F.posexplode_outer("events").alias("event_index", "event"))
+    return listed.where("event_index IS NOT NULL").select("request_no", "event_index", "received_at", "event.*")
 
 
 def refused_requests(judged: DataFrame) -> DataFrame:
