@@ -15,16 +15,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import ranges
-from tallyweir.session import materialize_counted
+from tallyweir.session import cores, materialize_counted
 
 _NO_SCORE = np.iinfo(np.int64).min
 # Below this squared length, no inner product of two vectors can overflow 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
 _QUERIES_IN_STEP = 128
+_RUNS_PER_SHARD = 64
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -56,19 +57,23 @@ def top_k(
     queries, query_count = materialize_counted(queries.select("vec_id", "vector"))
     vectors, vector_count = materialize_counted(vectors.select("vec_id", "vector"))
     batches, shards = (max(1, math.ceil(count / rows_per_task)) for count in (query_count, vector_count))
+    # Vectors that would fit into one task are still shared out, so that every core has a part of the search.
+    shards = max(shards, min(math.ceil(cores(vectors.sparkSession) / batches), vector_count // block_size))
 
     # Ids are dealt out in runs, which keeps neighbours in one block.
-    id_run = F.expr(f"vec_id div {max(block_size, rows_per_task // 64)}")
+    id_run = F.expr(f"vec_id div {block_size * max(1, vector_count // (shards * _RUNS_PER_SHARD * block_size))}")
     queries = queries.withColumn("batch", _dealt(F.col("vec_id"), batches)).withColumn("shard", _each(shards))
     vectors = vectors.withColumn("shard", _dealt(id_run, shards)).withColumn("batch", _each(batches))
 
     def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(batch, shard, k, block_size)
 
-    cell = ["batch", "shard"]
-    # A cell's bytes say little about its work, so the number of tasks is not left to adaptive execution.
-    queries, vectors = (side.repartition(batches * shards, *cell).groupBy(*cell) for side in (queries, vectors))
-    found = queries.cogroup(vectors).applyInArrow(search, "query_id long, vec_id long, score long")
+    def by_cell(side: DataFrame) -> GroupedData:
+        # Each cell gets a task of its own. Hashing would give some tasks several, and so would merging by bytes.
+        numbered = side.select("vec_id", "vector", (F.col("batch") * shards + F.col("shard")).alias("cell"))
+        return numbered.repartitionById(batches * shards, "cell").groupBy("cell")
+
+    found = by_cell(queries).cogroup(by_cell(vectors)).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 from operator import mul
 
 import numpy as np
 
 from tallyweir.llm.search import BlockIndex, quantize, top_k
-from tests.llm.corpus import with_clashing_columns
+from tallyweir.session import cores
+from tests.llm.corpus import executed_plan, with_clashing_columns
 
 
 def embeddings(spark, rows):
@@ -35,6 +37,13 @@ def test_fewer_candidates_than_k(spark):
     assert sorted(map(tuple, top_k(vectors, vectors).collect())) == [(0, 1, 1, -1024), (1, 1, 0, -1024)]
 
 
+def test_a_table_that_fits_one_task_is_searched_by_all_cores(spark):
+    vectors = quantize(embeddings(spark, [(n, [float(n)]) for n in range(32 * cores(spark))]))
+    plan = executed_plan(top_k(vectors.where("vec_id = 1"), vectors))
+    by_cell = re.findall(r"Exchange (\w+)\(\S*cell#\S+ (\d+)\)", plan)
+    assert by_cell == [("shufflepartitionidpassthrough", str(cores(spark)))] * 2
+
+
 def test_blocks_of_other_topics_are_skipped():
     ids = np.arange(1600)
     vectors = 1000 * np.eye(16, dtype=np.int64)[ids // 100] + np.random.default_rng(0).integers(-20, 20, (1600, 16))
