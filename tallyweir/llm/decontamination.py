@@ -27,6 +27,8 @@ from tallyweir.llm.words import Words, plain_words, shingles
 from tallyweir.session import broadcast_if_small, materialize
 
 BENCHMARK_BYTES_PER_PASS = 1 << 20
+# The widest radius at which the index needs no more than two flipped bits in each block of a fingerprint.
+HAMMING_RADIUS = 11
 
 _PASSAGE = pa.schema({"row": pa.int64(), "item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 
@@ -36,7 +38,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     min_similarity: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 9,
+    radius: int = HAMMING_RADIUS,
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
 ) -> DataFrame:
     """The best place of each item in each document: `doc_id`, `text_md5`, `item_id`, `first_word`, `similarity`.

@@ -4,7 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyweir.llm.decontamination import ItemIndex, drop_contaminated, find_benchmark_passages, flag_contaminated
+from tallyweir.llm.decontamination import (
+    HAMMING_RADIUS,
+    ItemIndex,
+    drop_contaminated,
+    find_benchmark_passages,
+    flag_contaminated,
+)
 from tallyweir.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.corpus import documents, edited, prose, shingle_set
 
@@ -44,14 +50,14 @@ def test_recall_against_brute_force():
         f"{prose(n % 7, -n - 500)} {edited(items[item], edits, n)} {prose(n % 5, n + 999)}"
         for n, (item, edits) in enumerate(copies)
     ]
-    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), {}, 5, 9)
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), {}, 5, HAMMING_RADIUS)
     batches = index.search([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], 0.8)
     found = {(row["doc_id"], row["item_id"]) for batch in batches for row in batch.to_pylist()}
     shares = {(doc, item): best_share(items[item], texts[doc]) for doc, (item, _) in enumerate(copies)}
     verbatim = {pair for pair, share in shares.items() if share == 1}
     changed = {pair for pair, share in shares.items() if 0.8 <= share < 1}
     assert verbatim <= found <= verbatim | changed
-    assert len(found & changed) >= 0.9 * len(changed) > 100
+    assert len(found & changed) >= 0.98 * len(changed) > 100
 
 
 def test_odd_rows_shared_instructions_and_several_passes(spark):
