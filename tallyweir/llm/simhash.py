@@ -44,30 +44,30 @@ class HammingIndex:
 
     Two fingerprints at most `radius` bits apart differ by at most (radius - i) // 4 bits in the i-th of their
     four 16-bit blocks, for some i. A fingerprint is filed under all such variants of each block, so four
-    lookups miss none.
+    lookups miss none. The buckets hold the fingerprints themselves, so a probe reads each in one sweep.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        self._tables = []
+        self._radius, self._tables = radius, []
         bits_set = np.bitwise_count(np.arange(_BLOCK_VALUES))
         for number, block in enumerate(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T):
             flips = np.flatnonzero(bits_set <= max(radius - number, 0) // _BLOCKS).astype(np.uint16)
             variants = (block[:, None] ^ flips).ravel()
             counts = np.bincount(variants, minlength=_BLOCK_VALUES)
-            members = np.argsort(variants, kind="stable") // len(flips)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), members.astype(np.int32)))
+            members = (np.argsort(variants, kind="stable") // len(flips)).astype(np.int32)
+            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), members, fingerprints[members]))
 
     def neighbours(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of probes, and of indexed fingerprints within the radius of them. A pair may come repeatedly."""
         for start in range(0, len(probes), _PROBES_IN_STEP):
             step = probes[start : start + _PROBES_IN_STEP]
             blocks = step.view(np.uint16).reshape(-1, _BLOCKS).T
-            for block, (is_filled, offsets, members) in zip(blocks, self._tables, strict=True):
+            for block, (is_filled, offsets, members, filed) in zip(blocks, self._tables, strict=True):
                 hits = np.flatnonzero(is_filled.take(block))
                 values = block[hits].astype(np.intp)
-                filed = ranges(offsets[values], offsets[values + 1] - offsets[values])
-                probe, member = np.repeat(hits, filed.sizes), members[filed.values]
-                near = np.bitwise_count(step[probe] ^ self._fingerprints.take(member)) <= self._radius
-                if near.any():
-                    yield start + probe[near], member[near]
+                first = offsets.take(values)
+                sizes = offsets[1:].take(values) - first
+                places = ranges(first, sizes)
+                distances = np.bitwise_count(np.repeat(step.take(hits), sizes) ^ filed.take(places.values))
+                if len(near := np.flatnonzero(distances <= self._radius)):
+                    yield start + hits[np.searchsorted(places.offsets, near, "right") - 1], members[places.values[near]]
