@@ -46,24 +46,21 @@ class ToxicityModel:
         return pa.array(sigmoid(self.bias + np.bincount(features.owners, self.weights[features.values], len(texts))))
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 4096
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from `docs`, and from `labels` (`doc_id`, `toxic` 0 or 1) for any number of them, even none.
 
     Lexicons are mined from all labelled documents and votes are counted on all documents. The classifier is
-    fitted on at most `max_examples` documents, chosen by hash, and has at most `max_terms` weights.
+    fitted on at most `max_examples` texts, chosen by hash. It has a weight for every term with enough evidence
+    and for every term of a voter.
 
-    Null labels and labels of unknown or null ids are ignored; of conflicting labels, toxic wins. A null text
-    counts as empty, and repeated rows count as often as they occur.
+    Null labels and labels of unknown or null ids are ignored. A null text counts as empty, and equal texts count
+    once. Of conflicting labels for an id or a text, toxic wins.
     """
-    labels = broadcast_if_small(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label")))
-    examples = docs.select("doc_id", "text").join(labels, "doc_id", "left")
-    panel = Panel.with_mined(_telling_terms(examples.where("label IS NOT NULL"), _LEXICON_PRECISION, max_terms))
+    examples = _distinct_examples(docs, labels)
+    panel = Panel.with_mined(_telling_terms(examples.where("label IS NOT NULL"), _LEXICON_PRECISION))
 
     votes = of_texts(lambda texts: pa.array(panel.vote(texts, terms_of(texts))), "long").alias("votes")
-    # Voting comes before the join, so labels too many to broadcast meet the votes and not the texts.
-    patterns = docs.select("doc_id", votes).join(labels, "doc_id", "left").groupBy("votes", "label").count().toArrow()
+    patterns = examples.select(votes, "label").groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     cast, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(panel.as_matrix(cast), counts, known, panel.trust)
@@ -71,10 +68,10 @@ def train_toxicity_model(
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(panel.as_matrix(panel.vote(texts, terms_of(texts)))))
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
+    draw = F.pmod(F.xxhash64("text"), F.lit(max(int(counts.sum()), 1)))
     drawn = examples.withColumn("draw", draw).where(F.col("draw") < max_examples)
     sample = materialize(drawn.withColumn("label", F.coalesce("label", of_texts(posterior, "double"))))
-    terms = _telling_terms(sample, _FEATURE_PRECISION, max_terms, favoured=panel.terms)
+    terms = np.union1d(_telling_terms(sample, _FEATURE_PRECISION), panel.terms)
     features = of_texts(lambda texts: _features(texts, terms).to_arrow(), "array<int>").alias("features")
     rows = sample.select("draw", "label", features).orderBy("draw", "label", "features").limit(max_examples).toArrow()
     weights, bias = _fit_logistic(rows["features"].combine_chunks(), rows["label"].to_numpy(), len(terms))
@@ -94,23 +91,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(of_texts(model.score, "double") < threshold)
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `text` once, with its `label` if it has one. Only the texts whose hash repeats are grouped."""
+    labels = broadcast_if_small(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    repeated = broadcast_if_small(texts.groupBy("hash").count().where("count > 1").select("hash"))
+    examples = texts.join(labels, "doc_id", "left")
+    merged = examples.join(repeated, "hash", "left_semi").groupBy("text").agg(F.max("label").alias("label"))
+    return examples.join(repeated, "hash", "left_anti").select("text", "label").unionByName(materialize(merged))
+
+
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> Lists:
     terms = terms_of(texts)
     places = positions_in(terms.values, vocabulary)
     return Lists(places, terms.offsets).where(places >= 0)
 
 
-def _telling_terms(examples: DataFrame, min_precision: float, limit: int, favoured: np.ndarray = ()) -> np.ndarray:
-    """The terms whose documents have the highest `label`, strongest evidence first. `favoured` ones need none."""
+def _telling_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
+    """All terms whose documents have a higher `label` than chance explains, strongest evidence first."""
     base = examples.agg(F.expr("(count_if(label >= 0.5) + 1) / (count(*) + 2)")).first()[0]
     partial = examples.select("text", "label").mapInArrow(_count_terms, "term long, holders long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / (_LABEL_SCALE * F.col("holders"))
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
     ranked = counts.where(share >= min_precision).select("term", (F.col("holders") * divergence).alias("evidence"))
-    is_favoured = F.expr(f"term IN ({', '.join(['NULL', *map(str, favoured)])})")
-    best = ranked.where((F.col("evidence") >= _MIN_EVIDENCE) | is_favoured).orderBy(F.desc("evidence"), "term")
-    return np.array([row.term for row in best.limit(limit).collect()], np.int64)
+    telling = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pytest
 from tallyweir.llm.label_model import fit_label_model
 from tallyweir.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tallyweir.llm.voters import Panel, terms_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, vocabulary
 
 LABELS = "doc_id long, toxic int"
 
@@ -72,3 +72,17 @@ def test_lexicons_are_mined_and_odd_rows_scored(spark):
     assert {row.doc_id for row in scores if row.score >= 0.5} == {*range(0, 800, 8), 900}
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and kept.where("score = 'kept'").count() == 704
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["equal", "near"])
+def test_copies_of_a_long_toxic_text_push_out_no_term(spark, ending):
+    texts = corpus(["zorblat", "quaxling", "grumph", "snarfle"])
+    long = " ".join([*vocabulary(6000, 5, "абвгде"), "idiot"])
+    docs = documents(spark, [*texts, *(long + ending.format(n) for n in range(120))])
+    labels = spark.createDataFrame([(n, int(n % 8 == 0 or n >= 800)) for n in range(920)], LABELS)
+    model = train_toxicity_model(docs, labels)
+
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {n for n in range(800) if n % 8}
+    assert np.isin(model.panel.terms, model.terms).all()
+    learnt = np.isin(terms_of(pa.array([long])).values, model.terms)
+    assert learnt.all() if ending else learnt.sum() == 1
