@@ -3,12 +3,13 @@
 1. Lexicons are mined from whatever documents have labels, and join a panel of built-in voters.
 2. The panel votes on every document, and a generative label model learns from the counts of the vote patterns
    how accurate and how correlated the voters are.
-3. Its posterior labels train a logistic regression on words and stems, which also learns terms that no voter has.
+3. Its posterior labels train a logistic regression on votes, words and stems, which also learns terms that no
+   voter has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm.arrays import Lists, offsets_of, positions_in, slices
 from tallyweir.llm.frames import of_texts
 from tallyweir.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tallyweir.llm.voters import Panel, terms_of
+from tallyweir.llm.voters import PATTERNS, Panel, terms_of
 from tallyweir.session import broadcast_if_small, materialize
 
 # Labels are added up in whole thousandths, so that no sum depends on the order of its rows.
@@ -29,10 +30,16 @@ _MIN_EVIDENCE = 6.0
 _LEXICON_PRECISION, _FEATURE_PRECISION = 0.8, 0.5
 _STEPS, _RIDGE = 400, 0.05
 
+# Takes texts and their terms, and gives the probability that each text is toxic.
+_Posterior = Callable[[pa.Array, Lists], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The linear classifier, with the voters and the label model that taught it."""
+    """The linear classifier, with the voters and the label model that taught it.
+
+    `weights` has one entry for each term, then one for each voter, and a last one that all lexicons share.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
@@ -42,22 +49,24 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        features = _features(texts, self.terms)
+        features = _features(texts, self.terms, self.panel)
         return pa.array(sigmoid(self.bias + np.bincount(features.owners, self.weights[features.values], len(texts))))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from `docs`, and from `labels` (`doc_id`, `toxic` 0 or 1) for any number of them, even none.
 
-    Lexicons are mined from all labelled documents and votes are counted on all documents. The classifier is
-    fitted on at most `max_examples` texts, chosen by hash. It has a weight for every term with enough evidence
-    and for every term of a voter.
+    Lexicons are mined from all labelled documents, and votes and terms are counted on all documents. The classifier
+    has a weight for every term with enough evidence, every term of a voter and every vote. Only its fit uses a
+    sample, of at most `max_examples` texts chosen by hash. A voter's term that the sample lacks counts by its vote.
 
     Null labels and labels of unknown or null ids are ignored. A null text counts as empty, and equal texts count
     once. Of conflicting labels for an id or a text, toxic wins.
     """
     examples = _distinct_examples(docs, labels)
-    panel = Panel.with_mined(_telling_terms(examples.where("label IS NOT NULL"), _LEXICON_PRECISION))
+    labelled = examples.where("label IS NOT NULL")
+    base = labelled.agg(F.expr("(count_if(label >= 0.5) + 1) / (count(*) + 2)")).first()[0]
+    panel = Panel.with_mined(_telling_terms(labelled, base, _LEXICON_PRECISION))
 
     votes = of_texts(lambda texts: pa.array(panel.vote(texts, terms_of(texts))), "long").alias("votes")
     patterns = examples.select(votes, "label").groupBy("votes", "label").count().toArrow()
@@ -65,23 +74,29 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     cast, known, counts = (column.to_numpy() for column in patterns.columns)
     label_model = fit_label_model(panel.as_matrix(cast), counts, known, panel.trust)
 
-    def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(panel.as_matrix(panel.vote(texts, terms_of(texts)))))
+    def posterior(texts: pa.Array, terms: Lists) -> np.ndarray:
+        return label_model.posterior(panel.as_matrix(panel.vote(texts, terms)))
+
+    beliefs = np.where(np.isnan(known), label_model.posterior(panel.as_matrix(cast)), known)
+    base = float((counts[beliefs >= 0.5].sum() + 1) / (counts.sum() + 2))
+    terms = np.union1d(_telling_terms(examples, base, _FEATURE_PRECISION, posterior), panel.terms)
 
     draw = F.pmod(F.xxhash64("text"), F.lit(max(int(counts.sum()), 1)))
-    drawn = examples.withColumn("draw", draw).where(F.col("draw") < max_examples)
-    sample = materialize(drawn.withColumn("label", F.coalesce("label", of_texts(posterior, "double"))))
-    terms = np.union1d(_telling_terms(sample, _FEATURE_PRECISION), panel.terms)
-    features = of_texts(lambda texts: _features(texts, terms).to_arrow(), "array<int>").alias("features")
-    rows = sample.select("draw", "label", features).orderBy("draw", "label", "features").limit(max_examples).toArrow()
-    weights, bias = _fit_logistic(rows["features"].combine_chunks(), rows["label"].to_numpy(), len(terms))
+    sample = examples.withColumn("draw", draw).where(F.col("draw") < max_examples)
+    label = F.coalesce("label", of_texts(lambda texts: pa.array(posterior(texts, terms_of(texts))), "double"))
+    features = of_texts(lambda texts: _features(texts, terms, panel).to_arrow(), "array<int>")
+    rows = sample.select("draw", label.alias("label"), features.alias("features"))
+    rows = materialize(rows).orderBy("draw", "label", "features").limit(max_examples).toArrow()
+    width = len(terms) + len(panel.names) + 1
+    weights, bias = _fit_logistic(rows["features"].combine_chunks(), rows["label"].to_numpy(), width)
     return ToxicityModel(terms, weights, bias, panel, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1, from the whole text alone. It replaces a column of that name.
 
-    A null or empty text scores like any text without a telling term. Every row is returned, and none is shuffled.
+    A null or empty text scores like any text without a telling term or a vote. Every row is returned, and none
+    is shuffled.
     """
     return docs.withColumn("score", of_texts(model.score, "double"))
 
@@ -101,16 +116,26 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return examples.join(repeated, "hash", "left_anti").select("text", "label").unionByName(materialize(merged))
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> Lists:
+def _features(texts: pa.Array, vocabulary: np.ndarray, panel: Panel) -> Lists:
+    """For each text, the places of the weights that apply to it."""
     terms = terms_of(texts)
     places = positions_in(terms.values, vocabulary)
-    return Lists(places, terms.offsets).where(places >= 0)
+    known = Lists(places, terms.offsets).where(places >= 0)
+    votes = panel.as_matrix(panel.vote(texts, terms))
+    # The shared weight speaks for a lexicon that is too rare to fire in the sample.
+    voted, voters = np.nonzero(np.column_stack([votes, votes[:, : -len(PATTERNS)].any(axis=1)]))
+    values = np.insert(known.values, known.offsets[voted + 1], len(vocabulary) + voters)
+    return Lists(values, offsets_of(known.sizes + np.bincount(voted, minlength=len(texts))))
+
 
+def _telling_terms(
+    examples: DataFrame, base: float, min_precision: float, posterior: _Posterior | None = None
+) -> np.ndarray:
+    """All terms whose documents exceed the `base` share of toxic ones by more than chance, strongest evidence first.
 
-def _telling_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
-    """All terms whose documents have a higher `label` than chance explains, strongest evidence first."""
-    base = examples.agg(F.expr("(count_if(label >= 0.5) + 1) / (count(*) + 2)")).first()[0]
-    partial = examples.select("text", "label").mapInArrow(_count_terms, "term long, holders long, toxic long")
+    The `posterior` stands in for a null `label`.
+    """
+    partial = examples.mapInArrow(lambda docs: _count_terms(docs, posterior), "term long, holders long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / (_LABEL_SCALE * F.col("holders"))
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
@@ -119,14 +144,16 @@ def _telling_terms(examples: DataFrame, min_precision: float) -> np.ndarray:
     return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch], posterior: _Posterior | None) -> Iterator[pa.RecordBatch]:
     def totals(rows: pa.Table) -> pa.Table:
         summed = rows.group_by("term", use_threads=False).aggregate([("holders", "sum"), ("toxic", "sum")])
         return summed.rename_columns({"holders_sum": "holders", "toxic_sum": "toxic"})
 
     def count(docs: pa.RecordBatch) -> pa.Table:
-        terms = terms_of(docs["text"])
-        toxic = np.repeat(np.rint(docs["label"].to_numpy() * _LABEL_SCALE).astype(np.int64), terms.sizes)
+        terms, labels = terms_of(docs["text"]), docs["label"].to_numpy(zero_copy_only=False)
+        if posterior:
+            labels = np.where(np.isnan(labels), posterior(docs["text"], terms), labels)
+        toxic = np.repeat(np.rint(labels * _LABEL_SCALE).astype(np.int64), terms.sizes)
         return totals(pa.table({"term": terms.values, "holders": np.ones_like(toxic), "toxic": toxic}))
 
     for batch in batches:

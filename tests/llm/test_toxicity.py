@@ -86,3 +86,16 @@ def test_copies_of_a_long_toxic_text_push_out_no_term(spark, ending):
     assert np.isin(model.panel.terms, model.terms).all()
     learnt = np.isin(terms_of(pa.array([long])).values, model.terms)
     assert learnt.all() if ending else learnt.sum() == 1
+
+
+def test_abusive_words_outside_the_sample_still_count(spark):
+    insults = [f"z{n:03}" for n in range(100)]
+    texts = [f"{prose(20, n)} {insults[n // 8 % 100] if n % 8 == 0 else ''}" for n in range(4000)]
+    unlabelled = [f"{prose(20, -n)} {insults[n]} grumph" for n in range(1, 6)]
+    docs = documents(spark, texts + unlabelled)
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(4000)], LABELS)
+    model = train_toxicity_model(docs, labels, max_examples=200)
+
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {n for n in range(4000) if n % 8}
+    assert model.score(pa.array(["arschloch"]))[0].as_py() >= 0.5
+    assert np.isin(terms_of(pa.array(["grumph"])).values, model.terms).all()
