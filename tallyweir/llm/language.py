@@ -3,17 +3,19 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language Identification"
 (2016). A word that some language knows is scored by its log frequency in each language. Any other word is
 scored by its longest n-grams that some language knows. A text goes to the language with the best mean.
+
+Frequent words and n-grams are sent to every task. All other words stay in a table, and texts find them by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import Lists, mix, offsets_of, ranges, run_starts, slices
@@ -26,10 +28,12 @@ MAX_MODEL_ENTRIES = 10_000_000
 
 # Features are counted by order: 0 for whole words, n for n-grams.
 _WORD_ORDER = 0
+# Scores are added up in whole steps of this size, so that no sum depends on the order of its rows.
+_SCORE_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class FrequentFeatures:
     """Sorted feature hashes, each with a list of entries: a language's number, and its gain there.
 
     A gain is the log10 frequency above the penalty for a feature that the language lacks.
@@ -41,24 +45,41 @@ class LanguageModel:
     entries: Lists
     gains: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """For each text its language, and that language's share of the mean word likelihoods."""
+    def score_known_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, what the frequent words add to each language's mean, and the share of the other words."""
+        words, numbers = _distinct_words(texts)
+        owners, sizes = numbers.owners, numbers.sizes.clip(min=1)
+        columns = [*self._score_words(words, [_WORD_ORDER]).T, self._lacks(_word_hashes(words))]
+        *means, rest = (np.bincount(owners, column[numbers.values], len(texts)) / sizes for column in columns)
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+        fields = [_as_lists(np.column_stack(means)), pa.array(rest), has_letter]
+        return pa.StructArray.from_arrays(fields, ["means", "rest", "has_letter"])
+
+    def other_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, every use of a word that is not frequent, as its `feature` and the `word`."""
         words, numbers = _distinct_words(texts)
-        scores, owners = self._score_words(words), numbers.owners
-        means = np.zeros((len(texts), max(len(self.languages), 1)))
-        for language, column in enumerate(scores.T):
-            means[:, language] = np.bincount(owners, column[numbers.values], len(texts)) / numbers.sizes.clip(min=1)
-        confidence = 1 / (10 ** (means - means.max(axis=1, keepdims=True))).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        decided = has_letter & bool(self.languages)
-        names = pa.array([UNDETERMINED, *self.languages]).take(np.where(decided, means.argmax(axis=1) + 1, 0))
-        return pa.StructArray.from_arrays([names, pa.array(confidence * decided)], ["lang_pred", "score"])
-
-    def _score_words(self, words: pa.Array) -> np.ndarray:
+        hashes = _word_hashes(words)
+        others = numbers.where(self._lacks(hashes)[numbers.values])
+        uses = pa.StructArray.from_arrays([pa.array(hashes), words], ["feature", "word"]).take(others.values)
+        return Lists(uses, others.offsets).to_arrow()
+
+    def score_by_grams(self, words: pa.Array) -> pa.Array:
+        """Each word's score in each language, from its longest known n-grams. A null word scores 0."""
+        scores = np.zeros((len(words), len(self.languages)))
+        given = words.is_valid().to_numpy(zero_copy_only=False)
+        scores[given] = self._score_words(words.drop_null(), range(self.longest_gram, 0, -1))
+        return _as_lists(scores)
+
+    def _lacks(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.features):
+            return np.ones(len(hashes), bool)
+        return self.features.take(np.searchsorted(self.features, hashes), mode="clip") != hashes
+
+    def _score_words(self, words: pa.Array, orders: Iterable[int]) -> np.ndarray:
         scores = np.zeros((len(words), len(self.languages)))
         unseen = np.arange(len(words))
-        for order in (_WORD_ORDER, *range(self.longest_gram, 0, -1)):
-            if not len(unseen) or not self.languages:
+        for order in orders:
+            if not len(unseen) or not len(self.features):
                 break
             features = _features(words.take(unseen), order)
             places = np.searchsorted(self.features, features.values).clip(max=len(self.features) - 1)
@@ -71,12 +92,20 @@ class LanguageModel:
         return scores
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent features, and a table of all other words: their `feature`, and their `gains` by language."""
+
+    frequent: FrequentFeatures
+    rare_words: DataFrame
+
+
 def train_language_model(docs: DataFrame, longest_gram: int = 4, min_share: float = 1e-6) -> LanguageModel:
     """Count the words and character n-grams of every `text` by its `lang`.
 
-    A language knows a feature that makes up at least `min_share` of its features of that order. So whatever
-    the size of the corpus, it knows at most 1 / `min_share` of each order, and rarer words are left to their
-    n-grams. Rows with a null language or without letters teach nothing; repeated rows count as often as they occur.
+    A language knows every word that it has used, and each n-gram that makes up at least `min_share` of its n-grams
+    of that length. A word is frequent if it reaches that share in some language. Rows with a null language or
+    without letters teach nothing; repeated rows count as often as they occur.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     words = labelled.mapInArrow(_count_words, "lang string, word string, uses long")
@@ -93,30 +122,77 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, min_share: floa
     partial = words.mapInArrow(count_features, "lang string, feature long, uses long, order long")
     counts = materialize(partial.groupBy("lang", "order", "feature").agg(F.sum("uses").alias("uses")))
     totals = broadcast_if_small(counts.groupBy("lang", "order").agg(F.sum("uses").alias("total")))
-    share = F.col("uses") / F.col("total")
-    gain = F.log10(share / (min_share / 10)).cast("float").alias("gain")
+    word_totals = dict(totals.where(F.col("order") == _WORD_ORDER).select("lang", "total").collect())
+    share, is_word = F.col("uses") / F.col("total"), F.col("order") == _WORD_ORDER
+    # Even a word that was used once must score above a word that was never used.
+    least_share = F.when(is_word, min(min_share, 1 / max(word_totals.values(), default=1))).otherwise(min_share)
+    gain = F.log10(share / (least_share / 10)).cast("float").alias("gain")
+    counts = counts.join(totals, ["lang", "order"])
+    frequent_words = broadcast_if_small(counts.where(is_word & (share >= min_share)).select("feature").distinct())
+    known_words = counts.where(is_word).join(frequent_words, "feature", "left_semi")
     known, size = materialize_counted(
-        counts.join(totals, ["lang", "order"]).where(share >= min_share).select("feature", "lang", gain)
+        known_words.unionByName(counts.where(~is_word & (share >= min_share))).select("feature", "lang", gain)
     )
     if size > MAX_MODEL_ENTRIES:
         raise ValueError(f"A model of {size} entries is too large to send to every task. Raise min_share.")
 
     table = known.toArrow().sort_by("feature")
-    languages, features = table["lang"].unique().sort(), table["feature"].to_numpy()
+    languages, features = pa.array(sorted(word_totals), pa.string()), table["feature"].to_numpy()
     starts = np.flatnonzero(run_starts(features))
     entries = Lists(pc.index_in(table["lang"], languages).to_numpy(), np.append(starts, len(features)))
-    return LanguageModel(languages.to_pylist(), longest_gram, features[starts], entries, table["gain"].to_numpy())
+    frequent = FrequentFeatures(sorted(word_totals), longest_gram, features[starts], entries, table["gain"].to_numpy())
+
+    rare = counts.where(is_word).join(frequent_words, "feature", "left_anti").select("feature", "lang", gain)
+    gains = (F.max(F.when(F.col("lang") == name, F.col("gain")).otherwise(0)) for name in frequent.languages)
+    return LanguageModel(frequent, materialize(rare.groupBy("feature").agg(F.array(*gains).alias("gains"))))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and a `score` from 0 to 1, both from the whole text alone. Nothing is shuffled.
+    """Add `lang_pred` and a `score` from 0 to 1, both from the whole text alone.
 
     A text that is null or has no letter is "und" with score 0, and so is every text if the model has learnt
     nothing. A tie goes to the language that sorts first. Every row is returned, repeated ones too, and the
-    two new columns replace any of the same name.
+    two new columns replace any of the same name. The columns that the caller goes on to use are shuffled once.
     """
-    predicted = docs.withColumn("lang_pred", of_texts(model.predict, "lang_pred string, score double"))
-    return predicted.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
+    languages = model.frequent.languages
+    if not languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+
+    # The two result columns hold the work in progress, so no other name can clash.
+    known = of_texts(model.frequent.score_known_words, "means array<double>, rest double, has_letter boolean")
+    own = docs.drop("score").withColumn("lang_pred", F.struct(_digest(), known.alias("known")))
+    others = _score_other_words(docs, model).select(F.struct("digest", "means").alias("score"))
+    joined = own.join(others, F.col("lang_pred.digest") == F.col("score.digest"), "left")
+    known, other_means = F.col("lang_pred.known"), F.col("score.means")
+    joined = joined.withColumn(
+        "score", F.transform(known["means"], lambda mean, n: mean + known["rest"] * F.zeroifnull(other_means[n]))
+    )
+
+    means, best, decided = F.col("score"), F.array_max("score"), known["has_letter"]
+    name = F.element_at(F.lit(languages), F.array_position(means, best).cast("int"))
+    confidence = 1 / F.aggregate(means, F.lit(0.0), lambda total, mean: total + F.pow(10.0, mean - best))
+    name, confidence = F.when(decided, name).otherwise(UNDETERMINED), F.when(decided, confidence).otherwise(0.0)
+    return joined.withColumns({"lang_pred": name, "score": confidence})
+
+
+def _score_other_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """By the `digest` of a text, the `means` of its words that are not frequent. Copies leave a mean as it is."""
+    words = of_texts(model.frequent.other_words, "array<struct<feature: long, word: string>>")
+    uses = docs.select(_digest(), words.alias("words")).select("digest", F.inline("words"))
+    uses = uses.join(model.rare_words, "feature", "left")
+    uses = uses.select("digest", "gains", F.when(F.col("gains").isNull(), F.col("word")).alias("text"))
+    scored = uses.withColumn("gains", F.coalesce("gains", of_texts(model.frequent.score_by_grams, "array<double>")))
+    steps = (F.rint(F.col("gains")[n] / _SCORE_STEP) for n in range(len(model.frequent.languages)))
+    means = F.array(*(F.avg(step) * _SCORE_STEP for step in steps))
+    return materialize(scored.groupBy("digest").agg(means.alias("means")))
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text")).alias("digest")
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return Lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_arrow()
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, Lists]:
@@ -136,6 +212,13 @@ def _features(words: pa.Array, order: int) -> Lists:
     return grams.where(lengths[grams.owners] >= order)
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Exactly one hash for each word, which is 0 for the empty one."""
+    features, hashes = _features(words, _WORD_ORDER), np.zeros(len(words), np.int64)
+    hashes[features.owners] = features.values
+    return hashes
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(docs: pa.RecordBatch) -> pa.Table:
         words, numbers = _distinct_words(docs["text"])

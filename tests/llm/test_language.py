@@ -25,9 +25,10 @@ def plain_scores(text, min_share):
         for lang in LETTERS:
             words = [word for own, text in TRAINING if own == lang for word in text.split()]
             counts = Counter(feature for word in words for feature in features(word, order))
+            least_share = min_share if order else min(min_share, 1 / counts.total())
             for feature, uses in counts.items():
-                if (share := uses / counts.total()) >= min_share:
-                    gains.setdefault((order, feature), {})[lang] = math.log10(10 * share / min_share)
+                if (share := uses / counts.total()) >= least_share:
+                    gains.setdefault((order, feature), {})[lang] = math.log10(10 * share / least_share)
     words, means = regex.findall(r"[\p{L}\p{M}]+", text.lower()), dict.fromkeys(LETTERS, 0.0)
     for word in words:
         levels = ([gains[n, f] for f in features(word, n) if (n, f) in gains] for n in (0, 4, 3, 2, 1))
@@ -53,6 +54,14 @@ def test_scores_follow_words_first_and_then_shorter_grams(spark):
     assert all(row.lang_pred == lang for lang, text in unseen.items() for row in rows if row.text == text)
 
 
+def test_a_word_used_once_in_over_a_million_is_known(spark):
+    training = [*[("aa", "abc " * 10_000)] * 110, ("aa", "xyzxyz"), ("bb", "xyzx yzxy zxyz")]
+    model = train_language_model(spark.createDataFrame(training, LABELLED))
+    rows = identify_languages(documents(spark, ["xyzxyz", "xyzxyz", "xyzxyz!", "xyzxy"]), model).collect()
+    assert sorted((row.doc_id, row.lang_pred) for row in rows) == [(0, "aa"), (1, "aa"), (2, "aa"), (3, "bb")]
+    assert [row.score for row in rows if row.doc_id < 3] == pytest.approx([10 / 11] * 3)
+
+
 def test_a_model_without_training_says_undetermined(spark):
     model = train_language_model(spark.createDataFrame([], LABELLED))
     assert identify_languages(documents(spark, ["word"]), model).select("lang_pred", "score").first() == ("und", 0)
