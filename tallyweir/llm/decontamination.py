@@ -6,6 +6,9 @@ Hamming radius of the item's are candidates, and the exact weighted share of the
 To keep the number of window sizes small, an item's length is rounded down by less than a fifth, and the item
 is fingerprinted at every offset of that window. A verbatim copy is therefore always found. An edited copy is
 found if one of its windows stays within the radius, which is likely but not certain.
+
+Windows can't find an item shorter than one shingle, or one whose ends run into the text around it, as they do in
+scripts without spaces. Such items are also looked up by their exact wording, unless they are too short to be telling.
 """
 
 from __future__ import annotations
@@ -17,10 +20,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import Lists, offsets_of, ranges, slices
+from tallyweir.llm.arrays import Lists, offsets_of, positions_in, ranges, slices
 from tallyweir.llm.frames import of_texts
 from tallyweir.llm.simhash import HammingIndex, window_fingerprints
 from tallyweir.llm.words import Words, plain_words, shingles
@@ -29,6 +33,12 @@ from tallyweir.session import broadcast_if_small, materialize
 BENCHMARK_BYTES_PER_PASS = 1 << 20
 # The widest radius at which the index needs no more than two flipped bits in each block of a fingerprint.
 HAMMING_RADIUS = 11
+# Shorter phrases, such as "none of the above", occur in clean documents by chance.
+MIN_TELLING_LETTERS = 16
+
+_SYLLABLES = r"\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}"
+_UNSPACED = rf"[{_SYLLABLES}\p{{Thai}}\p{{Lao}}\p{{Khmer}}\p{{Myanmar}}\p{{Tibetan}}\x{{FF00}}-\x{{FFEF}}]"
+_ANCHOR_UNITS = 4
 
 _PASSAGE = pa.schema({"row": pa.int64(), "item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 
@@ -40,6 +50,7 @@ def find_benchmark_passages(
     shingle_words: int = 5,
     radius: int = HAMMING_RADIUS,
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
+    min_letters: int = MIN_TELLING_LETTERS,
 ) -> DataFrame:
     """The best place of each item in each document: `doc_id`, `text_md5`, `item_id`, `first_word`, `similarity`.
 
@@ -47,7 +58,8 @@ def find_benchmark_passages(
     the item's shingle weight that a window of the item's length holds. A shingle weighs 1 over the number of
     items that have it, so a shared instruction alone is no match. Of equally good places the first is given.
 
-    Null and empty texts match nothing, and neither do items shorter than one shingle. Repeated items count
+    An item shorter than one shingle matches only as a whole, and only if it has `min_letters` letters or digits.
+    A Chinese, Japanese or Korean character counts as two. Null and empty texts match nothing. Repeated items count
     once, repeated documents are each reported, and other columns are ignored. A benchmark of more than
     `bytes_per_pass` is sent to the tasks in parts of about that size, each with its own pass over the documents.
     """
@@ -68,7 +80,8 @@ def find_benchmark_passages(
 
     def search(part: int) -> DataFrame:
         weights = dict(shared.where(F.array_contains("parts", part)).select("shingle", "weight").collect())
-        index = partial(ItemIndex, items.where(F.col("part") == part).toArrow(), weights, shingle_words, radius)
+        own_items = items.where(F.col("part") == part).toArrow()
+        index = partial(ItemIndex, own_items, weights, shingle_words, radius, min_letters)
         columns = "doc_id long, text_md5 string, item_id long, first_word long, similarity double"
         return materialize(texts.mapInArrow(lambda batches: index().search(batches, min_similarity), columns))
 
@@ -105,14 +118,27 @@ def drop_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
 class ItemIndex:
     """A part of the benchmark, ready for search. Each task builds its own from the items' texts."""
 
-    def __init__(self, items: pa.Table, shared_weights: dict[int, float], shingle_words: int, radius: int) -> None:
-        words = plain_words(items["text"].combine_chunks())
+    def __init__(
+        self,
+        items: pa.Table,
+        shared_weights: dict[int, float],
+        shingle_words: int,
+        radius: int,
+        min_letters: int = MIN_TELLING_LETTERS,
+    ) -> None:
+        texts = items["text"].combine_chunks()
+        words = plain_words(texts)
         self._item_ids, self._lengths = items["item_id"].to_pylist(), words.hashes.sizes
         self._shingle_words = shingle_words
         self._weights = [
             {shingle: shared_weights.get(shingle, 1.0) for shingle in item.tolist()}
             for item in shingles(words.hashes, shingle_words).split()
         ]
+        letters = pc.count_substring_regex(texts, r"[\p{L}\p{M}\p{N}]").to_numpy()
+        letters = letters + pc.count_substring_regex(texts, rf"[{_SYLLABLES}\p{{Hangul}}]").to_numpy()
+        unspaced = pc.match_substring_regex(texts, _UNSPACED).to_numpy(zero_copy_only=False)
+        exact = np.where(self._lengths < shingle_words, letters >= max(min_letters, 1), unspaced)
+        self._verbatim = _VerbatimIndex(texts, np.flatnonzero(exact & (self._lengths > 0)))
         by_size = defaultdict(list)
         for item in np.flatnonzero(self._lengths >= shingle_words):
             by_size[window_size(int(self._lengths[item]))].append(item)
@@ -127,7 +153,7 @@ class ItemIndex:
 
     def search(self, batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
         """The verified passages in batches of documents, each after the other columns of its document."""
-        for docs in (batch[part] for batch in batches for part in slices(batch["text"]) if self._windows):
+        for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = plain_words(docs["text"])
             own_shingles, best = shingles(words.hashes, self._shingle_words).split(), {}
             for row, item, start in sorted(self._candidates(words)):
@@ -136,6 +162,9 @@ class ItemIndex:
                 similarity = math.fsum(map(weights.get, weights.keys() & window.tolist())) / math.fsum(weights.values())
                 if similarity >= min_similarity and similarity > best.get((row, item), [-1])[-1]:
                     best[row, item] = row, self._item_ids[item], start, similarity
+            for row, item, start in self._verbatim.copies(docs["text"], words):
+                if (row, item) not in best or best[row, item][3] < 1 or start < best[row, item][2]:
+                    best[row, item] = row, self._item_ids[item], start, 1.0
             if best:
                 found = pa.record_batch(list(zip(*best.values(), strict=True)), schema=_PASSAGE)
                 owners, found = docs.drop_columns("text").take(found["row"]), found.drop_columns("row")
@@ -143,6 +172,8 @@ class ItemIndex:
 
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Document, item and the word at which the item would start, for every window within the radius."""
+        if not self._windows:
+            return set()
         # Blanks without weight let a text that is a little shorter than a window fill one.
         sizes = words.hashes.sizes
         blanks = np.where(sizes < max(self._windows), sizes // 4, 0)
@@ -159,12 +190,47 @@ class ItemIndex:
         return found
 
 
+class _VerbatimIndex:
+    """Some of the items, by their whole sequence of units. A text is compared where it has an item's first units."""
+
+    def __init__(self, texts: pa.Array, members: np.ndarray) -> None:
+        self._items, self._anchors = defaultdict(list), defaultdict(lambda: defaultdict(set))
+        if not len(members):
+            return
+        units = _units(texts.take(members)).hashes
+        for item, own, grams in zip(members, units.split(), shingles(units, _ANCHOR_UNITS).split(), strict=True):
+            self._items[own.tobytes()].append(int(item))
+            self._anchors[min(len(own), _ANCHOR_UNITS)][int(grams[0])].add(len(own))
+
+    def copies(self, texts: pa.Array, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Document, item and the word in which the item starts, for every exact copy."""
+        if not self._items:
+            return
+        units = _units(texts)
+        # Words and units are cut from the same bytes, so a byte offset leads from one to the other.
+        own_units, unit_bytes, word_bytes = units.hashes.split(), offsets_of(units.lengths), offsets_of(words.lengths)
+        for width, sizes in self._anchors.items():
+            grams = shingles(units.hashes, width)
+            hits = np.flatnonzero(positions_in(grams.values, np.array(list(sizes))) >= 0)
+            for row, hit in zip(grams.owners[hits].tolist(), hits.tolist(), strict=True):
+                start = hit - grams.offsets[row]
+                for size in sizes[int(grams.values[hit])]:
+                    for item in self._items.get(own_units[row][start : start + size].tobytes(), ()):
+                        word = np.searchsorted(word_bytes, unit_bytes[units.hashes.offsets[row] + start], "right") - 1
+                        yield row, item, int(word - words.hashes.offsets[row])
+
+
 def window_size(item_words: int) -> int:
     """An item's length cut to its three leading bits, which leaves four sizes per doubling."""
     dropped = max(item_words.bit_length() - 3, 0)
     return item_words >> dropped << dropped
 
 
+def _units(texts: pa.Array) -> Words:
+    """The words, with each character of a script without spaces as a word of its own."""
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _word_weights(words: Words) -> np.ndarray:
     """Short words are frequent. At full weight they would make all fingerprints alike."""
     return (words.lengths > 3).astype(np.int8) + 1

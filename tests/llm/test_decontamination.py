@@ -87,5 +87,19 @@ def test_odd_rows_shared_instructions_and_several_passes(spark):
     assert kept.columns == docs.columns and sorted((row.doc_id, row.text) for row in kept.collect()) == clean
 
 
+@pytest.mark.parametrize("bytes_per_pass", [50, 2000])
+def test_short_items_and_scripts_without_spaces_are_found_verbatim(spark, bytes_per_pass):
+    # The questions are made up for the test.
+    items = ["Define oxidative phosphorylation", "世界上最高的山峰是哪一座？", "春天、夏天、秋天、冬天、哪个最冷", "Yes"]
+    leaking = [f"{prose(9, 1)} DEFINE oxidative, phosphorylation!", f"quiz 请问{items[1]}请回答", f"请问{items[2]}呢"]
+    clean = ["redefine oxidative phosphorylation", "define oxidative", "phosphorylation", "世界上最高的楼", "Yes", None]
+    docs, benchmark = documents(spark, leaking + clean).coalesce(1), spark.createDataFrame(enumerate(items), BENCHMARK)
+    passages = find_benchmark_passages(docs, benchmark, bytes_per_pass=bytes_per_pass)
+
+    found = passages.select("doc_id", "item_id", "first_word", "similarity").collect()
+    assert sorted(found) == [(0, 0, 9, 1), (1, 1, 1, 1), (2, 2, 0, 1)]
+    assert drop_contaminated(docs, passages).count() == len(clean)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_benchmark_passages(documents(spark, [prose(50, 1)]), spark.createDataFrame([], BENCHMARK)).isEmpty()
