@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.text import non_empty
 from tallyweir.operators.attributes import with_string_attributes
 from tallyweir.operators.skew import with_group_aggregate
-from tallyweir.session import materialize, materialize_counted, rows_per_task
+from tallyweir.session import cores, materialize, materialize_counted, rows_per_task
 
 
 def stitch_identities(events: DataFrame, key: str = "device_id") -> DataFrame:
@@ -47,9 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     order = ["node", "root"]
     while True:
         links, count = materialize_counted(links.distinct())
-        ranges = math.ceil(count / rows_per_task(links.sparkSession))
-        if ranges <= 1:
-            return materialize(_merge_within_tasks(links.coalesce(1)))
+        ranges = max(cores(links.sparkSession), math.ceil(count / rows_per_task(links.sparkSession)))
         links = materialize(_merge_within_tasks(links.repartitionByRange(ranges, *order)))
         if _are_stars(links):
             return links

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyweir.operators import identities
 from tallyweir.operators.identities import connected_components, stitch_identities
 from tallyweir.operators.skew import in_order, with_group_aggregate
-from tallyweir.session import ROWS_PER_TASK_SETTING
+from tallyweir.session import ROWS_PER_TASK_SETTING, cores
 from tests.rows import event, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -75,3 +76,19 @@ def test_components_join_although_a_range_ends_between_one_nodes_links(spark):
     links = [(3, 1), (4, 1), (5, 1), (6, 1), (6, 2), (7, 2), (8, 2), (9, 2)]
     components = connected_components(spark.createDataFrame(links, "node INT, root INT"))
     assert tuples(components) == [(node, 1) for node in range(2, 10)]
+
+
+def test_links_that_would_fit_one_task_are_still_spread_over_the_cores(spark, monkeypatch):
+    merge, tasks = identities._merge_within_tasks, []
+
+    def counting_tasks(links):
+        tasks.append(links.rdd.getNumPartitions())
+        return merge(links)
+
+    monkeypatch.setattr(identities, "_merge_within_tasks", counting_tasks)
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    chain = random.Random(5).sample(range(1_000), 1_000)
+    links = [(max(chain[n : n + 2]), min(chain[n : n + 2])) for n in range(999)]
+    components = connected_components(spark.createDataFrame(links, "node INT, root INT"))
+    assert sorted(tuples(components)) == [(node, 0) for node in range(1, 1_000)]
+    assert min(tasks) >= cores(spark)
