@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import Lists, offsets_of, positions_in, ranges, slices
 from tallyweir.llm.frames import of_texts
+from tallyweir.llm.memory import releasing_memory
 from tallyweir.llm.simhash import HammingIndex, window_fingerprints
 from tallyweir.llm.words import Words, plain_words, shingles
 from tallyweir.session import broadcast_if_small, materialize
@@ -83,7 +84,8 @@ def find_benchmark_passages(
         own_items = items.where(F.col("part") == part).toArrow()
         index = partial(ItemIndex, own_items, weights, shingle_words, radius, min_letters)
         columns = "doc_id long, text_md5 string, item_id long, first_word long, similarity double"
-        return materialize(texts.mapInArrow(lambda batches: index().search(batches, min_similarity), columns))
+        find = releasing_memory(lambda batches: index().search(batches, min_similarity))
+        return materialize(texts.mapInArrow(find, columns))
 
     return reduce(DataFrame.unionByName, map(search, range(passes)))
 

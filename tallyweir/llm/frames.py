@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import slices
+from tallyweir.llm.memory import release_memory
 from tallyweir.session import broadcast_if_small, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -24,7 +25,9 @@ def of_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column computed from `text` in Python, a few megabytes of whole texts at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        release_memory()
+        return results
 
     # Declared as deterministic, the call would be repeated in every filter that the optimizer derives from it.
     return F.arrow_udf(in_slices, returns).asNondeterministic()("text")

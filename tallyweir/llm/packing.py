@@ -6,6 +6,7 @@ amounts of room finds that sequence in time logarithmic in the sequence length.
 
 The pieces are dealt by hash into pools, which are packed independently. Every pool sees the same mix of
 lengths, so this costs about one sequence per pool. Spark sorts a pool, and its task streams through it.
+Only the lengths go to Python. The ids stay in memory that Spark manages and can spill.
 """
 
 from __future__ import annotations
@@ -39,20 +40,22 @@ def pack_documents(
     pools = math.ceil((docs.agg(F.sum(weight)).first()[0] or 1) / bytes_per_pool)
     pieces = cut_into_pieces(docs, tokenizer_file, max_length, end_id)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         packers = defaultdict(lambda: BestFit(max_length))
-        for batch in batches:
-            in_turn = zip(batch["pool"].to_pylist(), batch["length"].to_pylist(), strict=True)
+        for own_pools, lengths in batches:
+            in_turn = zip(own_pools.to_pylist(), lengths.to_pylist(), strict=True)
             sequences, offsets = np.array([packers[pool].place(length) for pool, length in in_turn], np.int64).T
-            sequence_ids = pa.array(sequences * pools + batch["pool"].to_numpy())
-            placed = batch.drop_columns("pool").append_column("sequence_id", sequence_ids)
-            yield placed.append_column("offset", pa.array(offsets))
+            sequence_ids = sequences * pools + own_pools.to_numpy()
+            yield pa.StructArray.from_arrays([sequence_ids, offsets], ["sequence_id", "offset"])
 
+    # A place depends on the rows before it, so the optimizer must neither drop the sort nor filter any earlier.
+    place = F.arrow_udf(pack, "sequence_id long, offset long").asNondeterministic()
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)).cast("int"))
         .repartitionById(pools, "pool")
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
-        .mapInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+        .withColumn("place", place("pool", "length"))
+        .select(*pieces.columns, "place.*")
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import Lists, from_binary, positions_in, run_starts, slices
+from tallyweir.llm.memory import releasing_memory
 from tallyweir.llm.words import shingles, spaced_words
 from tallyweir.session import broadcast_if_small, materialize
 
@@ -40,7 +41,8 @@ class ShingleSets:
     def __init__(self, docs: DataFrame, width: int) -> None:
         self._texts, self._width = docs.select(F.col("doc_id").cast("long"), "text"), width
         columns = "doc_id long, size long, digest binary, reports array<long>"
-        self._described = materialize(self._texts.mapInArrow(lambda batches: _describe(batches, width), columns))
+        describe = releasing_memory(lambda batches: _describe(batches, width))
+        self._described = materialize(self._texts.mapInArrow(describe, columns))
         self._distinct = materialize(
             self._described.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("set_id"))
         )
@@ -60,9 +62,8 @@ class ShingleSets:
         width, hot = self._width, self._hot_shingles()
         total = self._described.agg(F.sum("size")).first()[0] or 0
         groups = _prime_from(max(_MIN_GROUPS, total // SHINGLES_PER_GROUP))
-        by_shingle = self._texts.mapInArrow(
-            lambda batches: _deal_by_shingle(batches, width, hot, groups), "group long, ids binary, values binary"
-        )
+        deal = releasing_memory(lambda batches: _deal_by_shingle(batches, width, hot, groups))
+        by_shingle = self._texts.mapInArrow(deal, "group long, ids binary, values binary")
 
         def rank_shared(packed: pa.Table) -> pa.Table:
             return _rank_shared(packed, groups)
@@ -85,7 +86,7 @@ class ShingleSets:
         texts = self._texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
         both = pairs.join(texts.toDF("right_id", "right"), "right_id").join(texts.toDF("left_id", "left"), "left_id")
         columns = "left_id long, right_id long, intersection long, union long"
-        return both.mapInArrow(lambda batches: _overlaps(batches, width), columns)
+        return both.mapInArrow(releasing_memory(lambda batches: _overlaps(batches, width)), columns)
 
     def _hot_shingles(self) -> np.ndarray:
         """The shingles that would overload their hash group, from rare to frequent."""

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tallyweir.llm.arrays import Lists, offsets_of, ranges, slices
+from tallyweir.llm.memory import release_memory, releasing_memory
 from tallyweir.llm.words import distinct_chunks
 
 # The amount of text whose distinct words are encoded together.
 _VOCABULARY_BYTES = 40 << 20
+_LENGTH_CLASSES = 8
 _WORDS_PER_CALL = 200
 _PROBE = "It's  a\ttest,\n\nof 12 Wörter \r\n. "
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
@@ -57,7 +59,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(releasing_memory(cut), "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Encoder:
@@ -85,12 +87,21 @@ class Encoder:
             yield from ((part, self._encode_each(texts[part].fill_null("").to_pylist())) for part in slices(texts))
             return
         for run in slices(texts, _VOCABULARY_BYTES):
-            words, numbers = distinct_chunks(texts[run])
-            parts, spellings = distinct_chunks(_reduced(words) if self._ignores_spelling else words)
-            word_ids = spellings.expand(self._encode_words(parts))
+            word_ids, numbers = self._encode_vocabulary(texts[run])
+            release_memory()
             for part in slices(texts[run]):
                 yield slice(run.start + part.start, run.start + part.stop), numbers.sliced(part).expand(word_ids)
 
+    def _encode_vocabulary(self, texts: pa.Array) -> tuple[Lists, Lists]:
+        """The ids of each distinct word, and each text as the numbers of its words."""
+        words, numbers = _vocabulary(texts)
+        parts, spellings = _vocabulary(_reduced(words) if self._ignores_spelling else words)
+        release_memory()
+        part_ids = self._encode_words(parts)
+        word_ids = [spellings.sliced(some).expand(part_ids) for some in slices(words)]
+        sizes = np.concatenate([ids.sizes for ids in word_ids])
+        return Lists(np.concatenate([ids.values for ids in word_ids]), offsets_of(sizes)), numbers
+
     def _encode_words(self, words: pa.Array) -> Lists:
         calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
         joined = (_WORD_END.join(call.to_numpy(zero_copy_only=False)) + _WORD_END for call in calls)
@@ -104,6 +115,30 @@ class Encoder:
         return Lists(np.concatenate(ids), offsets_of([len(one) for one in ids]))
 
 
+def _vocabulary(texts: pa.Array) -> tuple[pa.Array, Lists]:
+    """Like `distinct_chunks`, which would take several times the bytes of so many texts at once.
+
+    The texts are split a slice at a time. Equal words have equal lengths, so the slices' words are then merged
+    by classes of lengths, each in a small hash table of its own.
+    """
+    chunks, numbers = zip(*(distinct_chunks(texts[part]) for part in slices(texts)), strict=True)
+    starts, chunks = offsets_of([len(some) for some in chunks]), pa.concat_arrays(chunks)
+    release_memory()
+    classes = pc.binary_length(chunks).to_numpy() % _LENGTH_CLASSES
+    words, places = [], np.empty(len(chunks), np.int32)
+    for members in (classes == number for number in range(_LENGTH_CLASSES)):
+        merged = chunks.filter(members).dictionary_encode()
+        places[members] = merged.indices.to_numpy() + sum(map(len, words))
+        words.append(merged.dictionary)
+    del chunks
+    release_memory()
+    offsets = offsets_of(np.concatenate([own.sizes for own in numbers]))
+    by_slice = Lists(np.empty(offsets[-1], np.int32), offsets_of([len(own.values) for own in numbers]))
+    for start, own, renumbered in zip(starts[:-1], numbers, by_slice.split(), strict=True):
+        renumbered[:] = places[start:].take(own.values)
+    return pa.concat_arrays(words), Lists(by_slice.values, offsets)
+
+
 def _reduced(words: pa.Array) -> pa.Array:
     """Plain words in lower case, with a space before a final full stop or comma. Other words stay as they are."""
     spaced = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")

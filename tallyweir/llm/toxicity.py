@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm.arrays import Lists, offsets_of, positions_in, slices
 from tallyweir.llm.frames import of_texts
 from tallyweir.llm.label_model import LabelModel, fit_label_model, sigmoid
+from tallyweir.llm.memory import releasing_memory
 from tallyweir.llm.voters import PATTERNS, Panel, terms_of
 from tallyweir.session import broadcast_if_small, materialize
 
@@ -135,7 +136,8 @@ def _telling_terms(
 
     The `posterior` stands in for a null `label`.
     """
-    partial = examples.mapInArrow(lambda docs: _count_terms(docs, posterior), "term long, holders long, toxic long")
+    count_terms = releasing_memory(lambda docs: _count_terms(docs, posterior))
+    partial = examples.mapInArrow(count_terms, "term long, holders long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / (_LABEL_SCALE * F.col("holders"))
     divergence = share * F.log(share / base) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,10 @@ from tokenizers import Tokenizer
 from tallyweir.llm.packing import BestFit, assemble_sequences, pack_documents
 from tallyweir.llm.plans import tokenizer_file
 from tallyweir.llm.tokens import Encoder
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, executed_plan, prose, vocabulary
+
+# A pool must outlive every buffer that it has handed out.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 64, 2048])
@@ -59,3 +63,34 @@ def test_packed_sequences_give_the_documents_back(spark):
 
     again = pack_documents(documents(spark, rows[::-1]).repartition(3), tokenizer_file(), 64, bytes_per_pool=40_000)
     assert Counter(map(tuple, again.drop("ids").collect())) == Counter(map(tuple, packed.drop("ids").collect()))
+
+
+def test_token_ids_are_not_sent_back_to_python_to_be_placed(spark):
+    plan = executed_plan(pack_documents(documents(spark, ["some words"]), tokenizer_file()))
+    arguments = re.search(r"\bpack\(([^)]*)\)", plan)[1]
+    assert re.findall(r"(\w+)#", arguments) == ["pool", "length"]
+
+
+def test_places_depend_neither_on_batches_nor_on_later_steps(spark):
+    def packed(session):
+        docs = documents(session, [prose(n % 23, n) for n in range(90)]).coalesce(1)
+        return pack_documents(docs, tokenizer_file(), max_length=64).drop("ids")
+
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    some = packed(small_batches).where("doc_id % 3 = 0").sortWithinPartitions("doc_id", "piece").collect()
+    assert some == sorted(piece for piece in packed(spark).collect() if piece.doc_id % 3 == 0)
+
+
+def test_a_large_batch_is_encoded_in_less_arrow_memory_than_its_text():
+    tokenizer, kinds = Tokenizer.from_file(tokenizer_file()), [prose(500, n, vocabulary(200, n)) for n in range(80)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in kinds]
+    texts, usual = pa.array([text for text in kinds for _ in range(100)]), pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        encoded = (one.tolist() for _, ids in Encoder(tokenizer.to_str()).encode(texts) for one in ids.split())
+        are_right = [ids == expected[row // 100] for row, ids in enumerate(encoded)]
+    finally:
+        pa.set_memory_pool(usual)
+    assert are_right == [True] * len(texts)
+    assert 0 < COUNTING_POOL.max_memory() < texts.nbytes
